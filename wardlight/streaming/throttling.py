@@ -1,0 +1,20 @@
+"""A throttle as a view."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from wardlight.functions.times import Duration, micros
+from wardlight.operators.chains import throttle
+from wardlight.operators.timeline import Timeline
+from wardlight.streaming.views import RunningView
+
+
+def throttled(timeline: Timeline, gap: Duration) -> RunningView:
+    """Keep the rows that pass a throttle. A kept row matters for one gap, so replays are short."""
+    return RunningView(
+        lambda rows: throttle(rows, timeline, gap),
+        timeline.keys,
+        timeline.order,
+        memory=F.greatest(micros(gap), F.lit(0)),
+    )
