@@ -36,7 +36,9 @@ def lines(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    by_character = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(by_character)
 
 
 def equals_ignore_case(text: Column | str, other: Column) -> Column:

@@ -71,7 +71,8 @@ def parse_log_time(text: Column) -> Column:
 
 def leading_log_time(line: Column) -> Column:
     """The time that starts a log line and is followed by a space, else null."""
-    return F.when(line.rlike(rf"\A{LOG_TIME_PATTERN} "), parse_log_time(F.substring(line, 1, 23)))
+    start = F.substring(line, 1, len(LOG_TIME_FORMAT) + 1)
+    return F.when(start.rlike(rf"\A{LOG_TIME_PATTERN} "), parse_log_time(F.rtrim(start)))
 
 
 def format_utc(time: Column | str, time_format: str = LOG_TIME_FORMAT) -> Column:

@@ -41,7 +41,7 @@ def monitor_hdfs_audit(run: StreamRun, policies: str, rules: str, zones: str) ->
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = hdfs_audit.parse_audit_lines(lines)
         with monitor.reporting(rejects, batch_id):
-            steps.append_new(hdfs_audit.upload_steps(events), batch_id)
+            steps.append_new(hdfs_audit.upload_steps(lines), batch_id)
             reassembly.refresh(steps, attempts, batch_id)
             changed, is_withdrawn = attempts.changes(batch_id), F.col(WITHDRAWN)
             completed = hdfs_audit.upload_commands(changed.where(~is_withdrawn))
@@ -199,9 +199,10 @@ def audit_policy_hits(
     spark: SparkSession, source: str, policies: str, rules: str, zones: str
 ) -> DataFrame:
     """Evaluate the active file-system policies against stored audit lines, without throttling."""
-    events = hdfs_audit.parse_audit_lines(read_table(spark, source, "hdfs_audit_log")).rows
+    lines = read_table(spark, source, "hdfs_audit_log")
+    events = hdfs_audit.parse_audit_lines(lines).rows
     tagged = tagging.tag_audit_events(
-        hdfs_audit.with_user_commands(events, hdfs_audit.uploads(events)),
+        hdfs_audit.with_user_commands(events, hdfs_audit.uploads(lines)),
         read_table(spark, rules, "sensitivity_rules"),
         read_table(spark, zones, "ip_zones"),
     )

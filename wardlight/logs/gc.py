@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.patterns import first_group
 from wardlight.functions.times import MINUTE, period_start
 from wardlight.functions.binding import computed_once
 from wardlight.operators.running import Fold, prefix_scan
@@ -28,20 +29,21 @@ PAUSE_MARKERS = {
     PROMOTION_FAILURE: "YoungGC",
 }
 
-# A size reads usedK[->afterK](totalK). These patterns find it for each area of the heap.
-_SIZE = r"(\d++)K(?:->\d++K)?\((\d++)K\)"
-_ANY_SIZE = r"\d++K(?:->\d++K)?\(\d++K\)"
+# A size reads usedK[->afterK](totalK); these find it for each area of the heap.
+_SIZE = r"\d++K(?:->\d++K)?\(\d++K\)"
 _AREA_SIZES = {
-    "young": rf"ParNew[^:\[\]]*:\s*{_SIZE}",
-    "tenured": rf"(?:\[CMS|CMS-initial-mark|CMS-remark|\(concurrent mode failure\)):\s*{_SIZE}",
-    "perm": rf"CMS Perm\s*:\s*{_SIZE}",
-    "heap": rf"(?s)\A(?=.*\[ParNew: )(?>.*?{_ANY_SIZE}).*?{_SIZE}",
+    "young": [rf"ParNew[^:\[\]]*+:\s*({_SIZE})"],
+    "tenured": [
+        rf"{label}:\s*({_SIZE})"
+        for label in (r"\[CMS", INITIAL_MARK, "CMS-remark", r"\(concurrent mode failure\)")
+    ],
+    "perm": [rf"CMS Perm\s*:\s*({_SIZE})"],
+    "heap": [rf"(?s)\[ParNew: (?>.*?{_SIZE}).*?(?<!\d)({_SIZE})"],
 }
-
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}"
 _TIMES = r"\[Times: [^\[\]]* secs\]\s*\z"
-_STATED_PAUSE = rf"(?<![\d.])(\d++(?:\.\d++)?) secs\]\s*{_TIMES}"
 _REAL_TIME = r"real=(\d++(?:\.\d++)?) secs\]\s*\z"
+_STATED_PAUSE = r"(?s)\A.*[^\d.](\d++(?:\.\d++)?) secs\]\s*\[Times: [^\[]*+\z"
+_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}"
 
 
 def gc_lines(service_log: DataFrame) -> DataFrame:
@@ -49,12 +51,19 @@ def gc_lines(service_log: DataFrame) -> DataFrame:
     return service_log.where(F.col("log_type") == "gc")
 
 
-def _area_columns(area: str, flag: str, collected: Column) -> list[Column]:
-    used, total = (F.regexp_extract("line", _AREA_SIZES[area], group) for group in (1, 2))
+def _area_size(area: str) -> Column:
+    return F.coalesce(*(first_group("line", pattern) for pattern in _AREA_SIZES[area]))
+
+
+def _area_columns(area: str, flag: str, collected: Column | bool = True) -> list[Column]:
+    def kilobytes(text: Column) -> Column:
+        return F.zeroifnull(F.substring_index(text, "K", 1).try_cast("long"))
+
+    size = F.col(area)
     return [
-        ((used != "") & collected).alias(f"{area}_{flag}"),
-        F.coalesce(used.try_cast("long"), F.lit(0)).alias(f"{area}_used_k"),
-        F.coalesce(total.try_cast("long"), F.lit(0)).alias(f"{area}_total_k"),
+        (size.isNotNull() & collected).alias(f"{area}_{flag}"),
+        kilobytes(size).alias(f"{area}_used_k"),
+        kilobytes(F.substring_index(size, "(", -1)).alias(f"{area}_total_k"),
     ]
 
 
@@ -83,16 +92,17 @@ def parse_gc_lines(lines: DataFrame) -> Parsed:
         F.regexp_extract(line, _STATED_PAUSE, 1)
     )
     event_type = F.coalesce(*(F.when(marker == text, kind) for text, kind in PAUSE_MARKERS.items()))
-    pauses = readable.select(
+    sized = computed_once(readable, **{area: _area_size(area) for area in _AREA_SIZES})
+    pauses = sized.select(
         "line_id",
         *WRITER,
         "ts",
         event_type.alias("event_type"),
         seconds.try_cast("double").alias("pause_sec"),
-        *_area_columns("young", "gced", F.lit(True)),
+        *_area_columns("young", "gced"),
         *_area_columns("tenured", "gced", marker != INITIAL_MARK),
-        *_area_columns("perm", "gced", F.lit(True)),
-        *_area_columns("heap", "known", F.lit(True)),
+        *_area_columns("perm", "gced"),
+        *_area_columns("heap", "known"),
         "line",
     )
     return Parsed(pauses, rejects)

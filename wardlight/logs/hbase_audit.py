@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.markers import IN_ORDER, cut_at_markers
 from wardlight.functions.patterns import first_group
 from wardlight.functions.text import short_user_name, strip
 from wardlight.functions.times import leading_log_time
@@ -12,12 +13,15 @@ from wardlight.functions.binding import computed_once
 from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
 
 DEFAULT_NAMESPACE = "default"
+STATUSES = ("allowed", "denied")
 
-_LAYOUT = (
-    r"(?s)\A(?>.*?Access (allowed|denied) for user )"
-    r"(?>.*?; remote address: ?/?)(?>(.*?); request: )(?>(.*?); context: \()(.*)\)"
-)
-_STATUS, _ADDRESS, _REQUEST, _CONTEXT = 1, 2, 3, 4
+# The parts of an access line, in order, each with the marker that ends it.
+LAYOUT = {
+    "_header": " for user ",
+    "_explanation": "; remote address:",
+    "_address": "; request: ",
+    "request": "; context: (",
+}
 
 
 def hbase_lines(service_log: DataFrame) -> DataFrame:
@@ -39,24 +43,32 @@ def _qualified_scope(scope: Column, family: Column) -> Column:
 def parse_hbase_lines(lines: DataFrame) -> Parsed:
     """Read who was allowed or denied which request on which scope."""
     line = F.col("line")
+    cut = cut_at_markers(lines, line, LAYOUT)
+    header = F.col("_header")
     located = computed_once(
-        lines, ts=leading_log_time(line), _context=first_group(line, _LAYOUT, _CONTEXT)
+        cut,
+        ts=leading_log_time(line),
+        status=F.coalesce(*(F.when(header.endswith(f"Access {s}"), s) for s in STATUSES)),
+        _context=first_group("_rest", r"(?s)\A(.*)\)"),
     )
     reason = first_reason(
-        empty_line=is_blank(line),
-        unreadable_time=F.col("ts").isNull(),
-        unknown_layout=F.col("_context").isNull(),
+        empty_line=F.isnull("ts") & is_blank(line),
+        unreadable_time=F.isnull("ts"),
+        unknown_layout=~F.col(IN_ORDER) | F.isnull("status") | F.isnull("_context"),
     )
     readable, rejects = split_rejects(located, reason, lines.columns)
-    events = readable.select(
+    values = computed_once(
+        readable, **{name: _context_value(name) for name in ("user", "action", "scope", "family")}
+    )
+    events = values.select(
         "line_id",
         "site",
         "ts",
-        short_user_name(_context_value("user")).alias("user_name"),
-        F.regexp_extract(line, _LAYOUT, _ADDRESS).alias("host"),
-        F.regexp_extract(line, _LAYOUT, _REQUEST).alias("request"),
-        _context_value("action").alias("action"),
-        _qualified_scope(_context_value("scope"), _context_value("family")).alias("scope"),
-        F.regexp_extract(line, _LAYOUT, _STATUS).alias("status"),
+        short_user_name(F.col("user")).alias("user_name"),
+        F.regexp_replace("_address", r"\A ?/?", "").alias("host"),
+        "request",
+        "action",
+        _qualified_scope(F.col("scope"), F.col("family")).alias("scope"),
+        "status",
     )
     return Parsed(events, rejects)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.markers import IN_ORDER, cut_at_markers
+from wardlight.functions.patterns import matches_whole
 from wardlight.functions.text import short_user_name, strip
 from wardlight.functions.times import HOUR, leading_log_time
 from wardlight.functions.binding import computed_once
@@ -17,15 +16,15 @@ from wardlight.operators.sequences import match_attempts
 from wardlight.operators.timeline import Timeline
 from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
 
-# The markers of an audit line, in the order in which the name node writes them.
-MARKERS = {
-    "allowed": "allowed=",
-    "ugi": "ugi=",
-    "ip": "ip=/",
-    "cmd": "cmd=",
-    "src": "src=",
-    "dst": "dst=",
-    "perm": "perm=",
+# The parts of an audit line, in order, each with the marker that ends it.
+LAYOUT = {
+    "_header": "allowed=",
+    "_allowed": "ugi=",
+    "_principal": "ip=/",
+    "_address": "cmd=",
+    "_cmd": "src=",
+    "_src": "dst=",
+    "_dst": "perm=",
 }
 
 # Audit commands that are a user-level command by themselves.
@@ -49,31 +48,22 @@ def parse_audit_lines(
     A value is whatever lies between its marker and the next, so paths may contain spaces.
     """
     line = F.col("line")
-    found = {f"_{name}": F.instr(line, marker) for name, marker in MARKERS.items()}
-    located = computed_once(lines, ts=leading_log_time(line), **found)
-
-    at = {name: F.col(f"_{name}") for name in MARKERS}
-    values = {}
-    for name, following in pairwise(MARKERS):
-        start = at[name] + len(MARKERS[name])
-        values[name] = strip(line.substr(start, at[following] - start))
-
+    located = cut_at_markers(computed_once(lines, ts=leading_log_time(line)), line, LAYOUT)
     reason = first_reason(
-        empty_line=F.col("ts").isNull() & is_blank(line),
-        unreadable_time=F.col("ts").isNull(),
-        missing_field=F.least(*at.values()) == 0,
-        fields_out_of_order=~reduce(and_, (one < other for one, other in pairwise(at.values()))),
+        empty_line=F.isnull("ts") & is_blank(line),
+        unreadable_time=F.isnull("ts"),
+        missing_or_misplaced_field=~F.col(IN_ORDER),
     )
     readable, rejects = split_rejects(located, reason, lines.columns)
     events = readable.select(
         *keep,
         "ts",
-        short_user_name(values["ugi"]).alias("user_name"),
-        values["ip"].alias("host"),
-        values["cmd"].alias("cmd"),
-        F.nullif(values["src"], F.lit("null")).alias("src"),
-        F.nullif(values["dst"], F.lit("null")).alias("dst"),
-        values["allowed"].rlike(r"(?i)\Atrue\z").alias("allowed"),
+        short_user_name(F.col("_principal")).alias("user_name"),
+        strip("_address").alias("host"),
+        strip("_cmd").alias("cmd"),
+        F.nullif(strip("_src"), F.lit("null")).alias("src"),
+        F.nullif(strip("_dst"), F.lit("null")).alias("dst"),
+        matches_whole(F.col("_allowed"), r"\s*true\s*", ignore_case=True).alias("allowed"),
     )
     return Parsed(events, rejects)
 
@@ -95,16 +85,18 @@ def single_step_commands(events: DataFrame) -> DataFrame:
     return chosen.withColumn("cmd", _single_step_command()).select(EVENT_COLUMNS)
 
 
-def upload_steps(events: DataFrame) -> DataFrame:
+def upload_steps(lines: DataFrame) -> DataFrame:
     """The events that can be a step of an upload, each with the upload's ``target`` path."""
-    cmd, src = F.col("cmd"), F.col("src")
-    final_name = F.when(src.endswith(UPLOAD_SUFFIX), F.left(src, F.length(src) - len(UPLOAD_SUFFIX)))
+    line, cmd, src = F.col("line"), F.col("cmd"), F.col("src")
+    # Few lines pass this cheap test, which spares parsing the others.
+    events = parse_audit_lines(lines.where(line.contains(UPLOAD_SUFFIX) | line.contains("delete")))
+    stem = F.when(src.endswith(UPLOAD_SUFFIX), F.left(src, F.length(src) - len(UPLOAD_SUFFIX)))
     target = (
         F.when(cmd == "delete", src)
-        .when(cmd.isin("getfileinfo", "create"), final_name)
-        .when((cmd == "rename") & (F.col("dst") == final_name), final_name)
+        .when(cmd.isin("getfileinfo", "create"), stem)
+        .when((cmd == "rename") & (F.col("dst") == stem), stem)
     )
-    steps = events.select(*EVENT_COLUMNS, target.alias("target")).drop("src", "dst")
+    steps = computed_once(events.rows.select(EVENT_COLUMNS), target=target).drop("src", "dst")
     return steps.where(F.col("target").isNotNull())
 
 
@@ -117,13 +109,14 @@ def upload_attempts(steps: DataFrame) -> DataFrame:
 
 def upload_commands(attempts: DataFrame) -> DataFrame:
     """One user-level command per completed attempt."""
-    fields = {"cmd": F.lit(UPLOAD_COMMAND), "src": F.lit(None).cast("string"), "dst": F.col("target")}
+    no_path = F.lit(None).cast("string")
+    fields = {"cmd": F.lit(UPLOAD_COMMAND), "src": no_path, "dst": F.col("target")}
     return attempts.where("completed").withColumns(fields).select(EVENT_COLUMNS)
 
 
-def uploads(events: DataFrame) -> DataFrame:
-    """The completed uploads in a table of events, which may hold repeated deliveries."""
-    return upload_commands(upload_attempts(upload_steps(events).distinct()))
+def uploads(lines: DataFrame) -> DataFrame:
+    """The completed uploads in a table of audit lines."""
+    return upload_commands(upload_attempts(upload_steps(lines).distinct()))
 
 
 def with_user_commands(events: DataFrame, completed_uploads: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import dropwhile, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ def _follow(spans: Iterable[tuple]) -> Iterator[tuple]:
             yield span[:6]
 
 
+def _follow_from_entry(spans: Iterator[tuple]) -> Iterator[tuple]:
+    """The chain through one slice. A row with a reach of 0 marks where it enters, if it does."""
+    from_mark = dropwhile(lambda span: span[6] > 0, spans)
+    return _follow(islice(from_mark, 1, None))
+
+
 def _entry_outcomes(spans: Iterable[tuple]) -> Iterator[tuple]:
     """Each possible entry of one slice, blocking until its chain's last span in the slice does.
 
@@ -86,9 +93,8 @@ def greedy_chain(
     slices = ["_key", "_slice"]
     outcomes = map_sorted_groups(spans, slices, _START, _entry_outcomes, _SPAN)
     entries = map_sorted_groups(outcomes, ["_key"], _START, _follow, _SPAN)
-    entered = spans.join(entries.select(*slices, F.struct(*_START).alias("_entry")), slices)
-    from_entry = entered.where(F.struct(*_START) >= F.col("_entry")).select(spans.columns)
-    kept = map_sorted_groups(from_entry, slices, _START, _follow, _SPAN)
+    marked = spans.unionByName(entries.withColumn("_reach", F.lit(0)))
+    kept = map_sorted_groups(marked, slices, [*_START, "_reach"], _follow_from_entry, _SPAN)
     return rows.withColumns(position).join(kept, list(position), "left_semi").select(rows.columns)
 
 

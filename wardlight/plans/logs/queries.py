@@ -65,16 +65,18 @@ def path_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hdfs_user_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads, appends and forced uploads that the audit events add up to."""
-    events = hdfs_audit.parse_audit_lines(load(spark, data_dir, "hdfs_audit_log")).rows
+    lines = load(spark, data_dir, "hdfs_audit_log")
+    events = hdfs_audit.parse_audit_lines(lines).rows
     single = hdfs_audit.single_step_commands(events).distinct()
-    return single.unionByName(hdfs_audit.uploads(events))
+    return single.unionByName(hdfs_audit.uploads(lines))
 
 
 def hdfs_audit_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit events and user commands, tagged with data sensitivity and network zone."""
-    events = hdfs_audit.parse_audit_lines(load(spark, data_dir, "hdfs_audit_log")).rows
+    lines = load(spark, data_dir, "hdfs_audit_log")
+    events = hdfs_audit.parse_audit_lines(lines).rows
     return tag_audit_events(
-        hdfs_audit.with_user_commands(events.distinct(), hdfs_audit.uploads(events)),
+        hdfs_audit.with_user_commands(events.distinct(), hdfs_audit.uploads(lines)),
         load(spark, data_dir, "sensitivity_rules"),
         load(spark, data_dir, "ip_zones"),
     )
