@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import string
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,13 @@ from wardlight.functions.binding import computed_once
 IN_ORDER = "_in_order"
 
 
+def _holds_any(piece: Column, markers: Sequence[str]) -> Column:
+    found = reduce(or_, (piece.contains(marker) for marker in markers), F.lit(False))
+    # A sign that all markers share, such as "=", rules them all out with one search.
+    shared = set(string.punctuation).intersection(*markers)
+    return piece.contains(min(shared)) & found if shared else found
+
+
 def cut_at_markers(rows: DataFrame, text: Column, pieces: Mapping[str, str]) -> DataFrame:
     """Add one column per piece: the text from the previous marker up to the piece's own.
 
@@ -28,7 +38,7 @@ def cut_at_markers(rows: DataFrame, text: Column, pieces: Mapping[str, str]) ->
         after = F.substr(rest.cast("binary"), length + (len(marker.encode()) + 1)).cast("string")
         cut = cut.withColumn(f"_piece{number}", F.substring_index(rest, marker, 1))
         cut = cut.withColumns({found: length < F.octet_length(rest), "_uncut": after})
-        checks += [F.col(found), *(~piece.contains(later) for later in markers[number + 1 :])]
+        checks += [F.col(found), ~_holds_any(piece, markers[number + 1 :])]
     named = {name: F.col(f"_piece{number}") for number, name in enumerate(pieces)}
     bound = computed_once(cut, **named, _rest=rest, _in_order=F.least(*checks))
     return bound.select(*rows.columns, *pieces, "_rest", IN_ORDER)

@@ -90,7 +90,7 @@ def greedy_chain(
         micros(reach).alias("_reach"),
     ).distinct()
 
-    slices = ["_key", "_slice"]
+    slices = ["_slice", "_key"]
     outcomes = map_sorted_groups(spans, slices, _START, _entry_outcomes, _SPAN)
     entries = map_sorted_groups(outcomes, ["_key"], _START, _follow, _SPAN)
     marked = spans.unionByName(entries.withColumn("_reach", F.lit(0)))

@@ -60,7 +60,8 @@ def prefix_scan(
     seeded = rows.withColumn("_is_seed", F.lit(False)).unionByName(
         seeds.withColumn("_is_seed", F.lit(True)), allowMissingColumns=True
     )
-    scanned = _scan_groups(seeded, [*keys, levels[0]], [F.desc("_is_seed")], order, folds)
+    # Leading with the numeric slice settles most comparisons of the sort without reading a key.
+    scanned = _scan_groups(seeded, [levels[0], *keys], [F.desc("_is_seed")], order, folds)
     return scanned.where(~F.col("_is_seed")).select(columns)
 
 

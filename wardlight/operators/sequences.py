@@ -53,7 +53,7 @@ def match_sequence(
         if within is None:
             rows = running(materialize(rows), timeline, later=earliest)
         else:
-            blocks = [*timeline.keys, BLOCK]
+            blocks = [BLOCK, *timeline.keys]
             rows = prefix_scan(rows, blocks, timeline.order, [], {"later": earliest})
 
     later = F.col("later")
@@ -154,7 +154,7 @@ def first_rise(
         IS_OWN,
     )
     schema = "_key string, _first long, _second long"
-    pairs = map_sorted_groups(narrow, ["_key", BLOCK], ["_at", tie], pair_up, schema)
+    pairs = map_sorted_groups(narrow, [BLOCK, "_key"], ["_at", tie], pair_up, schema)
     for side in ("first", "second"):
         whole = rows.select(key, F.col(tie).alias(f"_{side}"), F.struct(*rows.columns).alias(side))
         pairs = pairs.join(whole, ["_key", f"_{side}"])

@@ -88,7 +88,7 @@ def sliding_time_window(
     fits_a_slice = isinstance(length, timedelta) and length <= timeline.slice_width
     scanned = prefix_scan(
         marks,
-        [*timeline.keys, BLOCK],
+        [BLOCK, *timeline.keys],
         ["_at", "_arrives", *timeline.ties],
         [] if fits_a_slice else [floor_to_multiple(F.col("_at"), micros(timeline.slice_width))],
         {name: replace(fold, value=F.col(name)) for name, fold in folds.items()},
@@ -131,7 +131,7 @@ def sliding_count_window(
         raise ValueError("a window needs a positive size")
     numbered = running(rows, timeline, _number=count_so_far())
     blocks = overlapping_blocks(numbered, F.col("_number"), max(_ROWS_PER_BLOCK, size), size - 1)
-    frame = Window.partitionBy(*timeline.keys, BLOCK).orderBy("_number").rowsBetween(1 - size, 0)
+    frame = Window.partitionBy(BLOCK, *timeline.keys).orderBy("_number").rowsBetween(1 - size, 0)
     slid = blocks.withColumns({name: value.over(frame) for name, value in aggregates.items()})
     return slid.where(IS_OWN).select(*rows.columns, *aggregates)
 

@@ -8,11 +8,20 @@ from wardlight.session import scratch_folder
 from wardlight.sources.inputs import table_path
 from wardlight.streaming.runner import StreamRun
 
+# Lets the streaming queries work off a large table in micro-batches of this many files.
+FILES_PER_BATCH_SETTING = "spark.wardlight.filesPerBatch"
+
 
 def stream_of(spark: SparkSession, data_dir: str, table: str) -> StreamRun:
     """A run that streams one table of a data folder into fresh output and state folders."""
     folder = scratch_folder(spark, table)
-    return StreamRun(spark, table_path(data_dir, table), f"{folder}/output", f"{folder}/state")
+    return StreamRun(
+        spark,
+        input=table_path(data_dir, table),
+        output=f"{folder}/output",
+        state=f"{folder}/state",
+        files_per_batch=int(spark.conf.get(FILES_PER_BATCH_SETTING, "0")),
+    )
 
 
 def batch_of(spark: SparkSession, data_dir: str, table: str) -> tuple[SparkSession, str, str]:

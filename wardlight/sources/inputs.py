@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.sources import messages
 from wardlight.sources.folders import escape_glob
@@ -37,3 +40,13 @@ def read_stream(
     # a single file too.
     path = location.rstrip("/")
     return reader.parquet(f"{escape_glob(path[:-1])}{{{escape_glob(path[-1])}}}")
+
+
+def stream_records(
+    spark: SparkSession, records: Sequence[tuple], schema: str, per_batch: int, loop: bool = False
+) -> DataFrame:
+    """Stream a short list of records, once or over and over, to try out a rule."""
+    numbered = spark.createDataFrame(list(enumerate(records)), f"value long, row struct<{schema}>")
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_batch).load()
+    number = F.col("value") % len(records) if loop else F.col("value")
+    return ticks.select(number.alias("value")).join(numbered, "value").select("row.*")
