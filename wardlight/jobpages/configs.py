@@ -46,7 +46,9 @@ def _xml_properties(body: Column) -> Column:
         return F.when(conf["_corrupt_record"].isNull(), properties)
 
     layout = "property array<struct<name string, value string>>, _corrupt_record string"
-    return F.when(body.rlike(_CONF_DOCUMENT), let(F.from_xml(body, layout, _XML_OPTIONS), of_document))
+    return F.when(
+        body.rlike(_CONF_DOCUMENT), let(F.from_xml(body, layout, _XML_OPTIONS), of_document)
+    )
 
 
 def _html_properties(body: Column) -> Column:
@@ -74,7 +76,9 @@ def first_configs(configs: DataFrame, wanted: Sequence[str] | None = None) -> Da
     """
     properties = F.col("properties")
     kept = F.filter(properties, lambda item: item["key"].isin(*wanted)) if wanted else properties
-    of_hive_job = F.when(F.array_contains(properties["key"], STATEMENT), let(kept, last_of_each_key))
+    of_hive_job = F.when(
+        F.array_contains(properties["key"], STATEMENT), let(kept, last_of_each_key)
+    )
     return earliest_per_key(configs.withColumn("properties", of_hive_job), JOB, ["fetch_id"])
 
 

@@ -52,7 +52,9 @@ def outline_statements(statements: DataFrame) -> Parsed:
         unbalanced_parentheses=blocks.isNull(),
         no_table=F.size("tables") == 0,
     )
-    usable, rejects = split_rejects(outlined.withColumn("tables", tables), reason, statements.columns)
+    usable, rejects = split_rejects(
+        outlined.withColumn("tables", tables), reason, statements.columns
+    )
     return Parsed(usable.drop("statement", "_words", "_blocks", "_defined"), rejects)
 
 
@@ -88,25 +90,27 @@ def _column_links(outlines: DataFrame) -> DataFrame:
         F.element_at("branches.block", -1).alias("last_block"),
         F.posexplode("branches").alias("branch_no", "branch"),
     )
-    branches = computed_once(branches, items=sql_text.select_items(F.col("branch.text")))
+    branches = computed_once(branches, items=sql_text.items(F.col("branch.text")))
     branches = branches.withColumn("own_names", F.transform("items", sql_text.output_name))
 
     # A union's columns line up by position under the first side's names, unless a star hides them.
     sides = Window.partitionBy(*JOB, "branch.block").orderBy("branch_no")
     first_names = F.first("own_names").over(sides)
     has_star = F.exists(F.concat(first_names, "own_names"), lambda name: name.eqNullSafe(STAR))
-    named = branches.withColumn("names", F.when(has_star, F.col("own_names")).otherwise(first_names))
+    named = branches.withColumn(
+        "names", F.when(has_star, F.col("own_names")).otherwise(first_names)
+    )
 
-    items = named.select("*", F.posexplode("items").alias("position", "item"))
-    columns = sql_text.through_lateral_views(sql_text.mentions(F.col("item")), F.col("branch.text"))
-    origins = F.transform(columns, lambda column: sql_text.owners(column, F.col("branch.sources")))
-    return items.select(
+    item, branch = F.col("item"), F.col("branch")
+    columns = sql_text.through_lateral_views(sql_text.mentions(item), branch["text"])
+    origins = F.transform(columns, lambda column: sql_text.owners(column, branch["sources"]))
+    return named.select("*", F.posexplode("items").alias("position", "item")).select(
         *JOB,
-        F.concat(F.lit(BLOCK_SIGN), "branch.block").alias("block"),
-        (F.col("branch.block") == F.col("last_block")).alias("is_outermost"),
+        F.concat(F.lit(BLOCK_SIGN), branch["block"]).alias("block"),
+        (branch["block"] == F.col("last_block")).alias("is_outermost"),
         F.get("names", "position").alias("output"),
         "names",
-        F.inline(F.array_distinct(F.flatten(origins))),
+        F.inline(F.array_union(F.flatten(origins), sql_text.subquery_results(item))),
     )
 
 
@@ -141,7 +145,7 @@ def column_lineage(outlines: DataFrame) -> DataFrame:
 
 
 def _one_level_down(pending: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace each column that is asked of a block with the columns that the block makes it from."""
+    """Replace each column that is asked of a block with those that the block makes it from."""
     asked, output = F.col("asked"), F.col("output")
     via_star = (output == STAR) & (F.col("column") == STAR)
     is_listed = F.array_contains("names", ascii_lower(asked)).eqNullSafe(True)

@@ -48,6 +48,9 @@ _COLUMN = (
     rf"(?i)(?<=(?:\A| [-+*/%=<>!&|^~(\[{{;,]| (?:{_BEFORE_OPERAND})) )"
     rf"(?!(?:{_NOT_A_COLUMN}) )({_NAME}) (?![({{0] |by )"
 )
+_OUTPUT_NAME = (
+    rf"(?i)(?:\A|[\w`)\]])(?<! (?:{_BEFORE_OPERAND})) (?!(?:{_NOT_A_COLUMN}) )({_NAME}|\*) \z"
+)
 _SOURCE = (
     rf"(?i)(?:\A| ,| join)(?: [({{])* ({BLOCK_SIGN}\d+|{_NAME})(?: tablesample \([^()]*\))?"
     rf"(?: as)?(?: (?!(?:{_NOT_AN_ALIAS}) )({_NAME}))?"
@@ -63,8 +66,8 @@ def _all(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def _flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
-    return F.flatten(F.transform(items, lambda item: expand(item)))
+def _flat_map(elements: Column, expand: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(elements, expand))
 
 
 def _unquoted(name: Column) -> Column:
@@ -93,8 +96,8 @@ def command_of(text: Column) -> Column:
 def query_blocks(text: Column) -> Column:
     """The text of every subquery, innermost first, and last that of the statement itself.
 
-    A block names those inside it as ``#<index>``. Within other parentheses, commas become ";" and
-    deeper parentheses become braces. Unbalanced parentheses give null.
+    A block names those inside it as ``#<index>``. Within other parentheses, commas and clause
+    keywords become ";" and deeper parentheses become braces. Unbalanced parentheses give null.
     """
 
     def step(state: Column, piece: Column) -> Column:
@@ -104,12 +107,14 @@ def query_blocks(text: Column) -> Column:
         is_block = (F.size(unclosed) == 2) | inner.rlike(
             rf"(?i)\A (?:select |with |from |{BLOCK_SIGN}\d+ (?:{_SET_OPERATOR} |\z))"
         )
-        masked = F.regexp_replace(F.translate(inner, ",()", ";{}"), "(?i) from ", " ; ")
+        masked = F.regexp_replace(F.translate(inner, ",()", ";{}"), f"(?i) {_CLAUSE} ", " ; ")
         stand_in = F.when(is_block, F.concat(F.lit(BLOCK_SIGN), F.size(blocks))).otherwise(
             F.concat(F.lit("("), masked, F.lit(")"))
         )
         closed = _state(
-            F.array_prepend(F.slice(unclosed, 3, F.size(unclosed)), F.concat(outer, stand_in, rest)),
+            F.array_prepend(
+                F.slice(unclosed, 3, F.size(unclosed)), F.concat(outer, stand_in, rest)
+            ),
             F.when(is_block, F.array_append(blocks, inner)).otherwise(blocks),
         )
         opened = _state(F.array_prepend(unclosed, rest), blocks)
@@ -139,7 +144,9 @@ def branches(block: Column) -> Column:
     """The sides of a block's unions; a side that is only another block selects all of it."""
     sides = F.split(block, rf"(?i)(?<= ){_SET_OPERATOR}(?: all| distinct)?(?= )")
     only_a_block = rf"(?i)\A(?: (?:insert|create) (?:(?!select )\S+ )*?| )({BLOCK_SIGN}\d+ )\z"
-    return F.transform(sides, lambda side: F.regexp_replace(side, only_a_block, " select * from $1"))
+    return F.transform(
+        sides, lambda side: F.regexp_replace(side, only_a_block, " select * from $1")
+    )
 
 
 def named_blocks(blocks: Column) -> Column:
@@ -184,10 +191,12 @@ def sources(branch: Column, block: Column, defined: Column) -> Column:
     )
 
 
-def select_items(branch: Column) -> Column:
-    """The text of every item in a branch's select lists, with a blank at either end."""
+def items(branch: Column) -> Column:
+    """The text of everything that a branch selects, or that an UPDATE assigns to."""
     lists = _all(branch, rf"(?i) select(?: distinct| all)?{_UNTIL_NEXT_CLAUSE}")
-    return _flat_map(lists, lambda items: F.split(items, r"(?<= ),(?= )"))
+    selected = _flat_map(lists, lambda listed: F.split(listed, r"(?<= ),(?= )"))
+    assignments = F.regexp_extract(branch, rf"(?i)\A update .*? set{_UNTIL_NEXT_CLAUSE}", 1)
+    return F.concat(selected, _all(assignments, rf"(?:\A| ,)( {_NAME} )="))
 
 
 def mentions(item: Column) -> Column:
@@ -199,17 +208,20 @@ def mentions(item: Column) -> Column:
 
 def output_name(item: Column) -> Column:
     """The lower-case name by which outer queries know a select item: "*" for a star, or null."""
-    alias = first_group(
-        item, rf"(?i)(?:\A|[\w`)\]])(?<! (?:{_BEFORE_OPERAND})) (?!(?:{_NOT_A_COLUMN}) )({_NAME}|\*) \z"
-    )
-    return ascii_lower(F.substring_index(_unquoted(alias), ".", -1))
+    return ascii_lower(F.substring_index(_unquoted(first_group(item, _OUTPUT_NAME)), ".", -1))
 
 
 def touched_columns(branch: Column) -> Column:
-    """The columns that a branch selects, or that an UPDATE assigns."""
-    assignments = F.regexp_extract(branch, rf"(?i)\A update .*? set{_UNTIL_NEXT_CLAUSE}", 1)
-    assigned = F.transform(_all(assignments, rf"(?:\A| ,) ({_NAME}) ="), _unquoted)
-    return F.concat(_flat_map(select_items(branch), mentions), assigned)
+    """The columns that a branch's items mention."""
+    return _flat_map(items(branch), mentions)
+
+
+def subquery_results(item: Column) -> Column:
+    """The ``(source, column)`` pairs that stand for all results of the subqueries in an item."""
+    return F.transform(
+        _all(item, rf" ({BLOCK_SIGN}\d+)"),
+        lambda block: F.struct(block.alias("source"), F.lit(STAR).alias("column")),
+    )
 
 
 def through_lateral_views(columns: Column, branch: Column) -> Column:
@@ -225,7 +237,9 @@ def through_lateral_views(columns: Column, branch: Column) -> Column:
                 F.concat(ascii_lower(alias), F.lit("."))
             )
             kept = F.when(is_produced, F.array()).otherwise(F.array(column))
-            return F.when(is_produced | (column == STAR), F.concat(kept, mentions(call))).otherwise(kept)
+            return F.when(
+                is_produced | (column == STAR), F.concat(kept, mentions(call))
+            ).otherwise(kept)
 
         return _flat_map(mentioned, origins)
 
@@ -246,7 +260,9 @@ def owners(column: Column, candidates: Column) -> Column:
 
     def after_handle(source: Column) -> Column:
         fitting = F.filter(
-            source["handles"], lambda name: ascii_lower(column).startswith(F.concat(name, F.lit(".")))
+            source["handles"], lambda name: ascii_lower(column).startswith(
+                F.concat(name, F.lit("."))
+            )
         )
         return pair(source, F.substr(column, F.length(F.get(fitting, 0)) + 2))
 

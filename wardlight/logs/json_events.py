@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.binding import computed_once
 from wardlight.functions.documents import decode_json
 from wardlight.functions.numbers import parse_decimal, parse_integer
 from wardlight.functions.text import NOT_AVAILABLE
-from wardlight.functions.binding import computed_once
 from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
 
 # The types that a field can have, and what stands in for a missing value of each.
@@ -28,7 +28,7 @@ TYPE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class EventField:
-    """A column of the events: read from the JSON ``member`` of the same name unless one is given."""
+    """A column of the events, read from the JSON ``member`` of that name unless one is given."""
 
     name: str
     type: str = "string"
@@ -106,15 +106,13 @@ def _scalar_text(value: Column) -> Column:
 def parse_json_lines(lines: DataFrame, schema: EventSchema) -> Parsed:
     """Read lines that are a JSON object: drop undeclared members and default the unusable ones."""
     line = F.col("line")
-    members = F.reverse(F.map_entries(decode_json(line, "map<string,variant>")))
-    decoded = computed_once(lines, _members=members)
-    reason = first_reason(empty_message=is_blank(line), not_a_json_object=F.isnull("_members"))
+    members = {field.name: field.member or field.name for field in schema.fields}
+    declared = ", ".join(f"`{member}` variant" for member in dict.fromkeys(members.values()))
+    decoded = computed_once(lines, _object=decode_json(line, f"struct<{declared}>"))
+    reason = first_reason(empty_message=is_blank(line), not_a_json_object=F.isnull("_object"))
     readable, rejects = split_rejects(decoded, reason, lines.columns)
-
-    def last_value(field: EventField) -> Column:
-        position = F.array_position("_members.key", field.member or field.name)
-        return F.get("_members", (position - 1).cast("int"))["value"].alias(field.name)
-
-    values = readable.select("line_id", "site", "received_at", *map(last_value, schema.fields))
-    typed = {field.name: _conformed(F.col(field.name), field) for field in schema.fields}
-    return Parsed(values.withColumns(typed), rejects)
+    typed = [
+        _conformed(F.col("_object")[members[field.name]], field).alias(field.name)
+        for field in schema.fields
+    ]
+    return Parsed(readable.select("line_id", "site", "received_at", *typed), rejects)

@@ -29,7 +29,12 @@ NETWORK_WORDS = {
     11: "nic.transmiterrs",
     12: "nic.transmitdrop",
 }
-IOSTAT_WORDS = {6: "disk.readrate", 7: "disk.writerate", 10: "disk.avgwaittime", 12: "disk.utilization"}
+IOSTAT_WORDS = {
+    6: "disk.readrate",
+    7: "disk.writerate",
+    10: "disk.avgwaittime",
+    12: "disk.utilization",
+}
 DF_WORDS = {2: "disk.disktotal", 3: "disk.diskused", 5: "disk.usage"}
 
 # Turns the lines of a payload into an array of (metric, device, value).
@@ -38,7 +43,9 @@ Reader = Callable[[Column], Column]
 
 def _sample(metric: Column, device: Column, value: Column) -> Column:
     name = F.concat(F.lit("system."), metric)
-    return F.struct(name.alias("metric"), device.cast("string").alias("device"), value.alias("value"))
+    return F.struct(
+        name.alias("metric"), device.cast("string").alias("device"), value.alias("value")
+    )
 
 
 def _by_word(
@@ -63,7 +70,9 @@ def _each(rows: Column, read: Callable[[Column], Column]) -> Column:
 
 
 def _first_per(rows: Column, key: Callable[[Column], Column]) -> Column:
-    keyed = F.transform(F.reverse(rows), lambda row: F.struct(key(row).alias("key"), row.alias("row")))
+    keyed = F.transform(
+        F.reverse(rows), lambda row: F.struct(key(row).alias("key"), row.alias("row"))
+    )
     return let(keyed, last_of_each_key)["row"]
 
 
@@ -76,7 +85,9 @@ def _memory(rows: Column) -> Column:
 
     def entry(row: Column) -> Column:
         name, amount, unit = (F.regexp_extract(row, layout, group) for group in (1, 2, 3))
-        return F.struct(name.alias("key"), parse_decimal(amount).alias("amount"), unit.alias("unit"))
+        return F.struct(
+            name.alias("key"), parse_decimal(amount).alias("amount"), unit.alias("unit")
+        )
 
     def sample(item: Column) -> Column:
         metric = F.concat_ws(".", F.lit("memory"), item["key"], F.nullif(item["unit"], F.lit("")))
@@ -173,7 +184,9 @@ DISK_READERS: Mapping[str, Reader] = {
 def parse_host_probes(probes: DataFrame, readers: Mapping[str, Reader]) -> Parsed:
     """One metric row per number in the probes of the readers' kinds, in one pass."""
     kind, payload = F.col("kind"), F.col("payload")
-    found = F.coalesce(*(F.when(kind == name, read(lines(payload))) for name, read in readers.items()))
+    found = F.coalesce(
+        *(F.when(kind == name, read(lines(payload))) for name, read in readers.items())
+    )
     sampled = computed_once(
         probes.where(kind.isin(*readers)),
         samples=F.filter(found, lambda sample: sample["value"].isNotNull()),
@@ -190,13 +203,17 @@ def cpu_usage(probes: DataFrame) -> DataFrame:
     def core(parts: Column) -> Column:
         ticks = [parts[place].cast("double") for place in range(1, 10)]
         total = sum(ticks)
-        return F.struct(parts[0].alias("device"), (total - ticks[3]).alias("busy"), total.alias("total"))
+        return F.struct(
+            parts[0].alias("device"), (total - ticks[3]).alias("busy"), total.alias("total")
+        )
 
     def summed(field: str) -> Column:
         return F.aggregate(f"cores.{field}", F.lit(0.0), lambda so_far, ticks: so_far + ticks)
 
     core_lines = _matching(lines("payload"), r"\A\s*cpu\d+(?:\s+\d+){9}(?:\s|\z)")
-    first_lines = _first_per(F.transform(core_lines, lambda row: words(row)), lambda parts: parts[0])
+    first_lines = _first_per(
+        F.transform(core_lines, lambda row: words(row)), lambda parts: parts[0]
+    )
     samples = (
         computed_once(probes.where(F.col("kind") == "stat"), cores=F.transform(first_lines, core))
         .where(F.size("cores") > 0)

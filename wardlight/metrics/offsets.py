@@ -22,7 +22,9 @@ def _offsets(probes: DataFrame, kind: str, entry_prefix: str, by_group: bool) ->
         return F.schema_of_variant(entry["value"]).eqNullSafe("BIGINT")
 
     layout = "struct<topic string, group string, offsets map<string,variant>>"
-    decoded = computed_once(probes.where(F.col("kind") == kind), doc=decode_json(F.col("payload"), layout))
+    decoded = computed_once(
+        probes.where(F.col("kind") == kind), doc=decode_json(F.col("payload"), layout)
+    )
     keys = [*_TOPIC_MINUTE, "consumer_group"] if by_group else _TOPIC_MINUTE
     readable = (
         decoded.withColumns(
@@ -54,7 +56,10 @@ def consumer_lag(probes: DataFrame) -> DataFrame:
     consumed = _offsets(probes, "consumed_offsets", "partition_", by_group=True)
     latest = _offsets(probes, "latest_offsets", "", by_group=False)
     both = consumed.withColumnRenamed("offset", "consumed_offset").join(
-        latest.withColumnRenamed("offset", "latest_offset"), [*_TOPIC_MINUTE, "partition_no"], "left"
+        latest.withColumnRenamed("offset", "latest_offset"), [
+            *_TOPIC_MINUTE,
+            "partition_no",
+        ], "left"
     )
     newest = F.col("latest_offset")
     lag = F.when(newest == UNKNOWN_OFFSET, newest).otherwise(newest - F.col("consumed_offset"))

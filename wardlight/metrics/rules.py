@@ -77,7 +77,9 @@ def sudden_changes(readings: DataFrame) -> DataFrame:
     drops = F.array(watch("node_drop", -1, NODE_DROP, NODE_DROP_WITHIN))
     metric = F.col("metric")
     watched = readings.select(
-        "*", F.inline(F.when(metric == FAILOVER_STATE, flips).when(metric == LIVE_DATA_NODES, drops))
+        "*", F.inline(
+            F.when(metric == FAILOVER_STATE, flips).when(metric == LIVE_DATA_NODES, drops)
+        )
     )
     pairs = first_rise(
         watched,

@@ -16,7 +16,9 @@ _ROWS_PER_BATCH = 10_000
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        yield from zip(
+            *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        )
 
 
 def map_sorted_groups(

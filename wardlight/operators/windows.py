@@ -118,7 +118,9 @@ def window_lookup(
     merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(
         measured.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
-    of_rows = {name: (function, F.col(f"_input_{name}")) for name, (function, _) in measures.items()}
+    of_rows = {
+        name: (function, F.col(f"_input_{name}")) for name, (function, _) in measures.items()
+    }
     slid = sliding_time_window(merged, replace(timeline, ties=["_is_probe"]), length, **of_rows)
     return slid.where(is_probe).select(*probes.columns, *measures)
 

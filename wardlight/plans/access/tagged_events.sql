@@ -15,6 +15,7 @@ FROM hbase_audit_ingest e
 UNION ALL BY NAME
 SELECT 'hive' AS application, *, coalesce((
     SELECT r.sensitivity_type FROM sensitivity_rules r
-    WHERE r.kind = 'hive' AND r.site = e.site AND try(regexp_full_match(e.resource, r.resource, 'i'))
+    WHERE r.kind = 'hive' AND r.site = e.site
+        AND try(regexp_full_match(e.resource, r.resource, 'i'))
     ORDER BY r.rule_id LIMIT 1), 'NA') AS sensitivity_type
 FROM hive_access_extract e

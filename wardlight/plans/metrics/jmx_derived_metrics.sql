@@ -16,10 +16,12 @@ WITH beans AS (
         / nullif(try_cast(json_extract_string(bean, whole) AS DOUBLE), 0)), 2) AS value
     FROM beans JOIN ratios USING (name)
     UNION ALL
-    SELECT *, 'fsnamesystem.hastate', (json_extract_string(bean, '/tag.HAState') <> 'active')::DOUBLE
+    SELECT *, 'fsnamesystem.hastate',
+        (json_extract_string(bean, '/tag.HAState') <> 'active')::DOUBLE
     FROM beans WHERE name = 'FSNamesystem'
     UNION ALL
-    SELECT *, 'fsnamesystemstate.fsstate', (json_extract_string(bean, 'FSState') = 'safeMode')::DOUBLE
+    SELECT *, 'fsnamesystemstate.fsstate',
+        (json_extract_string(bean, 'FSState') = 'safeMode')::DOUBLE
     FROM beans WHERE name = 'FSNamesystemState'
     UNION ALL
     SELECT beans.*, 'journaltransaction.' || lower(member), try_cast(json_extract_string(

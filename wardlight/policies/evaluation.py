@@ -63,7 +63,9 @@ def _join_interpreted(events: DataFrame, policies: DataFrame, fields: Sequence[s
     def holds(condition: Column) -> Column:
         text = F.coalesce(*(F.when(condition["field"] == f, field_text(f)) for f in fields))
         operand, op = condition["operand"], condition["op"]
-        return F.coalesce(*(F.when(op == name, test(text, operand)) for name, test in TESTS.items()))
+        return F.coalesce(
+            *(F.when(op == name, test(text, operand)) for name, test in TESTS.items())
+        )
 
     unmet = F.array_except("_conditions.field", F.filter("_conditions", holds)["field"])
     return events.join(policies, "site").where(F.size(unmet) == 0)

@@ -107,7 +107,9 @@ def is_sensitive() -> Column:
 
 def tag_zone(events: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the zone of the newest entry for the event's ``host``."""
-    newest = zones.groupBy(F.col("iphost").alias("host")).agg(F.max_by(ZONE, "entry_id").alias(ZONE))
+    newest = zones.groupBy(F.col("iphost").alias("host")).agg(
+        F.max_by(ZONE, "entry_id").alias(ZONE)
+    )
     tagged = events.join(newest, "host", "left")
     return tagged.select(*events.columns, or_not_available(ZONE).alias(ZONE))
 

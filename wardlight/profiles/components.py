@@ -30,7 +30,7 @@ def _decompose(triangles: pa.Array, size: int) -> pa.Array:
 
     varies = matrices.diagonal(axis1=1, axis2=2)[:, None, :] > 0
     loadings = vectors * np.sqrt(values.clip(min=0))[:, :, None]
-    # An eigenvector's sign is arbitrary, but distances depend on it: make the leading entry positive.
+    # Distances depend on an eigenvector's arbitrary sign, so the leading entry is made positive.
     sizes = np.abs(loadings)
     leading = (sizes >= sizes.max(axis=2, keepdims=True) - _NOISE).argmax(axis=2)
     signs = np.sign(np.take_along_axis(loadings, leading[:, :, None], axis=2))
@@ -80,8 +80,12 @@ def train_components(vectors: DataFrame, user_habits: DataFrame, size: int) -> D
         return _decompose(triangles, size)
 
     products = [f"sum(z[{i}] * z[{j}])" for i, j in combinations_with_replacement(range(size), 2)]
-    sums = standardised(user_habits).groupBy(*USER).agg(F.array(*map(F.expr, products)).alias("sums"))
-    covariances = F.transform("sums", lambda total: total / F.greatest(F.col("periods") - 1, F.lit(1)))
+    sums = standardised(user_habits).groupBy(*USER).agg(
+        F.array(*map(F.expr, products)).alias("sums")
+    )
+    covariances = F.transform(
+        "sums", lambda total: total / F.greatest(F.col("periods") - 1, F.lit(1))
+    )
     fitted = materialize(
         user_habits.join(sums, USER).withColumn("components", decompose(covariances)).drop("sums")
     )

@@ -65,7 +65,9 @@ def density_verdict(scored: DataFrame) -> DataFrame:
     unlikely = F.col("min_log_density") - F.col("log_density") > _DENSITY_MARGIN
     blamed = F.try_element_at(F.filter("commands", stands_out), F.lit(-1))
     return (
-        scored.withColumns({"log_density": log_density(), "breach": F.size(breaching_commands()) > 0})
+        scored.withColumns(
+            {"log_density": log_density(), "breach": F.size(breaching_commands()) > 0}
+        )
         .withColumn("anomaly", F.col("breach") | unlikely)
         .withColumn("blamed_cmd", F.when(F.col("anomaly"), blamed))
     )

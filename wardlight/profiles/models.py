@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.ranking import latest_per_key
+from wardlight.operators.unions import union_named
 from wardlight.profiles.activity import COMMANDS, USER, habits
 from wardlight.profiles.components import component_verdict, train_components
 from wardlight.profiles.density import THRESHOLDS, density_verdict, train_density
 from wardlight.session import materialize
 from wardlight.sources.tables import SnapshotTable
-from wardlight.operators.unions import union_named
 
 # The names under which the two algorithms' models are stored.
 DENSITY, COMPONENTS = "DE", "EigenDecomposition"
@@ -49,12 +49,12 @@ def train_models(
 def score_vectors(vectors: DataFrame, models: DataFrame) -> DataFrame:
     """One verdict per vector and model of its user; a user without models gets none."""
     verdicts = {DENSITY: density_verdict, COMPONENTS: component_verdict}
+    version = ["version"] if "version" in models.columns else []
 
     def scored(algorithm: str) -> DataFrame:
         joined = vectors.join(models.where(F.col("algorithm") == algorithm), USER)
-        return verdicts[algorithm](joined).select(
-            *USER, "period_start", "version", "anomaly", "blamed_cmd"
-        )
+        judged = verdicts[algorithm](joined)
+        return judged.select(*USER, "period_start", *version, "anomaly", "blamed_cmd")
 
     return union_named({algorithm: scored(algorithm) for algorithm in verdicts}, "algorithm")
 
@@ -68,7 +68,9 @@ class ModelTable:
     def store(self, models: DataFrame, trained_until: datetime) -> None:
         """Add a training run's models; repeating a run replaces its own and touches no others."""
         until = F.lit(trained_until)
-        self._table.upsert(models.withColumns({"version": F.unix_millis(until), "trained_until": until}))
+        self._table.upsert(
+            models.withColumns({"version": F.unix_millis(until), "trained_until": until})
+        )
 
     def all_versions(self) -> DataFrame:
         """Every stored model."""

@@ -66,7 +66,9 @@ class DatabaseTable:
         """
         lower, upper = ((time - EPOCH) // timedelta(microseconds=1) for time in (start, end))
         stored = spark.read.jdbc(
-            self.url, self.name, self.time, lower, upper, self.connections, None, dict(self.properties)
+            self.url, self.name, self.time, lower, upper, self.connections, None, dict(
+                self.properties
+            )
         )
         in_range = stored.where((F.col(self.time) >= lower) & (F.col(self.time) < upper))
         return in_range.select(*map(_restored, self.schema))

@@ -27,7 +27,7 @@ _FIELD = re.compile("|".join(TEMPLATE_FIELDS))
 def stream_log_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the ``line``s of plain and compressed files at any depth, with their file's ``path``."""
+    """Stream the ``line``s of plain and compressed files at any depth, with the ``path``."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -252,7 +252,9 @@ class ChangeLog(BatchFolder):
         self.revise(rows, old, batch_id)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+        self, rows: DataFrame, combine: Callable[
+            [DataFrame], DataFrame
+        ], batch_id: int | None = None
     ) -> None:
         """Fold ``rows`` into the stored rows of their keys; ``combine`` leaves one row per key."""
         if (batch_id := self._pending(batch_id)) is None:

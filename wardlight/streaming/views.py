@@ -103,7 +103,9 @@ class WindowedView:
             .agg(F.bool_or(step.between(-int(looks_ahead), int(looks_back))).alias("_stale"))
         )
         ends = (F.col("_cell"), F.col("_cell") + F.col("_width") - 1)
-        days = cells.select(*(day_name(F.timestamp_micros(end)) for end in ends)).distinct().collect()
+        days = cells.select(
+            *(day_name(F.timestamp_micros(end)) for end in ends)
+        ).distinct().collect()
 
         def within(rows: DataFrame, time: str, wanted: DataFrame) -> DataFrame:
             placed = rows.withColumns(place(time))
@@ -168,7 +170,9 @@ class RunningView:
         position = self.position or self.order
         key, changed = _packed(self.keys).alias("_key"), F.col("_changed")
         changes = source.changes(batch_id)
-        touched = materialize(changes.groupBy(key).agg(F.min(_packed(self.order)).alias("_changed")))
+        touched = materialize(
+            changes.groupBy(key).agg(F.min(_packed(self.order)).alias("_changed"))
+        )
 
         days, earlier = None, _packed(position) < changed
         if self.memory is not None:
