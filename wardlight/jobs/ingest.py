@@ -13,9 +13,10 @@ from wardlight.logs.security import parse_security_lines, route_security_lines,
 from wardlight.policies.tagging import tag_zone_as_polled
 from wardlight.sources.files import stream_log_files
 from wardlight.sources.inputs import read_table
+from wardlight.sources.messages import to_messages, topic_writer
 from wardlight.sources.parsed import Parsed
 from wardlight.sources.quarantine import quarantining
-from wardlight.sources.tables import AppendTable, ChangeLog
+from wardlight.sources.tables import WITHDRAWN, AppendTable, BatchFolder, ChangeLog
 from wardlight.streaming.runner import StreamRun
 
 
@@ -102,3 +103,18 @@ def collect_log_files(run: StreamRun) -> DataFrame:
     collected = run.facts("lines", (), "collected_at")
     run.each_batch(lines.withColumn("collected_at", F.current_timestamp()), collected.append)
     return collected.read()
+
+
+def forward_to_topic(run: StreamRun) -> DataFrame:
+    """Send all that another job writes to the input table to the output ``kafka://servers/topic``.
+
+    Rows that are not messages yet become JSON, keyed by the table's key.
+    """
+    table = BatchFolder.open(run.spark, run.input)
+    rows = table.follow()
+    if rows.columns[:2] != ["key", "value"]:
+        rows = to_messages(rows, F.concat_ws("/", *table.key))
+    elif WITHDRAWN in rows.columns:
+        rows = rows.where(~F.col(WITHDRAWN))
+    run.start(topic_writer(rows, run.output))
+    return run.spark.createDataFrame([(table.batches()[-1],)], "last_batch long")

@@ -1,7 +1,8 @@
 -- Runs whose share of busy processor time is above a quarter of pi.
 WITH usable AS (
     SELECT *, num_maps::DOUBLE AS maps, num_reduces::DOUBLE AS reduces,
-        if(isfinite(cpu_sec), cpu_sec, NULL) AS cpu, if(isfinite(slack_sec), slack_sec, NULL) AS slack
+        if(isfinite(cpu_sec), cpu_sec, NULL) AS cpu,
+        if(isfinite(slack_sec), slack_sec, NULL) AS slack
     FROM job_runs
 )
 SELECT run_id, cpu * 1000 / nullif(duration_ms * (maps + reduces), 0) AS cpu_share,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 KAFKA_SCHEME = "kafka://"
 
@@ -46,8 +47,8 @@ def read_topic(spark: SparkSession, location: str, starting_offsets: str = "earl
     return spark.readStream.format("kafka").options(**options).load().select("key", "value")
 
 
-def write_topic(messages: DataFrame, location: str) -> None:
-    """Send a batch of messages to a topic, at least once."""
+def topic_writer(messages: DataFrame, location: str) -> DataStreamWriter:
+    """A writer that sends a stream of messages to a topic, each at least once."""
     servers, topic = kafka_address(location)
     options = {"kafka.bootstrap.servers": servers, "topic": topic}
-    messages.select("key", "value").write.format("kafka").options(**options).save()
+    return messages.select("key", "value").writeStream.format("kafka").options(**options)
