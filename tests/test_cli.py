@@ -20,7 +20,7 @@ def test_every_job_is_a_command_with_help(capsys):
 
 
 def test_options_are_read_by_type():
-    line = "train-user-profiles --source a --models b --end 2024-03-04 --period 5m --commands x,y"
+    line = "train-user-profiles --source a --models b --end 2024-03-04 --period 5m --commands x y"
     options = cli.build_parser().parse_args(line.split())
     assert (options.end, options.start) == (at(), None)
     assert (options.period, options.commands) == (5 * MINUTE, ["x", "y"])

@@ -144,6 +144,16 @@ def test_a_merge_that_is_stopped_and_rerun_equals_applying_changes_one_by_one(
     assert tuples(AppendTable.open(spark, folders[2]).read(), "change_id") == unknown
 
 
+def test_stored_entities_are_listed_and_aggregated(spark, stored):
+    span = spark, stored[0], at(days=1), at(days=3)
+    listed = entities.list_entities(*span, "num_maps < 6", ["run_id", "num_maps / 2 AS half"])
+    assert tuples(listed) == [(1, 0.5), (2, 1.0), (5, 2.5)]
+    measures = ["most=max(num_maps)", "runs=count(*)"]
+    assert tuples(entities.aggregate_entities(*span, measures)) == [(38, 20)]
+    daily = entities.aggregate_entities(*span, measures, ["site"], top=1, interval=1440 * MINUTE)
+    assert tuples(daily) == [("unassigned", 38, 1, [37.0, 38.0], [10.0, 10.0])]
+
+
 def test_a_purge_drops_emptied_days_and_leaves_the_others_untouched(spark, stored, caplog):
     table, _ = stored
     with caplog.at_level(logging.INFO, "wardlight"):
@@ -152,13 +162,13 @@ def test_a_purge_drops_emptied_days_and_leaves_the_others_untouched(spark, store
     assert "deleted 11 rows" in caplog.text
 
     store = EntityStore.open(spark, table)
-    assert sorted(store.table.current_folders()) == [
+    assert sorted(store.table.folders()) == [
         "batch=0/day=2024-03-06",
         "batch=0/day=2024-03-07",
         "batch=1/day=2024-03-05",
     ]
     assert store.delete_where(F.col("run_id") == 1) == 0
-    assert store.table.batches() == [0, 1]
+    assert store.table.last_batch() == 1
     with pytest.raises(FileExistsError):
         EntityStore.create(left, table, ["run_id"])
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows, tuples
 from wardlight.functions.times import DAY, HOUR, MINUTE
-from wardlight.jobs.ingest import collect_log_files
+from wardlight.jobs import ingest
 from wardlight.sources import files, messages
 from wardlight.sources.database import DatabaseTable, database_url
 from wardlight.sources.inputs import stream_records
+from wardlight.sources.tables import ChangeLog
 
 SCHEMA = "id long, ts timestamp, name string, value double"
 ODD_ROWS = [
@@ -42,6 +43,22 @@ def test_kafka_addresses():
         messages.kafka_address("kafka://a:1")
 
 
+def test_alerts_and_their_withdrawals_are_forwarded(spark, run, monkeypatch):
+    # There is no broker here, so a folder stands in for the topic.
+    monkeypatch.setattr(
+        ingest, "topic_writer", lambda sent, to: sent.writeStream.option("path", to)
+    )
+    alerts = ChangeLog(spark, run.input, ["id"])
+    for key in (1, 2):
+        alerts.replace(frame(spark, "id long", [(key,)]))
+        ingest.forward_to_topic(run)
+    assert tuples(spark.read.parquet(run.output)) == [
+        ("1", '{"id":1,"withdrawn":false,"batch":0}'),
+        ("1", '{"id":1,"withdrawn":true,"batch":1}'),
+        ("2", '{"id":2,"withdrawn":false,"batch":1}'),
+    ]
+
+
 def test_the_database_keeps_every_value_and_applies_the_filter(spark, capsys):
     given = frame(spark, SCHEMA, ODD_ROWS)
     table = DatabaseTable(database_url(spark), "odd_rows", given.schema, connections=3)
@@ -98,9 +115,9 @@ def test_log_files_are_collected_once(run):
     nested = Path(run.input) / "a" / "b"
     nested.mkdir(parents=True)
     (nested / "plain.log").write_text("same\nsame\n")
-    collect_log_files(run)
+    ingest.collect_log_files(run)
     (nested.parent / "packed.log.gz").write_bytes(gzip.compress(" é \n".encode()))
-    collected = tuples(collect_log_files(run), "line", "path")
+    collected = tuples(ingest.collect_log_files(run), "line", "path")
     assert [(line, Path(path).name) for line, path in collected] == [
         (" é ", "packed.log.gz"),
         ("same", "plain.log"),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, tuples
-from wardlight.sources.tables import AppendTable, ChangeLog, SnapshotTable, days_between
+from wardlight.sources.spans import Spans
+from wardlight.sources.tables import AppendTable, ChangeLog, SnapshotTable
 
 SCHEMA = "id long, ts timestamp, value double"
 
@@ -64,10 +65,33 @@ def test_an_empty_table_keeps_its_schema(spark, path, given):
 def test_only_the_days_asked_for_are_opened(spark, path, given):
     table = AppendTable(spark, path, ["id"], "ts")
     table.append(given(*((day, day, 0.0) for day in range(4))))
-    opened = table.read(days_between(at(days=1.5), at(days=3))).inputFiles()
+    opened = table.read(Spans.between(at(days=1.5), at(days=3))).inputFiles()
     assert {Path(name).parent.name for name in opened} == {"day=2024-03-05", "day=2024-03-06"}
 
 
+def test_spans_merge_the_hours_that_rows_fall_in(spark):
+    times = [at(minutes=minute) for minute in (5, 59, 60, 200)] + [None]
+    rows = frame(spark, "ts timestamp", [(time,) for time in times])
+    spans = Spans.of(rows, "ts")
+    hours = [
+        Spans.between(at(minutes=60 * a), at(minutes=60 * b)).ranges[0] for a, b in [(0, 2), (3, 4)]
+    ]
+    assert spans == Spans(tuple(hours), undated=True)
+    assert rows.where(spans.may_hold("ts")).count() == len(times)
+    assert [
+        spans.touches(day) for day in ("2024-03-03", "2024-03-04", "undated")
+    ] == [False, True, True]
+    assert spans.onwards().touches("9999-12-31")
+
+
+def test_the_note_of_contents_does_not_grow_with_consecutive_batches(spark, path, given):
+    table = AppendTable(spark, path, ["id"], "ts")
+    for batch_id, day in enumerate([0, 0, 0, 1, 0], start=7):
+        table.append(given((batch_id, day, 0.0)), batch_id)
+    contents = AppendTable.open(spark, path).metadata()["contents"]
+    assert contents == {"day=2024-03-04": [[7, 9], [11, 11]], "day=2024-03-05": [[10, 10]]}
+
+
 def test_a_change_log_records_only_differences(spark, path, given):
     table = ChangeLog(spark, path, ["id"], "ts")
     table.upsert(given((1, 0, 1.0), (2, 0, 2.0), (3, 0, 3.0)))
@@ -77,7 +101,7 @@ def test_a_change_log_records_only_differences(spark, path, given):
         (2, 2.5, False),
         (3, 3.0, True),
     ]
-    table.upsert(given((2, 5, 2.0), (3, 0, 3.0)), across_days=True)
+    table.upsert(given((2, 5, 2.0), (3, 0, 3.0)), at_any_time=True)
     assert content(table) == [(1, 1.0), (2, 2.0), (3, 3.0)]
     table.replace(given((3, 0, 3.0)))
     assert content(table) == [(3, 3.0)]
@@ -109,8 +133,8 @@ def test_a_snapshot_rewrites_only_the_days_it_is_told_to(spark, path, given):
     table = SnapshotTable(spark, path, ["id"], "ts")
     table.replace(given((1, 0, 1.0), (2, 1, 2.0), (3, 1, 3.0), (4, 2, 4.0)), loaded=True)
     table.upsert(given((2, 1, 2.5)))
-    table.replace(given(), days_between(at(days=2), at(days=3)))
+    table.replace(given(), Spans.between(at(days=2), at(days=3)))
     assert content(table) == [(1, 1.0), (2, 2.5), (3, 3.0)]
-    assert sorted(table.current_folders()) == ["batch=0/day=2024-03-04", "batch=1/day=2024-03-05"]
+    assert sorted(table.folders()) == ["batch=0/day=2024-03-04", "batch=1/day=2024-03-05"]
     assert table.superseded_folders() == ["batch=0/day=2024-03-05", "batch=0/day=2024-03-06"]
-    assert table.notes() == {"loaded": True}
+    assert table.metadata()["notes"] == {"loaded": True}

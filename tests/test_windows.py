@@ -226,9 +226,8 @@ def test_a_window_closes_only_after_more_than_the_grace(spark):
     seconds_in_arrival_order = [10, 65, 59, 65.001, 30, 61]
     arrivals = [(n, at(minutes=n), at(s)) for n, s in enumerate(seconds_in_arrival_order)]
     grace = GraceWindows(Timeline([], "received_at", ["id"]), MINUTE, 5 * SECOND)
-    seen = grace.with_latest_time(
-        frame(spark, "id long, received_at timestamp, ts timestamp", arrivals)
-    )
+    events = frame(spark, "id long, received_at timestamp, ts timestamp", arrivals)
+    seen = running(events, grace.arrival, latest_ts=grace.latest_time())
     minutes = grace.with_closed_flag(grace.add_up(grace.tallies(seen)))
     assert tuples(minutes) == [(at(0), 2, 1, True), (at(60), 3, 0, False)]
 

@@ -39,7 +39,7 @@ _READERS: dict[object, tuple[str, Callable[[str], object]]] = {
     int: ("NUMBER", int),
     datetime: ("ISO_TIME", utc),
     timedelta: ("30s|10m|1h|2d", _duration),
-    Sequence[str]: ("A,B,...", lambda text: text.split(",")),
+    Sequence[str]: ("TEXT", str),
     EventSchema: ("FILE.json", lambda path: EventSchema.from_json(Path(path).read_text())),
     Routes: ("FILE.json", lambda path: Routes.from_json(Path(path).read_text())),
 }
@@ -83,6 +83,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
                 f"--{name.replace('_', '-')}",
                 type=read,
                 metavar=metavar,
+                nargs="+" if kind == Sequence[str] else None,
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
             )

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -30,7 +31,7 @@ def utc(text: str) -> datetime:
 def micros(length: Duration) -> Column:
     """A length of time as a column of microseconds."""
     if isinstance(length, timedelta):
-        return F.lit(length // timedelta(microseconds=1)).cast("long")
+        return F.lit(length // MICROSECOND).cast("long")
     return length
 
 

@@ -22,8 +22,8 @@ from wardlight.sources.quarantine import quarantining
 from wardlight.sources.tables import WITHDRAWN, ChangeLog, SnapshotTable
 from wardlight.streaming.routing import Sink
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.throttling import throttled
 from wardlight.streaming.views import Derived, RunningView, WindowedView
+from wardlight.streaming.windows import throttled
 
 
 def monitor_hdfs_audit(run: StreamRun, policies: str, rules: str, zones: str) -> DataFrame:

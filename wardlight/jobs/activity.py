@@ -17,13 +17,15 @@ from wardlight.logs.security import parse_security_lines, security_lines
 from wardlight.operators.balance import plan_routing
 from wardlight.operators.filters import in_range
 from wardlight.operators.lateness import GraceWindows
+from wardlight.operators.running import count_so_far
 from wardlight.operators.timeline import Timeline
-from wardlight.operators.windows import bursts, tumbling_window
+from wardlight.operators.windows import row_count
 from wardlight.session import materialize, meanwhile
 from wardlight.sources.inputs import read_table
 from wardlight.sources.tables import WITHDRAWN, SnapshotTable
+from wardlight.streaming import windows
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.views import RESTART, RunningView, WindowedView, maintain
+from wardlight.streaming.views import WindowedView, maintain
 
 
 def _audit_stream(run: StreamRun) -> DataFrame:
@@ -36,12 +38,9 @@ def _login_stream(run: StreamRun, location: str | None = None) -> DataFrame:
 
 def count_user_messages(run: StreamRun) -> DataFrame:
     """Keep the number of audit events per user and minute in a metric table."""
-
-    def count(events: DataFrame) -> DataFrame:
-        counts = tumbling_window(events, BY_USER, MINUTE, messages=F.count("*"))
-        return counts.withColumnRenamed("period_start", "minute_start")
-
-    view = WindowedView(count, USER, cell=MINUTE)
+    view = windows.tumbling(BY_USER, MINUTE, messages=F.count("*")).then(
+        lambda counts: counts.withColumnRenamed("period_start", "minute_start")
+    )
     events = _audit_stream(run).select("line_id", *USER, "ts")
     counts = run.result("message_counts", [*USER, "minute_start"], "minute_start")
     return maintain(run, events, run.journal("events", ["line_id"]), (view, counts))
@@ -50,8 +49,8 @@ def count_user_messages(run: StreamRun) -> DataFrame:
 def flag_flooding_senders(run: StreamRun, limit: int = 20, window: timedelta = MINUTE) -> DataFrame:
     """Flag the messages of a sender that floods the audit topic, going by arrival time."""
     senders = Timeline(["site", "msg_key"], "received_at", ["line_id"])
-    view = WindowedView(
-        lambda rows: bursts(rows, senders, window, limit, "messages"), senders.keys, before=window
+    view = windows.sliding_time(senders, window, messages=row_count()).then(
+        lambda counted: counted.where(F.col("messages") >= limit)
     )
     messages = run.read("hdfs_audit_log").where(F.col("msg_key").isNotNull()).drop("line")
     journal = run.journal("messages", ["line_id"], "received_at")
@@ -61,8 +60,8 @@ def flag_flooding_senders(run: StreamRun, limit: int = 20, window: timedelta = M
 
 def flag_repeated_deletes(run: StreamRun, limit: int = 3, window: timedelta = DAY) -> DataFrame:
     """Flag each deletion that brings its user to the limit within a sliding window."""
-    view = WindowedView(
-        lambda rows: bursts(rows, BY_USER, window, limit, "deletes"), USER, before=window
+    view = windows.sliding_time(BY_USER, window, deletes=row_count()).then(
+        lambda counted: counted.where(F.col("deletes") >= limit)
     )
     deletes = _audit_stream(run).where(F.col("cmd") == "delete").select("line_id", *USER, "ts")
     alerts = run.result("alerts", ["line_id"])
@@ -71,9 +70,14 @@ def flag_repeated_deletes(run: StreamRun, limit: int = 3, window: timedelta = DA
 
 def count_refusals(run: StreamRun, limit: int = 3, period: timedelta = 10 * MINUTE) -> DataFrame:
     """Report the fixed periods in which a client address was refused repeatedly."""
-    view = WindowedView(
-        lambda rows: behaviour.refused_addresses(rows, period, limit), ["site", "host"], cell=period
-    )
+    view = windows.tumbling(
+        Timeline(["site", "host"]),
+        period,
+        event_count=F.count("*"),
+        refused=F.count_if(~F.col("allowed")),
+        first_ts=F.min("ts"),
+        last_ts=F.max("ts"),
+    ).then(lambda counted: counted.where(F.col("refused") >= limit))
     events = _audit_stream(run).select("line_id", "site", "host", "ts", "allowed")
     periods = run.result("refusals", ["site", "host", "period_start"], "period_start")
     return maintain(run, events, run.journal("events", ["line_id"]), (view, periods))
@@ -81,18 +85,8 @@ def count_refusals(run: StreamRun, limit: int = 3, period: timedelta = 10 * MINU
 
 def total_logins(run: StreamRun) -> DataFrame:
     """Keep each user's cumulative numbers of authorisations and refusals at every event."""
-
-    def add_earlier_totals(replayed: DataFrame) -> DataFrame:
-        restart = F.col(RESTART)
-        earlier = {
-            "attempts": restart["attempts"] - 1,
-            "refused": restart["refused"] - (~restart["allowed"]).cast("long"),
-        }
-        return replayed.withColumns(
-            {name: F.col(name) + F.zeroifnull(total) for name, total in earlier.items()}
-        )
-
-    view = RunningView(behaviour.login_totals, USER, BY_USER.order, resume=add_earlier_totals)
+    refusals = count_so_far(~F.col("allowed"))
+    view = windows.cumulative(BY_USER, attempts=count_so_far(), refused=refusals)
     logins = _login_stream(run).drop("received_at")
     totals = run.result("login_totals", ["line_id"])
     return maintain(run, logins, run.journal("logins", ["line_id"]), (view, totals))
@@ -116,26 +110,20 @@ def find_break_ins(run: StreamRun, service_log: str) -> DataFrame:
 
 def account_for_late_events(run: StreamRun, grace: timedelta = 5 * SECOND) -> DataFrame:
     """Close each user's minutes after a grace period, counting the events that come too late."""
-    windows = GraceWindows(Timeline(USER, "received_at", ["line_id"]), MINUTE, grace)
+    closing = GraceWindows(Timeline(USER, "received_at", ["line_id"]), MINUTE, grace)
     events = run.journal("events", ["line_id"], "received_at")
     arrivals = run.stage("arrivals", ["line_id"], "received_at")
     minutes = run.result("minutes", [*USER, "period_start"], "period_start")
-    latest = F.greatest("latest_ts", f"{RESTART}.latest_ts")
-    view = RunningView(
-        windows.with_latest_time,
-        USER,
-        windows.arrival.order,
-        resume=lambda replayed: replayed.withColumn("latest_ts", latest),
-    )
+    view = windows.cumulative(closing.arrival, latest_ts=closing.latest_time())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         events.append_new(batch, batch_id)
         view.refresh(events, arrivals, batch_id)
         sign = F.when(F.col(WITHDRAWN), -1).otherwise(1)
-        minutes.merge(windows.tallies(arrivals.changes(batch_id), sign), windows.add_up, batch_id)
+        minutes.merge(closing.tallies(arrivals.changes(batch_id), sign), closing.add_up, batch_id)
 
     run.each_batch(_audit_stream(run).select("line_id", *USER, "received_at", "ts"), process)
-    accounted = windows.with_closed_flag(minutes.read())
+    accounted = closing.with_closed_flag(minutes.read())
     return accounted.withColumnRenamed("period_start", "minute_start")
 
 

@@ -1,13 +1,16 @@
-"""Jobs that load and maintain stored entity tables."""
+"""Jobs that load, search and maintain stored entity tables."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import SECOND, period_start
+from wardlight.operators import aggregates, ranking
 from wardlight.operators.changes import OPERATIONS
 from wardlight.sources.entities import EntityStore
 from wardlight.sources.inputs import read_table
@@ -26,6 +29,46 @@ def load_job_runs(spark: SparkSession, source: str, table: str) -> DataFrame:
     return EntityStore.create(read_table(spark, source, "job_runs"), table, ["run_id"]).read()
 
 
+def list_entities(
+    spark: SparkSession,
+    table: str,
+    start: datetime,
+    end: datetime,
+    where: str = "true",
+    fields: Sequence[str] = ("*",),
+) -> DataFrame:
+    """List fields or expressions of the entities in a range of time that meet a condition."""
+    return EntityStore.open(spark, table).scan(start, end).where(where).selectExpr(*fields)
+
+
+def aggregate_entities(
+    spark: SparkSession,
+    table: str,
+    start: datetime,
+    end: datetime,
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    where: str = "true",
+    top: int | None = None,
+    interval: timedelta | None = None,
+) -> DataFrame:
+    """Aggregate entities by tags, over a whole range or as one series of intervals per group.
+
+    A measure reads ``name=aggregate``, in Spark SQL. ``top`` keeps the groups that are highest in
+    the first measure over the whole range.
+    """
+    found = list_entities(spark, table, start, end, where)
+    named = {name: F.expr(value) for name, value in (text.split("=", 1) for text in measures)}
+    first = next(iter(named))
+    if interval is None:
+        totals = aggregates.aggregate(found, by, **named)
+        return ranking.top_groups(totals, [F.desc(first)], by, top) if top else totals
+    buckets = aggregates.Buckets(start, end, interval)
+    if top and by:
+        return aggregates.top_series(found, by, buckets, top, named[first], **named)
+    return aggregates.series_arrays(found, by, buckets, **named)
+
+
 def merge_entity_changes(
     spark: SparkSession, table: str, changes: str, quarantine: str, batches: int = 2
 ) -> DataFrame:
@@ -41,7 +84,7 @@ def merge_entity_changes(
     )
 
     def pending() -> DataFrame:
-        applied = store.table.notes().get("applied_through")
+        applied = store.table.metadata()["notes"].get("applied_through")
         return known if applied is None else known.where(change_id > applied)
 
     with quarantining(unknown, quarantine):

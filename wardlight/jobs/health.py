@@ -15,8 +15,8 @@ from wardlight.operators.timeline import Timeline
 from wardlight.session import meanwhile
 from wardlight.sources.quarantine import quarantining
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.throttling import throttled
 from wardlight.streaming.views import RunningView, WindowedView, maintain
+from wardlight.streaming.windows import throttled
 
 
 def monitor_gc_pauses(run: StreamRun) -> DataFrame:

@@ -11,12 +11,13 @@ from wardlight.logs.hdfs_audit import parse_audit_lines
 from wardlight.logs.json_events import QUERY_LOG, EventSchema, parse_json_lines
 from wardlight.logs.security import parse_security_lines, route_security_lines, security_lines
 from wardlight.policies.tagging import tag_zone_as_polled
+from wardlight.sources.batches import BatchFolder
 from wardlight.sources.files import stream_log_files
 from wardlight.sources.inputs import read_table
 from wardlight.sources.messages import to_messages, topic_writer
 from wardlight.sources.parsed import Parsed
 from wardlight.sources.quarantine import quarantining
-from wardlight.sources.tables import WITHDRAWN, AppendTable, BatchFolder, ChangeLog
+from wardlight.sources.tables import WITHDRAWN, AppendTable, ChangeLog
 from wardlight.streaming.runner import StreamRun
 
 
@@ -49,7 +50,7 @@ def ingest_gc_pauses(spark: SparkSession, source: str, output: str) -> DataFrame
     parsed = gc.parse_gc_lines(gc.gc_lines(read_table(spark, source, "service_log")))
     pauses = ChangeLog(spark, f"{output}/pauses", ["line_id"], "ts")
     with quarantining(parsed.rejects, f"{output}/quarantine"):
-        pauses.upsert(gc.fill_missing_times(parsed.rows.distinct()), across_days=True)
+        pauses.upsert(gc.fill_missing_times(parsed.rows.distinct()), at_any_time=True)
     return pauses.read()
 
 
@@ -117,4 +118,4 @@ def forward_to_topic(run: StreamRun) -> DataFrame:
     elif WITHDRAWN in rows.columns:
         rows = rows.where(~F.col(WITHDRAWN))
     run.start(topic_writer(rows, run.output))
-    return run.spark.createDataFrame([(table.batches()[-1],)], "last_batch long")
+    return run.spark.createDataFrame([(table.last_batch(),)], "last_batch long")

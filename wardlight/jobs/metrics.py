@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from wardlight.functions.times import DAY, MINUTE
 from wardlight.metrics import hosts, jmx, offsets, series
 from wardlight.metrics.series import SERIES, readings
-from wardlight.operators import windows
 from wardlight.operators.ranking import latest_per_key
 from wardlight.operators.unions import union_named
+from wardlight.operators.windows import row_count
 from wardlight.sources import messages
 from wardlight.sources.inputs import read_table
 from wardlight.sources.quarantine import quarantining
 from wardlight.sources.tables import ChangeLog, SnapshotTable
+from wardlight.streaming import windows
 from wardlight.streaming.routing import Sink, fan_out
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.views import RESTART, RunningView, View, WindowedView, maintain
+from wardlight.streaming.views import View, WindowedView, maintain
 
 BEAN_MESSAGE_SCHEMA = """
     probe_id bigint, bean_pos int, attribute string, site string, host string, ts timestamp,
@@ -107,65 +108,36 @@ def _maintain_series(run: StreamRun, *views: tuple[View, ChangeLog]) -> DataFram
 def smooth_metrics(run: StreamRun, window: timedelta = 10 * MINUTE) -> DataFrame:
     """Average every series over a sliding time window and publish the results as JSON messages."""
 
-    def publish(values: DataFrame) -> DataFrame:
-        smoothed = windows.sliding_time_window(
-            values,
-            SERIES,
-            window,
-            window_start=("min", F.col("ts")),
-            readings=windows.row_count(),
-            avg_value=("avg", F.col("value")),
-        )
+    def publish(smoothed: DataFrame) -> DataFrame:
         key = F.concat_ws("/", *SERIES.keys)
         return messages.to_messages(smoothed.drop("value"), key, "event_id", *SERIES.keys, "ts")
 
-    view = WindowedView(publish, SERIES.keys, before=window)
+    view = windows.sliding_time(
+        SERIES,
+        window,
+        window_start=("min", F.col("ts")),
+        readings=row_count(),
+        avg_value=("avg", F.col("value")),
+    ).then(publish)
     published = _maintain_series(run, (view, run.result("messages", ["event_id"])))
     return messages.from_messages(published, SMOOTHED_MESSAGE_SCHEMA)
 
 
 def aggregate_last_readings(run: StreamRun, size: int = 5) -> DataFrame:
     """Aggregate the last few readings of its series at every reading."""
-
-    def slide(values: DataFrame) -> DataFrame:
-        return windows.sliding_count_window(
-            values,
-            SERIES,
-            size,
-            first_ts=F.first("ts"),
-            first_id=F.first("event_id"),
-            readings=F.count("*"),
-            **series.value_statistics(),
-        )
-
-    view = RunningView(slide, SERIES.keys, SERIES.order, needs_from=["first_ts", "first_id"])
+    view = windows.sliding_count(SERIES, size, readings=F.count("*"), **series.value_statistics())
     return _maintain_series(run, (view, run.result("windows", ["event_id"])))
 
 
 def aggregate_count_batches(run: StreamRun, size: int = 10) -> DataFrame:
     """Aggregate every series in batches of a fixed number of readings; ``is_closed`` when full."""
-    in_order = F.struct(*SERIES.order)
-
-    def cut(values: DataFrame) -> DataFrame:
-        return windows.count_batches(
-            values,
-            SERIES,
-            size,
-            first_ts=F.min("ts"),
-            first_id=F.min_by("event_id", in_order),
-            last_ts=F.max("ts"),
-            last_id=F.max_by("event_id", in_order),
-            avg_value=F.avg("value"),
-            max_value=F.max("value"),
-        )
-
-    batch_no = F.col("batch_no") + F.zeroifnull(f"{RESTART}.batch_no")
-    view = RunningView(
-        cut,
-        SERIES.keys,
-        SERIES.order,
-        position=["first_ts", "first_id"],
-        resume=lambda replayed: replayed.withColumn("batch_no", batch_no),
+    view = windows.count_batches(
+        SERIES,
+        size,
+        last_ts=F.max("ts"),
+        last_id=F.max_by("event_id", F.struct(*SERIES.order)),
+        avg_value=F.avg("value"),
+        max_value=F.max("value"),
     )
     batches = run.result("batches", [*SERIES.keys, "batch_no"], "first_ts")
     return _maintain_series(run, (view, batches))
@@ -173,18 +145,9 @@ def aggregate_count_batches(run: StreamRun, size: int = 10) -> DataFrame:
 
 def aggregate_anchored_batches(run: StreamRun, length: timedelta = 10 * MINUTE) -> DataFrame:
     """Aggregate every series in batches that start at a reading; open ones lack ``closed_ts``."""
-
-    def cut(values: DataFrame) -> DataFrame:
-        return windows.anchored_batches(
-            values,
-            SERIES,
-            length,
-            readings=F.count("*"),
-            avg_value=F.avg("value"),
-            max_value=F.max("value"),
-        )
-
-    view = RunningView(cut, SERIES.keys, ["ts"], position=["anchor_ts"])
+    view = windows.anchored_batches(
+        SERIES, length, readings=F.count("*"), avg_value=F.avg("value"), max_value=F.max("value")
+    )
     batches = run.result("batches", [*SERIES.keys, "anchor_ts"], "anchor_ts")
     return _maintain_series(run, (view, batches))
 

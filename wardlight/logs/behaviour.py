@@ -1,18 +1,14 @@
-"""Built-in rules on what a user or address does over time. Events must come once each."""
+"""Built-in sequence rules on what a user does. Events must come once each."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import MINUTE
-from wardlight.operators.running import count_so_far, running
 from wardlight.operators.sequences import match_sequence
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.unions import union_named
-from wardlight.operators.windows import tumbling_window
 
 USER = ["site", "user_name"]
 BY_USER = Timeline(USER, "ts", ["line_id"])
@@ -21,26 +17,6 @@ SEQUENCE_TIME_LIMIT = 10 * MINUTE
 _APPEND_STEPS = ("getfileinfo", "append", "getfileinfo")
 
 
-def refused_addresses(events: DataFrame, period: timedelta, limit: int) -> DataFrame:
-    """The fixed periods in which an address was refused at least ``limit`` times."""
-    periods = tumbling_window(
-        events,
-        Timeline(["site", "host"]),
-        period,
-        event_count=F.count("*"),
-        refused=F.count_if(~F.col("allowed")),
-        first_ts=F.min("ts"),
-        last_ts=F.max("ts"),
-    )
-    return periods.where(F.col("refused") >= limit)
-
-
-def login_totals(logins: DataFrame) -> DataFrame:
-    """Add the user's ``attempts`` so far, and how many of them were ``refused``."""
-    refusals = count_so_far(~F.col("allowed"))
-    return running(logins, BY_USER, attempts=count_so_far(), refused=refusals)
-
-
 def append_steps(events: DataFrame) -> DataFrame:
     """The audit events that can be part of a look, append, look sequence."""
     candidates = events.where(F.col("cmd").isin(*_APPEND_STEPS) & F.col("src").isNotNull())

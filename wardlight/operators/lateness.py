@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import period_start, shifted
-from wardlight.operators.running import Fold, running
+from wardlight.operators.running import Fold
 from wardlight.operators.timeline import Timeline
 
 
@@ -29,9 +29,9 @@ class GraceWindows:
     def _is_past(self, latest: Column, start: Column) -> Column:
         return latest > shifted(start, self.length + self.grace)
 
-    def with_latest_time(self, events: DataFrame) -> DataFrame:
-        """Add ``latest_ts``, the latest event time that the key had seen on each arrival."""
-        return running(events, self.arrival, latest_ts=Fold(F.max, F.col(self.event_time)))
+    def latest_time(self) -> Fold:
+        """The fold along ``arrival`` that gives ``latest_ts``, the latest event time seen."""
+        return Fold(F.max, F.col(self.event_time))
 
     def tallies(self, arrivals: DataFrame, weight: Column | int = 1) -> DataFrame:
         """What each arrival adds to its window's ``counted`` and ``dropped``."""

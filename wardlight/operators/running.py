@@ -30,6 +30,12 @@ class Fold:
     backward: bool = False
     exclusive: bool = False
 
+    def merge(self, one: Column, other: Column) -> Column:
+        """The fold of two stretches of rows, given that of each; null stands for no rows."""
+        if self.combine is F.sum:
+            return F.coalesce(one + other, one, other)
+        return F.least(one, other) if self.combine is F.min else F.greatest(one, other)
+
 
 def prefix_scan(
     rows: DataFrame,

@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import micros
+from wardlight.functions.times import MICROSECOND, micros
 from wardlight.operators.chains import greedy_chain
 from wardlight.operators.running import Fold, prefix_scan, running
 from wardlight.operators.sorted_groups import map_sorted_groups
@@ -130,7 +130,7 @@ def first_rise(
     the structs ``first`` and ``second``.
     """
     (tie,) = timeline.ties
-    limit = within // timedelta(microseconds=1)
+    limit = within // MICROSECOND
     key = F.to_json(F.struct(timeline.key)).alias("_key")
 
     def pair_up(readings: Iterable[tuple]) -> Iterator[tuple]:

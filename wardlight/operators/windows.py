@@ -7,6 +7,7 @@ names the arrival column.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
 
@@ -18,7 +19,9 @@ from wardlight.operators.chains import throttle
 from wardlight.operators.running import Fold, count_so_far, prefix_scan, running
 from wardlight.operators.timeline import BLOCK, IS_OWN, Timeline, overlapping_blocks
 
-# One of "count", "sum", "avg", "min" and "max", and what it aggregates. Nulls are skipped.
+MEASURE_FUNCTIONS = {"count": F.count, "sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}
+
+# The name of one of those functions, and what it aggregates. Nulls are skipped.
 Measure = tuple[str, Column]
 
 _ROWS_PER_BLOCK = 4096
@@ -29,29 +32,27 @@ def row_count() -> Measure:
     return "count", F.lit(1)
 
 
-def _partials(function: str, value: Column) -> dict[str, Fold]:
-    """The folds that a measure is put together from."""
-    folds = {
-        "count": count_so_far(value.isNotNull()),
-        "sum": Fold(F.sum, value),
-        "min": Fold(F.min, value),
-        "max": Fold(F.max, value),
-    }
-    if function == "avg":
-        return {part: folds[part] for part in ("sum", "count")}
-    if function not in folds:
-        raise ValueError(f"unknown window measure {function!r}")
-    return {function: folds[function]}
-
-
-def _merged(name: str, function: str) -> Column:
-    """A measure from its folds over the recent and the older part of the window."""
-    if function == "avg":
-        return F.try_divide(_merged(name, "sum"), _merged(name, "count"))
-    recent, older = (F.col(f"_{side}_{function}_{name}") for side in ("recent", "older"))
-    if function in ("min", "max"):
-        return (F.least if function == "min" else F.greatest)(recent, older)
-    return F.coalesce(recent + older, recent, older)
+def measure_folds(measures: Mapping[str, Measure]) -> dict[str, Fold]:
+    """The folds that measures are put together from: two for an average, else one."""
+    folds = {}
+    for name, (function, value) in measures.items():
+        if function not in MEASURE_FUNCTIONS:
+            raise ValueError(f"unknown window measure {function!r}")
+        if function in ("count", "avg"):
+            folds[f"_count_{name}"] = count_so_far(value.isNotNull())
+        if function != "count":
+            combine = F.sum if function == "avg" else MEASURE_FUNCTIONS[function]
+            folds[f"_{function}_{name}"] = Fold(combine, value)
+    return folds
+
+
+def measure_results(measures: Mapping[str, Measure]) -> dict[str, Column]:
+    """The measures, from the columns of their :func:`measure_folds`."""
+    results = {name: F.col(f"_{function}_{name}") for name, (function, _) in measures.items()}
+    for name, (function, _) in measures.items():
+        if function == "avg":
+            results[name] = F.try_divide(results[name], f"_count_{name}")
+    return results
 
 
 def sliding_time_window(
@@ -69,12 +70,10 @@ def sliding_time_window(
     if isinstance(length, timedelta) and length <= timedelta(0):
         raise ValueError("a window needs a positive length")
     arrives = F.col("_arrives")
-    folds = {}
-    for name, measure in measures.items():
-        for part, fold in _partials(*measure).items():
-            folds[f"_recent_{part}_{name}"] = Fold(fold.combine, F.when(arrives, fold.value))
-            older = Fold(fold.combine, F.when(~arrives, fold.value), backward=True)
-            folds[f"_older_{part}_{name}"] = older
+    parts, folds = measure_folds(measures), {}
+    for name, part in parts.items():
+        folds[f"_recent{name}"] = replace(part, value=F.when(arrives, part.value))
+        folds[f"_older{name}"] = replace(part, value=F.when(~arrives, part.value), backward=True)
 
     at = timeline.clock + F.when(arrives, 0).otherwise(micros(length))
     marks = rows.withColumn("_arrives", F.explode(F.lit([True, False]))).select(
@@ -93,8 +92,12 @@ def sliding_time_window(
         [] if fits_a_slice else [floor_to_multiple(F.col("_at"), micros(timeline.slice_width))],
         {name: replace(fold, value=F.col(name)) for name, fold in folds.items()},
     )
-    results = [_merged(name, function).alias(name) for name, (function, _) in measures.items()]
-    return scanned.where(arrives).select(*rows.columns, *results)
+    merged = {
+        name: part.merge(F.col(f"_recent{name}"), F.col(f"_older{name}"))
+        for name, part in parts.items()
+    }
+    results = (value.alias(name) for name, value in measure_results(measures).items())
+    return scanned.where(arrives).withColumns(merged).select(*rows.columns, *results)
 
 
 def bursts(

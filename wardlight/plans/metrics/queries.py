@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import finite
+from wardlight.functions.numbers import finite, is_finite
 from wardlight.functions.times import MINUTE, utc
 from wardlight.jobs import health, metrics
 from wardlight.metrics import hosts, jmx, rules, series
@@ -14,6 +14,8 @@ from wardlight.operators.aggregates import aggregate
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.unions import union_named
 from wardlight.plans.workspace import batch_of, stream_of
+from wardlight.policies.custom_rules import Rule
+from wardlight.session import materialize
 from wardlight.sources.inputs import load
 from wardlight.streaming.routing import log_batch_size
 
@@ -102,13 +104,13 @@ def metric_aggregate_persist(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_readings_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of a series' last five readings at every reading."""
     slid = metrics.aggregate_last_readings(stream_of(spark, data_dir, "metric_events"))
-    return slid.drop("value", "first_ts", "first_id")
+    return slid.drop("value", "first_ts", "first_event_id")
 
 
 def count_batch_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every full batch of ten readings of a series."""
     batches = metrics.aggregate_count_batches(stream_of(spark, data_dir, "metric_events"))
-    return batches.where("is_closed").drop("is_closed", "first_id")
+    return batches.where("is_closed").drop("is_closed", "first_event_id")
 
 
 def anchored_batch_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +155,20 @@ def metric_change_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def namenode_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name nodes that another leads by 100 transactions, and which cases raise an alert."""
     return health.monitor_name_node_lag(stream_of(spark, data_dir, "metric_events"))
+
+
+def call_queue_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of hand-written rules on each host's call queue: three windows and a sequence."""
+    host, mean = ["site", "host"], {"mean": ["avg", "value"]}
+    busy = {"group_by": host, "measures": mean, "having": "mean > 100"}
+    written = [
+        Rule("busy_five_minutes", window="sliding_time", size=300, **busy),
+        Rule("busy_ten_readings", window="count_batch", size=10, **busy),
+        Rule("busy_on_arrival", window="time_batch", size=600, time="received_at", **busy),
+        Rule("spike", group_by=host, steps=["value < 50", "value > 200"], size=120),
+    ]
+    events = load(spark, data_dir, "metric_events")
+    queue = events.where((F.col("metric") == rules.CALL_QUEUE) & is_finite("value"))
+    once = materialize(queue.select("event_id", *host, "ts", "received_at", "value").distinct())
+    alerts = {rule.name: rule.alerts(once, "event_id") for rule in written}
+    return union_named(alerts, "rule_name").drop("context")

@@ -13,8 +13,8 @@ from wardlight.policies.definitions import ACTIVE, INVALID, Application
 from wardlight.sources.inputs import read_table
 from wardlight.sources.quarantine import quarantining
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.throttling import throttled
 from wardlight.streaming.views import WindowedView
+from wardlight.streaming.windows import throttled
 
 
 class PolicyMonitor:

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 
 def build_session(
     app_name: str = "wardlight",
@@ -61,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
     """Run independent Spark actions alongside the ``with`` block, and wait for them at its end."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         yield
     for action in running:

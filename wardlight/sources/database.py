@@ -5,14 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
 from wardlight.functions.numbers import finite, is_finite
-from wardlight.functions.times import EPOCH
+from wardlight.functions.times import EPOCH, MICROSECOND
 
 URL_SETTING = "spark.wardlight.jdbc.url"
 
@@ -64,7 +64,7 @@ class DatabaseTable:
 
         The database applies the range, and further filters on integer columns too.
         """
-        lower, upper = ((time - EPOCH) // timedelta(microseconds=1) for time in (start, end))
+        lower, upper = ((time - EPOCH) // MICROSECOND for time in (start, end))
         stored = spark.read.jdbc(
             self.url, self.name, self.time, lower, upper, self.connections, None, dict(
                 self.properties

@@ -7,11 +7,14 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlight.functions.times import DAY, period_start
 from wardlight.operators.changes import apply_changes
 from wardlight.operators.filters import in_range, lookup_by_key
 from wardlight.session import materialize
-from wardlight.sources.tables import SnapshotTable, day_name, days_between
+from wardlight.sources.spans import Spans
+from wardlight.sources.tables import SnapshotTable
 
 
 class EntityStore:
@@ -40,7 +43,7 @@ class EntityStore:
 
     def scan(self, start: datetime, end: datetime) -> DataFrame:
         """The entities from ``start``, included, to ``end``, excluded; other days are not read."""
-        days = self.table.read(days_between(start, end))
+        days = self.table.read(Spans.between(start, end))
         return days.where(in_range(self.table.time, start, end))
 
     def apply(self, changes: DataFrame, **notes: object) -> None:
@@ -55,8 +58,11 @@ class EntityStore:
 
     def delete_where(self, condition: Column) -> int:
         """Remove the entities for which a condition is true, atomically, and tell how many."""
-        per_day = self.read().where(condition).groupBy(day_name(self.table.time)).count().collect()
-        if per_day:
-            days = [(day, day) for day, _ in per_day]
-            self.table.replace(self.table.read(days).where(~condition.eqNullSafe(True)), days)
-        return sum(count for _, count in per_day)
+        day = period_start(self.table.time, DAY).alias(self.table.time)
+        per_day = materialize(self.read().where(condition).groupBy(day).count())
+        (deleted,) = per_day.agg(F.zeroifnull(F.sum("count"))).first()
+        if deleted:
+            days = self.table.days_of(per_day)
+            kept = self.table.read(days).where(~condition.eqNullSafe(True))
+            self.table.replace(kept, days, last_deleted_rows=deleted)
+        return deleted

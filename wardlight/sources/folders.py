@@ -35,8 +35,8 @@ class Folder:
         paths = (status.getPath().toString() for status in found or ())
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def read_text(self, name: str) -> str:
-        """The content of a small metadata file."""
+    def read_text(self, name: str = "") -> str:
+        """The content of a small file: the entry with this relative name, or the path itself."""
         stream = self._files.open(self._resolve(name))
         try:
             return bytes(stream.readAllBytes()).decode()

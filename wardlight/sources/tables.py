@@ -1,175 +1,45 @@
-"""The Parquet tables that jobs write.
-
-A table is a folder of numbered batches, ``batch=N/[...]/day=D/*.parquet``. A batch is written
-under a hidden name and then renamed, so it appears whole or not at all, and writing a batch
-number again does nothing. That makes every write safe to repeat after a failure. Files are never
-changed or deleted. A table has one writer at a time and needs storage with atomic renames, as
-streaming checkpoints do.
-"""
+"""The three kinds of table that jobs write. :mod:`~wardlight.sources.batches` has their layout."""
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardlight.functions.times import EPOCH, utc_day
+from wardlight.functions.times import DAY
 from wardlight.session import materialize
-from wardlight.sources.folders import Folder, escape_glob
+from wardlight.sources.batches import BATCH, BatchFolder, touches
+from wardlight.sources.spans import Spans
 
-BATCH = "batch"
-DAY = "day"
 WITHDRAWN = "withdrawn"
-UNDATED = "undated"
-
-_METADATA = "_batch.json"
-
-# Inclusive ranges of day folders, by name. None stands for all days.
-DayRanges = Sequence[tuple[str, str]] | None
-
-
-def day_name(time: Column | str) -> Column:
-    """The name of the day folder that holds rows of this time."""
-    return F.coalesce(utc_day(time).cast("string"), F.lit(UNDATED))
-
-
-def days_between(start: datetime, end: datetime) -> DayRanges:
-    """The day folders that hold the times from ``start``, included, to ``end``, excluded."""
-    first, last = (time.astimezone(EPOCH.tzinfo) for time in (start, end - end.resolution))
-    return [(first.date().isoformat(), last.date().isoformat())]
-
-
-def days_from(first: str) -> DayRanges:
-    """A day folder and all later ones."""
-    return [(first, date.max.isoformat())]
-
-
-def _covers(days: DayRanges, day: str) -> bool:
-    return days is None or any(first <= day <= last for first, last in days)
-
 
-def _day_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
 
+def _same_key(key: Iterable[str]) -> Column:
+    return reduce(and_, (F.col(f"l.{name}").eqNullSafe(F.col(f"r.{name}")) for name in key))
 
-def same_key(left: str, right: str, key: Iterable[str]) -> Column:
-    """Join condition between two aliased frames; null equals null."""
-    return reduce(and_, (F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in key))
 
-
-def keyed_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join on columns that may hold nulls."""
-    return rows.alias("l").join(others.select(*key).alias("r"), same_key("l", "r", key), how)
-
-
-class BatchFolder:
-    """What all tables share: numbered, atomic batches, split by the UTC day of ``time``."""
+    return rows.alias("l").join(others.select(*key).alias("r"), _same_key(key), how)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        time: str | None = None,
-        split_by: Sequence[str] = (),
-    ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.key = list(key)
-        self.time = time
-        self.split_by = list(split_by)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str):
-        """An existing table, with the key and layout that it was written with."""
-        layout = cls(spark, path).metadata()
-        return cls(spark, path, layout["key"], layout["time"], layout["split_by"])
-
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return sorted(int(name.partition("=")[2]) for name in self.folder.matching(f"{BATCH}=*"))
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch is finished."""
-        return self.folder.exists(f"{BATCH}={batch_id}")
-
-    def exists(self) -> bool:
-        """Whether any batch is finished."""
-        return self.has_batch(0) or bool(self.batches())
-
-    def metadata(self) -> dict:
-        """The schema, layout and notes of the newest batch."""
-        batches = self.batches()
-        if not batches:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return json.loads(self.folder.read_text(f"{BATCH}={batches[-1]}/{_METADATA}"))
-
-    def days_of(self, rows: DataFrame) -> DayRanges:
-        """The day folders that ``rows`` belong in. The calendar bounds their number."""
-        if self.time is None:
-            return None
-        return [(day, day) for (day,) in rows.select(day_name(self.time)).distinct().collect()]
-
-    def follow(self) -> DataFrame:
-        """Stream what every batch writes, with its ``batch`` number, to a further job."""
-        schema = self._schema()
-        reader = self.spark.readStream.schema(StructType([*schema]).add(DAY, "string"))
-        batches = f"{escape_glob(self.folder.path)}/{BATCH}=*"
-        return reader.option("basePath", self.folder.path).parquet(batches).select(schema.names)
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self.metadata()["schema"]).add(BATCH, "long")
 
-    def _levels(self) -> list[str]:
-        return [*self.split_by, DAY]
-
-    def _pending(self, batch_id: int | None) -> int | None:
-        """The number to write under: the given or the next one, or None if it is written."""
-        if batch_id is None:
-            return max(self.batches(), default=-1) + 1
-        return None if self.has_batch(batch_id) else batch_id
-
-    def _write(self, rows: DataFrame, batch_id: int, **notes: object) -> None:
-        staged = f"_staged-{uuid.uuid4().hex}"
-        dated = rows.withColumn(DAY, day_name(self.time) if self.time else F.lit(UNDATED))
-        dated.write.partitionBy(*self._levels()).parquet(f"{self.folder.path}/{staged}")
-        layout = {"key": self.key, "time": self.time, "split_by": self.split_by}
-        metadata = {"schema": rows.schema.toNullable().jsonValue(), **layout, **notes}
-        self.folder.write_text(f"{staged}/{_METADATA}", json.dumps(metadata))
-        self.folder.publish(staged, f"{BATCH}={batch_id}")
-
-    def _day_folders(self, days: DayRanges = None, **fixed: object) -> list[str]:
-        pattern = "/".join(f"{level}={fixed.get(level, '*')}" for level in [BATCH, *self._levels()])
-        return [name for name in self.folder.matching(pattern) if _covers(days, _day_of(name))]
-
-    def _scan(self, day_folders: Sequence[str]) -> DataFrame:
-        """The stored columns and the batch number. No file outside these folders is opened."""
-        schema = self._schema()
-        if not day_folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        paths = [escape_glob(f"{self.folder.path}/{name}") for name in day_folders]
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(schema.fieldNames())
+def _times_of(rows: DataFrame, time: str | None) -> Spans | None:
+    return Spans.of(rows, time) if time else None
 
 
 class AppendTable(BatchFolder):
     """Facts that never change: events, messages, quarantined input."""
 
-    def read(self, days: DayRanges = None) -> DataFrame:
-        """All rows of the given days."""
-        return self._scan(self._day_folders(days)).drop(BATCH)
+    def read(self, spans: Spans | None = None) -> DataFrame:
+        """All rows, or at least those in some spans of time."""
+        return self._scan(self.folders(spans), spans).drop(BATCH)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch added."""
-        return self._scan(self._day_folders(batch=batch_id)).drop(BATCH)
+        return self._scan(self.folders(batch_id=batch_id)).drop(BATCH)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add all rows, repeats included."""
@@ -183,7 +53,8 @@ class AppendTable(BatchFolder):
         rows = rows.distinct()
         if self.exists():
             rows = materialize(rows)
-            rows = keyed_join(rows, self.read(self.days_of(rows)), self.key, "left_anti")
+            stored = self.read(_times_of(rows, self.time))
+            rows = _filter_by_keys(rows, stored, self.key, "left_anti")
         self._write(rows, batch_id)
 
 
@@ -198,17 +69,22 @@ class ChangeLog(BatchFolder):
     def _levels(self) -> list[str]:
         return [WITHDRAWN, *super()._levels()]
 
-    def read(self, days: DayRanges = None) -> DataFrame:
-        """The rows of the given days that no later batch has withdrawn."""
-        rows = self._scan(self._day_folders(days, withdrawn="false"))
-        if withdrawals := self._day_folders(days, withdrawn="true"):
-            later = same_key("l", "r", self.key) & (F.col(f"r.{BATCH}") > F.col(f"l.{BATCH}"))
-            rows = rows.alias("l").join(self._scan(withdrawals).alias("r"), later, "left_anti")
+    def read(self, spans: Spans | None = None) -> DataFrame:
+        """The rows that no later batch has withdrawn: all, or at least those in some spans."""
+        folders = self.folders(spans)
+        added, withdrawn = (
+            [name for name in folders if f"/{WITHDRAWN}={flag}/" in name]
+            for flag in ("false", "true")
+        )
+        rows = self._scan(added, spans)
+        if withdrawn:
+            later = _same_key(self.key) & (F.col(f"r.{BATCH}") > F.col(f"l.{BATCH}"))
+            rows = rows.alias("l").join(self._scan(withdrawn, spans).alias("r"), later, "left_anti")
         return rows.drop(BATCH, WITHDRAWN)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch added or withdrew, told apart by the column ``withdrawn``."""
-        return self._scan(self._day_folders(batch=batch_id)).drop(BATCH)
+        return self._scan(self.folders(batch_id=batch_id)).drop(BATCH)
 
     def revise(self, new: DataFrame, old: DataFrame | None, batch_id: int | None = None) -> None:
         """Record that ``new`` stands in place of the stored rows ``old``: only what differs."""
@@ -232,11 +108,11 @@ class ChangeLog(BatchFolder):
         rows: DataFrame,
         batch_id: int | None = None,
         superseded: DataFrame | None = None,
-        across_days: bool = False,
+        at_any_time: bool = False,
     ) -> None:
         """Let ``rows`` replace the stored rows with the same key.
 
-        Only the days of ``rows`` are searched, unless keys can move ``across_days``. Stored rows
+        A key is looked for at its row's time, unless it may be stored ``at_any_time``. Stored rows
         that agree with a row of ``superseded`` in all of its columns are withdrawn too.
         """
         if (batch_id := self._pending(batch_id)) is None:
@@ -244,17 +120,16 @@ class ChangeLog(BatchFolder):
         old = None
         if self.exists():
             rows = materialize(rows)
-            stored = self.read(None if across_days else self.days_of(rows))
-            old = keyed_join(stored, rows, self.key, "left_semi")
+            old = self._stored_like(rows, self.key, at_any_time)
             if superseded is not None:
-                stored = self.read(self.days_of(superseded))
-                old = old.union(keyed_join(stored, superseded, superseded.columns, "left_semi"))
+                old = old.union(self._stored_like(superseded, superseded.columns, at_any_time))
         self.revise(rows, old, batch_id)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[
-            [DataFrame], DataFrame
-        ], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
     ) -> None:
         """Fold ``rows`` into the stored rows of their keys; ``combine`` leaves one row per key."""
         if (batch_id := self._pending(batch_id)) is None:
@@ -262,41 +137,41 @@ class ChangeLog(BatchFolder):
         new, old = combine(rows), None
         if self.exists():
             new = materialize(new)
-            stored = self.read(self.days_of(new) if self.time in self.key else None)
-            old = materialize(keyed_join(stored, new, self.key, "left_semi"))
+            old = materialize(self._stored_like(new, self.key, self.time not in self.key))
             new = combine(new.unionByName(old))
         self.revise(new, old, batch_id)
 
+    def _stored_like(self, rows: DataFrame, columns: Sequence[str], at_any_time: bool) -> DataFrame:
+        stored = self.read(None if at_any_time else _times_of(rows, self.time))
+        return _filter_by_keys(stored, rows, columns, "left_semi")
+
 
 class SnapshotTable(BatchFolder):
     """Rows that are updated and deleted in place: entities, gauges, models.
 
-    A batch rewrites only the days it affects and names the earlier day folders that still count.
+    A batch rewrites only the days it affects, and keeps the earlier folders of all others.
     """
 
-    def current_folders(self) -> list[str]:
-        """The day folders that make up the table now."""
-        written = self._day_folders(batch=self.batches()[-1]) if self.exists() else []
-        return [*self.metadata()["kept"], *written]
+    def days_of(self, rows: DataFrame) -> Spans | None:
+        """The whole days that ``rows`` belong in."""
+        return Spans.of(rows, self.time, unit=DAY) if self.time else None
+
+    def read(self, days: Spans | None = None) -> DataFrame:
+        """The current rows: all, or those of every day that the spans touch."""
+        return self._scan(self.folders(days)).drop(BATCH)
 
     def superseded_folders(self) -> list[str]:
         """The day folders that no longer count, for whoever reclaims storage."""
-        return sorted(set(self._day_folders()) - set(self.current_folders()))
-
-    def read(self, days: DayRanges = None) -> DataFrame:
-        """The current rows of the given days."""
-        folders = [name for name in self.current_folders() if _covers(days, _day_of(name))]
-        return self._scan(folders).drop(BATCH)
+        return sorted(set(self._stored_folders(f"{BATCH}=*")) - set(self.folders()))
 
-    def notes(self) -> dict:
-        """What writers have recorded together with the data, such as how far a feed is applied."""
-        return self.metadata()["notes"] if self.exists() else {}
+    def replace(self, rows: DataFrame, days: Spans | None = None, **notes: object) -> None:
+        """Make ``rows`` the content of the given days; a day left without rows is dropped.
 
-    def replace(self, rows: DataFrame, days: DayRanges = None, **notes: object) -> None:
-        """Make ``rows`` the content of the given days; a day left without rows is dropped."""
-        current = self.current_folders() if self.exists() else []
-        kept = [name for name in current if not _covers(days, _day_of(name))]
-        self._write(rows, self._pending(None), kept=kept, notes={**self.notes(), **notes})
+        ``notes``, such as how far a feed is applied, join the metadata in the same atomic step.
+        """
+        contents = self.metadata()["contents"] if self.exists() else {}
+        kept = {name: runs for name, runs in contents.items() if not touches(days, name)}
+        self._write(rows, self._pending(None), kept, **notes)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let ``rows`` replace all stored rows with the same key and day."""
@@ -305,5 +180,5 @@ class SnapshotTable(BatchFolder):
             return
         rows = materialize(rows)
         days = self.days_of(rows)
-        untouched = keyed_join(self.read(days), rows, self.key, "left_anti")
+        untouched = _filter_by_keys(self.read(days), rows, self.key, "left_anti")
         self.replace(untouched.unionByName(rows), days)

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardlight.sources.batches import BATCH
 from wardlight.sources.folders import Folder
 from wardlight.sources.inputs import read_stream
-from wardlight.sources.tables import BATCH, AppendTable, ChangeLog
+from wardlight.sources.tables import AppendTable, ChangeLog
 
 
 @dataclass(frozen=True)

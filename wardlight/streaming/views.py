@@ -7,28 +7,32 @@ source rows, and records the difference. Views chain, because a result table is
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import MINUTE, Duration, floor_to_multiple, micros, shifted
+from wardlight.functions.times import DAY, MINUTE, Duration, floor_to_multiple, micros, shifted
 from wardlight.session import materialize
-from wardlight.sources.tables import AppendTable, ChangeLog, DayRanges, day_name, days_from
+from wardlight.sources.spans import Spans
+from wardlight.sources.tables import AppendTable, ChangeLog
 from wardlight.streaming.runner import StreamRun
 
 RESTART = "_restart"
 
+# How far back a key's previous result is looked for first.
+_USUAL_PAUSE = DAY
+
 
 class Source(Protocol):
     """Rows that a view is computed from; ``time`` names the column that dates them."""
 
     time: str | None
 
-    def read(self, days: DayRanges = None) -> DataFrame:
-        """The current rows of the given days."""
+    def read(self, spans: Spans | None = None) -> DataFrame:
+        """The current rows: all, or at least those in some spans of time."""
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch added or withdrew."""
@@ -37,7 +41,7 @@ class Source(Protocol):
 class Derived:
     """A source that is a row-by-row function, or a union, of other sources. Nothing is stored.
 
-    A derived row's ``time`` must fall on the day of the row it comes from.
+    A derived row's ``time`` must be that of the row it comes from.
     """
 
     def __init__(self, derive: Callable[..., DataFrame], *sources: Source, time: str | None = "ts"):
@@ -45,9 +49,9 @@ class Derived:
         self._sources = sources
         self.time = time
 
-    def read(self, days: DayRanges = None) -> DataFrame:
-        """The current rows of the given days."""
-        return self._derive(*(source.read(days) for source in self._sources))
+    def read(self, spans: Spans | None = None) -> DataFrame:
+        """The current rows: all, or at least those in some spans of time."""
+        return self._derive(*(source.read(spans) for source in self._sources))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch added or withdrew."""
@@ -56,7 +60,7 @@ class Derived:
 
 def _packed(columns: Sequence[str], within: Column | None = None) -> Column:
     """Columns as one comparable value, whatever their names; null parts equal each other."""
-    parts = (F.col(name) if within is None else within[name] for name in columns)
+    parts = [F.col(name) if within is None else within[name] for name in columns] or [F.lit(0)]
     return F.struct(*(part.alias(f"_{i}") for i, part in enumerate(parts)))
 
 
@@ -75,6 +79,10 @@ class WindowedView:
     after: Duration | None = None
     cell: timedelta = 10 * MINUTE
 
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> WindowedView:
+        """The same view with a row-by-row step, such as a threshold, applied to its results."""
+        return replace(self, compute=lambda rows: step(self.compute(rows)))
+
     def refresh(self, source: Source, target: ChangeLog, batch_id: int) -> None:
         """Recompute the cells of key and time that this batch of the source can affect."""
         if target.has_batch(batch_id):
@@ -103,19 +111,17 @@ class WindowedView:
             .agg(F.bool_or(step.between(-int(looks_ahead), int(looks_back))).alias("_stale"))
         )
         ends = (F.col("_cell"), F.col("_cell") + F.col("_width") - 1)
-        days = cells.select(
-            *(day_name(F.timestamp_micros(end)) for end in ends)
-        ).distinct().collect()
+        spans = Spans.of(cells, *map(F.timestamp_micros, ends))
 
         def within(rows: DataFrame, time: str, wanted: DataFrame) -> DataFrame:
             placed = rows.withColumns(place(time))
             return placed.join(wanted, ["_key", "_cell"], "left_semi").select(rows.columns)
 
         stale = cells.where("_stale")
-        recomputed = self.compute(within(source.read(days), source.time, cells))
+        recomputed = self.compute(within(source.read(spans), source.time, cells))
         target.revise(
             within(recomputed, target.time, stale),
-            within(target.read(days), target.time, stale),
+            within(target.read(spans), target.time, stale),
             batch_id,
         )
 
@@ -153,58 +159,59 @@ class RunningView:
 
         position = self.position or self.order
         starts = self._starts(source, target, batch_id)
-        days = self._days_from(starts, F.col("_replay_from._0")) if source.time else None
+        spans = Spans.of(starts, "_replay_from._0").onwards() if source.time else None
 
         def from_start(rows: DataFrame, order: Sequence[str], start: str) -> DataFrame:
             joined = rows.withColumn("_key", _packed(self.keys)).join(starts, "_key")
             return joined.where(_packed(order) >= F.col(start)).select(*rows.columns, RESTART)
 
-        replayed = from_start(source.read(days), self.order, "_replay_from").drop(RESTART)
+        replayed = from_start(source.read(spans), self.order, "_replay_from").drop(RESTART)
         new = from_start(self.compute(materialize(replayed)), position, "_replace_from")
-        old = from_start(target.read(days), position, "_replace_from")
+        old = from_start(target.read(spans), position, "_replace_from")
         new = self.resume(new) if self.resume else new
         target.revise(new.drop(RESTART), old.drop(RESTART), batch_id)
 
     def _starts(self, source: Source, target: ChangeLog, batch_id: int) -> DataFrame:
         """Per touched key: the result to restart at, and from where to replay and to replace."""
-        position = self.position or self.order
-        key, changed = _packed(self.keys).alias("_key"), F.col("_changed")
-        changes = source.changes(batch_id)
+        position, changed, restart = self.position or self.order, F.col("_changed"), F.col(RESTART)
+        reach = micros(_USUAL_PAUSE if self.memory is None else self.memory)
         touched = materialize(
-            changes.groupBy(key).agg(F.min(_packed(self.order)).alias("_changed"))
+            source.changes(batch_id)
+            .groupBy(_packed(self.keys).alias("_key"))
+            .agg(F.min(_packed(self.order)).alias("_changed"), F.max(reach).alias("_reach"))
         )
 
-        days, earlier = None, _packed(position) < changed
-        if self.memory is not None:
-            days = self._days_from(changes, shifted(source.time, -micros(self.memory)))
-            earlier &= shifted(position[0], self.memory) >= changed["_0"]
-        stored = target.read(days)
-        restarts = (
-            stored.select("*", key)
-            .join(touched, "_key")
-            .where(earlier)
-            .groupBy("_key")
-            .agg(F.max_by(F.struct(*stored.columns), _packed(position)).alias(RESTART))
-        )
+        def with_restart(keys: DataFrame, spans: Spans | None) -> DataFrame:
+            stored = target.read(spans)
+            restarts = (
+                stored.withColumn("_key", _packed(self.keys))
+                .join(keys, "_key")
+                .where(_packed(position) < changed)
+                .groupBy("_key")
+                .agg(F.max_by(F.struct(*stored.columns), _packed(position)).alias(RESTART))
+            )
+            return materialize(keys.join(restarts, "_key", "left"))
+
+        recent = None
+        if source.time:
+            recent = Spans.of(touched, shifted(changed["_0"], -F.col("_reach"))).onwards()
+        starts = with_restart(touched, recent)
+        # Only a key that is new, or back after a long pause, makes older results worth a look.
+        if recent and self.memory is None:
+            unresolved = starts.where(restart.isNull()).drop(RESTART)
+            if not unresolved.isEmpty():
+                starts = starts.where(restart.isNotNull()).union(with_restart(unresolved, None))
 
         def start(columns: Sequence[str]) -> Column:
-            restart = F.col(RESTART)
             return F.when(restart.isNull(), changed).otherwise(_packed(columns, restart))
 
-        return materialize(
-            touched.join(restarts, "_key", "left").select(
-                "_key",
-                RESTART,
-                start(position).alias("_replace_from"),
-                start(self.needs_from or position).alias("_replay_from"),
-            )
+        return starts.select(
+            "_key",
+            RESTART,
+            start(position).alias("_replace_from"),
+            start(self.needs_from or position).alias("_replay_from"),
         )
 
-    @staticmethod
-    def _days_from(rows: DataFrame, time: Column) -> DayRanges:
-        (first,) = rows.agg(F.min(day_name(time))).first()
-        return days_from(first) if first else []
-
 
 View = WindowedView | RunningView
 
