@@ -114,6 +114,7 @@ def test_user_exports(spark, tmp_path, header):
 def test_log_files_are_collected_once(run):
     nested = Path(run.input) / "a" / "b"
     nested.mkdir(parents=True)
+    assert ingest.collect_log_files(run).isEmpty()
     (nested / "plain.log").write_text("same\nsame\n")
     ingest.collect_log_files(run)
     (nested.parent / "packed.log.gz").write_bytes(gzip.compress(" é \n".encode()))

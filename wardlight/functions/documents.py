@@ -14,13 +14,13 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def decode_json(text: Column, data_type: str) -> Column:
     """Decode well-formed JSON as a struct, map or array type; any other text gives null.
 
-    ``from_json`` alone gives a struct of nulls for broken text and overlooks whatever follows the
-    first value. Decoding the text as the first of exactly two array elements catches both.
     A member of the wrong type is null; one declared as a string keeps its JSON text.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    pair = F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)
-    return let(pair, lambda items: F.when(F.size(items) == 2, items[0]))
+    # from_json forgives syntax errors in the members that it reads, but not in one that it skips.
+    skipped = F.concat(F.lit('{"skipped":['), text, F.lit('],"reached_end":true}'))
+    is_valid = F.from_json(skipped, "reached_end boolean", _STRICT_JSON)["reached_end"]
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{data_type}>")
+    return F.when(is_valid, let(values, lambda found: F.when(F.size(found) == 1, found[0])))
 
 
 def last_of_each_key(entries: Column) -> Column:

@@ -29,9 +29,11 @@ SUBMISSION_TIMES = "mapreduce.job.cache.files.timestamps"
 
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 _XML_FILLER = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-# from_xml checks neither the name of the root nor what follows it.
+_BAD_ENCODING = r"""<\?xml[^?]*encoding\s*=\s*(["'])(?![A-Za-z][\w.-]*\1)"""
+# from_xml checks neither the declared encoding, nor the name of the root, nor what follows it.
 _CONF_DOCUMENT = (
-    rf"(?s)\A\x{{FEFF}}?{_XML_FILLER}<conf(?=[\s/>])(?>[^>]*/>|.*?</conf\s*>){_XML_FILLER}\z"
+    rf"(?s)\A(?!{_BAD_ENCODING}){_XML_FILLER}"
+    rf"<conf(?=[\s/>])(?>[^>]*/>|.*?</conf\s*>){_XML_FILLER}\z"
 )
 
 

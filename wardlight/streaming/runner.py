@@ -62,6 +62,9 @@ class StreamRun:
         """
         self._check_folders_belong_together()
         self.start(stream.writeStream.foreachBatch(process))
+        if not Folder(self.spark, self.state).matching("progress/commits/[0-9]*"):
+            # No input has come yet. An empty batch gives the job tables that can be read.
+            process(self.spark.createDataFrame([], stream.schema), -1)
 
     def start(self, writer: DataStreamWriter) -> None:
         """Run a stream at this run's pace, with its progress kept in the state folder."""
