@@ -18,9 +18,11 @@ def message(line_id: int, line: str | None, log_type: str = "", **columns) -> di
     return {**fixed, "line_id": line_id, "line": line, **columns}
 
 
-def audit(line_id: int, time: datetime, cmd: str, src: str, dst="null", user="ana") -> dict:
+def audit(
+    line_id: int, time: datetime, cmd: str, src: str, dst="null", user="ana", allowed=True
+) -> dict:
     """A row with a file-system audit line."""
-    who = f"allowed=true\tugi={user} (auth:SIMPLE)\tip=/10.0.0.7"
+    who = f"allowed={allowed}\tugi={user} (auth:SIMPLE)\tip=/10.0.0.7"
     what = f"cmd={cmd}\tsrc={src}\tdst={dst}\tperm=null"
     line = f"{log_time(time)} INFO FSNamesystem.audit: {who}\t{what}"
     return message(line_id, line, received_at=time)

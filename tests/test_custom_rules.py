@@ -25,6 +25,7 @@ EVERY_KIND = [
     {"name": "anchored_batch", "window": "anchored_batch", "size": 420, **HIGH_MEAN},
     {"name": "sequence", **RISE},
     {"name": "attempts", **RISE, "overlapping": False},
+    {"name": "drop", "rising": "-value", "by": 7, "size": 300, "from_other": "host"},
 ]
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import audit, login, message, policy
+from tests.samples import audit, login, message, page, policy
 from tests.support import at, deliver, tuples
 from wardlight.jobs import access, ingest, metrics
 from wardlight.sources.folders import Folder
@@ -118,6 +118,20 @@ def test_a_lookup_edit_reaches_the_running_stream_but_no_earlier_row(run, tmp_pa
     assert tuples(tagged, "line_id", "security_zone") == [(1, "inner"), (2, "outer")]
 
 
+def test_hive_alerts_and_their_records_follow_the_first_page_of_a_job(spark, tmp_path):
+    output = str(tmp_path / "output")
+    policies = deliver(tmp_path / "policies", "alert_policies", [policy(1, "any", "hive")])
+    rules = deliver(tmp_path / "rules", "sensitivity_rules", [])
+    for fetch_id, table, expected in [(5, "a", "a"), (9, "b", "a"), (1, "c", "c")]:
+        statement = f"<name>hive.query.string</name><value>drop table {table}</value>"
+        saved = page(fetch_id, "conf_xml", f"<conf><property>{statement}</property></conf>")
+        source = deliver(tmp_path / f"pages{fetch_id}", "job_pages", [saved])
+        alerts = access.monitor_hive_queries(spark, source, output, policies, rules)
+        assert tuples(alerts, "resource") == [(f"/null/{expected}",)]
+    records = access.render_alerts(spark, f"{output}/hive_alerts", output, "hive")
+    assert tuples(records, "resource") == [("/null/c",)]
+
+
 def test_rerunning_an_ingest_adds_only_what_is_new(spark, tmp_path):
     output = str(tmp_path / "output")
     for number in (1, 2):

@@ -1,52 +1,31 @@
-"""Operators that keep their state behind a watermark, across restarts."""
+"""Jobs that keep their state behind a watermark, across restarts."""
 
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
+from tests.samples import audit
 from tests.support import at, deliver, tuples
-from wardlight.functions.times import MINUTE, SECOND
-from wardlight.operators.timeline import Timeline
-from wardlight.streaming import watermarked
-
-TIMELINE = Timeline(["host"], "ts", ["event_id"])
+from wardlight.functions.times import SECOND
+from wardlight.jobs import live
 
-# Event times in seconds, per delivery: 55 is out of order, 10 comes twice and 20 is too late.
+# Event times in seconds, per delivery: 10 comes twice, 55 is out of order and 20 is too late.
 DELIVERIES = [[10, 10, 62], [55, 130], [20, 1000]]
 
 
-def results(run, operator):
+def results(run, job, **options):
     for seconds in DELIVERIES:
-        readings = [{"event_id": s, "host": "nn1", "ts": at(s), "value": float(s)} for s in seconds]
-        deliver(Path(run.input), "metric_events", readings)
-        stream = run.read("metric_events").select("event_id", "host", "ts", "value")
-        run.start(operator(stream).writeStream.option("path", run.output))
-    return run.spark.read.parquet(run.output)
-
-
-def test_periods_close_after_the_delay(run):
-    def count(stream):
-        once = watermarked.within_delay(stream, "ts", 10 * SECOND, ["event_id"])
-        return watermarked.closed_periods(once, TIMELINE, MINUTE, n=F.count("*"))
-
-    assert tuples(results(run, count)) == [
-        ("nn1", at(0), 2),
-        ("nn1", at(60), 1),
-        ("nn1", at(120), 1),
-    ]
-
-
-def test_a_detector_sees_each_key_in_order(run):
-    def increases(readings, last):
-        found = readings.assign(
-            rise=readings["value"] - readings["value"].shift(fill_value=last or 0)
-        )
-        return found[["event_id", "rise"]], readings["value"].iloc[-1]
-
-    def detect(stream):
-        marked = watermarked.within_delay(stream, "ts", 10 * SECOND)
-        return watermarked.detect_in_order(
-            marked, TIMELINE, increases, "event_id long, rise double"
-        )
-
-    assert tuples(results(run, detect)) == [(10, 10.0), (55, 45.0), (62, 7.0), (130, 68.0)]
+        lines = [
+            audit(second, at(second), "open", "/a", allowed=second == 1000) for second in seconds
+        ]
+        deliver(Path(run.input), "hdfs_audit_log", lines)
+        written = job(run, delay=10 * SECOND, **options)
+    return written
+
+
+def test_minutes_close_after_the_delay(run):
+    counts = results(run, live.count_live_messages)
+    assert tuples(counts, "period_start", "messages") == [(at(0), 2), (at(60), 1), (at(120), 1)]
+
+
+def test_refusals_are_throttled_in_event_order_and_released_by_any_later_line(run):
+    kept = results(run, live.flag_live_refusals, gap=45 * SECOND)
+    assert tuples(kept, "line_id", "ts") == [(10, at(10)), (55, at(55)), (130, at(130))]

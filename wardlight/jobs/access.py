@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.text import NOT_AVAILABLE
-from wardlight.functions.times import from_epoch_millis
 from wardlight.jobs.jobpages import extract_hive_access
 from wardlight.logs import hdfs_audit
 from wardlight.logs.hbase_audit import hbase_lines, parse_hbase_lines
@@ -14,15 +13,15 @@ from wardlight.logs.json_events import QUERY_LOG, EventSchema, parse_json_lines
 from wardlight.logs.security import parse_security_lines, security_lines
 from wardlight.operators.unions import union_named
 from wardlight.policies import definitions, delivery, evaluation, tagging
-from wardlight.policies.definitions import ACTIVE, HBASE, HDFS, HIVE, INVALID, SECURITY, Application
+from wardlight.policies.definitions import ACTIVE, HBASE, HDFS, HIVE, SECURITY, Application
 from wardlight.policies.monitor import PolicyMonitor
-from wardlight.session import materialize, meanwhile
+from wardlight.session import meanwhile
 from wardlight.sources.inputs import read_table
 from wardlight.sources.quarantine import quarantining
-from wardlight.sources.tables import WITHDRAWN, ChangeLog, SnapshotTable
+from wardlight.sources.tables import ChangeLog, SnapshotTable
 from wardlight.streaming.routing import Sink
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.views import Derived, RunningView, WindowedView
+from wardlight.streaming.views import Derived, RowView, RunningView, WindowedView
 from wardlight.streaming.windows import throttled
 
 
@@ -40,12 +39,11 @@ def monitor_hdfs_audit(run: StreamRun, policies: str, rules: str, zones: str) ->
 
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = hdfs_audit.parse_audit_lines(lines)
-        with monitor.reporting(rejects, batch_id):
+        with monitor.quarantining(rejects, batch_id):
             steps.append_new(hdfs_audit.upload_steps(lines), batch_id)
             reassembly.refresh(steps, attempts, batch_id)
-            changed, is_withdrawn = attempts.changes(batch_id), F.col(WITHDRAWN)
-            completed = hdfs_audit.upload_commands(changed.where(~is_withdrawn))
-            undone = hdfs_audit.upload_commands(changed.where(is_withdrawn))
+            completed = hdfs_audit.upload_commands(attempts.added(batch_id))
+            undone = hdfs_audit.upload_commands(attempts.withdrawn(batch_id))
             tagged = tagging.tag_audit_events(
                 hdfs_audit.with_user_commands(events, completed),
                 read_table(run.spark, rules, "sensitivity_rules"),
@@ -60,7 +58,7 @@ def monitor_hdfs_audit(run: StreamRun, policies: str, rules: str, zones: str) ->
 def _hbase_step(run: StreamRun, monitor: PolicyMonitor, rules: str) -> Sink:
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = parse_hbase_lines(hbase_lines(lines))
-        with monitor.reporting(rejects, batch_id):
+        with monitor.quarantining(rejects, batch_id):
             patterns = read_table(run.spark, rules, "sensitivity_rules")
             monitor.raise_alerts(tagging.tag_hbase_events(events, patterns), batch_id)
 
@@ -70,7 +68,7 @@ def _hbase_step(run: StreamRun, monitor: PolicyMonitor, rules: str) -> Sink:
 def _security_step(monitor: PolicyMonitor) -> Sink:
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = parse_security_lines(security_lines(lines))
-        with monitor.reporting(rejects, batch_id):
+        with monitor.quarantining(rejects, batch_id):
             monitor.raise_alerts(events, batch_id)
 
     return process
@@ -98,10 +96,10 @@ def monitor_json_stream(
 
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = parse_json_lines(lines, schema)
-        events = events.withColumn("ts", from_epoch_millis(F.col(schema.time_field)))
+        events = schema.with_time(events)
         if "user_name" not in events.columns:
             events = events.withColumn("user_name", F.lit(NOT_AVAILABLE))
-        with monitor.reporting(rejects, batch_id):
+        with monitor.quarantining(rejects, batch_id):
             monitor.raise_alerts(events, batch_id)
 
     run.each_batch(schema.lines(run.read("service_log")), process)
@@ -113,17 +111,14 @@ def monitor_hive_queries(
 ) -> DataFrame:
     """Raise throttled alerts on Hive statements that touch sensitive tables or columns."""
     patterns = read_table(spark, rules, "sensitivity_rules")
-    checked = definitions.newest_revisions(read_table(spark, policies, "alert_policies"), [HIVE])
-    active, invalid = (definitions.with_status(checked, HIVE, name) for name in (ACTIVE, INVALID))
-    alerts = ChangeLog(spark, f"{output}/hive_alerts", ["policy_id", *HIVE.identity], "ts")
-    with (
-        quarantining(invalid, f"{output}/invalid_policies"),
-        quarantining(tagging.invalid_patterns(patterns, "hive"), f"{output}/invalid_patterns"),
-    ):
-        accesses = tagging.tag_hive_accesses(extract_hive_access(spark, source, output), patterns)
-        hits = materialize(evaluation.policy_hits(accesses, active, HIVE))
-        alerts.replace(evaluation.throttle_hits(hits, HIVE))
-    return alerts.read()
+    with quarantining(tagging.invalid_patterns(patterns, "hive"), f"{output}/invalid_patterns"):
+        extract_hive_access(spark, source, output)
+    accesses = ChangeLog.open(spark, f"{output}/accesses")
+    monitor = PolicyMonitor(StreamRun(spark, source, output, f"{output}/state"), HIVE, policies)
+    for batch_id in monitor.alerts.batches_behind(accesses):
+        tagged = tagging.tag_hive_accesses(accesses.added(batch_id), patterns)
+        monitor.raise_alerts(tagged, batch_id, accesses.withdrawn(batch_id))
+    return monitor.alerts.read()
 
 
 def follow_policy_edits(run: StreamRun, policies: str) -> DataFrame:
@@ -132,7 +127,7 @@ def follow_policy_edits(run: StreamRun, policies: str) -> DataFrame:
 
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = parse_security_lines(lines)
-        with monitor.reporting(rejects, batch_id):
+        with monitor.quarantining(rejects, batch_id):
             monitor.count_hits_as_received(events, batch_id)
 
     run.each_batch(security_lines(run.read("service_log")), process)
@@ -189,9 +184,14 @@ def render_alerts(spark: SparkSession, source: str, output: str, application: st
     """Turn a monitor's alert table into records with a readable message and a JSON context."""
     watched = definitions.application_named(application)
     alerts = ChangeLog.open(spark, source)
-    rendered = delivery.render_alerts(alerts.read(), watched.name, watched.fields)
     records = ChangeLog(spark, f"{output}/alert_records", alerts.key, "ts")
-    records.replace(rendered.select(*alerts.key, "site", "application", "ts", "message", "context"))
+
+    def render(raised: DataFrame) -> DataFrame:
+        rendered = delivery.render_alerts(raised, watched.name, watched.fields)
+        return rendered.select(*alerts.key, "site", "application", "ts", "message", "context")
+
+    for batch_id in records.batches_behind(alerts):
+        RowView(render).refresh(alerts, records, batch_id)
     return records.read()
 
 

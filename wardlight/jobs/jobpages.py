@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from wardlight.jobpages import configs, hive_access, status
 from wardlight.jobpages.status import JOB
 from wardlight.sources.inputs import read_table
+from wardlight.sources.parsed import Parsed
 from wardlight.sources.quarantine import quarantining
 from wardlight.sources.tables import ChangeLog
 from wardlight.streaming.runner import StreamRun
+from wardlight.streaming.views import RowView
 
 
 def crawl_new_jobs(run: StreamRun) -> DataFrame:
@@ -63,9 +65,15 @@ def _store_accesses(
     usable, rejects = configs.parse_config_pages(pages)
     with quarantining(rejects, f"{output}/quarantine"):
         jobs.merge(usable, configs.first_statement_configs)
-    outlines, unsupported = hive_access.outline_statements(configs.hive_statements(jobs.read()))
-    with quarantining(unsupported, f"{output}/unsupported_statements"):
-        accesses.replace(resolve(outlines))
+
+    def outlined(job_configs: DataFrame) -> Parsed:
+        return hive_access.outline_statements(configs.hive_statements(job_configs))
+
+    view = RowView(lambda job_configs: resolve(outlined(job_configs).rows))
+    for batch_id in accesses.batches_behind(jobs):
+        unsupported = outlined(jobs.added(batch_id)).rejects
+        with quarantining(unsupported, f"{output}/unsupported_statements", batch_id):
+            view.refresh(jobs, accesses, batch_id)
     return accesses.read()
 
 

@@ -13,14 +13,20 @@ from wardlight.logs.hdfs_audit import parse_audit_lines
 from wardlight.operators.filters import in_range
 from wardlight.profiles import activity
 from wardlight.profiles.activity import COMMANDS, USER, VECTOR_SCHEMA
-from wardlight.profiles.models import ALGORITHMS, ModelTable, score_vectors, train_models
+from wardlight.profiles.models import (
+    ALGORITHMS,
+    ModelTable,
+    anomaly_alerts,
+    score_vectors,
+    train_models,
+)
 from wardlight.session import materialize, meanwhile
 from wardlight.sources import messages
 from wardlight.sources.inputs import read_table
 from wardlight.sources.parsed import REASON
 from wardlight.sources.tables import ChangeLog, SnapshotTable
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.views import WindowedView, maintain
+from wardlight.streaming.views import RowView, WindowedView, maintain
 
 _VERDICT_KEY = [*USER, "period_start", "algorithm"]
 
@@ -87,7 +93,7 @@ def detect_anomalies_in_batch(
     vectors = materialize(messages.from_messages(published, VECTOR_SCHEMA))
     verdicts = materialize(score_vectors(vectors, ModelTable(spark, models).newest()))
     alerts = ChangeLog(spark, f"{output}/alerts", _VERDICT_KEY, "period_start")
-    alerts.upsert(verdicts.where("anomaly"), superseded=verdicts.select(_VERDICT_KEY))
+    alerts.upsert(anomaly_alerts(verdicts), superseded=verdicts.select(_VERDICT_KEY))
     return vectors.drop("features").join(verdicts, [*USER, "period_start"], "left")
 
 
@@ -115,6 +121,6 @@ def detect_anomalies_in_stream(
         events.select("line_id", *USER, "ts", "cmd"),
         run.journal("events", ["line_id"]),
         (WindowedView(score, USER, cell=period), verdicts),
-        (WindowedView(lambda scored: scored.where("anomaly"), USER, cell=period), alerts),
+        (RowView(anomaly_alerts), alerts),
     )
     return verdicts.read()

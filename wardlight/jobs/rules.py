@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardlight.logs.hbase_audit import hbase_lines, parse_hbase_lines
 from wardlight.logs.hdfs_audit import parse_audit_lines
+from wardlight.logs.json_events import QUERY_LOG, parse_json_lines
 from wardlight.logs.security import parse_security_lines, security_lines
 from wardlight.operators.unions import union_named
 from wardlight.policies.custom_rules import ALERT_KEY, Rule, check_rules
@@ -17,29 +18,31 @@ from wardlight.sources.folders import Folder
 from wardlight.streaming.runner import StreamRun
 from wardlight.streaming.views import Derived
 
-# For each stream: its input table, how rows become events, and what identifies an event.
-EVENT_STREAMS = {
-    "hdfs": ("hdfs_audit_log", lambda log: parse_audit_lines(log).rows, "line_id"),
-    "hbase": ("service_log", lambda log: parse_hbase_lines(hbase_lines(log)).rows, "line_id"),
-    "security": (
-        "service_log",
-        lambda log: parse_security_lines(security_lines(log)).rows,
-        "line_id",
-    ),
-    "metrics": ("metric_events", lambda events: events, "event_id"),
-}
+
+def _event_stream(run: StreamRun, stream: str) -> tuple[DataFrame, str]:
+    """A stream's events, and the column that identifies one."""
+    match stream:
+        case "hdfs":
+            return parse_audit_lines(run.read("hdfs_audit_log")).rows, "line_id"
+        case "hbase":
+            return parse_hbase_lines(hbase_lines(run.read("service_log"))).rows, "line_id"
+        case "security":
+            return parse_security_lines(security_lines(run.read("service_log"))).rows, "line_id"
+        case "cql":
+            events = parse_json_lines(QUERY_LOG.lines(run.read("service_log")), QUERY_LOG).rows
+            return QUERY_LOG.with_time(events), "line_id"
+        case "metrics":
+            return run.read("metric_events"), "event_id"
+    raise ValueError(f"unknown stream {stream!r}")
 
 
 def monitor_custom_rules(run: StreamRun, stream: str, rules: str) -> DataFrame:
-    """Raise alerts on the "hdfs", "hbase", "security" or "metrics" stream by a JSON list of rules.
+    """Raise alerts on the stream hdfs, hbase, security, cql or metrics by a JSON list of rules.
 
     The file is read again for every batch. A new or edited rule starts from nothing, the others
     keep their state, and invalid ones are reported. Returns the alerts of the current rules.
     """
-    if stream not in EVENT_STREAMS:
-        raise ValueError(f"unknown stream {stream!r}; known: {sorted(EVENT_STREAMS)}")
-    table, to_events, identity = EVENT_STREAMS[stream]
-    events = to_events(run.read(table))
+    events, identity = _event_stream(run, stream)
     no_events = run.spark.createDataFrame([], events.schema)
 
     def current_rules() -> tuple[list[Rule], list[tuple[str, str]]]:

@@ -13,6 +13,7 @@ from wardlight.functions.binding import computed_once
 from wardlight.functions.documents import decode_json
 from wardlight.functions.numbers import parse_decimal, parse_integer
 from wardlight.functions.text import NOT_AVAILABLE
+from wardlight.functions.times import from_epoch_millis
 from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
 
 # The types that a field can have, and what stands in for a missing value of each.
@@ -58,6 +59,10 @@ class EventSchema:
         """This stream's lines of the service log."""
         return service_log.where(F.col("log_type") == self.log_type)
 
+    def with_time(self, events: DataFrame) -> DataFrame:
+        """Add the event time as the timestamp ``ts``."""
+        return events.withColumn("ts", from_epoch_millis(F.col(self.time_field)))
+
 
 QUERY_LOG = EventSchema(
     log_type="cql",

@@ -15,6 +15,7 @@ from wardlight.operators.detectors import Detectors, new_value_detector
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.windows import bursts
 from wardlight.plans.workspace import batch_of, stream_of
+from wardlight.session import materialize
 from wardlight.sources.inputs import load, table_path
 
 
@@ -67,7 +68,7 @@ def custom_keyed_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     detectors = Detectors()
     detectors.register("new_address", new_value_detector("host"))
     events = audit_events(load(spark, data_dir, "hdfs_audit_log"), *USER, "ts", "host")
-    return detectors.run("new_address", events, BY_USER).withColumnsRenamed(
+    return detectors.run("new_address", materialize(events), BY_USER).withColumnsRenamed(
         {"previous_value": "previous_host", "known_values": "known_hosts"}
     )
 

@@ -41,6 +41,8 @@ class Rule:
       ``{"mean": ["avg", "value"]}``.
     - ``steps``: instead of a window, conditions that events meet one after another within ``size``
       seconds; unless ``overlapping``, a group has one attempt open at a time.
+    - ``rising``: instead of either, an expression that a later event exceeds ``by`` some amount
+      within ``size`` seconds, optionally with another value in the column ``from_other``.
     - ``time``: "ts", or "received_at" to go by arrival.
     - ``dedup_min``: the least minutes between a group's alerts.
     """
@@ -53,6 +55,9 @@ class Rule:
     measures: Mapping[str, Sequence[str]] = field(default_factory=dict)
     steps: Sequence[str] = ()
     overlapping: bool = True
+    rising: str | None = None
+    by: float = 1
+    from_other: str | None = None
     having: str = "true"
     time: str = "ts"
     dedup_min: int = 0
@@ -62,8 +67,8 @@ class Rule:
             raise ValueError(f"{self.name!r} is no usable rule name")
         if self.size < 1:
             raise ValueError("size must be positive")
-        if self.window and self.steps:
-            raise ValueError("a rule has either a window or steps")
+        if sum(map(bool, (self.window, self.steps, self.rising))) > 1:
+            raise ValueError("a rule has only one of window, steps and rising")
 
     @property
     def version(self) -> str:
@@ -85,6 +90,10 @@ class Rule:
                 pattern = windows.sequence if self.overlapping else windows.attempts
                 view = pattern(timeline, [F.expr(step) for step in self.steps], length)
                 return Stage(view, self.time, F.isnotnull("later"))
+            case None if self.rising:
+                value, by = F.expr(self.rising), F.lit(self.by)
+                view = windows.rises(timeline, value, by, length, self.from_other)
+                return Stage(view, self.time, always)
             case None:
                 return Stage(WindowedView(lambda rows: rows, self.group_by), self.time, always)
             case "sliding_time":

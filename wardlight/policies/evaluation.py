@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import MINUTE, SECOND, micros, period_start
-from wardlight.operators.chains import throttle
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.unions import union_named
 from wardlight.operators.windows import bursts
@@ -129,11 +128,6 @@ def count_hits(matches: DataFrame, application: Application) -> DataFrame:
     return counted.unionByName(single).withColumn("alert_user", field_text("user_name"))
 
 
-def throttle_hits(hits: DataFrame, application: Application) -> DataFrame:
-    """The hits that become alerts."""
-    return throttle(hits, alert_timeline(application), alert_gap())
-
-
 def policy_hits(events: DataFrame, policies: DataFrame, application: Application) -> DataFrame:
     """All hits in a table of events. Repeated deliveries are removed once they have matched."""
     matches = match_policies(events, policies, application).distinct()

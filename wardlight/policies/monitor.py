@@ -1,9 +1,8 @@
-"""The part that all streaming policy monitors share."""
+"""The part that all policy monitors share."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +19,15 @@ from wardlight.streaming.windows import throttled
 class PolicyMonitor:
     """Turns micro-batches of one application's events into ``hits`` and throttled ``alerts``.
 
-    The policy table is read again for every batch. Events are neither stored nor shuffled; only
-    their matches are, and repeated deliveries are removed there.
+    The policy table is read again for every batch, and its invalid policies are reported. Events
+    are neither stored nor shuffled; only their matches are, and repeats are removed there.
     """
 
     def __init__(self, run: StreamRun, application: Application, policies: str):
         self._run = run
         self._application = application
         self._policies = policies
+        self._prefix = f"{run.output}/{application.name}"
         key = ["policy_id", *application.identity]
         self.matches = run.stage(f"{application.name}_matches", key)
         self.hits = run.result(f"{application.name}_hits", key)
@@ -40,15 +40,9 @@ class PolicyMonitor:
         checked = check(stored, [self._application])
         return definitions.with_status(checked, self._application, status)
 
-    @contextmanager
-    def reporting(self, rejects: DataFrame, batch_id: int) -> Iterator[None]:
-        """Record unreadable input and invalid policies while the ``with`` block runs."""
-        prefix = f"{self._run.output}/{self._application.name}"
-        with (
-            quarantining(rejects, f"{prefix}_quarantine", batch_id),
-            quarantining(self.revisions(INVALID), f"{prefix}_invalid_policies", batch_id),
-        ):
-            yield
+    def quarantining(self, rejects: DataFrame, batch_id: int) -> AbstractContextManager[None]:
+        """Record unreadable input while the ``with`` block runs."""
+        return quarantining(rejects, f"{self._prefix}_quarantine", batch_id)
 
     def raise_alerts(
         self, events: DataFrame, batch_id: int, withdrawn: DataFrame | None = None
@@ -70,7 +64,8 @@ class PolicyMonitor:
         self._count(matches, batch_id)
 
     def _count(self, matches: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:
-        self.matches.upsert(matches.distinct(), batch_id, withdrawn)
+        with quarantining(self.revisions(INVALID), f"{self._prefix}_invalid_policies", batch_id):
+            self.matches.upsert(matches.distinct(), batch_id, withdrawn)
         view = WindowedView(
             lambda rows: evaluation.count_hits(rows, self._application),
             evaluation.window_timeline(self._application).keys,

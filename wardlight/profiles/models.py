@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.ranking import latest_per_key
 from wardlight.operators.unions import union_named
+from wardlight.policies.delivery import render_alerts
 from wardlight.profiles.activity import COMMANDS, USER, habits
 from wardlight.profiles.components import component_verdict, train_components
 from wardlight.profiles.density import THRESHOLDS, density_verdict, train_density
@@ -59,6 +60,13 @@ def score_vectors(vectors: DataFrame, models: DataFrame) -> DataFrame:
     return union_named({algorithm: scored(algorithm) for algorithm in verdicts}, "algorithm")
 
 
+def anomaly_alerts(verdicts: DataFrame) -> DataFrame:
+    """The anomalous verdicts as alert records, with the algorithm as their policy."""
+    anomalies = verdicts.where("anomaly").drop("anomaly")
+    as_hits = anomalies.withColumns({"policy_id": F.col("algorithm"), "ts": F.col("period_start")})
+    return render_alerts(as_hits, "user_profile", ["user_name", "blamed_cmd"])
+
+
 class ModelTable:
     """All versions of all models. A version is the end of its training period in epoch millis."""
 

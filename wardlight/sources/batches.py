@@ -81,6 +81,11 @@ class BatchFolder:
         """Whether any batch is finished."""
         return self.last_batch() is not None
 
+    def batches_behind(self, source: BatchFolder) -> range:
+        """The batches of a table that this one, which is made from it batch by batch, lacks."""
+        first = self.last_batch() + 1 if self.exists() else source.metadata()["first_batch"]
+        return range(first, source.last_batch() + 1)
+
     def metadata(self) -> dict:
         """The schema, layout, contents and notes as of the newest batch."""
         if (last := self.last_batch()) is None:
@@ -128,7 +133,8 @@ class BatchFolder:
         dated = rows.withColumn(_DAY, day_name(self.time) if self.time else F.lit(UNDATED))
         dated.write.partitionBy(*self._levels()).parquet(f"{self.folder.path}/{staged}")
 
-        earlier = self.metadata() if self.exists() else {"contents": {}, "notes": {}}
+        fresh = {"first_batch": batch_id, "contents": {}, "notes": {}}
+        earlier = self.metadata() if self.exists() else fresh
         contents = earlier["contents"] if kept is None else kept
         for name in self._stored_folders(staged):
             runs = contents.setdefault(name.partition("/")[2], [])
@@ -139,6 +145,7 @@ class BatchFolder:
             "key": self.key,
             "time": self.time,
             "split_by": self.split_by,
+            "first_batch": earlier["first_batch"],
             "contents": contents,
             "notes": {**earlier["notes"], **notes},
         }

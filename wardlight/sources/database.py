@@ -62,7 +62,8 @@ class DatabaseTable:
     def read(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` to ``end``, fetched as one range of time per connection.
 
-        The database applies the range, and further filters on integer columns too.
+        The database applies the range, and further filters on integer columns too. Equal rows count
+        once, because a task that is lost just after its commit is run again.
         """
         lower, upper = ((time - EPOCH) // MICROSECOND for time in (start, end))
         stored = spark.read.jdbc(
@@ -71,7 +72,7 @@ class DatabaseTable:
             )
         )
         in_range = stored.where((F.col(self.time) >= lower) & (F.col(self.time) < upper))
-        return in_range.select(*map(_restored, self.schema))
+        return in_range.distinct().select(*map(_restored, self.schema))
 
 
 def database_url(spark: SparkSession) -> str:

@@ -86,6 +86,14 @@ class ChangeLog(BatchFolder):
         """The rows that one batch added or withdrew, told apart by the column ``withdrawn``."""
         return self._scan(self.folders(batch_id=batch_id)).drop(BATCH)
 
+    def added(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self.changes(batch_id).where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+
+    def withdrawn(self, batch_id: int) -> DataFrame:
+        """The rows that one batch withdrew."""
+        return self.changes(batch_id).where(WITHDRAWN).drop(WITHDRAWN)
+
     def revise(self, new: DataFrame, old: DataFrame | None, batch_id: int | None = None) -> None:
         """Record that ``new`` stands in place of the stored rows ``old``: only what differs."""
         if (batch_id := self._pending(batch_id)) is None:

@@ -64,6 +64,19 @@ def _packed(columns: Sequence[str], within: Column | None = None) -> Column:
     return F.struct(*(part.alias(f"_{i}") for i, part in enumerate(parts)))
 
 
+@dataclass(frozen=True)
+class RowView:
+    """Results that are a fixed function of one row of a change log each."""
+
+    compute: Callable[[DataFrame], DataFrame]
+
+    def refresh(self, source: ChangeLog, target: ChangeLog, batch_id: int) -> None:
+        """Map what this batch added and withdrew; no history is read."""
+        if not target.has_batch(batch_id):
+            old = self.compute(source.withdrawn(batch_id)) if target.exists() else None
+            target.revise(self.compute(source.added(batch_id)), old, batch_id)
+
+
 @dataclass(frozen=True)
 class WindowedView:
     """Results that depend only on nearby source rows with the same ``keys``.
@@ -213,7 +226,7 @@ class RunningView:
         )
 
 
-View = WindowedView | RunningView
+View = RowView | WindowedView | RunningView
 
 
 def maintain(

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from wardlight.operators.timeline import Timeline
 
@@ -42,26 +43,38 @@ def closed_periods(
     return periods.select(*timeline.keys, F.col("window.start").alias("period_start"), *aggregates)
 
 
-def detect_in_order(stream: DataFrame, timeline: Timeline, step: Step, schema: str) -> DataFrame:
+def detect_in_order(
+    stream: DataFrame,
+    timeline: Timeline,
+    step: Step,
+    schema: StructType | str,
+    forget_after: timedelta,
+) -> DataFrame:
     """Run a stateful Python detector on each key's rows, in order, as the watermark passes them.
 
-    Rows that are equal in the timeline's order count once. An arbitrary step is sequential, so one
-    task handles what a key receives within the delay: choose keys that spread the load.
+    Rows that are equal in the timeline's order count once, and a key that stays idle for
+    ``forget_after`` loses its state. An arbitrary step is sequential, so one task handles what a
+    key receives in a micro-batch: choose keys that spread the load.
     """
+    order = ["_micros", *timeline.ties]
+    idle_millis = forget_after // timedelta(milliseconds=1)
 
     def advance(_: tuple, batches: Iterable[pd.DataFrame], group: GroupState) -> Iterator:
-        waiting, state = pickle.loads(group.get[0]) if group.exists else ([], None)
-        parts = [*waiting, *(batch for batch in batches if len(batch))]
-        order = ["_micros", *timeline.ties]
+        waiting, state = pickle.loads(group.get[0]) if group.exists else (pd.DataFrame(), None)
+        parts = [part for part in (waiting, *batches) if len(part)]
+        if not parts:
+            group.remove()
+            return
         rows = pd.concat(parts).drop_duplicates(order).sort_values(order, ignore_index=True)
-        is_ready = rows["_micros"] < group.getCurrentWatermarkMs() * 1000
+        watermark = group.getCurrentWatermarkMs()
+        is_ready = rows["_micros"] < watermark * 1000
         if is_ready.any():
             findings, state = step(rows[is_ready].drop(columns="_micros"), state)
             yield findings
-        waiting = [] if is_ready.all() else [rows[~is_ready]]
+        waiting = rows[~is_ready]
         group.update((pickle.dumps((waiting, state)),))
-        if waiting:
-            group.setTimeoutTimestamp(int(waiting[0]["_micros"].iloc[0]) // 1000)
+        next_due = waiting["_micros"].min() // 1000 if len(waiting) else watermark + idle_millis
+        group.setTimeoutTimestamp(int(next_due))
 
     return (
         stream.withColumn("_micros", timeline.clock)

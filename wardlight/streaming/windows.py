@@ -115,6 +115,18 @@ def attempts(timeline: Timeline, steps: Sequence[Column], within: timedelta) ->
     )
 
 
+def rises(
+    timeline: Timeline, value: Column, by: Column, within: timedelta, other: str | None = None
+) -> WindowedView:
+    """The rows that a higher ``value`` follows in time, with the first such row as ``second``."""
+
+    def pair_up(rows: DataFrame) -> DataFrame:
+        pairs = sequences.first_rise(rows, timeline, value, by, within, other)
+        return pairs.select("first.*", "second")
+
+    return WindowedView(pair_up, timeline.keys, after=within)
+
+
 def throttled(timeline: Timeline, gap: Duration) -> RunningView:
     """The rows that pass a throttle. A kept row matters for one gap, so replays are short."""
     return RunningView(
