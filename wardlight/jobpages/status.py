@@ -119,10 +119,10 @@ def _counter(group: Column, name: Column, values: list[Column]) -> Column:
     return F.struct(group.alias("counter_group"), name.alias("counter_name"), *numbers)
 
 
-def _json_counters(body: Column) -> Column:
+def _json_counters(job_counters: Column) -> Column:
     counter = ", ".join(f"{member} string" for member in ["name", *COUNTER_MEMBERS.values()])
     group = f"counterGroupName string, counter array<struct<{counter}>>"
-    page = decode_json(body, f"struct<jobCounters struct<counterGroup array<struct<{group}>>>>")
+    groups = F.from_json(job_counters, f"counterGroup array<struct<{group}>>")["counterGroup"]
 
     def listed(items: Column) -> Column:
         return F.coalesce(F.array_compact(items), F.array())
@@ -134,32 +134,36 @@ def _json_counters(body: Column) -> Column:
 
         return F.transform(listed(group["counter"]), typed)
 
-    def of_page(counters: Column) -> Column:
-        groups = F.transform(listed(counters["counterGroup"]), of_group)
-        return F.when(counters.isNotNull(), F.flatten(groups))
+    return F.flatten(F.transform(listed(groups), of_group))
 
-    return let(page["jobCounters"], of_page)
 
-
-def _html_counters(body: Column) -> Column:
+def _html_counters(table: Column) -> Column:
     link = r"""(?s)<(?i:a\b[^>]*\bhref)\s*=\s*["']([^">]*singlejobcounter[^">]*)["'][^>]*>"""
 
     def typed(markup: Column) -> Column:
         address = F.split(F.regexp_extract(markup, link, 1), "/")
-        name = html_text(F.regexp_extract(markup, rf"{link}(.*?)</[aA]\s*>", 2))
-        cells = (html_text(F.get(html_cells(markup), place)) for place in range(3))
-        values = [F.translate(cell, ", ", "") for cell in cells]
-        return _counter(decode_entities(F.try_element_at(address, F.lit(-2))), name, values)
+        group = decode_entities(F.try_element_at(address, F.lit(-2)))
+        name = html_text(F.regexp_extract(markup, r"(?s)>(.*?)</[aA]\s*>", 1))
+
+        def with_values(cells: Column) -> Column:
+            texts = (html_text(F.get(cells, place)) for place in range(len(COUNTER_MEMBERS)))
+            return _counter(group, name, [F.translate(text, ", ", "") for text in texts])
+
+        return let(html_cells(markup), with_values)
 
-    from_each_link = F.split(html_table(body, "counters"), f"(?={link})")
+    from_each_link = F.split(table, r"(?=<[aA]\b[^>]*singlejobcounter)")
     return F.transform(F.filter(from_each_link, lambda markup: markup.rlike(link)), typed)
 
 
 def parse_counter_pages(pages: DataFrame) -> Parsed:
     """The array of ``counters`` on every usable JSON or HTML counter page."""
     body, is_json = F.col("body"), F.col("kind") == "counters_json"
+    member = decode_json(body, "struct<jobCounters string>")["jobCounters"]
+    job_counters = let(member, lambda text: F.when(text.startswith("{"), text))
     usable, rejects = split_unusable(
         pages_of_jobs(pages, "counters_json", "counters_html"),
-        F.when(is_json, _json_counters(body)).otherwise(_html_counters(body)),
+        F.when(is_json, job_counters).otherwise(html_table(body, "counters")),
     )
-    return Parsed(usable.select(*JOB, "fetch_id", F.col("content").alias("counters")), rejects)
+    content = F.col("content")
+    counters = F.when(is_json, _json_counters(content)).otherwise(_html_counters(content))
+    return Parsed(usable.select(*JOB, "fetch_id", counters.alias("counters")), rejects)

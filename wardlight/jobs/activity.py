@@ -164,13 +164,13 @@ def balance_users(
     spark: SparkSession, source: str, output: str, start: datetime, end: datetime, buckets: int = 8
 ) -> DataFrame:
     """Spread users over buckets by their volume in a period, and write all events by bucket."""
-    events = materialize(audit_events(read_table(spark, source, "hdfs_audit_log")))
+    lines = read_table(spark, source, "hdfs_audit_log")
     recent = F.count_if(in_range("ts", start, end)).alias("weight")
-    weights = materialize(events.groupBy("user_name").agg(recent))
+    weights = materialize(audit_events(lines, "user_name", "ts").groupBy("user_name").agg(recent))
     routing = plan_routing(weights, "user_name", buckets)
 
     routes = SnapshotTable(spark, f"{output}/routing", ["user_name"])
     by_bucket = SnapshotTable(spark, f"{output}/events", ["line_id"], split_by=["bucket"])
     with meanwhile(spark, lambda: routes.replace(routing.assign(weights))):
-        by_bucket.replace(routing.assign(events))
+        by_bucket.replace(routing.assign(audit_events(lines)))
     return routes.read()

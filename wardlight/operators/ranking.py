@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.session import materialize
+
 
 def top_groups(
     rows: DataFrame, order: Sequence[Column], keys: Sequence[str], count: int
@@ -65,7 +67,7 @@ def pages(rows: DataFrame, size: int, key: str, time: str = "ts") -> Iterator[Da
     """Page after page, with ``page_no`` from 1, each fetched from the previous cursor alone."""
     cursor, page_no = None, 1
     while True:
-        page = page_after(rows, cursor, size, key, time)
+        page = materialize(page_after(rows, cursor, size, key, time))
         yield page.withColumn("page_no", F.lit(page_no))
         last = page.where(F.col("place") == size).select(F.unix_micros(time), key).first()
         if last is None:
