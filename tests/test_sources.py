@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, rows, tuples
+from tests.samples import login
+from tests.support import assert_same_rows, at, deliver, frame, rows, tuples
 from wardlight.functions.times import DAY, HOUR, MINUTE
 from wardlight.jobs import ingest
 from wardlight.sources import files, messages
 from wardlight.sources.database import DatabaseTable, database_url
-from wardlight.sources.inputs import stream_records
+from wardlight.sources.inputs import read_table, stream_records
 from wardlight.sources.tables import ChangeLog
 
 SCHEMA = "id long, ts timestamp, name string, value double"
@@ -111,6 +112,16 @@ def test_user_exports(spark, tmp_path, header):
     ]
 
 
+def test_input_may_be_split_into_folders_by_any_column(spark, run):
+    for number, site in enumerate(["north", "south"]):
+        deliver(Path(run.input) / f"site={site}" / "hour=1", "service_log", [login(number, at())])
+        ingest.route_security_log(run)
+    stored = read_table(spark, run.input, "service_log")
+    assert tuples(stored, "line_id", "site") == [(0, "north"), (1, "south")]
+    assert stored.columns == run.read("service_log").columns
+    assert tuples(ingest.route_security_log(run), "line_id") == [(0,), (1,)]
+
+
 def test_log_files_are_collected_once(run):
     nested = Path(run.input) / "a" / "b"
     nested.mkdir(parents=True)

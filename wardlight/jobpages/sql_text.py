@@ -236,10 +236,11 @@ def through_lateral_views(columns: Column, branch: Column) -> Column:
             is_produced = F.array_contains(produced, name) | name.startswith(
                 F.concat(ascii_lower(alias), F.lit("."))
             )
-            kept = F.when(is_produced, F.array()).otherwise(F.array(column))
-            return F.when(
-                is_produced | (column == STAR), F.concat(kept, mentions(call))
-            ).otherwise(kept)
+            return (
+                F.when(is_produced, mentions(call))
+                .when(column == STAR, F.array_append(mentions(call), column))
+                .otherwise(F.array(column))
+            )
 
         return _flat_map(mentioned, origins)
 

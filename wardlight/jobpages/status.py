@@ -61,13 +61,10 @@ def parse_listings(pages: DataFrame) -> Parsed:
         listings.select("site", "fetched_at", "fetch_id", F.posexplode("content")),
         app=_members("col", "id", "user", "applicationType", "state", "finishedTime"),
     )
-    finished_at = from_epoch_millis(parse_integer(F.col("app.finishedTime")))
-    is_current = (F.col("app.state") == "RUNNING") | (
-        finished_at > shifted("fetched_at", -RECENTLY)
-    )
-    is_job = (
-        F.col("app.applicationType") == "MAPREDUCE"
-    ) & F.col("app.id").startswith("application")
+    app = F.col("app")
+    finished_at = from_epoch_millis(parse_integer(app["finishedTime"]))
+    is_current = (app["state"] == "RUNNING") | (finished_at > shifted("fetched_at", -RECENTLY))
+    is_job = (app["applicationType"] == "MAPREDUCE") & app["id"].startswith("application")
     sightings = listed.where(is_job & is_current).select(
         "site",
         F.regexp_replace("app.id", r"\Aapplication", "job").alias("job_id"),

@@ -19,7 +19,7 @@ from wardlight.operators.windows import row_count
 from wardlight.sources import messages
 from wardlight.sources.inputs import read_table
 from wardlight.sources.quarantine import quarantining
-from wardlight.sources.tables import ChangeLog, SnapshotTable
+from wardlight.sources.tables import AppendTable, ChangeLog, SnapshotTable
 from wardlight.streaming import windows
 from wardlight.streaming.routing import Sink, fan_out
 from wardlight.streaming.runner import StreamRun
@@ -47,6 +47,13 @@ def collect_bean_metrics(run: StreamRun) -> DataFrame:
     return messages.from_messages(published.read(), BEAN_MESSAGE_SCHEMA)
 
 
+def publish_master_metrics(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Turn whole minutes of master probes into a table that the metric monitors take as input."""
+    events = AppendTable(spark, f"{output}/metric_events", ["event_id"], "ts")
+    events.append_new(jmx.as_metric_events(read_table(spark, source, "host_probes")))
+    return events.read()
+
+
 def _store_host_metrics(
     spark: SparkSession, source: str, output: str, readers: Mapping[str, hosts.Reader]
 ) -> DataFrame:

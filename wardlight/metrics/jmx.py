@@ -9,6 +9,7 @@ from wardlight.functions.binding import computed_once, let
 from wardlight.functions.documents import decode_json, json_members
 from wardlight.functions.numbers import indicator, parse_decimal, percent
 from wardlight.functions.times import MINUTE, period_start
+from wardlight.operators.unions import union_named
 from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
 
 NAME_NODE_KIND, MANAGER_KIND = "namenode_jmx", "rm_info"
@@ -129,3 +130,36 @@ def count_master_states(probes: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_active")).alias("standby_hosts"),
         F.count_if(F.isnull("is_active")).alias("failed_hosts"),
     )
+
+
+def as_metric_events(probes: DataFrame) -> DataFrame:
+    """All bean metrics, derived metrics and master counts, in the form that the monitors read.
+
+    A count belongs to no host, so its cluster stands in for one. Ids are derived from the content,
+    so the same probes always give the same events.
+    """
+    documents = parse_bean_probes(probes).rows
+    polled = {"beans": flatten_beans(documents), "derived": derive_name_node_metrics(documents)}
+    of_hosts = (
+        union_named(polled, "topic")
+        .join(
+            probes.where(F.col("kind") == NAME_NODE_KIND).select("probe_id", "cluster"), "probe_id"
+        )
+        .withColumn("component", F.lit("namenode"))
+    )
+    states = ("total", "active", "standby", "failed")
+    counts = (F.col(f"{state}_hosts").cast("double").alias(state) for state in states)
+    of_clusters = (
+        count_master_states(probes)
+        .select("site", "cluster", "component", F.col("minute_start").alias("ts"), *counts)
+        .unpivot(["site", "cluster", "component", "ts"], list(states), "state", "value")
+        .withColumn("metric", F.format_string("hadoop.%s.hastate.%s.count", "component", "state"))
+        .withColumns({"host": F.col("cluster"), "topic": F.lit("masters")})
+    )
+    named = ["topic", "site", "cluster", "host", "component", "metric", "ts"]
+    return of_hosts.unionByName(of_clusters, allowMissingColumns=True).select(
+        F.xxhash64("probe_id", "bean_pos", "attribute", *named).alias("event_id"),
+        *named,
+        F.col("ts").alias("received_at"),
+        "value",
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,6 +149,14 @@ def metric_threshold_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.monitor_metric_thresholds(stream_of(spark, data_dir, "metric_events"))
 
 
+def probe_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same threshold alerts, starting from the raw polls of name nodes and managers."""
+    _, source, folder = batch_of(spark, data_dir, "host_probes")
+    metrics.publish_master_metrics(spark, source, folder)
+    run = replace(stream_of(spark, data_dir, "metric_events"), input=f"{folder}/metric_events")
+    return health.monitor_metric_thresholds(run).select("rule_name", "site", "host", "metric", "ts")
+
+
 def metric_change_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name-node failovers and sudden losses of data nodes, and which of them raise an alert."""
     return health.monitor_metric_changes(stream_of(spark, data_dir, "metric_events"))

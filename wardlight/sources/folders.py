@@ -28,6 +28,10 @@ class Folder:
         """Whether the folder, or the entry with this relative name, exists."""
         return self._files.exists(self._resolve(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file after all."""
+        return self._files.isFile(self._resolve(""))
+
     def matching(self, pattern: str) -> list[str]:
         """The relative names of the entries that match a wildcard pattern."""
         found = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))

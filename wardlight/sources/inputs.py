@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlight.sources import messages
-from wardlight.sources.folders import escape_glob
+from wardlight.sources.folders import Folder, escape_glob
 from wardlight.sources.schemas import SCHEMAS
 
 
@@ -19,7 +20,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet data at ``path`` under the declared schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    schema = StructType.fromDDL(SCHEMAS[table])
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,13 +35,14 @@ def read_stream(
     """Stream the rows of ``table`` from Parquet files or from ``kafka://servers/topic``."""
     if location.startswith(messages.KAFKA_SCHEME):
         return messages.from_messages(messages.read_topic(spark, location), SCHEMAS[table])
-    reader = spark.readStream.schema(SCHEMAS[table])
+    schema = StructType.fromDDL(SCHEMAS[table])
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes folders and patterns. A pattern that spells out the path lets it take
-    # a single file too.
-    path = location.rstrip("/")
-    return reader.parquet(f"{escape_glob(path[:-1])}{{{escape_glob(path[-1])}}}")
+    if Folder(spark, location).is_file():
+        # The file source only takes folders and patterns, so spell the file's name as a pattern.
+        location = f"{escape_glob(location[:-1])}{{{escape_glob(location[-1])}}}"
+    return reader.parquet(location).select(schema.names)
 
 
 def stream_records(
