@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import data_dir
 from wardlight.cli import all_queries
+from wardlight.operators.ranking import Cursor, page_after
+from wardlight.sources.inputs import load
 
 
 @pytest.fixture
@@ -23,7 +25,6 @@ def plan_of(spark, capsys):
         ("error_burst_alerts", "EqualTo(event_type,error)"),
         ("metric_unpack_range", "EqualTo(metric,event.count)"),
         ("entity_time_series", "GreaterThanOrEqual(ts,"),
-        ("entity_keyset_pages", "LessThanOrEqual(ts,"),
         ("cpu_usage", "EqualTo(kind,stat)"),
         ("jmx_derived_metrics", "EqualTo(kind,namenode_jmx)"),
     ],
@@ -34,6 +35,13 @@ def test_filters_reach_the_scan(plan_of, query, pushed):
     )
 
 
+def test_a_page_cursor_reaches_the_scan(spark, capsys):
+    runs = load(spark, data_dir("sf0.001"), "job_runs")
+    page_after(runs, Cursor(micros=0, key=7), 100, "run_id").explain("formatted")
+    (filters,) = re.findall(r"PushedFilters: (.*)", capsys.readouterr().out)
+    assert "LessThanOrEqual(ts," in filters and "GreaterThan(run_id,7)" in filters
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<site:string,msg_key:string>" in plan_of("heavy_key_estimate")
 
