@@ -1,6 +1,7 @@
 """Sequence patterns against brute force."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from wardlight.operators.sequences import first_rise, match_attempts, match_sequ
 from wardlight.operators.timeline import Timeline
 
 SCHEMA = "id long, key string, ts timestamp, kind string, value double"
-TIMELINE = Timeline(["key"], "ts", ["id"], slice_width=SECOND)
+TIMELINE = Timeline(["key"], "ts", ["id"], slice_width=5 * SECOND)
 PATTERN = "abac"
 
 
@@ -52,15 +53,16 @@ def following(records, index, within):
             yield row
 
 
-@pytest.mark.parametrize("within", [12 * SECOND, None])
-def test_overlapping_matches(events, records, within):
+@pytest.mark.parametrize("within, slice_seconds", [(12 * SECOND, 5), (12 * SECOND, 1), (None, 5)])
+def test_overlapping_matches(events, records, within, slice_seconds):
     expected = []
     for index, start in enumerate(records):
         if start[3] == PATTERN[0]:
             later = following(records, index, within)
             ids = [next((row[0] for row in later if row[3] == kind), None) for kind in PATTERN[1:]]
             expected.append((start[0], None if None in ids else ids))
-    matches = match_sequence(events, TIMELINE, steps(), within)
+    timeline = replace(TIMELINE, slice_width=slice_seconds * SECOND)
+    matches = match_sequence(events, timeline, steps(), within)
     assert tuples(matches.withColumn("ids", F.col("later.id")), "id", "ids") == sorted(expected)
 
 

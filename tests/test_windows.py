@@ -14,7 +14,7 @@ from wardlight.operators.chains import throttle
 from wardlight.operators.detectors import Detectors, new_value_detector
 from wardlight.operators.lateness import GraceWindows
 from wardlight.operators.running import Fold, count_so_far, previous_row, running
-from wardlight.operators.timeline import Timeline
+from wardlight.operators.timeline import SLICE_SETTING, Timeline
 
 SCHEMA = "id long, key string, ts timestamp, value double"
 TIMELINE = Timeline(["key"], "ts", ["id"], slice_width=20 * SECOND)
@@ -174,6 +174,17 @@ def test_running_folds(events, records):
     assert_same_rows(rows(folded.select("id", "n", "lowest_later", previous)), expected)
 
 
+def test_one_key_is_spread_over_all_tasks_however_short_its_burst(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_SETTING, "0.01")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    burst = session.range(40_000).select("id", F.timestamp_micros(F.col("id") * 100).alias("ts"))
+    counted = windows.bursts(burst, Timeline([], "ts", ["id"]), MINUTE, 1, "n")
+    assert counted.where("n != id + 1").isEmpty()
+    per_task = tuples(counted.groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in per_task) < 10_000
+
+
 def test_a_timeline_needs_no_key(events, records):
     numbered = running(events, Timeline([], "ts", ["id"], 20 * SECOND), n=count_so_far())
     in_order = sorted(records, key=lambda row: (row["ts"], row["id"]))

@@ -49,22 +49,22 @@ def aggregate_entities(
     measures: Sequence[str],
     by: Sequence[str] = (),
     where: str = "true",
-    top: int | None = None,
+    top: int = 0,
     interval: timedelta | None = None,
 ) -> DataFrame:
     """Aggregate entities by tags, over a whole range or as one series of intervals per group.
 
-    A measure reads ``name=aggregate``, in Spark SQL. ``top`` keeps the groups that are highest in
-    the first measure over the whole range.
+    A measure reads ``name=aggregate``, in Spark SQL. A positive ``top`` keeps the groups that are
+    highest in the first measure over the whole range.
     """
     found = list_entities(spark, table, start, end, where)
     named = {name: F.expr(value) for name, value in (text.split("=", 1) for text in measures)}
     first = next(iter(named))
     if interval is None:
         totals = aggregates.aggregate(found, by, **named)
-        return ranking.top_groups(totals, [F.desc(first)], by, top) if top else totals
+        return ranking.top_groups(totals, [F.desc(first)], by, top) if top > 0 else totals
     buckets = aggregates.Buckets(start, end, interval)
-    if top and by:
+    if top > 0 and by:
         return aggregates.top_series(found, by, buckets, top, named[first], **named)
     return aggregates.series_arrays(found, by, buckets, **named)
 

@@ -89,7 +89,7 @@ def _scan_groups(
 
 def running(rows: DataFrame, timeline: Timeline, **folds: Fold) -> DataFrame:
     """Add the cumulative value of each fold along a timeline."""
-    slices = [floor_to_multiple(timeline.clock, micros(timeline.slice_width))]
+    slices = [floor_to_multiple(timeline.clock, micros(timeline.slice_for(rows)))]
     return prefix_scan(rows, timeline.keys, timeline.order, slices, folds)
 
 

@@ -23,6 +23,7 @@ from wardlight.operators.timeline import BLOCK, IS_OWN, Timeline, blocks_with_fu
 from wardlight.session import materialize
 
 _LAST_TIE = 2**63 - 1
+_MAX_SLICES_IN_REACH = 6
 
 
 def match_sequence(
@@ -42,7 +43,9 @@ def match_sequence(
         raise ValueError("a sequence needs at least two steps")
     columns = rows.columns
     rows = rows.where(reduce(or_, steps))
-    if within is not None:
+    # A short limit lets overlapping blocks do all steps in one sort. Otherwise each step is a scan.
+    in_blocks = within is not None and within <= _MAX_SLICES_IN_REACH * timeline.slice_for(rows)
+    if in_blocks:
         rows = blocks_with_future(rows, timeline, within)
 
     # From the last step backwards, every row learns the earliest way to finish after it.
@@ -50,15 +53,14 @@ def match_sequence(
     for number, step in enumerate(reversed(steps[1:])):
         finish = F.concat(this, "later") if number else this
         earliest = Fold(F.min, F.when(step, finish), backward=True, exclusive=True)
-        if within is None:
-            rows = running(materialize(rows), timeline, later=earliest)
-        else:
+        if in_blocks:
             blocks = [BLOCK, *timeline.keys]
             rows = prefix_scan(rows, blocks, timeline.order, [], {"later": earliest})
+        else:
+            rows = running(materialize(rows), timeline, later=earliest)
 
-    later = F.col("later")
+    rows, later = rows.where(IS_OWN) if in_blocks else rows, F.col("later")
     if within is not None:
-        rows = rows.where(IS_OWN)
         took = F.unix_micros(F.element_at(later, -1)[timeline.time]) - timeline.clock
         later = F.when(took <= micros(within), later)
     return rows.where(steps[0]).select(*columns, later.alias("later"))

@@ -9,7 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import MINUTE, floor_to_multiple, micros
+from wardlight.functions.times import SECOND, floor_to_multiple, micros
+
+SLICE_SETTING = "spark.wardlight.sliceSeconds"
 
 BLOCK = "_block"
 IS_OWN = "_is_own"
@@ -19,14 +21,18 @@ IS_OWN = "_is_own"
 class Timeline:
     """Rows of one ``keys`` value, ordered by the non-null timestamp ``time`` and then by ``ties``.
 
-    ``slice_width`` is how much of one key's time a single task takes. It never changes a result;
-    lower it if a busy key's slices spill.
+    ``slice_width`` is how much of one key's time a single task takes, unless left to the session's
+    setting. It never changes a result; lower it if a busy key's slices spill.
     """
 
     keys: Sequence[str]
     time: str = "ts"
     ties: Sequence[str] = ()
-    slice_width: timedelta = 10 * MINUTE
+    slice_width: timedelta | None = None
+
+    def slice_for(self, rows: DataFrame) -> timedelta:
+        """The width of the slices that these rows are cut into."""
+        return self.slice_width or float(rows.sparkSession.conf.get(SLICE_SETTING, "600")) * SECOND
 
     @property
     def order(self) -> list[str]:
@@ -59,5 +65,5 @@ def overlapping_blocks(
 
 def blocks_with_future(rows: DataFrame, timeline: Timeline, reach: timedelta) -> DataFrame:
     """Blocks of time that also hold the rows up to ``reach`` after their end."""
-    width = max(timeline.slice_width, 4 * reach)
+    width = max(timeline.slice_for(rows), 4 * reach)
     return overlapping_blocks(rows, timeline.clock, micros(width), micros(-reach))

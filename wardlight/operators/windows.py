@@ -84,12 +84,13 @@ def sliding_time_window(
         at.alias("_at"),
         arrives,
     )
-    fits_a_slice = isinstance(length, timedelta) and length <= timeline.slice_width
+    slice_width = timeline.slice_for(rows)
+    fits_a_slice = isinstance(length, timedelta) and length <= slice_width
     scanned = prefix_scan(
         marks,
         [BLOCK, *timeline.keys],
         ["_at", "_arrives", *timeline.ties],
-        [] if fits_a_slice else [floor_to_multiple(F.col("_at"), micros(timeline.slice_width))],
+        [] if fits_a_slice else [floor_to_multiple(F.col("_at"), micros(slice_width))],
         {name: replace(fold, value=F.col(name)) for name, fold in folds.items()},
     )
     merged = {
