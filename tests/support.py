@@ -43,7 +43,9 @@ def frame(spark: SparkSession, schema: str, records: list) -> DataFrame:
 def deliver(folder: Path, table: str, records: list) -> str:
     """Add a Parquet file with rows of an input table to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, records), folder / f"part-{len(os.listdir(folder))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow(table, records), folder / "_incomplete")
+    (folder / "_incomplete").rename(folder / f"part-{len(os.listdir(folder))}.parquet")
     return str(folder)
 
 

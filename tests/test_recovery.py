@@ -1,5 +1,7 @@
 """Jobs that are stopped, restarted, rerun, or have their policies and lookups edited."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -76,6 +78,24 @@ def test_an_edit_resets_only_its_own_policy(run, tmp_path):
     ]
 
 
+def test_a_running_monitor_picks_up_an_edit_and_ignores_a_repeated_line(spark, run, tmp_path):
+    policies = deliver(tmp_path / "policies", "alert_policies", [policy(1, "any", "security")])
+    deliver(Path(run.input), "service_log", [login(1, at(1))])
+    with ThreadPoolExecutor() as pool:
+        alerts = pool.submit(access.monitor_authorization, replace(run, every="1 second"), policies)
+        while not (spark.streams.active or alerts.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(Path(policies), "alert_policies", [policy(2, "any", "security")])
+            deliver(Path(run.input), "service_log", [login(1, at(1)), login(2, at(2))])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(alerts.result(), "line_id", "revision_id") == [(1, 1), (2, 2)]
+
+
 def test_a_late_step_moves_an_upload_and_its_alert(run, tmp_path):
     on_upload = policy(1, "upload", "hdfs", ("cmd", "eq", "user:copyFromLocal"))
     lookups = (

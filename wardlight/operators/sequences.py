@@ -96,6 +96,7 @@ class _WaitingRows:
         self._lowest: list[tuple[tuple, str]] = []
 
     def add(self, origin: str, row: tuple) -> None:
+        """Let a row wait; its first element is its value."""
         heappush(self._by_origin[origin], row)
         if self._by_origin[origin][0] is row:
             heappush(self._lowest, (row, origin))

@@ -99,15 +99,13 @@ class Rule:
             case "sliding_time":
                 return Stage(windows.sliding_time(timeline, length, **measures), self.time, always)
             case "sliding_count":
-                return Stage(
-                    windows.sliding_count(timeline, self.size, **per_row), self.time, always
-                )
+                view = windows.sliding_count(timeline, self.size, **per_row)
+                return Stage(view, self.time, always)
             case "cumulative":
                 return Stage(windows.cumulative(timeline, **folds), self.time, always)
             case "time_batch":
-                return Stage(
-                    windows.tumbling(timeline, length, **per_batch), "period_start", always
-                )
+                view = windows.tumbling(timeline, length, **per_batch)
+                return Stage(view, "period_start", always)
             case "count_batch":
                 view = windows.count_batches(timeline, self.size, **per_batch)
                 return Stage(view, f"first_{self.time}", F.col("is_closed"))
@@ -134,9 +132,8 @@ class Rule:
 
     def throttle(self) -> RunningView:
         """The view that turns this rule's hits into its alerts."""
-        return windows.throttled(
-            Timeline(["group_key"], "ts", ["event_id"]), self.dedup_min * MINUTE
-        )
+        by_group = Timeline(["group_key"], "ts", ["event_id"])
+        return windows.throttled(by_group, self.dedup_min * MINUTE)
 
     def alerts(self, events: DataFrame, identity: str) -> DataFrame:
         """All alerts in a table of events that come once each."""

@@ -65,7 +65,7 @@ class PolicyMonitor:
 
     def _count(self, matches: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:
         with quarantining(self.revisions(INVALID), f"{self._prefix}_invalid_policies", batch_id):
-            self.matches.upsert(matches.distinct(), batch_id, withdrawn)
+            self.matches.append_new(matches, batch_id, withdrawn)
         view = WindowedView(
             lambda rows: evaluation.count_hits(rows, self._application),
             evaluation.window_timeline(self._application).keys,

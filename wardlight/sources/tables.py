@@ -111,6 +111,25 @@ class ChangeLog(BatchFolder):
         """Make ``rows`` the whole content."""
         self.revise(rows, self.read() if self.exists() else None)
 
+    def append_new(
+        self, rows: DataFrame, batch_id: int | None = None, superseded: DataFrame | None = None
+    ) -> None:
+        """Add each row whose key does not stand yet, once, after withdrawing the ``superseded``.
+
+        Those are the stored rows that agree with a row of ``superseded`` in all of its columns.
+        """
+        if (batch_id := self._pending(batch_id)) is None:
+            return
+        rows, old = rows.distinct(), None
+        if self.exists():
+            rows = materialize(rows)
+            standing = self.read(_times_of(rows, self.time))
+            if superseded is not None:
+                old = self._stored_like(superseded, superseded.columns, at_any_time=False)
+                standing = _filter_by_keys(standing, superseded, superseded.columns, "left_anti")
+            rows = _filter_by_keys(rows, standing, self.key, "left_anti")
+        self.revise(rows, old, batch_id)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -120,8 +139,8 @@ class ChangeLog(BatchFolder):
     ) -> None:
         """Let ``rows`` replace the stored rows with the same key.
 
-        A key is looked for at its row's time, unless it may be stored ``at_any_time``. Stored rows
-        that agree with a row of ``superseded`` in all of its columns are withdrawn too.
+        A key is looked for at its row's time, unless it may be stored ``at_any_time``. The
+        ``superseded`` rows are withdrawn too.
         """
         if (batch_id := self._pending(batch_id)) is None:
             return
