@@ -62,7 +62,8 @@ def consumer_lag(probes: DataFrame) -> DataFrame:
         ], "left"
     )
     newest = F.col("latest_offset")
-    lag = F.when(newest == UNKNOWN_OFFSET, newest).otherwise(newest - F.col("consumed_offset"))
+    behind = F.try_subtract(newest, "consumed_offset")
+    lag = F.when(newest == UNKNOWN_OFFSET, newest).otherwise(behind)
     return both.select(
         "site",
         "cluster",

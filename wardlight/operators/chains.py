@@ -25,6 +25,8 @@ from wardlight.operators.timeline import Timeline
 # A slice is this many times as long as a row can block, so about one row in this many is an entry.
 _REACHES_PER_SLICE = 16
 
+# A span is a row's key, slice, position and the position that it blocks until; as input it is
+# followed by its reach.
 _SPAN = "_key string, _slice long, _at long, _tie long, _until long, _until_tie long"
 _START = ["_at", "_tie"]
 
@@ -32,15 +34,15 @@ _START = ["_at", "_tie"]
 def _follow(spans: Iterable[tuple]) -> Iterator[tuple]:
     """The spans on the chain that starts at the first."""
     blocked_until = None
-    for span in spans:
-        if blocked_until is None or span[2:4] > blocked_until:
-            blocked_until = span[4:6]
-            yield span[:6]
+    for key, time_slice, at, tie, until, until_tie, *_ in spans:
+        if blocked_until is None or (at, tie) > blocked_until:
+            blocked_until = until, until_tie
+            yield key, time_slice, at, tie, until, until_tie
 
 
 def _follow_from_entry(spans: Iterator[tuple]) -> Iterator[tuple]:
     """The chain through one slice. A row with a reach of 0 marks where it enters, if it does."""
-    from_mark = dropwhile(lambda span: span[6] > 0, spans)
+    from_mark = dropwhile(lambda span: span[-1] > 0, spans)
     return _follow(islice(from_mark, 1, None))
 
 
@@ -76,15 +78,12 @@ def greedy_chain(
     kept or skipped together. A kept row blocks the positions up to and including ``blocks_until``,
     which lies at most ``reach`` ahead. ``reach`` must be positive and constant within a key.
     """
-    position = {
-        "_key": F.to_json(F.struct(timeline.key)),
-        "_at": timeline.clock,
-        "_tie": tie.cast("long"),
-    }
-    spans = rows.select(
-        position["_key"].alias("_key"),
+    position = {"_key": timeline.key_text, "_at": timeline.clock, "_tie": tie.cast("long")}
+    placed = rows.withColumns(position)
+    spans = placed.select(
+        "_key",
         floor_to_multiple(timeline.clock, micros(reach) * _REACHES_PER_SLICE).alias("_slice"),
-        *(position[name].alias(name) for name in _START),
+        *_START,
         blocks_until[0].alias("_until"),
         blocks_until[1].cast("long").alias("_until_tie"),
         micros(reach).alias("_reach"),
@@ -95,7 +94,7 @@ def greedy_chain(
     entries = map_sorted_groups(outcomes, ["_key"], _START, _follow, _SPAN)
     marked = spans.unionByName(entries.withColumn("_reach", F.lit(0)))
     kept = map_sorted_groups(marked, slices, [*_START, "_reach"], _follow_from_entry, _SPAN)
-    return rows.withColumns(position).join(kept, list(position), "left_semi").select(rows.columns)
+    return placed.join(kept, list(position), "left_semi").select(rows.columns)
 
 
 def throttle(rows: DataFrame, timeline: Timeline, gap: Duration) -> DataFrame:

@@ -134,7 +134,7 @@ def first_rise(
     """
     (tie,) = timeline.ties
     limit = within // MICROSECOND
-    key = F.to_json(F.struct(timeline.key)).alias("_key")
+    key = timeline.key_text.alias("_key")
 
     def pair_up(readings: Iterable[tuple]) -> Iterator[tuple]:
         waiting = _WaitingRows()

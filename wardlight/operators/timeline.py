@@ -49,6 +49,12 @@ class Timeline:
         """The keys as one value; unlike the separate columns, it joins null with null."""
         return F.struct(*self.keys) if self.keys else F.lit(0)
 
+    @property
+    def key_text(self) -> Column:
+        """The keys as one text that is never null, for steps that run in Python."""
+        exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+        return F.to_json(F.struct(self.key), exact_times)
+
 
 def overlapping_blocks(
     rows: DataFrame, position: Column, width: Column | int, shift: Column | int
