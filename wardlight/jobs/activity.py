@@ -12,7 +12,7 @@ from wardlight.functions.paths import ancestors, normalize_path
 from wardlight.functions.times import DAY, MINUTE, SECOND
 from wardlight.logs import behaviour
 from wardlight.logs.behaviour import BY_USER, SEQUENCE_TIME_LIMIT, USER
-from wardlight.logs.hdfs_audit import audit_events, parse_audit_lines
+from wardlight.logs.hdfs_audit import audit_events, command_events, parse_audit_lines
 from wardlight.logs.security import parse_security_lines, security_lines
 from wardlight.operators.balance import plan_routing
 from wardlight.operators.filters import in_range
@@ -63,7 +63,7 @@ def flag_repeated_deletes(run: StreamRun, limit: int = 3, window: timedelta = DA
     view = windows.sliding_time(BY_USER, window, deletes=row_count()).then(
         lambda counted: counted.where(F.col("deletes") >= limit)
     )
-    deletes = _audit_stream(run).where(F.col("cmd") == "delete").select("line_id", *USER, "ts")
+    deletes = command_events(run.read("hdfs_audit_log"), "delete").select("line_id", *USER, "ts")
     alerts = run.result("alerts", ["line_id"])
     return maintain(run, deletes, run.journal("deletes", ["line_id"]), (view, alerts))
 
@@ -96,13 +96,13 @@ def find_append_sequences(run: StreamRun) -> DataFrame:
     """Find every look, append, look sequence of one user on one file."""
     view = WindowedView(behaviour.append_sequences, [*USER, "src"], after=SEQUENCE_TIME_LIMIT)
     matches = run.result("append_sequences", ["first_id"], "start_ts")
-    steps = behaviour.append_steps(_audit_stream(run))
+    steps = behaviour.append_steps(run.read("hdfs_audit_log"))
     return maintain(run, steps, run.journal("steps", ["line_id"]), (view, matches))
 
 
 def find_break_ins(run: StreamRun, service_log: str) -> DataFrame:
     """Find a refused login, a successful one and a deletion by one user, across two streams."""
-    steps = behaviour.break_in_steps(_login_stream(run, service_log), _audit_stream(run))
+    steps = behaviour.break_in_steps(_login_stream(run, service_log), run.read("hdfs_audit_log"))
     view = WindowedView(behaviour.break_ins, USER, after=SEQUENCE_TIME_LIMIT)
     matches = run.result("break_ins", ["refused_id"], "start_ts")
     return maintain(run, steps, run.journal("steps", ["stream", "line_id"]), (view, matches))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import MINUTE
+from wardlight.logs.hdfs_audit import command_events
 from wardlight.operators.sequences import match_sequence
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.unions import union_named
@@ -17,9 +18,9 @@ SEQUENCE_TIME_LIMIT = 10 * MINUTE
 _APPEND_STEPS = ("getfileinfo", "append", "getfileinfo")
 
 
-def append_steps(events: DataFrame) -> DataFrame:
+def append_steps(audit_lines: DataFrame) -> DataFrame:
     """The audit events that can be part of a look, append, look sequence."""
-    candidates = events.where(F.col("cmd").isin(*_APPEND_STEPS) & F.col("src").isNotNull())
+    candidates = command_events(audit_lines, *_APPEND_STEPS[:2]).where(F.col("src").isNotNull())
     return candidates.select("line_id", *USER, "src", "ts", "cmd")
 
 
@@ -39,10 +40,10 @@ def append_sequences(steps: DataFrame) -> DataFrame:
     )
 
 
-def break_in_steps(logins: DataFrame, audit_events: DataFrame) -> DataFrame:
+def break_in_steps(logins: DataFrame, audit_lines: DataFrame) -> DataFrame:
     """Logins and successful deletions as one table or stream."""
     columns = ["line_id", *USER, "ts", "allowed"]
-    deletions = audit_events.where((F.col("cmd") == "delete") & F.col("allowed"))
+    deletions = command_events(audit_lines, "delete").where("allowed")
     return union_named(
         {"audit": deletions.select(*columns, "src"), "login": logins.select(columns)}, "stream"
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,29 +76,39 @@ def audit_events(lines: DataFrame, *columns: str) -> DataFrame:
     return (events.select("line_id", *columns) if columns else events).distinct()
 
 
+def _events_mentioning(lines: DataFrame, *texts: str) -> DataFrame:
+    """Searching a line is much cheaper than parsing it, so only the lines found are parsed."""
+    mentions = reduce(or_, (F.col("line").contains(text) for text in texts))
+    return parse_audit_lines(lines.where(mentions)).rows
+
+
+def command_events(lines: DataFrame, *commands: str) -> DataFrame:
+    """The events of some commands in a table or stream of lines, repeats included."""
+    return _events_mentioning(lines, *commands).where(F.col("cmd").isin(*commands))
+
+
 def _single_step_command() -> Column:
     cmd = F.col("cmd")
     return F.coalesce(*(F.when(cmd == step, name) for step, name in SINGLE_STEP_COMMANDS.items()))
 
 
-def single_step_commands(events: DataFrame) -> DataFrame:
+def single_step_commands(lines: DataFrame) -> DataFrame:
     """The user-level commands that consist of one audit event."""
-    chosen = events.where(F.col("cmd").isin(*SINGLE_STEP_COMMANDS))
+    chosen = command_events(lines, *SINGLE_STEP_COMMANDS)
     return chosen.withColumn("cmd", _single_step_command()).select(EVENT_COLUMNS)
 
 
 def upload_steps(lines: DataFrame) -> DataFrame:
     """The events that can be a step of an upload, each with the upload's ``target`` path."""
-    line, cmd, src = F.col("line"), F.col("cmd"), F.col("src")
-    # Few lines pass this cheap test, which spares parsing the others.
-    events = parse_audit_lines(lines.where(line.contains(UPLOAD_SUFFIX) | line.contains("delete")))
+    cmd, src = F.col("cmd"), F.col("src")
+    events = _events_mentioning(lines, UPLOAD_SUFFIX, "delete")
     stem = F.when(src.endswith(UPLOAD_SUFFIX), F.left(src, F.length(src) - len(UPLOAD_SUFFIX)))
     target = (
         F.when(cmd == "delete", src)
         .when(cmd.isin("getfileinfo", "create"), stem)
         .when((cmd == "rename") & (F.col("dst") == stem), stem)
     )
-    steps = computed_once(events.rows.select(EVENT_COLUMNS), target=target).drop("src", "dst")
+    steps = computed_once(events.select(EVENT_COLUMNS), target=target).drop("src", "dst")
     return steps.where(F.col("target").isNotNull())
 
 

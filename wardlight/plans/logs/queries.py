@@ -66,8 +66,7 @@ def path_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def hdfs_user_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads, appends and forced uploads that the audit events add up to."""
     lines = load(spark, data_dir, "hdfs_audit_log")
-    events = hdfs_audit.parse_audit_lines(lines).rows
-    single = hdfs_audit.single_step_commands(events).distinct()
+    single = hdfs_audit.single_step_commands(lines).distinct()
     return single.unionByName(hdfs_audit.uploads(lines))
 
 
