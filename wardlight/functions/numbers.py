@@ -46,6 +46,11 @@ def indicator(condition: Column) -> Column:
     return condition.cast("double")
 
 
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array of doubles; 0.0 for an empty one."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
 def two_decimals(number: Column) -> Column:
     """Two decimals, halves away from zero, even where division left a half slightly short."""
     return F.round(F.round(number, 11), 2)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.binding import computed_once, let
 from wardlight.functions.documents import last_of_each_key
-from wardlight.functions.numbers import DECIMAL_PATTERN, parse_decimal, percent, two_decimals
+from wardlight.functions.numbers import (
+    DECIMAL_PATTERN,
+    array_sum,
+    parse_decimal,
+    percent,
+    two_decimals,
+)
 from wardlight.functions.text import lines, words
 from wardlight.functions.times import DAY
 from wardlight.operators.running import previous_row, running
@@ -202,23 +208,17 @@ def cpu_usage(probes: DataFrame) -> DataFrame:
 
     def core(parts: Column) -> Column:
         ticks = [parts[place].cast("double") for place in range(1, 10)]
-        total = sum(ticks)
-        return F.struct(
-            parts[0].alias("device"), (total - ticks[3]).alias("busy"), total.alias("total")
-        )
-
-    def summed(field: str) -> Column:
-        return F.aggregate(f"cores.{field}", F.lit(0.0), lambda so_far, ticks: so_far + ticks)
+        total, idle = sum(ticks), ticks[3]
+        busy = total - idle
+        return F.struct(parts[0].alias("device"), busy.alias("busy"), total.alias("total"))
 
     core_lines = _matching(lines("payload"), r"\A\s*cpu\d+(?:\s+\d+){9}(?:\s|\z)")
-    first_lines = _first_per(
-        F.transform(core_lines, lambda row: words(row)), lambda parts: parts[0]
-    )
+    first_lines = _first_per(F.transform(core_lines, words), lambda parts: parts[0])
     samples = (
         computed_once(probes.where(F.col("kind") == "stat"), cores=F.transform(first_lines, core))
         .where(F.size("cores") > 0)
         .select("probe_id", "site", "host", F.col("polled_at").alias("ts"), "cores")
-        .withColumns({field: summed(field) for field in ("busy", "total")})
+        .withColumns({field: array_sum(f"cores.{field}") for field in ("busy", "total")})
     )
     timeline = Timeline(["site", "host"], "ts", ["probe_id"])
     compared = running(samples, timeline, before=previous_row(timeline, "busy", "total"))

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.numbers import array_sum
 from wardlight.functions.times import MINUTE
 from wardlight.logs.hdfs_audit import audit_events
 from wardlight.operators.filters import in_range
@@ -73,7 +74,6 @@ def command_statistics(user_habits: DataFrame) -> DataFrame:
     """One row per user and command, with its ``share`` of the user's activity and its ``place``."""
     mean, index = F.col("mean_count"), F.col("index")
     deviation = F.get("stddevs", index)
-    total = F.aggregate("means", F.lit(0.0), lambda so_far, value: so_far + value)
     ahead = F.filter("means", lambda other, i: (other > mean) | ((other == mean) & (i < index)))
     return user_habits.select("*", F.posexplode("means").alias("index", "mean_count")).select(
         *USER,
@@ -82,7 +82,7 @@ def command_statistics(user_habits: DataFrame) -> DataFrame:
         mean,
         deviation.alias("stddev_count"),
         (deviation <= LOW_VARIANCE).alias("low_variance"),
-        F.try_divide(mean, total).alias("share"),
+        F.try_divide(mean, array_sum("means")).alias("share"),
         (F.size(ahead) + 1).alias("place"),
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.binding import computed_once
+from wardlight.functions.numbers import array_sum
 from wardlight.profiles.activity import LOW_VARIANCE, USER, breaching_commands, z_scores
 from wardlight.session import materialize
 
@@ -49,20 +50,18 @@ def _decompose(triangles: pa.Array, size: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), components)
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
 def _distance(component: Column) -> Column:
     """How far the standardised vector ``z`` lies along a component."""
-    projection = _total(F.zip_with(component["loadings"], "z", lambda weight, z: weight * z))
+    projection = array_sum(F.zip_with(component["loadings"], "z", lambda weight, z: weight * z))
     return F.sqrt(component["eigenvalue"]) * F.abs(projection - 1)
 
 
 def _dimension(eigenvalues: Column) -> Column:
     """The fewest leading eigenvalues that explain enough of the variance."""
-    enough = EXPLAINED_VARIANCE * _total(eigenvalues) - _NOISE
-    return F.size(F.filter(eigenvalues, lambda _, i: _total(F.slice(eigenvalues, 1, i)) < enough))
+    enough = EXPLAINED_VARIANCE * array_sum(eigenvalues) - _NOISE
+    return F.size(
+        F.filter(eigenvalues, lambda _, i: array_sum(F.slice(eigenvalues, 1, i)) < enough)
+    )
 
 
 def train_components(vectors: DataFrame, user_habits: DataFrame, size: int) -> DataFrame:
@@ -79,13 +78,11 @@ def train_components(vectors: DataFrame, user_habits: DataFrame, size: int) -> D
     def decompose(triangles: pa.Array) -> pa.Array:
         return _decompose(triangles, size)
 
-    products = [f"sum(z[{i}] * z[{j}])" for i, j in combinations_with_replacement(range(size), 2)]
-    sums = standardised(user_habits).groupBy(*USER).agg(
-        F.array(*map(F.expr, products)).alias("sums")
-    )
-    covariances = F.transform(
-        "sums", lambda total: total / F.greatest(F.col("periods") - 1, F.lit(1))
-    )
+    pairs = combinations_with_replacement(range(size), 2)
+    products = F.array(*(F.expr(f"sum(z[{i}] * z[{j}])") for i, j in pairs))
+    sums = standardised(user_habits).groupBy(*USER).agg(products.alias("sums"))
+    degrees_of_freedom = F.greatest(F.col("periods") - 1, F.lit(1))
+    covariances = F.transform("sums", lambda total: total / degrees_of_freedom)
     fitted = materialize(
         user_habits.join(sums, USER).withColumn("components", decompose(covariances)).drop("sums")
     )

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.functions.numbers import array_sum
 from wardlight.profiles.activity import LOW_VARIANCE, USER, breaching_commands, is_breach
 
 THRESHOLDS = ["min_log_density", "p05_log_density", "median_log_density", "max_log_density"]
@@ -28,8 +29,7 @@ def log_density() -> Column:
         natural = -z * z / 2 - F.log(deviation * math.sqrt(2 * math.pi))
         return F.when(deviation > LOW_VARIANCE, natural / math.log(10)).otherwise(0.0)
 
-    terms = F.transform("features", of_command)
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    return array_sum(F.transform("features", of_command))
 
 
 def train_density(vectors: DataFrame, user_habits: DataFrame) -> DataFrame:
