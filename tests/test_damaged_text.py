@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from tests.support import data_dir, frame, rows, tuples
 from wardlight.jobpages.configs import parse_config_pages
+from wardlight.logs.hbase_audit import parse_hbase_lines
 from wardlight.logs.hdfs_audit import LAYOUT, parse_audit_lines
 from wardlight.logs.json_events import QUERY_LOG, parse_json_lines
 from wardlight.metrics.jmx import parse_bean_probes
@@ -40,6 +41,13 @@ def json_or_none(text: str):
         return None
 
 
+def time_or_none(line: str) -> datetime | None:
+    try:
+        return datetime.strptime(line[:23], "%Y-%m-%d %H:%M:%S,%f").replace(tzinfo=UTC)
+    except ValueError:
+        return None
+
+
 def test_audit_lines(spark):
     def parse(line):
         markers = list(LAYOUT.values())
@@ -48,9 +56,7 @@ def test_audit_lines(spark):
             r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} ", line
         ) or places != sorted(places) or -1 in places:
             return None
-        try:
-            time = datetime.strptime(line[:23], "%Y-%m-%d %H:%M:%S,%f").replace(tzinfo=UTC)
-        except ValueError:
+        if (time := time_or_none(line)) is None:
             return None
         allowed, who, host, cmd, *paths = (
             line[start + len(marker) : end].strip(string.whitespace)
@@ -70,6 +76,21 @@ def test_audit_lines(spark):
     assert parsed.rejects.count() == len(lines) - len(expected)
 
 
+def test_hbase_lines(spark):
+    layout = re.compile(
+        r"(?s)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} .*?Access (allowed|denied) for user .*?"
+        r"; remote address: /?(.*?); request: (.*?); context: \((.*)\)"
+    )
+    lines, expected = damaged("service_log", "line", log_type="hbase"), []
+    for row in lines:
+        if (parts := layout.match(row["line"])) and time_or_none(row["line"]):
+            pairs = (pair.split("=", 1) for pair in parts[4].split(",") if "=" in pair)
+            context = {name.strip(): value.strip() for name, value in pairs}
+            expected.append((row["line_id"], *parts.group(1, 2, 3), context.get("action")))
+    events = parse_hbase_lines(frame(spark, "service_log", lines)).rows
+    assert tuples(events, "line_id", "status", "host", "request", "action") == expected
+
+
 def test_json_events(spark):
     lines = damaged("service_log", "line", log_type="cql")
     objects = {row["line_id"]: json_or_none(row["line"]) for row in lines}

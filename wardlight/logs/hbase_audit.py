@@ -18,7 +18,7 @@ STATUSES = ("allowed", "denied")
 # The parts of an access line, in order, each with the marker that ends it.
 LAYOUT = {
     "_header": " for user ",
-    "_explanation": "; remote address:",
+    "_explanation": "; remote address: ",
     "_address": "; request: ",
     "request": "; context: (",
 }
@@ -65,7 +65,7 @@ def parse_hbase_lines(lines: DataFrame) -> Parsed:
         "site",
         "ts",
         short_user_name(F.col("user")).alias("user_name"),
-        F.regexp_replace("_address", r"\A ?/?", "").alias("host"),
+        F.regexp_replace("_address", r"\A/", "").alias("host"),
         "request",
         "action",
         _qualified_scope(F.col("scope"), F.col("family")).alias("scope"),
