@@ -33,9 +33,10 @@ def add_columns(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)
-    def apply(values: pa.Array) -> pa.Array:
-        results = (_batch(compute(*block), layout) for block in _blocks([values]))
-        return pa.concat_arrays([result.to_struct_array() for result in results])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for block in _blocks([values]):
+                yield _batch(compute(*block), layout).to_struct_array()
 
     # Behind a generator, the function is not run again for each filter on its results.
     record = helper_name()

@@ -81,6 +81,21 @@ class Vocabulary:
         products = [ids[left + right] for left, right in merges]
         return cls(tokens, byte_ids, ranks, products, specials, sufficient_lookahead(merges))
 
+    def merge(self, data: bytes) -> list[int]:
+        """Apply the leftmost merge of the lowest rank until there is none."""
+        ranks, products = self.ranks, self.products
+        ids = list(map(self.byte_ids.__getitem__, data))
+        gaps = [ranks[left].get(right, _NO_MERGE) for left, right in pairwise(ids)]
+        while gaps and (rank := min(gaps)) != _NO_MERGE:
+            at = gaps.index(rank)
+            del gaps[at], ids[at]
+            ids[at] = token = products[rank]
+            if at:
+                gaps[at - 1] = ranks[ids[at - 1]].get(token, _NO_MERGE)
+            if at < len(gaps):
+                gaps[at] = ranks[token].get(ids[at + 1], _NO_MERGE)
+        return ids
+
 
 def sufficient_lookahead(merges: Iterable[Sequence[str]]) -> int:
     """How many bytes back from the end of an input further input can change its tokens.
@@ -114,7 +129,9 @@ class Encoder:
         specials = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
         self._longest_special = max(map(len, specials), default=1)
-        self._remembered = lru_cache(_REMEMBERED_PIECES)(self._close_piece)
+        self._remembered = lru_cache(_REMEMBERED_PIECES)(
+            lambda piece: _pack(vocabulary.merge(piece.encode()))
+        )
         self._step = max(vocabulary.lookahead, 16)
         self._unsplit = ""
         self._window = b""
@@ -163,40 +180,23 @@ class Encoder:
 
     def _close_piece(self, rest: str) -> bytes:
         """The remaining tokens of the piece that ends with ``rest``."""
-        data, stable = rest.encode(), b""
-        if len(data) > self._step:
-            data, stable = b"", self._advance(data)
-        data, self._window = self._window + data, b""
-        return stable + _pack(self._merge(data))
+        stable = self._advance(rest.encode())
+        data, self._window = self._window, b""
+        return stable + _pack(self._vocabulary.merge(data))
 
     def _advance(self, data: bytes) -> bytes:
         """Slide the window over more bytes of a piece, and emit the tokens that become stable."""
-        stable, lookahead = [], self._vocabulary.lookahead
+        stable, vocabulary, lookahead = [], self._vocabulary, self._vocabulary.lookahead
         for start in range(0, len(data), self._step):
             self._window += data[start : start + self._step]
-            for token in self._merge(self._window) if len(self._window) > lookahead else ():
-                size = len(self._vocabulary.tokens[token])
+            for token in vocabulary.merge(self._window) if len(self._window) > lookahead else ():
+                size = len(vocabulary.tokens[token])
                 if len(self._window) - size < lookahead:
                     break
                 stable.append(token)
                 self._window = self._window[size:]
         return _pack(stable)
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Apply the leftmost merge of the lowest rank until there is none."""
-        ranks, products = self._vocabulary.ranks, self._vocabulary.products
-        ids = list(map(self._vocabulary.byte_ids.__getitem__, data))
-        gaps = [ranks[left].get(right, _NO_MERGE) for left, right in pairwise(ids)]
-        while gaps and (rank := min(gaps)) != _NO_MERGE:
-            at = gaps.index(rank)
-            del gaps[at], ids[at]
-            ids[at] = token = products[rank]
-            if at:
-                gaps[at - 1] = ranks[ids[at - 1]].get(token, _NO_MERGE)
-            if at < len(gaps):
-                gaps[at] = ranks[token].get(ids[at + 1], _NO_MERGE)
-        return ids
-
 
 class Decoder:
     """Turns chunks of packed ids into text, holding at most the three bytes of a begun character.
