@@ -217,18 +217,30 @@ class Decoder:
         yield state.decode(b"", final=True)
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add, or replace, ``token_ids`` and ``n_tokens`` for each whole text. Null has no tokens."""
+def encode_texts(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", verify: bool = False
+) -> DataFrame:
+    """Add, or replace, ``token_ids`` and ``n_tokens`` for each whole text. Null has no tokens.
+
+    With ``verify``, the column ``round_trip`` says whether the ids decode to the text again.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    encoder = None
+    encoder = decoder = None
 
-    def encode(texts: pa.Array) -> list:
-        nonlocal encoder
+    def encode(block: pa.Array) -> list:
+        nonlocal encoder, decoder
         encoder = encoder or Encoder(Vocabulary(**shared.value))
-        encoded = [b"".join(encoder.encode(_chunks(value))) for value in texts.to_pylist()]
-        return [encoded, [len(ids) // _ID_BYTES for ids in encoded]]
-
-    return add_columns(documents, text, encode, "token_ids binary, n_tokens bigint")
+        texts = block.to_pylist()
+        encoded = [b"".join(encoder.encode(_chunks(value))) for value in texts]
+        columns = [encoded, [len(ids) // _ID_BYTES for ids in encoded]]
+        if verify:
+            decoder = decoder or Decoder(pa.array(shared.value["tokens"], pa.binary()))
+            decoded = ("".join(decoder.decode(_chunks(ids))) for ids in encoded)
+            columns.append([back == value for back, value in zip(decoded, texts)])
+        return columns
+
+    schema = "token_ids binary, n_tokens bigint" + (", round_trip boolean" if verify else "")
+    return add_columns(documents, text, encode, schema)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
