@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.bpe import decode_tokens, encode_texts
+from wardlight.llm.bpe import encode_texts
 from wardlight.llm.corpus import load
 from wardlight.llm.duplicates import drop_near_duplicates
 from wardlight.llm.language import identify_languages
@@ -55,13 +55,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text has no tokens. Nothing is shuffled, so stretches of the mix stay in order.
     """
-    vocabulary = default_vocabulary()
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = encode_texts(docs.select(*COLUMNS, digest.alias("text_sha256")), vocabulary)
-    round_trip = (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip")
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids", round_trip
-    )
+    return encode_texts(docs.select(COLUMNS), default_vocabulary(), verify=True).drop("text")
 
 
 STAGES = [
