@@ -56,6 +56,12 @@ FLAT = [
     ("insert overwrite table o partition (m=1) select a, b from t", "SELECT", "t/a t/b"),
     ("from t insert into o select a insert into p select b where c > 1", "SELECT", "t/a t/b"),
     ("create table o as select a, max(b) as c from t group by a", "SELECT", "t/a t/b"),
+    ("select explode(m) as (k, v) from t", "SELECT", "t/m"),
+    ("select a, json_tuple(j, 'x', 'y') as (x, y) from t", "SELECT", "t/a t/j"),
+    ("select transform(a,b) using 'x' as c, d from t", "SELECT", "t/a t/b"),
+    ("select transform(a) using 'x' as (c int, d string) from t", "SELECT", "t/a"),
+    ("select minus, ssn from t", "SELECT", "t/minus t/ssn"),
+    ("select ssn, minus from t", "SELECT", "t/minus t/ssn"),
     ("select a from t tablesample (10 percent) s", "SELECT", "t/a"),
     (f"select a from t where b in ({LONG_LIST})", "SELECT", "t/a"),
     ("update t set a = f(b, c = 1), d = 2 where e = 3", "UPDATE", "t/a t/d"),
@@ -72,6 +78,9 @@ NESTED = [
     ("select a from (select * from (select * from t) i) o", "t", "t/a", "t/*"),
     ("select * from (select a, 1 one from t) s", "t", "t/a", ""),
     ("select a from t union all select b from u", "t u", "t/a u/b", ""),
+    ("select a from t minus select b from u", "t u", "t/a u/b", ""),
+    ("select v from (select a, explode(m) as (k, v) from t) s", "t", "t/m", "t/a"),
+    ("select d from (select transform(a) using 'x' as c, d from t) s", "t", "t/a", ""),
     ("(select a from t) union (select b from u)", "t u", "t/a u/b", ""),
     ("select a from (select a, b from t union select c, d from u) s", "t u", "t/a u/c", "t/b u/d"),
     ("select a, p from t lateral view explode(split(b, ',')) v as p", "t", "t/a t/b", ""),

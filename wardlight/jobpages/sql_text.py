@@ -30,7 +30,10 @@ _NUMBER = r"\d++(?:\.\d*+)?(?:e[+-]?\d++)?(?:bd|[lsyd])?(?![\p{L}\p{N}_])"
 _WORD = rf"(?is){_COMMENT}|{_STRING}|{_NUMBER}|\.?{_PART}(?:\.(?:{_PART}|\*))*+|\S"
 
 _NAME = r"(?!0 )[`\p{L}\p{N}_]\S*+"
-_SET_OPERATOR = r"(?:union|intersect|except|minus)"
+# All but "union" can also be the name of a column, unless a query follows.
+_SET_OPERATOR = (
+    rf"(?:union|(?:intersect|except|minus)(?=(?: all| distinct)? (?:select |{BLOCK_SIGN}\d)))"
+)
 _CLAUSE = (
     r"(?:select|from|where|having|limit|window|insert|(?:group|order|sort|cluster|distribute) by)"
 )
@@ -55,6 +58,8 @@ _SOURCE = (
     rf"(?i)(?:\A| ,| join)(?: [({{])* ({BLOCK_SIGN}\d+|{_NAME})(?: tablesample \([^()]*\))?"
     rf"(?: as)?(?: (?!(?:{_NOT_AN_ALIAS}) )({_NAME}))?"
 )
+_ALIAS_LIST = r"(?i) as \( ([^()]*) \) \z"
+_SCRIPT_OUTPUTS = r"(?i) using 0 as (?:\( )?(.*) \z"
 _LATERAL_VIEW = r"(?i) lateral view(?: outer)?( \S+ \([^()]*\) )(\S+)(?: as (\S+(?: , \S+)*))?"
 _DEFINED_TABLE = (
     r"(?i)\A (?:create|drop|alter) (?:\w+ ){0,3}?(?:table|view) (?:if (?:not )?exists )?"
@@ -191,10 +196,24 @@ def sources(branch: Column, block: Column, defined: Column) -> Column:
     )
 
 
+def _listed_items(listed: Column) -> Column:
+    """Split a select list. A script or table function with several outputs is one item for each."""
+
+    def per_output(item: Column) -> Column:
+        call = F.regexp_replace(item, _ALIAS_LIST, " ")
+        names = _all(first_group(item, _ALIAS_LIST), rf"(?:\A|; )({_NAME})")
+        named = F.transform(names, lambda name: F.concat(call, F.lit("as "), name, F.lit(" ")))
+        return F.coalesce(named, F.array(item))
+
+    outputs = F.translate(first_group(listed, _SCRIPT_OUTPUTS), ",()", ";")
+    as_list = F.concat(F.regexp_replace(listed, _SCRIPT_OUTPUTS, " as ( "), outputs, F.lit(" ) "))
+    return _flat_map(F.split(F.coalesce(as_list, listed), r"(?<= ),(?= )"), per_output)
+
+
 def items(branch: Column) -> Column:
     """The text of everything that a branch selects, or that an UPDATE assigns to."""
     lists = _all(branch, rf"(?i) select(?: distinct| all)?{_UNTIL_NEXT_CLAUSE}")
-    selected = _flat_map(lists, lambda listed: F.split(listed, r"(?<= ),(?= )"))
+    selected = _flat_map(lists, _listed_items)
     assignments = F.regexp_extract(branch, rf"(?i)\A update .*? set{_UNTIL_NEXT_CLAUSE}", 1)
     return F.concat(selected, _all(assignments, rf"(?:\A| ,)( {_NAME} )="))
 
