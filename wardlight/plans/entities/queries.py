@@ -21,7 +21,7 @@ from wardlight.operators.filters import in_range, lookup_by_key, or_missing, tag
 from wardlight.operators.suggestions import Fragment, suggest_values
 from wardlight.plans.workspace import batch_of
 from wardlight.session import scratch_folder
-from wardlight.sources.database import DatabaseTable, database_url
+from wardlight.sources.database import CONNECTIONS_SETTING, DatabaseTable, database_url
 from wardlight.sources.entities import EntityStore
 from wardlight.sources.inputs import load, table_path
 
@@ -242,6 +242,8 @@ def entity_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three days of larger runs, read back from a relational database that all were written to."""
     runs = load(spark, data_dir, "job_runs")
-    table = DatabaseTable(database_url(spark), f"job_runs_{uuid.uuid4().hex[:12]}", runs.schema)
+    name = f"job_runs_{uuid.uuid4().hex[:12]}"
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, "8"))
+    table = DatabaseTable(database_url(spark), name, runs.schema, connections=connections)
     table.write(runs)
     return table.read(spark, utc("2024-03-06"), utc("2024-03-09")).where(F.col("num_maps") >= 10)

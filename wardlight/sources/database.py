@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
@@ -15,6 +16,7 @@ from wardlight.functions.numbers import finite, is_finite
 from wardlight.functions.times import EPOCH, MICROSECOND
 
 URL_SETTING = "spark.wardlight.jdbc.url"
+CONNECTIONS_SETTING = "spark.wardlight.jdbc.connections"
 
 _ROWS_PER_INSERT = 10_000
 
@@ -43,7 +45,8 @@ class DatabaseTable:
     """A table that gives back exactly what was written, whatever the database.
 
     Times are stored as epoch microseconds, out of reach of time zones. NaN and the infinities,
-    which many databases refuse, are stored as 0, 1 and -1 in a column ``<name>_special``.
+    which many databases refuse, are stored as 0, 1 and -1 in a column ``<name>_special``. The
+    column ``copy_id`` tells equal rows apart, so that they differ from a row that was sent twice.
     """
 
     url: str
@@ -56,21 +59,21 @@ class DatabaseTable:
     def write(self, rows: DataFrame, append: bool = False) -> None:
         """Create and fill the table, or add to it. Each task writes in one transaction."""
         stored = rows.select(*(part for column in self.schema for part in _stored(column)))
-        writer = stored.repartition(self.connections).write.option("batchsize", _ROWS_PER_INSERT)
+        copy = F.row_number().over(Window.partitionBy(stored.columns).orderBy(self.time))
+        spread = stored.repartition(self.connections, *stored.columns)
+        numbered = spread.withColumn("copy_id", copy.cast("long") + secrets.randbits(62))
+        writer = numbered.write.options(batchsize=_ROWS_PER_INSERT, numPartitions=self.connections)
         writer.jdbc(self.url, self.name, "append" if append else "error", dict(self.properties))
 
     def read(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` to ``end``, fetched as one range of time per connection.
 
-        The database applies the range, and further filters on integer columns too. Equal rows count
-        once, because a task that is lost just after its commit is run again.
+        The database applies the range, and further filters on integer columns too. A row that is
+        stored twice, because its task was lost just after the commit and ran again, counts once.
         """
         lower, upper = ((time - EPOCH) // MICROSECOND for time in (start, end))
-        stored = spark.read.jdbc(
-            self.url, self.name, self.time, lower, upper, self.connections, None, dict(
-                self.properties
-            )
-        )
+        ranges = (self.time, lower, upper, self.connections)
+        stored = spark.read.jdbc(self.url, self.name, *ranges, properties=dict(self.properties))
         in_range = stored.where((F.col(self.time) >= lower) & (F.col(self.time) < upper))
         return in_range.distinct().select(*map(_restored, self.schema))
 
