@@ -27,7 +27,7 @@ STREAMING_QUERIES = """
     job_crawl_incremental json_event_ingest last_readings_window late_event_grace
     message_distribution_metrics metric_aggregate_persist metric_downsample metric_latest_gauge
     metric_streams_fan_out running_login_totals security_log_routing transaction_gap_join
-    tumbling_refusal_counts zone_lookup_refresh
+    tumbling_refusal_counts zone_lookup_refresh declared_command_patterns
 """.split()
 
 

@@ -111,3 +111,19 @@ def test_an_edited_rule_starts_from_nothing_while_the_others_go_on(spark, run, t
         alerts = monitor_custom_rules(run, "security", str(rules))
     assert tuples(alerts, "rule_name", "event_id") == [("kept", 1)]
     assert AppendTable.open(spark, f"{run.output}/invalid_rules").read().count() == 1
+
+
+def test_a_failing_rule_is_reported_while_the_others_alert_and_nan_raises_nothing(
+    spark, run, tmp_path
+):
+    rules = tmp_path / "rules.json"
+    written = [{"name": "divides", "where": "1/value > 2"}, {"name": "high", "where": "value > 9"}]
+    rules.write_text(json.dumps(written))
+    for first_id, values in [(0, [0.0, 10.0, float("nan")]), (3, [0.1, 11.0])]:
+        events = [{"event_id": n, "ts": at(n), "value": v} for n, v in enumerate(values, first_id)]
+        deliver(Path(run.input), "metric_events", events)
+        alerts = monitor_custom_rules(run, "metrics", str(rules))
+    assert tuples(alerts, "rule_name", "event_id") == [("high", 1), ("high", 4)]
+    failed = AppendTable.open(spark, f"{run.output}/failed_rules").read()
+    ((name, reason),) = tuples(failed, "rule_name", "reason")
+    assert name == "divides" and "DIVIDE_BY_ZERO" in reason

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import at, deliver, frame, rows
 from wardlight.functions import documents, numbers, paths, patterns, text, times
 from wardlight.plans.entities.queries import entity_field_functions
+from wardlight.sources.spans import day_name
 
 
 @pytest.fixture
@@ -122,8 +123,10 @@ def test_periods_and_days_before_1970(check):
     check(times.utc_day, {just_before: date(1969, 12, 31), at(): date(2024, 3, 4)}, "timestamp")
     minute = {just_before: times.EPOCH - times.MINUTE}
     check(lambda x: times.period_start(x, times.MINUTE), minute, "timestamp")
-    extremes = {2**63 - 1: date.max, -(2**63): date.min}
-    check(lambda x: times.utc_day(times.from_epoch_millis(x)), extremes, "long")
+    extremes = {2**63 - 1: "9999-12-31", -(2**63): "0001-01-01"}
+    check(lambda x: day_name(times.from_epoch_millis(x)), extremes, "long")
+    far = {10**15: 10**15 // 86_400_000}
+    check(lambda x: F.unix_date(times.utc_day(times.from_epoch_millis(x))), far, "long")
 
 
 def test_only_well_formed_json_is_decoded(check):

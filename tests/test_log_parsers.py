@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import audit, message
 from tests.support import at, frame, rows, tuples
-from wardlight.logs import gc, hdfs_audit, security
+from wardlight.logs import commands, gc, hdfs_audit, security
 from wardlight.logs.hbase_audit import parse_hbase_lines
 from wardlight.logs.json_events import QUERY_LOG, EventField, EventSchema, parse_json_lines
 
@@ -68,7 +68,7 @@ def test_uploads_need_all_steps_within_an_hour(spark):
         ]
 
     log = upload(10, "/ok", 60) * 2 + upload(20, "/slow", 60.1) + upload(30, "/moved", 1, "/other")
-    found = hdfs_audit.uploads(frame(spark, "hdfs_audit_log", log))
+    found = commands.uploads(frame(spark, "hdfs_audit_log", log))
     assert tuples(found, "line_id", "cmd", "src", "dst") == [
         (10, "user:copyFromLocal", None, "/ok")
     ]

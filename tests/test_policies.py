@@ -44,8 +44,8 @@ def test_the_first_fault_of_the_newest_revision_is_reported(spark):
     ]
 
 
-@pytest.mark.parametrize("max_inline", [100, 1])
-def test_compiled_and_joined_policies_match_alike(spark, max_inline):
+@pytest.mark.parametrize("unrelated", [0, 600])
+def test_policies_match_alike_however_many_there_are(spark, unrelated):
     users = ["ana", "ANA", "hanna", None]
     logins = [(n, "north", at(), user, n % 2 == 0) for n, user in enumerate(users)]
     logins.append((9, "south", at(), "ana", True))
@@ -58,18 +58,18 @@ def test_compiled_and_joined_policies_match_alike(spark, max_inline):
         "ieq": ([("user_name", "ieq", "Ana")], [0, 1]),
         "icontains": ([("user_name", "icontains", "nN")], [2]),
         "iregex": ([("user_name", "iregex", "a.A")], [0, 1]),
+        "long list": ([("user_name", "eq", name) for name in [*map(str, range(1500)), "ANA"]], [1]),
         "either and": (
             [("user_name", "eq", "ana"), ("allowed", "eq", "false"), ("user_name", "eq", "ANA")],
             [1],
         ),
     }
+    cases |= {f"other {n}": ([("user_name", "regex", f"x{n}")], []) for n in range(unrelated)}
     revisions = [
         policy(n, name, "security", *case[0]) for n, (name, case) in enumerate(cases.items())
     ]
     active = definitions.active_policies(frame(spark, "alert_policies", revisions), SECURITY)
-    matches = evaluation.match_policies(
-        frame(spark, LOGINS, logins), active, SECURITY, None, max_inline
-    )
+    matches = evaluation.match_policies(frame(spark, LOGINS, logins), active, SECURITY)
     expected = [(name, line_id) for name, case in cases.items() for line_id in case[1]]
     assert tuples(matches, "policy_id", "line_id") == sorted(expected)
 
@@ -119,13 +119,13 @@ def test_the_first_valid_pattern_decides_even_without_a_type(spark, rules):
     assert tuples(tagging.invalid_patterns(rules, "hbase"), "resource") == [("pay[",)]
 
 
-@pytest.mark.parametrize("max_inline", [100, 0])
-def test_inlined_and_joined_patterns_match_alike(spark, rules, max_inline):
+@pytest.mark.parametrize("unrelated", [0, 1200])
+def test_patterns_match_alike_however_many_there_are(spark, rules, unrelated):
+    others = [(100 + n, "north", "hbase", f"^y{n}", "OTHER") for n in range(unrelated)]
+    rules = rules.union(frame(spark, "sensitivity_rules", others))
     scopes = named(spark, "scope", "HR:hr:open", "HR:x", "HR:x", "x", None)
     pattern = valid_pattern(F.col("resource"))
-    tagged = tagging.first_matching_type(
-        scopes, "scope", tagging.rules_of(rules, "hbase"), pattern, max_inline
-    )
+    tagged = tagging.first_matching_type(scopes, "scope", tagging.rules_of(rules, "hbase"), pattern)
     assert tuples(tagged, "scope", "sensitivity_type") == [
         (None, None),
         ("HR:hr:open", None),

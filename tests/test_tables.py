@@ -81,7 +81,6 @@ def test_spans_merge_the_hours_that_rows_fall_in(spark):
     assert [
         spans.touches(day) for day in ("2024-03-03", "2024-03-04", "undated")
     ] == [False, True, True]
-    assert spans.onwards().touches("9999-12-31")
 
 
 def test_the_note_of_contents_does_not_grow_with_consecutive_batches(spark, path, given):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, rows, tuples
 from wardlight.functions.times import EPOCH, MINUTE, SECOND, micros
 from wardlight.operators import windows
-from wardlight.operators.chains import throttle
+from wardlight.operators.chains import TOP_ROWS_SETTING, throttle
 from wardlight.operators.detectors import Detectors, new_value_detector
 from wardlight.operators.lateness import GraceWindows
 from wardlight.operators.running import Fold, count_so_far, previous_row, running
@@ -192,7 +192,11 @@ def test_a_timeline_needs_no_key(events, records):
 
 
 @pytest.mark.parametrize("gap", [timedelta(microseconds=1), SECOND, 2.5 * SECOND, 5 * MINUTE])
-def test_throttle(events, records, gap):
+@pytest.mark.parametrize("top_rows", [10, 1000])
+def test_throttle(spark, records, gap, top_rows):
+    session = spark.newSession()
+    session.conf.set(TOP_ROWS_SETTING, top_rows)
+    events = frame(session, SCHEMA, records).repartition(4)
     expected = []
     for history in histories(records):
         last = None
@@ -203,10 +207,15 @@ def test_throttle(events, records, gap):
     assert_same_rows(rows(throttle(events, TIMELINE, gap)), expected)
 
 
-def test_throttle_on_a_steady_key_whose_chains_never_meet(spark):
-    steady = spark.range(20_000).select("id", F.timestamp_millis(F.col("id") * 10).alias("ts"))
+@pytest.mark.parametrize("top_rows, levels", [(20_000, 0), (2000, 1), (10, 3)])
+def test_throttle_on_a_steady_key_whose_chains_never_meet(spark, top_rows, levels):
+    session = spark.newSession()
+    session.conf.set(TOP_ROWS_SETTING, top_rows)
+    steady = session.range(20_000).select("id", F.timestamp_millis(F.col("id") * 10).alias("ts"))
     kept = throttle(steady, Timeline([], "ts", ["id"]), timedelta(milliseconds=365))
     assert tuples(kept, "id") == [(number,) for number in range(0, 20_000, 37)]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == levels + 1 and "Range" not in plan
 
 
 def test_throttle_gap_per_key(spark):

@@ -51,16 +51,16 @@ def shifted(time: Column | str, length: Duration) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
-    """The UTC date of an instant; absurd instants fall on the first or last day of years 1-9999."""
-    days = F.floor(F.unix_seconds(time) / DAY.total_seconds())
-    first, last = ((bound - EPOCH.date()).days for bound in (date.min, date.max))
-    bounded = F.when(days < first, first).when(days > last, last).otherwise(days)
-    return F.date_from_unix_date(bounded.cast("int"))
+    """The UTC date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """An instant from epoch milliseconds. It saturates, instead of failing, after 100,000 years."""
-    limit = 4 * 10**15
+    """The nearest instant to epoch milliseconds; a timestamp spans only 285,000 years either way.
+
+    Where larger numbers must stay apart, keep them too and name them as a timeline's ``millis``.
+    """
+    limit = 9 * 10**15
     bounded = F.when(millis < -limit, -limit).when(millis > limit, limit).otherwise(millis)
     return F.timestamp_millis(bounded)
 

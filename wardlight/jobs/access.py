@@ -2,54 +2,57 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.text import NOT_AVAILABLE
 from wardlight.jobs.jobpages import extract_hive_access
-from wardlight.logs import hdfs_audit
+from wardlight.logs import commands, hdfs_audit
 from wardlight.logs.hbase_audit import hbase_lines, parse_hbase_lines
 from wardlight.logs.json_events import QUERY_LOG, EventSchema, parse_json_lines
 from wardlight.logs.security import parse_security_lines, security_lines
-from wardlight.operators.unions import union_named
+from wardlight.operators.unions import union_all, union_named
 from wardlight.policies import definitions, delivery, evaluation, tagging
 from wardlight.policies.definitions import ACTIVE, HBASE, HDFS, HIVE, SECURITY, Application
 from wardlight.policies.monitor import PolicyMonitor
-from wardlight.session import meanwhile
+from wardlight.session import meanwhile, side_by_side
+from wardlight.sources.folders import Folder
 from wardlight.sources.inputs import read_table
 from wardlight.sources.quarantine import quarantining
 from wardlight.sources.tables import ChangeLog, SnapshotTable
+from wardlight.streaming.commands import Reassembly
 from wardlight.streaming.routing import Sink
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.views import Derived, RowView, RunningView, WindowedView
+from wardlight.streaming.views import Derived, RowView, WindowedView
 from wardlight.streaming.windows import throttled
 
 
-def monitor_hdfs_audit(run: StreamRun, policies: str, rules: str, zones: str) -> DataFrame:
-    """Raise throttled alerts on the file-system audit stream and the user commands within it."""
+def monitor_hdfs_audit(
+    run: StreamRun, policies: str, rules: str, zones: str, patterns: str | None = None
+) -> DataFrame:
+    """Raise throttled alerts on the file-system audit stream and the user commands within it.
+
+    Those are the standard commands, and any that the JSON file ``patterns`` declares.
+    """
     monitor = PolicyMonitor(run, HDFS, policies)
-    steps = run.journal("upload_steps", ["line_id"])
-    attempts = run.stage("upload_attempts", ["line_id"])
-    reassembly = RunningView(
-        hdfs_audit.upload_attempts,
-        hdfs_audit.UPLOAD_TIMELINE.keys,
-        hdfs_audit.UPLOAD_TIMELINE.order,
-        memory=hdfs_audit.UPLOAD_TIME_LIMIT,
-    )
+    declared = commands.read_patterns(Folder(run.spark, patterns).read_text()) if patterns else []
+    known = [*commands.STANDARD_PATTERNS, *declared]
+    sequences = [Reassembly(run, pattern) for pattern in commands.of_several_steps(known)]
 
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = hdfs_audit.parse_audit_lines(lines)
         with monitor.quarantining(rejects, batch_id):
-            steps.append_new(hdfs_audit.upload_steps(lines), batch_id)
-            reassembly.refresh(steps, attempts, batch_id)
-            completed = hdfs_audit.upload_commands(attempts.added(batch_id))
-            undone = hdfs_audit.upload_commands(attempts.withdrawn(batch_id))
+            side_by_side(run.spark, (partial(each.advance, lines, batch_id) for each in sequences))
+            completed = (each.added(batch_id) for each in sequences)
             tagged = tagging.tag_audit_events(
-                hdfs_audit.with_user_commands(events, completed),
+                commands.with_user_commands(events, *completed, patterns=known),
                 read_table(run.spark, rules, "sensitivity_rules"),
                 read_table(run.spark, zones, "ip_zones"),
             )
-            monitor.raise_alerts(tagged, batch_id, undone.withColumn("origin", F.lit("user")))
+            undone = union_all(each.withdrawn(batch_id) for each in sequences)
+            monitor.raise_alerts(tagged, batch_id, undone)
 
     run.each_batch(run.read("hdfs_audit_log"), process)
     return monitor.alerts.read()
@@ -202,7 +205,7 @@ def audit_policy_hits(
     lines = read_table(spark, source, "hdfs_audit_log")
     events = hdfs_audit.parse_audit_lines(lines).rows
     tagged = tagging.tag_audit_events(
-        hdfs_audit.with_user_commands(events, hdfs_audit.uploads(lines)),
+        commands.with_user_commands(events, commands.uploads(lines)),
         read_table(spark, rules, "sensitivity_rules"),
         read_table(spark, zones, "ip_zones"),
     )

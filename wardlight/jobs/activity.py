@@ -138,7 +138,7 @@ def count_expanded_paths(
     result into an array of the names to count under. Each runs once per distinct path of a batch.
     """
     events = run.journal("events", ["line_id"])
-    totals = run.result("folder_activity", ["site", "folder"], time=None)
+    totals = run.keyed_result("folder_activity", ["site", "folder"])
 
     def add_up(counts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("event_count", "refused"))

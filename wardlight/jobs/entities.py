@@ -14,7 +14,7 @@ from wardlight.operators import aggregates, ranking
 from wardlight.operators.changes import OPERATIONS
 from wardlight.sources.entities import EntityStore
 from wardlight.sources.inputs import read_table
-from wardlight.sources.parsed import first_reason, split_rejects
+from wardlight.sources.parsed import REASON, first_reason, split_rejects
 from wardlight.sources.quarantine import quarantining
 from wardlight.sources.tables import AppendTable
 
@@ -75,7 +75,7 @@ def merge_entity_changes(
     """Apply a feed of creates, partial updates and deletes to an entity table, in several batches.
 
     Each batch is stored together with the last ``change_id`` in it, and a later run continues from
-    there. The feed must therefore grow in ``change_id`` order.
+    there. A change that turns up below that id is not applied, but quarantined as out of order.
     """
     store = EntityStore.open(spark, table)
     feed, change_id = read_table(spark, changes, "job_run_changes"), F.col("change_id")
@@ -87,7 +87,14 @@ def merge_entity_changes(
         applied = store.table.metadata()["notes"].get("applied_through")
         return known if applied is None else known.where(change_id > applied)
 
+    taken = AppendTable(spark, f"{table}/_taken_changes", ["change_id"], "changed_at")
+    if taken.exists():
+        passed = known.where(change_id <= store.table.metadata()["notes"].get("applied_through"))
+        missed = passed.join(taken.read(), "change_id", "left_anti")
+        unknown = unknown.unionByName(missed.withColumn(REASON, F.lit("out_of_order")))
+
     with quarantining(unknown, quarantine):
+        taken.append_new(pending().select("change_id", "changed_at"))
         shares = [number / batches for number in range(1, batches + 1)]
         cuts, last = pending().agg(F.percentile_approx(change_id, shares), F.max(change_id)).first()
         for cut in sorted({*cuts[:-1], last}) if cuts else ():

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.logs import gc
+from wardlight.logs.commands import read_patterns
 from wardlight.logs.hbase_audit import hbase_lines, parse_hbase_lines
 from wardlight.logs.hdfs_audit import parse_audit_lines
 from wardlight.logs.json_events import QUERY_LOG, EventSchema, parse_json_lines
 from wardlight.logs.security import parse_security_lines, route_security_lines, security_lines
+from wardlight.logs.topics import LOG_FORMATS
+from wardlight.operators.unions import union_all
 from wardlight.policies.tagging import tag_zone_as_polled
+from wardlight.session import side_by_side
 from wardlight.sources.batches import BatchFolder
 from wardlight.sources.files import stream_log_files
+from wardlight.sources.folders import Folder
 from wardlight.sources.inputs import read_table
-from wardlight.sources.messages import to_messages, topic_writer
+from wardlight.sources.messages import MAX_PARTITIONS, POSITION, as_lines, to_messages, topic_writer
 from wardlight.sources.parsed import Parsed
 from wardlight.sources.quarantine import quarantining
 from wardlight.sources.tables import WITHDRAWN, AppendTable, ChangeLog
+from wardlight.streaming.commands import Reassembly
 from wardlight.streaming.runner import StreamRun
 
 
@@ -76,6 +85,65 @@ def ingest_json_events(run: StreamRun, schema: EventSchema = QUERY_LOG) -> DataF
     return events.read()
 
 
+def ingest_topics(
+    run: StreamRun, formats: Sequence[str], max_partitions: int = MAX_PARTITIONS
+) -> DataFrame:
+    """Decode topics of raw log lines into event tables, and account for every message.
+
+    ``formats`` are pairs ``topic=format``, the formats being hdfs, security, hbase and cql. A
+    topic's events keep their line, so its table can be a monitor's input. All other messages, and
+    those of unlisted topics, are quarantined with their position and bytes.
+    """
+    topics = dict(pair.split("=", 1) for pair in formats)
+    if not set(topics.values()) <= set(LOG_FORMATS):
+        raise ValueError(f"the known formats are {', '.join(LOG_FORMATS)}")
+    tables = {topic: run.facts(f"{topic}_events", POSITION, "received_at") for topic in topics}
+    quarantine = run.facts("quarantine", POSITION, "received_at")
+    message = [*POSITION, "site", "received_at"]
+
+    def process(lines: DataFrame, batch_id: int) -> None:
+        unlisted = lines.where(~F.col("topic").isin(list(topics)).eqNullSafe(True))
+        rejects, writes = [unlisted.withColumn("reason", F.lit("unknown_topic"))], []
+        for topic, name in topics.items():
+            own = lines.where(F.col("topic") == topic).withColumn("log_type", F.lit(name))
+            parsed = LOG_FORMATS[name].parse(own, keep=own.drop("value").columns)
+            rejects.append(parsed.rejects)
+            writes.append(partial(tables[topic].append_new, parsed.rows, batch_id))
+        kept = union_all(part.select(*message, "value", "reason") for part in rejects)
+        side_by_side(run.spark, [*writes, partial(quarantine.append_new, kept, batch_id)])
+
+    run.each_batch(as_lines(run.read("topic_records"), max_partitions), process)
+    outcome = F.when(F.length("value") > 0, "unparsable").otherwise("empty").alias("outcome")
+    accounts = quarantine.read().select(*message, outcome)
+    for topic, name in topics.items():
+        _, action, resource, ts_ms = LOG_FORMATS[name]
+        events = tables[topic].read().selectExpr(
+            *message,
+            "'event' AS outcome",
+            f"{ts_ms} AS ts_ms",
+            "user_name",
+            f"{action} AS action",
+            f"{resource} AS resource",
+        )
+        accounts = accounts.unionByName(events, allowMissingColumns=True)
+    return accounts
+
+
+def reassemble_commands(run: StreamRun, patterns: str) -> DataFrame:
+    """Keep the user-level commands that a JSON file of patterns finds in the audit stream."""
+    declared = read_patterns(Folder(run.spark, patterns).read_text())
+    parts = [Reassembly(run, pattern) for pattern in declared]
+    commands = run.result("commands", ["cmd", "line_id"])
+
+    def process(lines: DataFrame, batch_id: int) -> None:
+        side_by_side(run.spark, (partial(part.advance, lines, batch_id) for part in parts))
+        undone = union_all(part.withdrawn(batch_id) for part in parts)
+        commands.revise(union_all(part.added(batch_id) for part in parts), undone, batch_id)
+
+    run.each_batch(run.read("hdfs_audit_log"), process)
+    return commands.read()
+
+
 def route_security_log(run: StreamRun) -> DataFrame:
     """Key authorisation lines by user or address, with failed logins in a topic of their own."""
     routed = route_security_lines(security_lines(run.read("service_log")))

@@ -19,7 +19,7 @@ from wardlight.streaming.views import RowView
 
 def crawl_new_jobs(run: StreamRun) -> DataFrame:
     """Record each MapReduce job once, however often the application listings repeat it."""
-    processed = run.result("processed_jobs", JOB, "first_seen")
+    processed = run.keyed_result("processed_jobs", JOB)
 
     def process(pages: DataFrame, batch_id: int) -> None:
         sightings, rejects = status.parse_listings(pages)

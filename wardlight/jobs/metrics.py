@@ -50,7 +50,9 @@ def collect_bean_metrics(run: StreamRun) -> DataFrame:
 def publish_master_metrics(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn whole minutes of master probes into a table that the metric monitors take as input."""
     events = AppendTable(spark, f"{output}/metric_events", ["event_id"], "ts")
-    events.append_new(jmx.as_metric_events(read_table(spark, source, "host_probes")))
+    parsed = jmx.as_metric_events(read_table(spark, source, "host_probes"))
+    with quarantining(parsed.rejects, f"{output}/quarantine"):
+        events.append_new(parsed.rows)
     return events.read()
 
 
@@ -172,12 +174,10 @@ def downsample_metrics(run: StreamRun) -> DataFrame:
 
 def keep_latest_gauges(run: StreamRun) -> DataFrame:
     """Keep the latest value of every series in a gauge table."""
-    gauges = SnapshotTable(run.spark, f"{run.output}/gauges", SERIES.keys)
+    gauges = run.keyed_result("gauges", SERIES.keys)
 
-    def process(batch: DataFrame, _: int) -> None:
-        # Taking the latest again changes nothing, so a batch that is replayed does no harm.
-        known = batch.unionByName(gauges.read()) if gauges.exists() else batch
-        gauges.replace(latest_per_key(known, SERIES.keys, SERIES.order))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        gauges.merge(batch, lambda rows: latest_per_key(rows, SERIES.keys, SERIES.order), batch_id)
 
     values = readings(run.read("metric_events"))
     run.each_batch(values.select(*SERIES.keys, "event_id", "ts", "value"), process)

@@ -1,22 +1,31 @@
-"""The job that runs a file of custom rules on any of the event streams."""
+"""Jobs that run user-written rules: a file of custom rules, or the table of metric rules."""
 
 from __future__ import annotations
 
 import json
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardlight.functions.numbers import is_finite
 from wardlight.logs.hbase_audit import hbase_lines, parse_hbase_lines
 from wardlight.logs.hdfs_audit import parse_audit_lines
 from wardlight.logs.json_events import QUERY_LOG, parse_json_lines
 from wardlight.logs.security import parse_security_lines, security_lines
 from wardlight.operators.unions import union_named
-from wardlight.policies.custom_rules import ALERT_KEY, Rule, check_rules
-from wardlight.session import materialize, meanwhile
+from wardlight.policies import metric_rules
+from wardlight.policies.custom_rules import ALERT_KEY, Rule, check_rules, expression_failure
+from wardlight.policies.definitions import ACTIVE
+from wardlight.session import materialize, meanwhile, side_by_side
 from wardlight.sources.folders import Folder
+from wardlight.sources.inputs import read_table
+from wardlight.sources.tables import ChangeLog
+from wardlight.streaming.routing import Sink
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.views import Derived
+from wardlight.streaming.views import Derived, View
 
 
 def _event_stream(run: StreamRun, stream: str) -> tuple[DataFrame, str]:
@@ -32,7 +41,7 @@ def _event_stream(run: StreamRun, stream: str) -> tuple[DataFrame, str]:
             events = parse_json_lines(QUERY_LOG.lines(run.read("service_log")), QUERY_LOG).rows
             return QUERY_LOG.with_time(events), "line_id"
         case "metrics":
-            return run.read("metric_events"), "event_id"
+            return run.read("metric_events").where(is_finite("value")), "event_id"
     raise ValueError(f"unknown stream {stream!r}")
 
 
@@ -40,10 +49,12 @@ def monitor_custom_rules(run: StreamRun, stream: str, rules: str) -> DataFrame:
     """Raise alerts on the stream hdfs, hbase, security, cql or metrics by a JSON list of rules.
 
     The file is read again for every batch. A new or edited rule starts from nothing, the others
-    keep their state, and invalid ones are reported. Returns the alerts of the current rules.
+    keep their state, and invalid ones are reported. A rule that fails on an event is listed in
+    ``failed_rules`` and rests until it is edited. Returns the alerts of the current rules.
     """
     events, identity = _event_stream(run, stream)
     no_events = run.spark.createDataFrame([], events.schema)
+    failed = run.facts("failed_rules", ["version"], time=None)
 
     def current_rules() -> tuple[list[Rule], list[tuple[str, str]]]:
         return check_rules(json.loads(Folder(run.spark, rules).read_text()), no_events, identity)
@@ -59,12 +70,96 @@ def monitor_custom_rules(run: StreamRun, stream: str, rules: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable, invalid = current_rules()
-        batch = materialize(batch)
+        resting = {row.version for row in failed.read().collect()} if failed.exists() else set()
+        batch, failures = materialize(batch), []
+
+        def attempt(rule: Rule) -> None:
+            try:
+                advance(rule, batch, batch_id)
+            except (PySparkException, Py4JJavaError) as error:
+                if not (reason := expression_failure(error)):
+                    raise
+                failures.append((rule.version, rule.name, reason))
+
         report = run.spark.createDataFrame(invalid, "definition string, reason string")
-        with meanwhile(run.spark, *(partial(advance, rule, batch, batch_id) for rule in usable)):
+        attempts = (partial(attempt, rule) for rule in usable if rule.version not in resting)
+        with meanwhile(run.spark, *attempts):
             run.facts("invalid_rules", ["definition"], time=None).append_new(report, batch_id)
+        if failures:
+            failed.append(run.spark.createDataFrame(failures, ["version", "rule_name", "reason"]))
 
     run.each_batch(events, process)
     tables = {rule.name: run.result(rule.version, ALERT_KEY) for rule in current_rules()[0]}
     alerts = {name: table.read() for name, table in tables.items() if table.exists()}
     return union_named(alerts or {"": Rule("none").alerts(no_events, identity)}, "rule_name")
+
+
+def _run_metric_rules(run: StreamRun, rules: str, *sinks: Sink) -> ChangeLog:
+    """Feed every batch's matches to the sinks; keep the failures, and each rule's status."""
+    seen = run.journal("readings", ["event_id"])
+    counters = run.stage("counters", ["rule_id"], time=None)
+    failures = run.facts("rule_failures", ["rule_id", "event_id"])
+    status = run.result("rule_status", ["rule_id"], time=None)
+    names, is_active = ("evaluated", "matched", "failed"), F.col("status") == ACTIVE
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("rule_id").agg(*(F.sum(name).alias(name) for name in names))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen.append_new(batch, batch_id)
+        current = metric_rules.MetricRules(read_table(run.spark, rules, "metric_rules"))
+        readings = seen.changes(batch_id)
+        outcomes = materialize(current.evaluate(readings))
+        matches = outcomes.where("holds").drop("holds")
+        with meanwhile(run.spark, *(partial(sink, matches, batch_id) for sink in sinks)):
+            failed = outcomes.where("holds IS NULL").select("rule_id", "event_id", "ts", "value")
+            failures.append(failed.withColumn("cause", F.lit("division_by_zero")), batch_id)
+            of_sites = readings.groupBy("site").agg(F.count("*").alias("evaluated"))
+            of_rules = outcomes.groupBy("rule_id").agg(
+                F.count_if("holds").alias("matched"), F.count_if(F.isnull("holds")).alias("failed")
+            )
+            counts = current.checked.where(is_active).join(of_sites, "site")
+            counters.merge(counts.join(of_rules, "rule_id", "left"), add_up, batch_id)
+            totals = (F.when(is_active, F.zeroifnull(name)).alias(name) for name in names)
+            report = current.checked.join(counters.read(), "rule_id", "left")
+            status.replace(report.select("rule_id", "site", "status", "reason", *totals))
+
+    run.each_batch(_event_stream(run, "metrics")[0].drop("topic"), process)
+    return status
+
+
+def evaluate_metric_rules(run: StreamRun, rules: str) -> DataFrame:
+    """Count each metric rule's evaluations, matches and failures, without raising alerts.
+
+    A rule that is invalid, or divides by zero on a reading, stops nothing else.
+    """
+    return _run_metric_rules(run, rules).read()
+
+
+def monitor_metric_rules(run: StreamRun, rules: str) -> DataFrame:
+    """Raise throttled alerts by a table of metric rules, and keep their status and failures.
+
+    A rule alerts at the reading at which its window's measure meets the threshold: any reading of
+    a sliding window, and the last of a batch. The table is read again for every micro-batch.
+    """
+    key = ["rule_id", "event_id"]
+    timed, counted = run.stage("time_hits", key), run.stage("length_windows", key)
+    alerts = run.result("metric_alerts", key)
+
+    def raise_alerts(matches: DataFrame, batch_id: int) -> None:
+        def advance(name: str, own: DataFrame, view: View, results: ChangeLog) -> None:
+            journal = run.journal(name, key)
+            journal.append(own, batch_id)
+            view.refresh(journal, results, batch_id)
+
+        by_length = metric_rules.counts_readings()
+        families = [
+            ("time_matches", matches.where(~by_length), metric_rules.time_view(), timed),
+            ("length_matches", matches.where(by_length), metric_rules.length_view(), counted),
+        ]
+        side_by_side(run.spark, (partial(advance, *family) for family in families))
+        hits = Derived(metric_rules.all_hits, timed, counted)
+        metric_rules.alert_view().refresh(hits, alerts, batch_id)
+
+    _run_metric_rules(run, rules, raise_alerts)
+    return alerts.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _qualified_scope(scope: Column, family: Column) -> Column:
     return F.when(family != "", F.concat(namespace, scope, F.lit(":"), family)).otherwise(scope)
 
 
-def parse_hbase_lines(lines: DataFrame) -> Parsed:
+def parse_hbase_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "site")) -> Parsed:
     """Read who was allowed or denied which request on which scope."""
     line = F.col("line")
     cut = cut_at_markers(lines, line, LAYOUT)
@@ -61,8 +63,7 @@ def parse_hbase_lines(lines: DataFrame) -> Parsed:
         readable, **{name: _context_value(name) for name in ("user", "action", "scope", "family")}
     )
     events = values.select(
-        "line_id",
-        "site",
+        *keep,
         "ts",
         short_user_name(F.col("user")).alias("user_name"),
         F.regexp_replace("_address", r"\A/", "").alias("host"),

@@ -1,4 +1,4 @@
-"""File-system audit lines, and the user-level commands that their events add up to."""
+"""File-system audit lines."""
 
 from __future__ import annotations
 
@@ -6,16 +6,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.binding import computed_once
 from wardlight.functions.markers import IN_ORDER, cut_at_markers
 from wardlight.functions.patterns import matches_whole
 from wardlight.functions.text import short_user_name, strip
-from wardlight.functions.times import HOUR, leading_log_time
-from wardlight.operators.sequences import match_attempts
-from wardlight.operators.timeline import Timeline
+from wardlight.functions.times import leading_log_time
 from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
 
 # The parts of an audit line, in order, each with the marker that ends it.
@@ -29,16 +27,6 @@ LAYOUT = {
     "_dst": "perm=",
 }
 
-# Audit commands that are a user-level command by themselves.
-SINGLE_STEP_COMMANDS = {"append": "user:appendToFile", "open": "user:read"}
-
-# A forced upload writes to the target's name plus this suffix, and renames when it is done.
-UPLOAD_COMMAND = "user:copyFromLocal"
-UPLOAD_SUFFIX = "._COPYING_"
-UPLOAD_STEPS = ("getfileinfo", "create", "getfileinfo", "delete", "rename")
-UPLOAD_TIME_LIMIT = HOUR
-
-UPLOAD_TIMELINE = Timeline(["site", "user_name", "host", "target"], "ts", ["line_id"])
 EVENT_COLUMNS = ["line_id", "site", "ts", "user_name", "host", "cmd", "src", "dst", "allowed"]
 
 
@@ -76,70 +64,15 @@ def audit_events(lines: DataFrame, *columns: str) -> DataFrame:
     return (events.select("line_id", *columns) if columns else events).distinct()
 
 
-def _events_mentioning(lines: DataFrame, *texts: str) -> DataFrame:
-    """Searching a line is much cheaper than parsing it, so only the lines found are parsed."""
-    mentions = reduce(or_, (F.col("line").contains(text) for text in texts))
+def events_mentioning(lines: DataFrame, *texts: str) -> DataFrame:
+    """The events of the lines that hold one of the texts, if any are given.
+
+    Searching a line is much cheaper than parsing it, so only the lines found are parsed.
+    """
+    mentions = reduce(or_, (F.col("line").contains(text) for text in texts or [""]))
     return parse_audit_lines(lines.where(mentions)).rows
 
 
 def command_events(lines: DataFrame, *commands: str) -> DataFrame:
     """The events of some commands in a table or stream of lines, repeats included."""
-    return _events_mentioning(lines, *commands).where(F.col("cmd").isin(*commands))
-
-
-def _single_step_command() -> Column:
-    cmd = F.col("cmd")
-    return F.coalesce(*(F.when(cmd == step, name) for step, name in SINGLE_STEP_COMMANDS.items()))
-
-
-def single_step_commands(lines: DataFrame) -> DataFrame:
-    """The user-level commands that consist of one audit event."""
-    chosen = command_events(lines, *SINGLE_STEP_COMMANDS)
-    return chosen.withColumn("cmd", _single_step_command()).select(EVENT_COLUMNS)
-
-
-def upload_steps(lines: DataFrame) -> DataFrame:
-    """The events that can be a step of an upload, each with the upload's ``target`` path."""
-    cmd, src = F.col("cmd"), F.col("src")
-    events = _events_mentioning(lines, UPLOAD_SUFFIX, "delete")
-    stem = F.when(src.endswith(UPLOAD_SUFFIX), F.left(src, F.length(src) - len(UPLOAD_SUFFIX)))
-    target = (
-        F.when(cmd == "delete", src)
-        .when(cmd.isin("getfileinfo", "create"), stem)
-        .when((cmd == "rename") & (F.col("dst") == stem), stem)
-    )
-    steps = computed_once(events.select(EVENT_COLUMNS), target=target).drop("src", "dst")
-    return steps.where(F.col("target").isNotNull())
-
-
-def upload_attempts(steps: DataFrame) -> DataFrame:
-    """The first step of every attempt at an upload, and whether it was ``completed`` in time."""
-    awaited = [F.col("cmd") == cmd for cmd in UPLOAD_STEPS]
-    attempts = match_attempts(steps, UPLOAD_TIMELINE, awaited, UPLOAD_TIME_LIMIT)
-    return attempts.select(*steps.columns, F.col("later").isNotNull().alias("completed"))
-
-
-def upload_commands(attempts: DataFrame) -> DataFrame:
-    """One user-level command per completed attempt."""
-    no_path = F.lit(None).cast("string")
-    fields = {"cmd": F.lit(UPLOAD_COMMAND), "src": no_path, "dst": F.col("target")}
-    return attempts.where("completed").withColumns(fields).select(EVENT_COLUMNS)
-
-
-def uploads(lines: DataFrame) -> DataFrame:
-    """The completed uploads in a table of audit lines."""
-    return upload_commands(upload_attempts(upload_steps(lines).distinct()))
-
-
-def with_user_commands(events: DataFrame, completed_uploads: DataFrame) -> DataFrame:
-    """The events (``origin`` "log") and the user-level commands ("user") as one table."""
-    as_logged = F.struct(F.lit("log").alias("origin"), F.col("cmd").alias("_cmd"))
-    as_meant = F.struct(F.lit("user").alias("origin"), _single_step_command().alias("_cmd"))
-    both = (
-        events.select(*EVENT_COLUMNS, F.inline(F.array(as_logged, as_meant)))
-        .where(F.col("_cmd").isNotNull())
-        .withColumn("cmd", F.col("_cmd"))
-        .drop("_cmd")
-    )
-    merged = both.unionByName(completed_uploads.withColumn("origin", F.lit("user")))
-    return merged.select("line_id", "origin", *EVENT_COLUMNS[1:])
+    return events_mentioning(lines, *commands).where(F.col("cmd").isin(*commands))

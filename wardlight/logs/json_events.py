@@ -108,7 +108,9 @@ def _scalar_text(value: Column) -> Column:
     return F.when(is_scalar, value.try_cast("string"))
 
 
-def parse_json_lines(lines: DataFrame, schema: EventSchema) -> Parsed:
+def parse_json_lines(
+    lines: DataFrame, schema: EventSchema, keep: Sequence[str] = ("line_id", "site", "received_at")
+) -> Parsed:
     """Read lines that are a JSON object: drop undeclared members and default the unusable ones."""
     line = F.col("line")
     members = {field.name: field.member or field.name for field in schema.fields}
@@ -120,4 +122,4 @@ def parse_json_lines(lines: DataFrame, schema: EventSchema) -> Parsed:
         _conformed(F.col("_object")[members[field.name]], field).alias(field.name)
         for field in schema.fields
     ]
-    return Parsed(readable.select("line_id", "site", "received_at", *typed), rejects)
+    return Parsed(readable.select(*keep, *typed), rejects)

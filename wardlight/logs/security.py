@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ def security_lines(service_log: DataFrame) -> DataFrame:
     return service_log.where(F.col("log_type") == "security")
 
 
-def parse_security_lines(lines: DataFrame) -> Parsed:
+def parse_security_lines(
+    lines: DataFrame, keep: Sequence[str] = ("line_id", "site", "received_at")
+) -> Parsed:
     """Read ``TIME LEVEL LOGGER: Authorization successful for PRINCIPAL ...`` and its failures."""
     line, message = F.col("line"), F.col("_message")
     after_logger = F.regexp_extract(line, r"(?s)\A.*:\s(.*)", 1)
@@ -32,9 +36,7 @@ def parse_security_lines(lines: DataFrame) -> Parsed:
     )
     readable, rejects = split_rejects(located, reason, lines.columns)
     events = readable.select(
-        "line_id",
-        "site",
-        "received_at",
+        *keep,
         "ts",
         short_user_name(F.get(message, 3)).alias("user_name"),
         matches_whole(F.get(message, 1), "successful", ignore_case=True).alias("allowed"),

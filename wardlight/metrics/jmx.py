@@ -31,18 +31,20 @@ def _first_bean(beans: Column | str, name: str, *attributes: str) -> Column:
     return F.from_json(F.get(named, 0), ", ".join(f"`{item}` string" for item in attributes))
 
 
-def parse_bean_probes(probes: DataFrame) -> Parsed:
-    """The name-node probes that hold ``beans``, dated by ``ts``."""
+def parse_bean_probes(probes: DataFrame, *carried: str) -> Parsed:
+    """The name-node probes that hold ``beans``, dated by ``ts``; metrics keep ``carried`` too."""
     payload = F.col("payload")
     decoded = computed_once(probes.where(F.col("kind") == NAME_NODE_KIND), beans=_beans(payload))
     reason = first_reason(failed_poll=is_blank(payload), unreadable_beans=F.isnull("beans"))
     readable, rejects = split_rejects(decoded, reason, probes.columns)
-    return Parsed(readable.withColumnRenamed("polled_at", "ts").select(*_PROBE, "beans"), rejects)
+    dated = readable.withColumnRenamed("polled_at", "ts")
+    return Parsed(dated.select(*_PROBE, *carried, "beans"), rejects)
 
 
 def flatten_beans(documents: DataFrame) -> DataFrame:
     """One metric per numeric attribute, named ``hadoop.<bean's values>.<attribute>``."""
-    beans = documents.select(*_PROBE, F.posexplode("beans").alias("bean_pos", "bean"))
+    probe = documents.drop("beans").columns
+    beans = documents.select(*probe, F.posexplode("beans").alias("bean_pos", "bean"))
     beans = computed_once(beans, members=json_members(F.col("bean")))
     by_name = F.map_from_entries("members")
     name, context = (F.try_element_at(by_name, F.lit(key)) for key in ("name", "tag.Context"))
@@ -55,14 +57,14 @@ def flatten_beans(documents: DataFrame) -> DataFrame:
     prefix = F.concat(F.lit("hadoop."), F.replace(F.array_join(parts, "."), F.lit(" ")))
     attributes = (
         beans.where(name.rlike(_MONITORED_BEAN))
-        .select(*_PROBE, "bean_pos", prefix.alias("prefix"), "members")
-        .select(*_PROBE, "bean_pos", "prefix", F.inline("members").alias("attribute", "text"))
+        .select(*probe, "bean_pos", prefix.alias("prefix"), "members")
+        .select(*probe, "bean_pos", "prefix", F.inline("members").alias("attribute", "text"))
     )
     metrics = attributes.where(~F.col("attribute").startswith("tag")).select(
         "probe_id",
         "bean_pos",
         "attribute",
-        *_PROBE[1:],
+        *probe[1:],
         F.lower(F.concat_ws(".", "prefix", "attribute")).alias("metric"),
         parse_decimal(F.col("text")).alias("value"),
     )
@@ -74,6 +76,7 @@ def derive_name_node_metrics(documents: DataFrame) -> DataFrame:
 
     An input that is missing or unreadable drops only the metrics that need it.
     """
+    probe = documents.drop("beans").columns
     areas = ("MemHeap", "MemNonHeap")
     sizes = [f"{area}{size}M" for area in areas for size in ("Used", "Committed", "Max")]
     beans = computed_once(
@@ -103,8 +106,8 @@ def derive_name_node_metrics(documents: DataFrame) -> DataFrame:
         F.struct(F.lit(f"hadoop.namenode.{name.lower()}").alias("metric"), value.alias("value"))
         for name, value in derived.items()
     ]
-    metrics = beans.select(*_PROBE, F.inline(F.array(*samples))).where(F.col("value").isNotNull())
-    return metrics.select("probe_id", "metric", *_PROBE[1:], "value")
+    metrics = beans.select(*probe, F.inline(F.array(*samples))).where(F.col("value").isNotNull())
+    return metrics.select("probe_id", "metric", *probe[1:], "value")
 
 
 def count_master_states(probes: DataFrame) -> DataFrame:
@@ -132,21 +135,15 @@ def count_master_states(probes: DataFrame) -> DataFrame:
     )
 
 
-def as_metric_events(probes: DataFrame) -> DataFrame:
+def as_metric_events(probes: DataFrame) -> Parsed:
     """All bean metrics, derived metrics and master counts, in the form that the monitors read.
 
     A count belongs to no host, so its cluster stands in for one. Ids are derived from the content,
     so the same probes always give the same events.
     """
-    documents = parse_bean_probes(probes).rows
+    documents, rejects = parse_bean_probes(probes, "cluster")
     polled = {"beans": flatten_beans(documents), "derived": derive_name_node_metrics(documents)}
-    of_hosts = (
-        union_named(polled, "topic")
-        .join(
-            probes.where(F.col("kind") == NAME_NODE_KIND).select("probe_id", "cluster"), "probe_id"
-        )
-        .withColumn("component", F.lit("namenode"))
-    )
+    of_hosts = union_named(polled, "topic").withColumn("component", F.lit("namenode"))
     states = ("total", "active", "standby", "failed")
     counts = (F.col(f"{state}_hosts").cast("double").alias(state) for state in states)
     of_clusters = (
@@ -157,9 +154,10 @@ def as_metric_events(probes: DataFrame) -> DataFrame:
         .withColumns({"host": F.col("cluster"), "topic": F.lit("masters")})
     )
     named = ["topic", "site", "cluster", "host", "component", "metric", "ts"]
-    return of_hosts.unionByName(of_clusters, allowMissingColumns=True).select(
+    events = of_hosts.unionByName(of_clusters, allowMissingColumns=True).select(
         F.xxhash64("probe_id", "bean_pos", "attribute", *named).alias("event_id"),
         *named,
         F.col("ts").alias("received_at"),
         "value",
     )
+    return Parsed(events, rejects)

@@ -29,6 +29,15 @@ CALL_QUEUE = "hadoop.namenode.rpc.callqueuelength"
 ACTIVE_NAME_NODES = "hadoop.namenode.hastate.active.count"
 ACTIVE_MANAGERS = "hadoop.resourcemanager.hastate.active.count"
 
+THRESHOLD_METRICS = (
+    MISSING_BLOCKS,
+    SAFE_MODE,
+    CAPACITY_USED,
+    LAST_CHECKPOINT,
+    ACTIVE_NAME_NODES,
+    ACTIVE_MANAGERS,
+)
+
 ALERT_GAP = 10 * MINUTE
 CHECKPOINT_MAX_AGE = 5 * HOUR
 FAILOVER_WITHIN = 10 * MINUTE
@@ -57,7 +66,8 @@ def threshold_rules() -> dict[str, Column]:
 
 def threshold_hits(readings: DataFrame) -> DataFrame:
     """One row per reading and threshold rule that it breaks."""
-    hits = tag_matches(readings, threshold_rules(), "rule_name")
+    watched = readings.where(F.col("metric").isin(*THRESHOLD_METRICS))
+    hits = tag_matches(watched, threshold_rules(), "rule_name")
     return hits.select("rule_name", "event_id", "site", "host", "metric", "ts", "value")
 
 

@@ -5,96 +5,114 @@ on the one before, yet a busy key still spreads over many tasks:
 
 1. Every slice of time works out, for each row at which the chain could enter it, until when the
    chain would then be blocked on leaving it.
-2. Only those entry rows are chained per key, which settles the true entry of each slice.
+2. Those entry rows are a smaller chain of the same kind. It is solved in the same way with wider
+   slices, level by level, until one task can take what is left of a key.
 3. Every slice follows the chain from its true entry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from heapq import heappop, heappush
-from itertools import dropwhile, islice
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import Duration, floor_to_multiple, micros
+from wardlight.functions.times import Duration, micros
 from wardlight.operators.sorted_groups import map_sorted_groups
 from wardlight.operators.timeline import Timeline
+from wardlight.session import materialize
 
-# A slice is this many times as long as a row can block, so about one row in this many is an entry.
-_REACHES_PER_SLICE = 16
+# How many rows may be left for the top level. It never changes a result.
+TOP_ROWS_SETTING = "spark.wardlight.chainTopRows"
 
-# A span is a row's key, slice, position and the position that it blocks until; as input it is
-# followed by its reach.
-_SPAN = "_key string, _slice long, _at long, _tie long, _until long, _until_tie long"
-_START = ["_at", "_tie"]
+# Each level has slices 16 times as wide, and so about a sixteenth of a dense key's rows.
+_BITS_PER_LEVEL = 4
+_START, _END = ["_at", "_tie"], ["_until", "_until_tie"]
 
 
-def _follow(spans: Iterable[tuple]) -> Iterator[tuple]:
-    """The spans on the chain that starts at the first."""
-    blocked_until = None
-    for key, time_slice, at, tie, until, until_tie, *_ in spans:
-        if blocked_until is None or (at, tie) > blocked_until:
-            blocked_until = until, until_tie
-            yield key, time_slice, at, tie, until, until_tie
+def _sortable(spans: pa.Table, group: np.ndarray, columns: list[str]) -> np.ndarray:
+    """Group and position as one string of bytes that sorts as they do."""
+    numbers = np.stack([group, *(spans[name].to_numpy() for name in columns)], axis=1)
+    return (numbers ^ np.iinfo(np.int64).min).astype(">i8").view("S24").ravel()
 
 
-def _follow_from_entry(spans: Iterator[tuple]) -> Iterator[tuple]:
-    """The chain through one slice. A row with a reach of 0 marks where it enters, if it does."""
-    from_mark = dropwhile(lambda span: span[-1] > 0, spans)
-    return _follow(islice(from_mark, 1, None))
+def _successors(spans: pa.Table, group: np.ndarray) -> np.ndarray:
+    """For each span the first of its group that it does not block, or itself if there is none."""
+    free = _sortable(spans, group, _START).searchsorted(_sortable(spans, group, _END), "right")
+    return np.where(np.append(group, -1)[free] == group, free, np.arange(len(group)))
 
 
-def _entry_outcomes(spans: Iterable[tuple]) -> Iterator[tuple]:
-    """Each possible entry of one slice, blocking until its chain's last span in the slice does.
+def _follow(spans: pa.Table, group: np.ndarray, kept: np.ndarray) -> pa.Table:
+    """The chains that start at the ``kept`` spans; every pass doubles their known length."""
+    jump = _successors(spans, group)
+    while not kept[reached := jump[kept]].all():
+        kept[reached] = True
+        jump = jump[jump]
+    return spans.filter(kept)
+
+
+def _follow_from_first(spans: pa.Table, group: np.ndarray) -> pa.Table:
+    return _follow(spans, group, np.diff(group, prepend=-1) > 0)
+
+
+def _follow_from_marks(spans: pa.Table, group: np.ndarray) -> pa.Table:
+    """The chain through each slice. A mark stands right behind the span at which it enters."""
+    is_mark = spans["_is_mark"].to_numpy()
+    return _follow(spans.filter(~is_mark), group[~is_mark], np.roll(is_mark, -1)[~is_mark])
 
-    All chains advance together and merge when they meet, so no row is visited twice.
-    """
-    chains: list[tuple[tuple, tuple, list[tuple]]] = []
-    may_enter = True
-    for key, time_slice, at, tie, until, until_tie, reach in spans:
-        entries = [(at, tie)] if may_enter else []
-        may_enter = at < time_slice + reach
-        while chains and chains[0][0] < (at, tie):
-            fewer, entries = sorted((entries, heappop(chains)[2]), key=len)
-            entries.extend(fewer)
-        if entries:
-            heappush(chains, ((until, until_tie), (at, tie), entries))
-    for blocked_until, _, entries in chains:
-        yield from ((key, time_slice, *entry, *blocked_until) for entry in entries)
+
+def _summarise(spans: pa.Table, group: np.ndarray) -> pa.Table:
+    """Each possible entry of a slice, blocking until its chain's last span in the slice does."""
+    last = _successors(spans, group)
+    while not np.array_equal(further := last[last], last):
+        last = further
+    may_be_blocked = spans["_step"].to_numpy() == spans["_slice"].to_numpy()
+    is_entry = (np.diff(group, prepend=-1) > 0) | np.roll(may_be_blocked, 1)
+    entries, exits = spans.filter(is_entry), spans.take(last[is_entry])
+    names = spans.column_names
+    return pa.table({name: (exits if name in _END else entries)[name] for name in names})
+
+
+def _chain(spans: DataFrame, levels: int, bits: int = _BITS_PER_LEVEL) -> DataFrame:
+    if not levels:
+        return map_sorted_groups(spans, ["_key"], _START, _follow_from_first, spans.schema)
+    slices = ["_slice", "_key"]
+    sliced = spans.withColumn("_slice", F.col("_step").bitwiseAND(-1 << bits))
+    summaries = map_sorted_groups(sliced, slices, _START, _summarise, sliced.schema)
+    entries = _chain(materialize(summaries.drop("_slice")), levels - 1, bits + _BITS_PER_LEVEL)
+    marks = entries.withColumn("_is_mark", F.lit(True))
+    marked = spans.withColumn("_is_mark", F.lit(False)).union(marks)
+    marked = marked.withColumn("_slice", F.col("_step").bitwiseAND(-1 << bits))
+    order = [*_START, "_is_mark"]
+    kept = map_sorted_groups(marked, slices, order, _follow_from_marks, marked.schema)
+    return kept.select(spans.columns)
 
 
 def greedy_chain(
     rows: DataFrame,
     timeline: Timeline,
-    tie: Column,
+    position: tuple[Column, Column],
     blocks_until: tuple[Column, Column],
-    reach: Duration,
+    reach: Column,
 ) -> DataFrame:
     """Keep each key's first row, then the first one that it does not block, and so on.
 
-    A row's position is its time in microseconds and the integer ``tie``; rows at one position are
-    kept or skipped together. A kept row blocks the positions up to and including ``blocks_until``,
-    which lies at most ``reach`` ahead. ``reach`` must be positive and constant within a key.
+    A ``position`` is a time and a tie, both integers; rows at one position are kept or skipped
+    together. A kept row blocks the positions up to and including ``blocks_until``, which lies at
+    most ``reach`` ahead. ``reach`` must be positive and constant within a key. The rows are read
+    several times, so they should be materialised.
     """
-    position = {"_key": timeline.key_text, "_at": timeline.clock, "_tie": tie.cast("long")}
-    placed = rows.withColumns(position)
-    spans = placed.select(
-        "_key",
-        floor_to_multiple(timeline.clock, micros(reach) * _REACHES_PER_SLICE).alias("_slice"),
-        *_START,
-        blocks_until[0].alias("_until"),
-        blocks_until[1].cast("long").alias("_until_tie"),
-        micros(reach).alias("_reach"),
-    ).distinct()
+    parts = zip([*_START, *_END], (part.cast("long") for part in (*position, *blocks_until)))
+    placed = rows.withColumns({"_key": timeline.key_text, **dict(parts)})
+    at = F.col("_at")
+    step = F.call_function("div", at, reach) - (at % reach < 0).cast("long")
+    spans = placed.select("_key", step.alias("_step"), *_START, *_END).distinct()
 
-    slices = ["_slice", "_key"]
-    outcomes = map_sorted_groups(spans, slices, _START, _entry_outcomes, _SPAN)
-    entries = map_sorted_groups(outcomes, ["_key"], _START, _follow, _SPAN)
-    marked = spans.unionByName(entries.withColumn("_reach", F.lit(0)))
-    kept = map_sorted_groups(marked, slices, [*_START, "_reach"], _follow_from_entry, _SPAN)
-    return placed.join(kept, list(position), "left_semi").select(rows.columns)
+    top_rows = int(rows.sparkSession.conf.get(TOP_ROWS_SETTING, "500000"))
+    size, levels = rows.count(), 0
+    while size >> (levels * _BITS_PER_LEVEL) > top_rows:
+        levels += 1
+    return placed.join(_chain(spans, levels), ["_key", *_START], "left_semi").select(rows.columns)
 
 
 def throttle(rows: DataFrame, timeline: Timeline, gap: Duration) -> DataFrame:
@@ -103,9 +121,13 @@ def throttle(rows: DataFrame, timeline: Timeline, gap: Duration) -> DataFrame:
     ``gap`` may be a column that is constant within a key. Null or zero keeps every row, and a
     negative gap keeps none.
     """
-    gap = F.coalesce(micros(gap), F.lit(0))
-    blocks_until = (timeline.clock + gap - 1, F.lit(0))
-    instants = greedy_chain(rows.where(gap > 0), timeline, F.lit(0), blocks_until, gap)
+    at, gap = timeline.clock, F.coalesce(micros(gap), F.lit(0))
+    if timeline.millis:
+        at = F.col(timeline.millis).cast("long")
+        gap = F.call_function("div", gap + F.pmod(-gap, 1000), F.lit(1000))
+    rows = materialize(rows)
+    until = F.coalesce(F.try_add(at, gap - 1), F.lit(np.iinfo(np.int64).max))
+    instants = greedy_chain(rows.where(gap > 0), timeline, (at, F.lit(0)), (until, F.lit(0)), gap)
     first = F.min_by(F.struct(*rows.columns), F.struct(*timeline.order)).alias("_first")
-    spaced = instants.groupBy(*timeline.keys, timeline.time).agg(first).select("_first.*")
+    spaced = instants.groupBy(*timeline.keys, at).agg(first).select("_first.*")
     return spaced.unionByName(rows.where(gap == 0))

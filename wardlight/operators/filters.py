@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ def or_missing(field: str, condition: Column) -> Column:
 def tag_matches(rows: DataFrame, conditions: Mapping[str, Column], name: str) -> DataFrame:
     """One row per input row and named condition that it meets, in a single pass over the input."""
     met = F.array(*(F.when(condition, label) for label, condition in conditions.items()))
-    return rows.select(F.explode(met).alias(name), "*").where(F.col(name).isNotNull())
+    wanted = rows.where(reduce(or_, conditions.values(), F.lit(False)))
+    return wanted.select(F.explode(met).alias(name), "*").where(F.col(name).isNotNull())
 
 
 def lookup_by_key(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ None of them forms pairs of rows, so a dense key costs no more per row than a sp
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
-from heapq import heappop, heappush
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,36 +85,40 @@ def match_attempts(
         F.coalesce(F.unix_micros(last[timeline.time]), timeline.clock + micros(within)),
         F.coalesce(last[tie], F.lit(_LAST_TIE)),
     )
-    return greedy_chain(starts, timeline, F.col(tie), blocks_until, within)
-
-
-class _WaitingRows:
-    """Rows that wait for a higher value from another origin, lowest value first."""
-
-    def __init__(self):
-        self._by_origin: dict[str, list[tuple]] = defaultdict(list)
-        self._lowest: list[tuple[tuple, str]] = []
-
-    def add(self, origin: str, row: tuple) -> None:
-        """Let a row wait; its first element is its value."""
-        heappush(self._by_origin[origin], row)
-        if self._by_origin[origin][0] is row:
-            heappush(self._lowest, (row, origin))
-
-    def take(self, value: float, rise: float, own_origin: str) -> Iterator[tuple]:
-        """Remove and yield the rows of other origins that ``value`` exceeds by ``rise`` or more."""
-        visited = set()
-        while self._lowest and value - self._lowest[0][0][0] >= rise:
-            origin = heappop(self._lowest)[1]
-            visited.add(origin)
-            rows = self._by_origin[origin]
-            while origin != own_origin and rows and value - rows[0][0] >= rise:
-                yield heappop(rows)
-        for origin in visited:
-            if rows := self._by_origin[origin]:
-                heappush(self._lowest, (rows[0], origin))
-            else:
-                del self._by_origin[origin]
+    position = timeline.clock, F.col(tie)
+    return greedy_chain(starts, timeline, position, blocks_until, micros(within))
+
+
+def _first_higher(level: np.ndarray, rise: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """For each row the first later one of another origin that is ``rise`` higher, else ``len``.
+
+    Tier ``k`` of a tree holds, for every ``2**k`` rows, their highest level, its origin and the
+    highest level of any other origin. All rows climb to the first stretch with a match together,
+    and then descend into it.
+    """
+    size = len(level)
+    padding = (0, (1 << size.bit_length()) - size)
+    highest = np.pad(level, padding, constant_values=-np.inf)
+    tiers = [(highest, np.pad(origin, padding), np.full(len(highest), -np.inf))]
+    while len(tiers[-1][0]) > 2:
+        best, whose, other = (values.reshape(-1, 2) for values in tiers[-1])
+        leader = np.where(best[:, 0] >= best[:, 1], whose[:, 0], whose[:, 1])
+        tiers.append((best.max(1), leader, np.where(whose == leader[:, None], other, best).max(1)))
+
+    at, found_in = np.arange(1, size + 1), np.full(size, -1)
+
+    def skip_misses(tier: int, rows: np.ndarray) -> np.ndarray:
+        best, whose, other = (values[at[rows] >> tier] for values in tiers[tier])
+        with np.errstate(all="ignore"):
+            hit = np.where(whose == origin[rows], other, best) - level[rows] >= rise[rows]
+        at[rows[~hit]] += 1 << tier
+        return rows[hit]
+
+    for tier in range(len(tiers)):
+        found_in[skip_misses(tier, np.flatnonzero((found_in < 0) & (at >> tier & 1 == 1)))] = tier
+    for tier in reversed(range(len(tiers))):
+        skip_misses(tier, np.flatnonzero(found_in > tier))
+    return np.minimum(at, size)
 
 
 def first_rise(
@@ -134,20 +138,20 @@ def first_rise(
     """
     (tie,) = timeline.ties
     limit = within // MICROSECOND
-    key = timeline.key_text.alias("_key")
 
-    def pair_up(readings: Iterable[tuple]) -> Iterator[tuple]:
-        waiting = _WaitingRows()
-        for series, _, at, row_id, level, needed, origin, is_own in readings:
-            for _, first_at, first_id in waiting.take(level, needed, origin):
-                if at - first_at <= limit:
-                    yield series, first_id, row_id
-            if is_own:
-                waiting.add(origin, (level, at, row_id))
+    def pair_up(block: pa.Table, group: np.ndarray) -> pa.Table:
+        names = ("_at", "_level", "_rise", IS_OWN)
+        at, level, needed, is_own = (block[name].to_numpy() for name in names)
+        origin = block["_origin"].combine_chunks().dictionary_encode().indices.to_numpy()
+        second = _first_higher(level, needed, origin)
+        first = np.flatnonzero(is_own & (np.append(group, -1)[second] == group))
+        first = first[at[second[first]] - at[first] <= limit]
+        whole = block["_row"]
+        return pa.table({"first": whole.take(first), "second": whole.take(second[first])})
 
     readings = blocks_with_future(rows.where(~F.isnan(value) & value.isNotNull()), timeline, within)
-    narrow = readings.select(
-        key,
+    placed = readings.select(
+        timeline.key_text.alias("_key"),
         BLOCK,
         timeline.clock.alias("_at"),
         tie,
@@ -155,10 +159,7 @@ def first_rise(
         rise.cast("double").alias("_rise"),
         F.to_json(F.struct(other or tie)).alias("_origin"),
         IS_OWN,
+        F.struct(*rows.columns).alias("_row"),
     )
-    schema = "_key string, _first long, _second long"
-    pairs = map_sorted_groups(narrow, [BLOCK, "_key"], ["_at", tie], pair_up, schema)
-    for side in ("first", "second"):
-        whole = rows.select(key, F.col(tie).alias(f"_{side}"), F.struct(*rows.columns).alias(side))
-        pairs = pairs.join(whole, ["_key", f"_{side}"])
-    return pairs.select("first", "second")
+    schema = placed.select(F.col("_row").alias("first"), F.col("_row").alias("second")).schema
+    return map_sorted_groups(placed, [BLOCK, "_key"], ["_at", tie], pair_up, schema)

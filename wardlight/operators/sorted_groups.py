@@ -1,45 +1,48 @@
-"""Sequential Python steps over sorted groups, for the decisions that no window can express."""
+"""Array steps over sorted groups, for the decisions that no window can express."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_ROWS_PER_BATCH = 10_000
 
-
-def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(
-            *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
-        )
+def _group_numbers(rows: pa.Table, groups: Sequence[str]) -> np.ndarray:
+    starts = np.zeros(len(rows), bool)
+    for name in groups:
+        starts[1:] |= pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy()
+    return np.cumsum(starts)
 
 
 def map_sorted_groups(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[str],
-    step: Callable[[Iterator[tuple]], Iterable[tuple]],
-    schema: str,
+    step: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: StructType,
 ) -> DataFrame:
-    """Feed each group's rows, in order and as tuples, to ``step`` and gather what it yields.
+    """Feed ``step`` sorted tables of whole groups, with the ascending group number of each row.
 
-    Spark partitions and sorts. Rows stream through in Arrow batches, so a group is never held in
-    memory and a small group costs no call of its own. Columns must be flat and free of nulls.
+    Spark partitions and sorts. Small groups share a call, so nothing loops over groups or rows.
+    The group columns must be flat and free of nulls.
     """
-    group_of = itemgetter(*map(rows.columns.index, groups))
-    output = StructType.fromDDL(schema)
-    arrow_output = to_arrow_schema(output)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (row for _, group in groupby(_tuples(batches), group_of) for row in step(group))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_output)
+    def finish(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        table = pa.concat_tables(parts)
+        return step(table, _group_numbers(table, groups)).to_batches()
 
-    return rows.repartition(*groups).sortWithinPartitions(*groups, *order).mapInArrow(run, output)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for table in (pa.table(batch) for batch in batches if len(batch)):
+            if last_group := int(_group_numbers(table, groups).argmax()):
+                yield from finish([*unfinished, table[:last_group]])
+                unfinished = []
+            unfinished.append(table[last_group:])
+        if unfinished:
+            yield from finish(unfinished)
+
+    return rows.repartition(*groups).sortWithinPartitions(*groups, *order).mapInArrow(run, schema)

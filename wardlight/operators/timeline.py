@@ -23,12 +23,16 @@ class Timeline:
 
     ``slice_width`` is how much of one key's time a single task takes, unless left to the session's
     setting. It never changes a result; lower it if a busy key's slices spill.
+
+    ``millis`` may name a column with the same time as any 64-bit number of epoch milliseconds.
+    Sliding windows and throttles then go by it, even beyond what the timestamp can hold.
     """
 
     keys: Sequence[str]
     time: str = "ts"
     ties: Sequence[str] = ()
     slice_width: timedelta | None = None
+    millis: str | None = None
 
     def slice_for(self, rows: DataFrame) -> timedelta:
         """The width of the slices that these rows are cut into."""
@@ -37,11 +41,13 @@ class Timeline:
     @property
     def order(self) -> list[str]:
         """The columns that order a key's rows."""
-        return [self.time, *self.ties]
+        return [self.time, *([self.millis] if self.millis else []), *self.ties]
 
     @property
     def clock(self) -> Column:
         """The time in microseconds."""
+        if self.millis:
+            return F.col(self.millis).cast("decimal(20,0)") * 1000
         return F.unix_micros(self.time)
 
     @property

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,3 +13,8 @@ def union_named(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
     """All rows of all frames, each with its frame's name; columns that a frame lacks are null."""
     named = (rows.select(F.lit(label).alias(name), "*") for label, rows in frames.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames with the same columns."""
+    return reduce(lambda one, other: one.unionByName(other), parts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.jobpages import configs, hive_access
-from wardlight.jobs import access
+from wardlight.jobs import access, site
 from wardlight.logs.hbase_audit import hbase_lines, parse_hbase_lines
 from wardlight.logs.hdfs_audit import parse_audit_lines
 from wardlight.plans.workspace import batch_of, stream_of
@@ -71,6 +71,16 @@ def alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox.select("channel", "policy_id", "line_id", "site", "ts", "user_name")
 
 
+def site_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outbox row per channel and alert of any monitor or metric rule, with its addressees."""
+    run = stream_of(spark, data_dir, "outbox")
+    outbox = site.run_site_monitors(
+        spark, data_dir, run.output, run.state, files_per_batch=run.files_per_batch
+    )
+    alert = ["application", "policy_id", "alert_ref", "site", "ts_ms", "subject"]
+    return outbox.select("channel", *alert, "targets")
+
+
 def alert_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HBase monitor's alerts as records with a readable message and a JSON context."""
     run = stream_of(spark, data_dir, "service_log")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.paths import normalize_path
 from wardlight.jobs import health, ingest
-from wardlight.logs import hdfs_audit
+from wardlight.logs import commands, hdfs_audit
 from wardlight.plans.workspace import batch_of, stream_of
 from wardlight.policies.tagging import tag_audit_events
 from wardlight.sources.inputs import load, table_path
@@ -66,8 +68,17 @@ def path_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def hdfs_user_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads, appends and forced uploads that the audit events add up to."""
     lines = load(spark, data_dir, "hdfs_audit_log")
-    single = hdfs_audit.single_step_commands(lines).distinct()
-    return single.unionByName(hdfs_audit.uploads(lines))
+    events = hdfs_audit.parse_audit_lines(lines).rows
+    single = commands.with_user_commands(events).where("origin != 'log'").distinct()
+    return single.drop("origin").union(commands.uploads(lines).select(hdfs_audit.EVENT_COLUMNS))
+
+
+def declared_command_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A site's own uploads, publications and moves to the trash, by patterns from a file."""
+    patterns = f"file:{Path(__file__).with_name('site_commands.json')}"
+    found = ingest.reassemble_commands(stream_of(spark, data_dir, "hdfs_audit_log"), patterns)
+    event = ["site", "ts", "user_name", "host", "src", "dst", "allowed"]
+    return found.select("cmd", "line_id", "last_id", *event)
 
 
 def hdfs_audit_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +86,7 @@ def hdfs_audit_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "hdfs_audit_log")
     events = hdfs_audit.parse_audit_lines(lines).rows
     return tag_audit_events(
-        hdfs_audit.with_user_commands(events.distinct(), hdfs_audit.uploads(lines)),
+        commands.with_user_commands(events.distinct(), commands.uploads(lines)),
         load(spark, data_dir, "sensitivity_rules"),
         load(spark, data_dir, "ip_zones"),
     )

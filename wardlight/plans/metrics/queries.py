@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import finite, is_finite
+from wardlight.functions.numbers import finite
 from wardlight.functions.times import MINUTE, utc
 from wardlight.jobs import health, metrics
+from wardlight.jobs.rules import evaluate_metric_rules, monitor_custom_rules, monitor_metric_rules
 from wardlight.metrics import hosts, jmx, rules, series
 from wardlight.operators import windows
 from wardlight.operators.aggregates import aggregate
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.unions import union_named
 from wardlight.plans.workspace import batch_of, stream_of
-from wardlight.policies.custom_rules import Rule
-from wardlight.session import materialize
-from wardlight.sources.inputs import load
+from wardlight.sources.inputs import load, table_path
 from wardlight.streaming.routing import log_batch_size
 
 
@@ -169,16 +169,19 @@ def namenode_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_queue_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of hand-written rules on each host's call queue: three windows and a sequence."""
-    host, mean = ["site", "host"], {"mean": ["avg", "value"]}
-    busy = {"group_by": host, "measures": mean, "having": "mean > 100"}
-    written = [
-        Rule("busy_five_minutes", window="sliding_time", size=300, **busy),
-        Rule("busy_ten_readings", window="count_batch", size=10, **busy),
-        Rule("busy_on_arrival", window="time_batch", size=600, time="received_at", **busy),
-        Rule("spike", group_by=host, steps=["value < 50", "value > 200"], size=120),
-    ]
-    events = load(spark, data_dir, "metric_events")
-    queue = events.where((F.col("metric") == rules.CALL_QUEUE) & is_finite("value"))
-    once = materialize(queue.select("event_id", *host, "ts", "received_at", "value").distinct())
-    alerts = {rule.name: rule.alerts(once, "event_id") for rule in written}
-    return union_named(alerts, "rule_name").drop("context")
+    written = f"file:{Path(__file__).with_name('call_queue_rules.json')}"
+    run = stream_of(spark, data_dir, "metric_events")
+    return monitor_custom_rules(run, "metrics", written).drop("context")
+
+
+def metric_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored metric rule's status, and how often it was evaluated, matched and failed."""
+    run = stream_of(spark, data_dir, "metric_events")
+    return evaluate_metric_rules(run, table_path(data_dir, "metric_rules"))
+
+
+def metric_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The throttled alerts of the stored metric rules, with what each window measured."""
+    run = stream_of(spark, data_dir, "metric_events")
+    alerts = monitor_metric_rules(run, table_path(data_dir, "metric_rules"))
+    return alerts.select("rule_id", "event_id", "site", "group_key", "ts", "measured")

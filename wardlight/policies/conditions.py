@@ -1,25 +1,34 @@
-"""The tests that a policy's conditions can apply to a field's text."""
+"""Conditions that come from tables, applied to events by one plan for any number of them.
+
+A condition is tested once per distinct value of its field, not once per event: equalities by a
+join, the others in bundles of values that are spread by their hash. Events look up the results.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.binding import let
 from wardlight.functions.patterns import anchored, case_blind
-from wardlight.functions.text import contains_ignore_case, equals_ignore_case, or_not_available
+from wardlight.functions.text import ascii_lower, or_not_available
+from wardlight.session import materialize, measured
 
-TESTS: dict[str, Callable[[Column, Column], Column]] = {
-    "eq": lambda text, operand: text == operand,
+# The tests that compare a form of the text with the operand.
+_FORMS: dict[str, Callable[[Column], Column]] = {"eq": lambda text: text, "ieq": ascii_lower}
+# Unlike regexp_like, regexp_instr compiles a pattern only when it differs from the one before.
+_SEARCHES: dict[str, Callable[[Column, Column], Column]] = {
     "ne": lambda text, operand: text != operand,
     "contains": F.contains,
-    "regex": F.regexp_like,
-    "ieq": equals_ignore_case,
-    "icontains": contains_ignore_case,
-    "iregex": F.regexp_like,
+    "icontains": lambda text, operand: ascii_lower(text).contains(operand),
+    "regex": lambda text, operand: F.regexp_instr(text, operand) > 0,
 }
 PATTERN_OPERATORS = ("regex", "iregex")
+OPERATORS = (*_FORMS, *_SEARCHES, "iregex")
+
+_BUNDLES_PER_TASK = 16
 
 
 def field_text(field: str) -> Column:
@@ -27,16 +36,100 @@ def field_text(field: str) -> Column:
     return or_not_available(F.col(field).cast("string"))
 
 
-def prepared(conditions: Column | str) -> Column:
-    """Conditions as ``(field, op, operand)``, ready for :data:`TESTS`; never null."""
+def named_field_text(name: str, fields: Sequence[str]) -> Column:
+    """The text of that one of ``fields`` which the column ``name`` names, else null."""
+    return F.coalesce(*(F.when(F.col(name) == field, field_text(field)) for field in fields))
+
+
+def condition_faults(is_known: Callable[[Column], Column]) -> dict[str, Column]:
+    """Whether ``conditions`` has a malformed ``condition``, and whether an invalid ``pattern``."""
+
+    def is_malformed(condition: Column) -> Column:
+        has_test = condition["op"].isin(*OPERATORS) & condition["value"].isNotNull()
+        return ~(is_known(condition["field"]) & has_test).eqNullSafe(True)
+
+    def has_bad_pattern(condition: Column) -> Column:
+        return condition["op"].isin(*PATTERN_OPERATORS) & anchored(condition["value"]).isNull()
+
+    faults = {"condition": is_malformed, "pattern": has_bad_pattern}
+    return {reason: F.exists("conditions", fault) for reason, fault in faults.items()}
+
+
+def passed_tests(values: DataFrame, tests: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each distinct ``text`` of ``values`` with the ``outcome`` of every test that it passes.
+
+    A test has an ``op`` and an ``operand``, and applies to the values with its ``scope`` columns.
+    """
+    lanes = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text, op = F.col("text"), F.col("op")
+    values = values.distinct()
+    forms = F.map_from_arrays(F.lit(list(_FORMS)), F.array(*(f(text) for f in _FORMS.values())))
+    equal = values.select("*", F.explode(forms).alias("op", "operand"))
+
+    bundle = F.pmod(F.xxhash64(text), F.lit(lanes * _BUNDLES_PER_TASK))
+    bundles = (
+        values.withColumn("_lane", (bundle % lanes).cast("int"))
+        .repartition(lanes, "_lane", *scope)
+        .groupBy("_lane", *scope, bundle)
+        .agg(F.collect_list(text).alias("_texts"))
+    )
+    searches = tests.where(op.isin(*_SEARCHES)).withColumn(
+        "_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    )
+
+    def passes(value: Column) -> Column:
+        operand = F.col("operand")
+        return F.coalesce(*(F.when(op == n, test(value, operand)) for n, test in _SEARCHES.items()))
+
+    columns = [*scope, "text", "outcome"]
+    found = bundles.join(searches, ["_lane", *scope])
+    found = found.withColumn("text", F.explode(F.filter("_texts", passes))).select(columns)
+    return equal.join(tests, [*scope, "op", "operand"]).select(columns).union(found)
+
+
+def match_conditions(events: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Join each event with the rules of its ``site`` whose valid ``conditions`` it meets.
+
+    Conditions are alternatives within a field and must all hold across fields. ``key`` tells the
+    rules apart.
+    """
+    rules, events = measured(rules), materialize(events)
+    tests = _tests(rules, key)
+    fields = sorted(row.field for row in tests.select("field").distinct().collect()) or ["site"]
+    values = [
+        F.struct("site", F.lit(field).alias("field"), field_text(field).alias("text"))
+        for field in fields
+    ]
+    passed = passed_tests(events.select(F.inline(F.array(*values))), tests, ["site", "field"])
+    value = F.struct("site", "field", "text").alias("_value")
+    lookup = measured(passed.groupBy(value).agg(F.collect_set("outcome").alias("_passed")))
+
+    names = [f"_passed{number}" for number in range(len(values))]
+    for name, value in zip(names, values):
+        joined = events.join(lookup, value == F.col("_value"), "left")
+        events = joined.drop("_value").withColumnRenamed("_passed", name)
+
+    def in_all_their_fields(found: Column) -> Column:
+        return F.filter(found, lambda one, at: F.get(found, at + one["fields"] - 1) == one)["rule"]
+
+    outcomes = F.sort_array(F.concat(*(F.coalesce(name, F.array()) for name in names)))
+    met = events.withColumn(key, F.explode(let(outcomes, in_all_their_fields))).drop(*names)
+    return met.join(rules.drop("site", "conditions"), key)
 
-    def prepare(condition: Column) -> Column:
-        op, value = condition["op"], condition["value"]
-        operand = (
-            F.when(op == "regex", anchored(value))
-            .when(op == "iregex", case_blind(anchored(value)))
-            .otherwise(value)
-        )
-        return F.struct(condition["field"].alias("field"), op.alias("op"), operand.alias("operand"))
 
-    return F.transform(F.coalesce(conditions, F.array()), prepare)
+def _tests(rules: DataFrame, key: str) -> DataFrame:
+    """One test per condition. Its outcome names the rule and how many fields that tests."""
+    in_site = F.expr("named_struct('field', 'site', 'op', 'eq', 'value', site)")
+    conditions = F.when(F.size("conditions") > 0, F.col("conditions")).otherwise(F.array(in_site))
+    n_fields = F.size(F.array_distinct(conditions["field"]))
+    outcome = F.struct(F.col(key).alias("rule"), n_fields.alias("fields"))
+    op, value = F.col("op"), F.col("value")
+    operand = (
+        F.when(op == "regex", anchored(value))
+        .when(op == "iregex", case_blind(anchored(value)))
+        .when(op.isin("ieq", "icontains"), ascii_lower(value))
+        .otherwise(value)
+    )
+    listed = rules.withColumn("outcome", outcome).select("site", "outcome", F.inline(conditions))
+    plain_op = F.when(op == "iregex", "regex").otherwise(op)
+    return listed.withColumns({"operand": operand, "op": plain_op}).drop("value")

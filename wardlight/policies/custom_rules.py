@@ -154,8 +154,15 @@ def check_rules(
             rule = Rule(**definition)
             if rule.name in rules:
                 raise ValueError("another rule has this name")
-            rule.alerts(events, identity)
+            rule.hits(rule.stage(identity).view.compute(events.where(rule.where)), identity)
+            rule.throttle()
             rules[rule.name] = rule
         except (PySparkException, AttributeError, TypeError, ValueError) as error:
             invalid.append((json.dumps(definition), str(error).strip().splitlines()[0]))
     return list(rules.values()), invalid
+
+
+def expression_failure(error: Exception) -> str | None:
+    """The message, if an expression failed on a value; None for a fault of storage or the like."""
+    found = re.search(r"\[[A-Z_.]+\][^\n]*SQLSTATE: (?:22\w{3}|P0001)", str(error))
+    return found and found[0]

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.patterns import anchored
 from wardlight.logs.json_events import QUERY_LOG, EventSchema
-from wardlight.policies.conditions import PATTERN_OPERATORS, TESTS
+from wardlight.operators.timeline import Timeline
+from wardlight.policies.conditions import condition_faults
 from wardlight.sources.parsed import REASON, first_reason
 
 ACTIVE, DISABLED, INVALID = "active", "disabled", "invalid"
@@ -21,17 +21,23 @@ class Application:
     """A kind of event: the ``fields`` that policies may test, and what identifies an event.
 
     Events also have ``site``, ``user_name`` and the time ``ts``. ``identity`` orders equal times.
+    ``millis`` names the column with the exact time, if ``ts`` may be unable to hold it.
     """
 
     name: str
     fields: Sequence[str]
     identity: Sequence[str] = ("line_id",)
+    millis: str | None = None
+
+    def timeline(self, *keys: str) -> Timeline:
+        """The order of these events within each value of some keys."""
+        return Timeline(list(keys), "ts", self.identity, millis=self.millis)
 
     @classmethod
     def of_json_events(cls, schema: EventSchema) -> Application:
         """The application whose policies can test every declared field but the time."""
         names = [field.name for field in schema.fields if field.name != schema.time_field]
-        return cls(schema.log_type, names)
+        return cls(schema.log_type, names, millis=schema.time_field)
 
 
 HDFS = Application(
@@ -59,6 +65,12 @@ def application_named(name: str) -> Application:
     return known[name]
 
 
+def with_reason(rules: DataFrame, reason: Column) -> DataFrame:
+    """Add the ``reason`` why a rule cannot run, if any, and the ``status`` that follows."""
+    status = F.when(~F.col("enabled"), DISABLED).when(F.isnull(REASON), ACTIVE).otherwise(INVALID)
+    return rules.withColumn(REASON, reason).withColumn("status", status)
+
+
 def check_revisions(
     revisions: DataFrame, applications: Sequence[Application] = APPLICATIONS
 ) -> DataFrame:
@@ -73,29 +85,19 @@ def check_revisions(
     def is_known(field: Column) -> Column:
         return F.array_contains(fields, field).eqNullSafe(True)
 
-    def is_malformed(condition: Column) -> Column:
-        has_test = condition["op"].isin(*TESTS).eqNullSafe(True) & condition["value"].isNotNull()
-        return ~(is_known(condition["field"]) & has_test)
-
-    def has_bad_pattern(condition: Column) -> Column:
-        return condition["op"].isin(*PATTERN_OPERATORS) & anchored(condition["value"]).isNull()
-
     can_count = F.col("min_count").isNotNull() & is_known(F.col("group_field"))
     reason = first_reason(
         application=fields.isNull(),
-        condition=F.exists("conditions", is_malformed),
-        pattern=F.exists("conditions", has_bad_pattern),
+        **condition_faults(is_known),
         window=F.col("window_sec").isNotNull() & ~((F.col("window_sec") > 0) & can_count),
     )
-    status = F.when(~F.col("enabled"), DISABLED).when(F.isnull(REASON), ACTIVE).otherwise(INVALID)
     higher = (
         Window.partitionBy("policy_id")
         .orderBy(F.desc("revision_id"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return revisions.withColumn(REASON, reason).withColumns(
-        {"status": status, "replaced_at": F.min("modified_at").over(higher)}
-    )
+    replaced_at = F.min("modified_at").over(higher)
+    return with_reason(revisions, reason).withColumn("replaced_at", replaced_at)
 
 
 def newest_revisions(

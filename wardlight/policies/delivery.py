@@ -15,6 +15,8 @@ from wardlight.sources.parsed import Parsed, first_reason, split_rejects
 
 CHANNELS = ("email", "kafka", "store")
 DEFAULT_CHANNELS = ("email", "store")
+# The member of a notification that names the addressees on each channel.
+TARGET_MEMBERS = {"email": "recipients", "kafka": "topic"}
 
 # The opening of an alert's message; the attributes follow as name="value".
 MESSAGE_OPENING = 'The Policy "%s" has been detected with the below information: '
@@ -40,7 +42,7 @@ def render_alerts(alerts: DataFrame, application: str, fields: Sequence[str]) ->
 
 
 def notification_channels(revisions: DataFrame) -> Parsed:
-    """One row per policy revision and ``channel`` that it notifies.
+    """One row per policy revision and ``channel`` that it notifies, with the ``targets`` there.
 
     An entry without a type means mail and the store. Unknown types and malformed definitions are
     rejected, and the revision's other channels still work.
@@ -65,7 +67,18 @@ def notification_channels(revisions: DataFrame) -> Parsed:
     known, rejects = split_rejects(
         entries, reason, ["policy_id", "revision_id", "notifications", "channel"]
     )
-    return Parsed(known.select("revision_id", "channel", "email_dedup_min"), rejects)
+
+    def targets_of(entry: Column) -> Column:
+        members = decode_json(entry, "struct<recipients variant, topic variant>")
+        named = F.coalesce(*(F.when(channel == c, members[m]) for c, m in TARGET_MEMBERS.items()))
+        values = F.coalesce(named.try_cast("array<variant>"), F.array(named))
+        is_own = F.array_contains(channels_of(entry), channel)
+        texts = F.filter(values, lambda value: is_own & (F.schema_of_variant(value) == "STRING"))
+        return F.transform(texts, lambda value: value.cast("string"))
+
+    targets = F.sort_array(F.array_distinct(F.flatten(F.transform(listed, targets_of))))
+    routes = known.select("revision_id", "channel", "email_dedup_min", targets.alias("targets"))
+    return Parsed(routes, rejects)
 
 
 def delivery_gap() -> Column:

@@ -2,80 +2,28 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import cache, reduce
-from operator import and_, or_
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import MINUTE, SECOND, micros, period_start
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.unions import union_named
 from wardlight.operators.windows import bursts
-from wardlight.policies.conditions import TESTS, field_text, prepared
+from wardlight.policies.conditions import field_text, match_conditions, named_field_text
 from wardlight.policies.definitions import Application
 from wardlight.session import materialize
 
-# Up to this many policies are compiled into the query, so that one pass over the events serves all.
-MAX_INLINE_POLICIES = 500
-
 # What a match carries of its policy. Later steps need no lookup, and an edit does not reach back.
 SETTINGS = ["policy_id", "revision_id", "window_sec", "min_count", "alert_dedup_min"]
 
 _STAGES = ("evaluated", "hits", "alerts")
 
 
-def _join_compiled(events: DataFrame, policies: DataFrame, listed: Sequence[Row]) -> DataFrame:
-    """Test each distinct list of conditions once per event, however many sites use it."""
-
-    @cache
-    def holds(field: str, op: str, operand: str) -> Column:
-        return TESTS[op](field_text(field), F.lit(operand))
-
-    def all_fields_hold(conditions: Sequence[Row]) -> Column:
-        by_field = defaultdict(list)
-        for condition in conditions:
-            by_field[condition.field].append(holds(*condition))
-        return reduce(and_, (reduce(or_, tests) for tests in by_field.values()), F.lit(True))
-
-    sites = defaultdict(set)
-    for policy in listed:
-        sites[tuple(policy["_conditions"])].add(policy.site)
-    numbers = {conditions: number for number, conditions in enumerate(sites)}
-    met = [
-        F.when(F.col("site").isin(*sorted(sites[conditions])) & all_fields_hold(conditions), number)
-        for conditions, number in numbers.items()
-    ]
-    numbered = events.sparkSession.createDataFrame(
-        [(*policy, numbers[tuple(policy["_conditions"])]) for policy in listed],
-        policies.withColumn("_test", F.lit(0)).schema,
-    )
-    tested = events.withColumn("_test", F.explode(F.array(*met).cast("array<int>")))
-    return tested.join(F.broadcast(numbered), ["site", "_test"])
-
-
-def _join_interpreted(events: DataFrame, policies: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Join events with their site's policies and read the conditions as data."""
-
-    def holds(condition: Column) -> Column:
-        text = F.coalesce(*(F.when(condition["field"] == f, field_text(f)) for f in fields))
-        operand, op = condition["operand"], condition["op"]
-        return F.coalesce(
-            *(F.when(op == name, test(text, operand)) for name, test in TESTS.items())
-        )
-
-    unmet = F.array_except("_conditions.field", F.filter("_conditions", holds)["field"])
-    return events.join(policies, "site").where(F.size(unmet) == 0)
-
-
 def match_policies(
     events: DataFrame,
     policies: DataFrame,
     application: Application,
     where: Column | None = None,
-    max_inline: int = MAX_INLINE_POLICIES,
 ) -> DataFrame:
     """One row per event and valid policy of its site whose conditions it meets.
 
@@ -83,19 +31,11 @@ def match_policies(
     further condition on the columns of the event and the policy. A match has the event's columns,
     the policy's settings and the ``group_value`` that its window counts by.
     """
-    policies = policies.withColumn("_conditions", prepared("conditions")).select(
-        "site", "_conditions", "group_field", "modified_at", "replaced_at", *SETTINGS
-    )
-    listed = policies.take(max_inline + 1)
-    if len(listed) <= max_inline:
-        matches = _join_compiled(events, policies, listed)
-    else:
-        matches = _join_interpreted(events, policies, application.fields)
+    needed = ["site", "conditions", "group_field", "modified_at", "replaced_at", *SETTINGS]
+    matches = match_conditions(events, policies.select(needed), "revision_id")
     if where is not None:
         matches = matches.where(where)
-    group_value = F.coalesce(
-        *(F.when(F.col("group_field") == field, field_text(field)) for field in application.fields)
-    )
+    group_value = named_field_text("group_field", application.fields)
     return matches.select(*SETTINGS, *events.columns, group_value.alias("group_value"))
 
 
@@ -111,12 +51,12 @@ def alert_gap() -> Column:
 
 def window_timeline(application: Application) -> Timeline:
     """Windows belong to a revision, so an edited policy counts from nothing."""
-    return Timeline(["revision_id", "group_value"], "ts", application.identity)
+    return application.timeline("revision_id", "group_value")
 
 
 def alert_timeline(application: Application) -> Timeline:
     """Alerts are throttled per revision and user; a missing user counts as "NA"."""
-    return Timeline(["revision_id", "alert_user"], "ts", application.identity)
+    return application.timeline("revision_id", "alert_user")
 
 
 def count_hits(matches: DataFrame, application: Application) -> DataFrame:

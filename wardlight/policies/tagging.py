@@ -7,7 +7,6 @@ otherwise shuffles and splits skewed partitions.
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +15,13 @@ from wardlight.functions.paths import normalize_path
 from wardlight.functions.patterns import anchored, case_blind, valid_pattern
 from wardlight.functions.text import NOT_AVAILABLE, or_not_available
 from wardlight.functions.times import MINUTE, period_start
+from wardlight.policies.conditions import passed_tests
+from wardlight.session import materialize, measured
 from wardlight.sources.parsed import REASON
 
 SENSITIVITY = "sensitivity_type"
 ZONE = "security_zone"
 
-# Up to this many patterns become part of the query, where each is compiled once per task.
-MAX_INLINE_PATTERNS = 1000
-
 
 def rules_of(rules: DataFrame, *kinds: str) -> DataFrame:
     """The sensitivity rules, or catalog entries, of some kinds: "hdfs", "hive" or "hbase"."""
@@ -49,40 +47,16 @@ def tag_by_path(events: DataFrame, rules: DataFrame, path: str = "src") -> DataF
 
 
 def first_matching_type(
-    rows: DataFrame,
-    resource: str,
-    rules: DataFrame,
-    pattern: Column,
-    max_inline: int = MAX_INLINE_PATTERNS,
+    rows: DataFrame, resource: str, rules: DataFrame, pattern: Column
 ) -> DataFrame:
-    """Add the type of the site's lowest rule whose ``pattern`` is found in ``resource``, or null.
-
-    A small rule set is inlined, which needs no shuffle. A larger one is joined with the distinct
-    resources instead.
-    """
-    usable = rules.select("site", "rule_id", pattern.alias("_pattern"), SENSITIVITY).where(
-        F.col("_pattern").isNotNull()
-    )
-    listed = sorted(usable.take(max_inline + 1))
-    if len(listed) > max_inline:
-        types = (
-            rows.select("site", resource)
-            .distinct()
-            .join(usable, "site")
-            .where(F.regexp_like(resource, F.col("_pattern")))
-            .groupBy("site", resource)
-            .agg(F.min_by(SENSITIVITY, "rule_id").alias(SENSITIVITY))
-        )
-        return rows.join(types, ["site", resource], "left").select(*rows.columns, SENSITIVITY)
-
-    text, unmatched = F.col(resource), F.when(F.lit(False), F.lit(None).cast("string"))
-    by_site = unmatched
-    for site, site_rules in groupby(listed, lambda rule: rule.site):
-        first_match = unmatched
-        for rule in site_rules:
-            first_match = first_match.when(text.rlike(rule["_pattern"]), rule[SENSITIVITY])
-        by_site = by_site.when(F.col("site") == site, first_match)
-    return rows.withColumn(SENSITIVITY, by_site)
+    """Add the type of the site's lowest rule whose ``pattern`` is found in ``resource``, or null."""
+    rows = materialize(rows)
+    outcome = F.struct("rule_id", SENSITIVITY).alias("outcome")
+    tests = rules.select("site", F.lit("regex").alias("op"), pattern.alias("operand"), outcome)
+    passed = passed_tests(rows.select("site", F.col(resource).alias("text")), tests, ["site"])
+    first = F.min("outcome")[SENSITIVITY].alias(SENSITIVITY)
+    types = measured(passed.groupBy("site", F.col("text").alias(resource)).agg(first))
+    return rows.join(types, ["site", resource], "left").select(*rows.columns, SENSITIVITY)
 
 
 def tag_hive_accesses(accesses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -117,8 +91,12 @@ def tag_zone(events: DataFrame, zones: DataFrame) -> DataFrame:
 def tag_zone_as_polled(events: DataFrame, zones: DataFrame, poll: timedelta = MINUTE) -> DataFrame:
     """Add the ``entry_id`` and zone that were newest at the last poll before the event arrived.
 
-    Replaying old events therefore gives them the tags they had at the time.
+    Replaying old events therefore gives them the tags they had at the time. Events meet only the
+    entries that were in force at some time between the first and the last of their arrivals.
     """
+    events, polled_at = materialize(events), period_start("received_at", poll)
+    polls = events.agg(F.unix_micros(F.min(polled_at)), F.unix_micros(F.max(polled_at))).first()
+    first, last = (F.timestamp_micros(F.lit(time).cast("long")) for time in polls)
     history = Window.partitionBy("iphost").orderBy("updated_at", "entry_id")
     spans = zones.select(
         "iphost",
@@ -126,7 +104,8 @@ def tag_zone_as_polled(events: DataFrame, zones: DataFrame, poll: timedelta = MI
         F.lead("updated_at").over(history).alias("_next_edit"),
         F.max(F.struct("entry_id", ZONE)).over(history).alias("_newest"),
     )
-    polled_at, next_edit = period_start("received_at", poll), F.col("_next_edit")
+    next_edit = F.col("_next_edit")
+    spans = spans.where((F.col("updated_at") <= last) & (next_edit.isNull() | (first < next_edit)))
     in_force = (F.col("updated_at") <= polled_at) & (next_edit.isNull() | (polled_at < next_edit))
     tagged = events.join(spans, (F.col("host") == F.col("iphost")) & in_force, "left")
     zone = or_not_available(f"_newest.{ZONE}").alias(ZONE)

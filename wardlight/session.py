@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ DEFAULT_SETTINGS = {
 
 _MAX_CONCURRENT_ACTIONS = 8
 
+# The folders that this module has made within the innermost ``temporaries`` block.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def build_session(
     app_name: str = "wardlight",
@@ -60,14 +64,46 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, so that later uses survive a lost executor."""
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if folder.isDefined():
+        _made.get([]).append(folder.get())
+    return stored
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a lookup: Spark knows its size, and broadcasts it if small."""
+    folder = scratch_folder(rows.sparkSession, "lookup")
+    rows.write.parquet(folder)
+    _made.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporaries(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` and :func:`measured` write in the block, when it ends."""
+    folders: list[str] = []
+    outer = _made.set(folders)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
 def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
     """Run independent Spark actions alongside the ``with`` block, and wait for them at its end."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         yield
     for action in running:
         action.result()
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent Spark actions at the same time, and wait for all of them."""
+    with meanwhile(spark, *actions):
+        pass

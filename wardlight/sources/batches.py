@@ -5,16 +5,20 @@ under a hidden name and then renamed, so it appears whole or not at all, and wri
 again does nothing. That makes every write safe to repeat after a failure. Files are never changed
 or deleted. A table has one writer at a time and needs storage with atomic renames, as streaming
 checkpoints do.
+
+A partition that has grown many folders is copied into one under ``_merged``, without the rows that
+were withdrawn. Reads then use the copy; the batches stay for those who follow the table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +26,11 @@ from wardlight.sources.folders import Folder, escape_glob
 from wardlight.sources.spans import UNDATED, Spans, day_name
 
 BATCH = "batch"
+# The parts of a table that is read by key rather than by time.
+KEY_SHARDS = 16
 
-_DAY = "day"
+_DAY, _SHARD, _MERGED = "day", "shard", "_merged"
+_MERGE_FROM = 8
 _METADATA = "_batch.json"
 
 # For each partition, such as "day=2024-03-04", the [first, last] runs of batches with rows in it.
@@ -35,10 +42,16 @@ def touches(spans: Spans | None, partition: str) -> bool:
     return spans is None or spans.touches(partition.rpartition("=")[2])
 
 
+def in_shards(shards: Collection[int] | None, partition: str) -> bool:
+    """Whether a partition is in one of these shards; None stands for all."""
+    return shards is None or int(partition.split("/")[-2].partition("=")[2]) in shards
+
+
 class BatchFolder:
     """Numbered, atomic batches, split by the columns ``split_by`` and the UTC day of ``time``.
 
     Each batch notes the table's contents so far, so that a read never lists the earlier batches.
+    With ``shards``, the rows are also split into so many parts by a hash of their key.
     """
 
     def __init__(
@@ -48,24 +61,49 @@ class BatchFolder:
         key: Sequence[str] = (),
         time: str | None = None,
         split_by: Sequence[str] = (),
+        shards: int = 0,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
         self.time = time
         self.split_by = list(split_by)
+        self.shards = shards
         self._last_seen: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """An existing table, with the key and layout that it was written with."""
         layout = cls(spark, path).metadata()
-        return cls(spark, path, layout["key"], layout["time"], layout["split_by"])
+        shards = layout.get("shards", 0)
+        return cls(spark, path, layout["key"], layout["time"], layout["split_by"], shards)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch is finished."""
         return self.folder.exists(f"{BATCH}={batch_id}")
 
+    def has_changes(self, batch_id: int) -> bool:
+        """Whether a finished batch holds any row."""
+        return bool(self.folders(batch_id=batch_id))
+
+    def skip(self, batch_id: int) -> None:
+        """Finish a batch of an existing table without rows, and without running anything."""
+        self._publish(_staging_name(), batch_id, self.metadata())
+
+    def shards_of(self, rows: DataFrame) -> set[int] | None:
+        """The shards that the keys of ``rows`` belong in; None if the table has no shards."""
+        if not self.shards:
+            return None
+        return {shard for (shard,) in rows.select(self._shard()).distinct().collect()}
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no read needs any more, for whoever reclaims storage.
+
+        Jobs that follow the table must be past them before they are removed.
+        """
+        stored = (self._stored_folders(f"{root}{BATCH}=*") for root in ("", f"{_MERGED}/"))
+        return sorted(set().union(*stored) - set(self.folders()))
+
     def last_batch(self) -> int | None:
         """The number of the newest finished batch."""
         last = self._last_seen
@@ -99,22 +137,34 @@ class BatchFolder:
         batches = f"{escape_glob(self.folder.path)}/{BATCH}=*"
         return reader.option("basePath", self.folder.path).parquet(batches).select(schema.names)
 
-    def folders(self, spans: Spans | None = None, batch_id: int | None = None) -> list[str]:
-        """The day folders that make up the table, narrowed to some spans or to one batch."""
-        return [
-            f"{BATCH}={number}/{partition}"
-            for partition, runs in self.metadata()["contents"].items()
-            if touches(spans, partition)
-            for first, last in runs
-            for number in (range(first, last + 1) if batch_id is None else [batch_id])
-            if first <= number <= last
-        ]
+    def folders(
+        self,
+        spans: Spans | None = None,
+        batch_id: int | None = None,
+        shards: Collection[int] | None = None,
+    ) -> list[str]:
+        """The day folders that make up the table, narrowed to some spans, shards or one batch."""
+        metadata, found = self.metadata(), []
+        for partition, runs in metadata["contents"].items():
+            if not (touches(spans, partition) and in_shards(shards, partition)):
+                continue
+            if batch_id is None:
+                through, has_rows = metadata.get("merged", {}).get(partition, (runs[0][0] - 1, 0))
+                found += [f"{_MERGED}/{BATCH}={through}/{partition}"] * has_rows
+                numbers = [n for first, last in runs for n in range(first, last + 1) if n > through]
+            else:
+                numbers = [batch_id for first, last in runs if first <= batch_id <= last]
+            found += (f"{BATCH}={number}/{partition}" for number in numbers)
+        return found
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self.metadata()["schema"]).add(BATCH, "long")
 
     def _levels(self) -> list[str]:
-        return [*self.split_by, _DAY]
+        return [*self.split_by, *([_SHARD] if self.shards else []), _DAY]
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.shards))
 
     def _stored_folders(self, batch_pattern: str) -> list[str]:
         return self.folder.matching("/".join([batch_pattern, *(f"{n}=*" for n in self._levels())]))
@@ -129,12 +179,13 @@ class BatchFolder:
         self, rows: DataFrame, batch_id: int, kept: Contents | None = None, **notes: object
     ) -> None:
         """Publish a batch that adds ``rows`` to the ``kept`` contents, by default all."""
-        staged = f"_staged-{uuid.uuid4().hex}"
-        dated = rows.withColumn(_DAY, day_name(self.time) if self.time else F.lit(UNDATED))
-        dated.write.partitionBy(*self._levels()).parquet(f"{self.folder.path}/{staged}")
-
         fresh = {"first_batch": batch_id, "contents": {}, "notes": {}}
         earlier = self.metadata() if self.exists() else fresh
+        merged = earlier.get("merged", {})
+        if kept is None and earlier["contents"]:
+            merged |= self._merge_crowded(earlier["contents"])
+
+        staged = self._stage(rows)
         contents = earlier["contents"] if kept is None else kept
         for name in self._stored_folders(staged):
             runs = contents.setdefault(name.partition("/")[2], [])
@@ -145,21 +196,73 @@ class BatchFolder:
             "key": self.key,
             "time": self.time,
             "split_by": self.split_by,
+            "shards": self.shards,
             "first_batch": earlier["first_batch"],
             "contents": contents,
+            "merged": merged,
             "notes": {**earlier["notes"], **notes},
         }
+        self._publish(staged, batch_id, metadata)
+
+    def _stage(self, rows: DataFrame) -> str:
+        staged = _staging_name()
+        placed = rows.withColumn(_DAY, day_name(self.time) if self.time else F.lit(UNDATED))
+        if self.shards:
+            placed = placed.withColumn(_SHARD, self._shard())
+        writer = placed.hint("rebalance", *self._levels()).write.partitionBy(*self._levels())
+        writer.parquet(f"{self.folder.path}/{staged}")
+        return staged
+
+    def _publish(self, staged: str, batch_id: int, metadata: dict) -> None:
         self.folder.write_text(f"{staged}/{_METADATA}", json.dumps(metadata))
         self.folder.publish(staged, f"{BATCH}={batch_id}")
         self._last_seen = batch_id
 
+    def _merge_crowded(self, contents: Contents) -> dict[str, tuple[int, bool]]:
+        """Merge the crowded partitions; give each with its last merged batch and if rows are left.
+
+        A day waits longer the more batches it has, which balances copying it against opening it.
+        """
+
+        def place(name: str) -> tuple[str, ...]:
+            return tuple(name.split("/")[-len(BatchFolder._levels(self)) :])
+
+        folders, batches = self.folders(), Counter()
+        for partition, runs in contents.items() if self.time else ():
+            batches[place(partition)] += sum(last - first + 1 for first, last in runs)
+        counts = Counter(map(place, folders)).items()
+        crowded = {part for part, n in counts if n >= _MERGE_FROM and n * n >= 2 * batches[part]}
+        if not crowded:
+            return {}
+        target = f"{_MERGED}/{BATCH}={self.last_batch()}"
+        if not self.folder.exists(target):
+            rows = self._standing([name for name in folders if place(name) in crowded])
+            self.folder.publish(self._stage(rows), target)
+        return {
+            partition: (self.last_batch(), self.folder.exists(f"{target}/{partition}"))
+            for partition in contents
+            if place(partition) in crowded
+        }
+
+    def _standing(self, folders: Sequence[str], spans: Spans | None = None) -> DataFrame:
+        """The rows of some folders that still count, with the columns that they are stored with."""
+        return self._scan(folders, spans).drop(BATCH)
+
     def _scan(self, folders: Sequence[str], spans: Spans | None = None) -> DataFrame:
         """The stored columns and the batch number. No file outside these folders is opened."""
-        schema = self._schema()
-        if not folders:
+        schema, parts = self._schema(), []
+        for root in ("", f"{_MERGED}/"):
+            if names := [name for name in folders if name.startswith(f"{root}{BATCH}=")]:
+                base = f"{self.folder.path}/{root}"
+                paths = (escape_glob(f"{self.folder.path}/{name}") for name in names)
+                reader = self.spark.read.schema(schema).option("basePath", base)
+                parts.append(reader.parquet(*paths).select(schema.names))
+        if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(nulls).limit(0)
-        paths = [escape_glob(f"{self.folder.path}/{name}") for name in folders]
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*paths).select(schema.names)
+        rows = parts[0].union(parts[1]) if parts[1:] else parts[0]
         return rows if spans is None else rows.where(spans.may_hold(self.time))
+
+
+def _staging_name() -> str:
+    return f"_staged-{uuid.uuid4().hex}"

@@ -57,5 +57,6 @@ class Folder:
 
     def publish(self, staged: str, name: str) -> None:
         """Give a finished folder its final name in one step, unless that name is taken."""
+        self._files.mkdirs(self._resolve(name).getParent())
         if self.exists(name) or not self._files.rename(self._resolve(staged), self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")

@@ -29,12 +29,26 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), table)
 
 
+def decode_records(records: DataFrame, table: str) -> DataFrame:
+    """A topic's keyed records as rows of ``table``.
+
+    The two logs come as raw lines, with the topic's name as ``log_type``. Other tables come as
+    JSON, and a malformed message stops the stream rather than vanish.
+    """
+    if table in ("hdfs_audit_log", "service_log"):
+        extra = {"log_type": F.col("topic"), "msg_key": F.col("key").cast("string")}
+        records = messages.as_lines(records).withColumns(extra)
+    elif table != "topic_records":
+        return messages.from_messages(records, SCHEMAS[table], strict=True)
+    return records.select(StructType.fromDDL(SCHEMAS[table]).names)
+
+
 def read_stream(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the rows of ``table`` from Parquet files or from ``kafka://servers/topic``."""
     if location.startswith(messages.KAFKA_SCHEME):
-        return messages.from_messages(messages.read_topic(spark, location), SCHEMAS[table])
+        return decode_records(messages.read_topic(spark, location), table)
     schema = StructType.fromDDL(SCHEMAS[table])
     reader = spark.readStream.schema(schema)
     if files_per_batch:

@@ -1,4 +1,4 @@
-"""Keyed JSON messages. A frame of ``(key, value)`` rows can go to a table or to a Kafka topic."""
+"""Messages: keyed JSON for a table or a Kafka topic, and the records that topics give."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardlight.functions.text import or_not_available
+
 KAFKA_SCHEME = "kafka://"
+MAX_PARTITIONS = 4096
+POSITION = ["topic", "partition_no", "msg_offset"]
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
@@ -22,12 +26,40 @@ def to_messages(rows: DataFrame, key: Column, *kept: str) -> DataFrame:
     return rows.select(key.cast("string").alias("key"), value.alias("value"), *kept)
 
 
-def from_messages(messages: DataFrame, schema: str) -> DataFrame:
-    """Decode JSON ``value``s under a declared schema; empty and malformed ones give no row."""
-    decoded = F.from_json(F.col("value").cast("string"), f"array<struct<{schema}>>", _JSON_OPTIONS)
+def from_messages(messages: DataFrame, schema: str, strict: bool = False) -> DataFrame:
+    """Decode JSON ``value``s under a declared schema. An empty message holds no row.
+
+    A malformed one gives no row either, or an error if ``strict``.
+    """
+    options = {**_JSON_OPTIONS, "mode": "FAILFAST" if strict else "PERMISSIVE"}
+    decoded = F.from_json(F.col("value").cast("string"), f"array<struct<{schema}>>", options)
     return messages.select(F.inline(decoded))
 
 
+def as_lines(records: DataFrame, max_partitions: int = MAX_PARTITIONS) -> DataFrame:
+    """Add what a log parser needs to topic records whose ``value`` is a raw line.
+
+    ``line_id`` follows from the position, so a redelivered message has the same one; it needs a
+    fixed bound on a topic's partitions. ``site`` and ``source_host`` come from headers.
+    """
+
+    def header(name: str) -> Column:
+        value = F.try_element_at(F.filter("headers", lambda item: item["key"] == name), F.lit(-1))
+        return or_not_available(F.make_valid_utf8(value["value"].cast("string")))
+
+    number = F.col("partition_no")
+    beyond = F.raise_error(f"a topic has more than {max_partitions} partitions")
+    line_id = F.col("msg_offset") * max_partitions + number
+    return records.withColumns(
+        {
+            "line_id": F.when(number >= max_partitions, beyond).otherwise(line_id),
+            "site": header("site"),
+            "source_host": header("host"),
+            "line": F.make_valid_utf8(F.col("value").cast("string")),
+        }
+    ).drop("headers")
+
+
 def kafka_address(location: str) -> tuple[str, str]:
     """Split ``kafka://servers/topic`` into its servers and its topic."""
     servers, _, topic = location.removeprefix(KAFKA_SCHEME).partition("/")
@@ -37,14 +69,16 @@ def kafka_address(location: str) -> tuple[str, str]:
 
 
 def read_topic(spark: SparkSession, location: str, starting_offsets: str = "earliest") -> DataFrame:
-    """Stream the messages of a topic. Spark's Kafka connector must be on the class path."""
+    """Stream a topic as keyed ``topic_records``. Spark's Kafka connector must be installed."""
     servers, topic = kafka_address(location)
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
     }
-    return spark.readStream.format("kafka").options(**options).load().select("key", "value")
+    records = spark.readStream.format("kafka").options(**options, includeHeaders=True).load()
+    named = records.select("topic", "partition", "offset", "timestamp", "headers", "value", "key")
+    return named.toDF(*POSITION, "received_at", "headers", "value", "key")
 
 
 def topic_writer(messages: DataFrame, location: str) -> DataStreamWriter:

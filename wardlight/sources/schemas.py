@@ -39,5 +39,14 @@ SCHEMAS = {
         conditions array<struct<field string, op string, value string>>,
         window_sec int, group_field string, min_count int, alert_dedup_min int,
         email_dedup_min int, notifications string""",
+    "metric_rules": """
+        rule_id bigint, rule_name string, site string, enabled boolean,
+        conditions array<struct<field string, op string, value string>>, formula string,
+        group_field string, window_kind string, window_size int, measure string,
+        compare_op string, threshold double, alert_dedup_min int, email_dedup_min int,
+        notifications string""",
+    "topic_records": """
+        topic string, partition_no int, msg_offset bigint, received_at timestamp,
+        headers array<struct<key string, value binary>>, value binary""",
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double",
 }

@@ -14,13 +14,14 @@ from wardlight.functions.times import DAY, EPOCH, HOUR, MICROSECOND, floor_to_mu
 
 UNDATED = "undated"
 
-_END_OF_TIME = 2**63 - 1
 _MAX_RANGES_IN_FILTER = 32
 
 
 def day_name(time: Column | str) -> Column:
-    """The name of the day folder that holds rows of this time."""
-    return F.coalesce(utc_day(time).cast("string"), F.lit(UNDATED))
+    """The folder that holds rows of this time: its day, or the nearest in the years 1-9999."""
+    day, first, last = utc_day(time), F.expr("DATE'0001-01-01'"), F.expr("DATE'9999-12-31'")
+    nearest = F.when(day < first, first).when(day > last, last).otherwise(day)
+    return F.coalesce(nearest.cast("string"), F.lit(UNDATED))
 
 
 def _day_name(micros: int) -> str:
@@ -64,10 +65,6 @@ class Spans:
             merged.append((start, end + step - 1))
         return cls(tuple(merged), any(None in pair for pair in found))
 
-    def onwards(self) -> Spans:
-        """All times from the first of these on."""
-        return Spans(tuple((start, _END_OF_TIME) for start, _ in self.ranges[:1]), self.undated)
-
     def touches(self, day: str) -> bool:
         """Whether the day folder of this name can hold any of these times."""
         if day == UNDATED:

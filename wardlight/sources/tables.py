@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import DAY
 from wardlight.session import materialize
-from wardlight.sources.batches import BATCH, BatchFolder, touches
+from wardlight.sources.batches import BATCH, BatchFolder, in_shards, touches
 from wardlight.sources.spans import Spans
 
 WITHDRAWN = "withdrawn"
@@ -35,7 +35,7 @@ class AppendTable(BatchFolder):
 
     def read(self, spans: Spans | None = None) -> DataFrame:
         """All rows, or at least those in some spans of time."""
-        return self._scan(self.folders(spans), spans).drop(BATCH)
+        return self._standing(self.folders(spans), spans)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch added."""
@@ -71,7 +71,9 @@ class ChangeLog(BatchFolder):
 
     def read(self, spans: Spans | None = None) -> DataFrame:
         """The rows that no later batch has withdrawn: all, or at least those in some spans."""
-        folders = self.folders(spans)
+        return self._standing(self.folders(spans), spans).drop(WITHDRAWN)
+
+    def _standing(self, folders: Sequence[str], spans: Spans | None = None) -> DataFrame:
         added, withdrawn = (
             [name for name in folders if f"/{WITHDRAWN}={flag}/" in name]
             for flag in ("false", "true")
@@ -79,8 +81,15 @@ class ChangeLog(BatchFolder):
         rows = self._scan(added, spans)
         if withdrawn:
             later = _same_key(self.key) & (F.col(f"r.{BATCH}") > F.col(f"l.{BATCH}"))
-            rows = rows.alias("l").join(self._scan(withdrawn, spans).alias("r"), later, "left_anti")
-        return rows.drop(BATCH, WITHDRAWN)
+            last = self._scan(withdrawn, spans).groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
+            rows = rows.alias("l").join(last.alias("r"), later, "left_anti")
+        return rows.drop(BATCH)
+
+    def last_changes(self, batches: Iterable[int]) -> DataFrame:
+        """For each key that some batches touch, the last row that they added or withdrew."""
+        rows = self._scan([name for number in batches for name in self.folders(batch_id=number)])
+        last = F.max_by(F.struct(*rows.columns), F.struct(BATCH, ~F.col(WITHDRAWN)))
+        return rows.groupBy(self.key).agg(last.alias("_last")).select("_last.*").drop(BATCH)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch added or withdrew, told apart by the column ``withdrawn``."""
@@ -94,7 +103,9 @@ class ChangeLog(BatchFolder):
         """The rows that one batch withdrew."""
         return self.changes(batch_id).where(WITHDRAWN).drop(WITHDRAWN)
 
-    def revise(self, new: DataFrame, old: DataFrame | None, batch_id: int | None = None) -> None:
+    def revise(
+        self, new: DataFrame, old: DataFrame | None, batch_id: int | None = None, **notes: object
+    ) -> None:
         """Record that ``new`` stands in place of the stored rows ``old``: only what differs."""
         if (batch_id := self._pending(batch_id)) is None:
             return
@@ -105,7 +116,7 @@ class ChangeLog(BatchFolder):
                 F.min(WITHDRAWN).alias(WITHDRAWN), F.max(WITHDRAWN).alias("_was_stored")
             )
             changes = sides.where(F.col(WITHDRAWN) == F.col("_was_stored")).drop("_was_stored")
-        self._write(changes, batch_id)
+        self._write(changes, batch_id, **notes)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -136,11 +147,12 @@ class ChangeLog(BatchFolder):
         batch_id: int | None = None,
         superseded: DataFrame | None = None,
         at_any_time: bool = False,
+        **notes: object,
     ) -> None:
         """Let ``rows`` replace the stored rows with the same key.
 
         A key is looked for at its row's time, unless it may be stored ``at_any_time``. The
-        ``superseded`` rows are withdrawn too.
+        ``superseded`` rows are withdrawn too, and ``notes`` join the metadata in the same step.
         """
         if (batch_id := self._pending(batch_id)) is None:
             return
@@ -150,7 +162,7 @@ class ChangeLog(BatchFolder):
             old = self._stored_like(rows, self.key, at_any_time)
             if superseded is not None:
                 old = old.union(self._stored_like(superseded, superseded.columns, at_any_time))
-        self.revise(rows, old, batch_id)
+        self.revise(rows, old, batch_id, **notes)
 
     def merge(
         self,
@@ -169,7 +181,9 @@ class ChangeLog(BatchFolder):
         self.revise(new, old, batch_id)
 
     def _stored_like(self, rows: DataFrame, columns: Sequence[str], at_any_time: bool) -> DataFrame:
-        stored = self.read(None if at_any_time else _times_of(rows, self.time))
+        spans = None if at_any_time else _times_of(rows, self.time)
+        shards = self.shards_of(rows) if set(self.key) <= set(columns) else None
+        stored = self._standing(self.folders(spans, shards=shards), spans).drop(WITHDRAWN)
         return _filter_by_keys(stored, rows, columns, "left_semi")
 
 
@@ -183,21 +197,24 @@ class SnapshotTable(BatchFolder):
         """The whole days that ``rows`` belong in."""
         return Spans.of(rows, self.time, unit=DAY) if self.time else None
 
-    def read(self, days: Spans | None = None) -> DataFrame:
-        """The current rows: all, or those of every day that the spans touch."""
-        return self._scan(self.folders(days)).drop(BATCH)
+    def read(self, days: Spans | None = None, shards: Collection[int] | None = None) -> DataFrame:
+        """The current rows: all, or those of some shards and of every day that the spans touch."""
+        return self._standing(self.folders(days, shards=shards))
 
-    def superseded_folders(self) -> list[str]:
-        """The day folders that no longer count, for whoever reclaims storage."""
-        return sorted(set(self._stored_folders(f"{BATCH}=*")) - set(self.folders()))
-
-    def replace(self, rows: DataFrame, days: Spans | None = None, **notes: object) -> None:
-        """Make ``rows`` the content of the given days; a day left without rows is dropped.
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Spans | None = None,
+        shards: Collection[int] | None = None,
+        **notes: object,
+    ) -> None:
+        """Make ``rows`` the content of the given days and shards; one left without rows goes.
 
         ``notes``, such as how far a feed is applied, join the metadata in the same atomic step.
         """
         contents = self.metadata()["contents"] if self.exists() else {}
-        kept = {name: runs for name, runs in contents.items() if not touches(days, name)}
+        replaced = {name for name in contents if touches(days, name) and in_shards(shards, name)}
+        kept = {name: runs for name, runs in contents.items() if name not in replaced}
         self._write(rows, self._pending(None), kept, **notes)
 
     def upsert(self, rows: DataFrame) -> None:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardlight.sources.batches import BATCH
+from wardlight.session import temporaries
+from wardlight.sources.batches import BATCH, KEY_SHARDS
 from wardlight.sources.folders import Folder
 from wardlight.sources.inputs import read_stream
 from wardlight.sources.tables import AppendTable, ChangeLog
@@ -54,17 +55,26 @@ class StreamRun:
         """Output that late input can revise."""
         return ChangeLog(self.spark, f"{self.output}/{name}", key, time, split_by)
 
+    def keyed_result(self, name: str, key: Sequence[str]) -> ChangeLog:
+        """Output that is revised by key, at any age; a batch reads only the shards of its keys."""
+        return ChangeLog(self.spark, f"{self.output}/{name}", key, shards=KEY_SHARDS)
+
     def each_batch(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
         """Call ``process(batch, batch_id)`` for every micro-batch.
 
         After a failure the unfinished batch comes again under the same number, which the tables
-        use to skip the writes that did finish.
+        use to skip the writes that did finish. What a batch materialises is removed when it ends.
         """
+
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporaries(self.spark):
+                process(batch, batch_id)
+
         self._check_folders_belong_together()
-        self.start(stream.writeStream.foreachBatch(process))
+        self.start(stream.writeStream.foreachBatch(process_and_tidy))
         if not Folder(self.spark, self.state).matching("progress/commits/[0-9]*"):
             # No input has come yet. An empty batch gives the job tables that can be read.
-            process(self.spark.createDataFrame([], stream.schema), -1)
+            process_and_tidy(self.spark.createDataFrame([], stream.schema), -1)
 
     def start(self, writer: DataStreamWriter) -> None:
         """Run a stream at this run's pace, with its progress kept in the state folder."""

@@ -14,17 +14,15 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import DAY, MINUTE, Duration, floor_to_multiple, micros, shifted
-from wardlight.session import materialize
+from wardlight.functions.times import MINUTE, Duration, floor_to_multiple, micros
+from wardlight.session import materialize, meanwhile
 from wardlight.sources.spans import Spans
 from wardlight.sources.tables import AppendTable, ChangeLog
+from wardlight.streaming.calendar import KeyCalendar, day_of, end_of_influence, own_spans
 from wardlight.streaming.runner import StreamRun
 
 RESTART = "_restart"
 
-# How far back a key's previous result is looked for first.
-_USUAL_PAUSE = DAY
-
 
 class Source(Protocol):
     """Rows that a view is computed from; ``time`` names the column that dates them."""
@@ -37,6 +35,9 @@ class Source(Protocol):
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch added or withdrew."""
 
+    def has_changes(self, batch_id: int) -> bool:
+        """Whether one batch may have added or withdrawn any row."""
+
 
 class Derived:
     """A source that is a row-by-row function, or a union, of other sources. Nothing is stored.
@@ -57,6 +58,17 @@ class Derived:
         """The rows that one batch added or withdrew."""
         return self._derive(*(source.changes(batch_id) for source in self._sources))
 
+    def has_changes(self, batch_id: int) -> bool:
+        """Whether one batch may have added or withdrawn any row."""
+        return any(source.has_changes(batch_id) for source in self._sources)
+
+
+def _needs_work(source: Source, target: ChangeLog, batch_id: int) -> bool:
+    """Finish the target's batch at once if the source's is empty; say if it is still to do."""
+    if target.exists() and not (target.has_batch(batch_id) or source.has_changes(batch_id)):
+        target.skip(batch_id)
+    return not target.has_batch(batch_id)
+
 
 def _packed(columns: Sequence[str], within: Column | None = None) -> Column:
     """Columns as one comparable value, whatever their names; null parts equal each other."""
@@ -98,7 +110,7 @@ class WindowedView:
 
     def refresh(self, source: Source, target: ChangeLog, batch_id: int) -> None:
         """Recompute the cells of key and time that this batch of the source can affect."""
-        if target.has_batch(batch_id):
+        if not _needs_work(source, target, batch_id):
             return
         if not target.exists():
             target.revise(self.compute(source.read()), None, batch_id)
@@ -145,6 +157,8 @@ class RunningView:
 
     The computation must be able to start over at any of its own results. Each touched key is then
     replayed from its last result before the first changed row, rather than from its beginning.
+    A calendar of each key's days says where to look, so a new key opens no earlier day, and a late
+    row only the days of its own key that it can influence.
 
     - ``order``: the source columns that order a key's rows; the first dates both tables, if dated.
     - ``position``: the result columns that hold the ``order`` of the row that a result starts at.
@@ -164,18 +178,31 @@ class RunningView:
 
     def refresh(self, source: Source, target: ChangeLog, batch_id: int) -> None:
         """Replay the keys that this batch of the source touches."""
-        if target.has_batch(batch_id):
+        if not _needs_work(source, target, batch_id):
             return
+        calendar = KeyCalendar(target.spark, f"{target.folder.path}/_calendar")
+
+        def start_calendar() -> None:
+            if source.time and not calendar.table.exists():
+                key, day = _packed(self.keys).alias("_key"), day_of(source.time).alias("_day")
+                calendar.note(source.read().select(key, day))
+
         if not target.exists():
-            target.revise(self.compute(source.read()), None, batch_id)
+            with meanwhile(target.spark, start_calendar):
+                target.revise(self.compute(source.read()), None, batch_id)
             return
 
+        start_calendar()
         position = self.position or self.order
-        starts = self._starts(source, target, batch_id)
-        spans = Spans.of(starts, "_replay_from._0").onwards() if source.time else None
+        stretches = self._stretches(source, calendar, batch_id)
+        starts = self._starts(stretches, target, dated=bool(source.time))
+        first, last = F.unix_micros("_replay_from._0"), F.col("_last")
+        spans = own_spans(starts, first, last) if source.time else None
 
         def from_start(rows: DataFrame, order: Sequence[str], start: str) -> DataFrame:
             joined = rows.withColumn("_key", _packed(self.keys)).join(starts, "_key")
+            if source.time:
+                joined = joined.where(F.unix_micros(order[0]) <= last)
             return joined.where(_packed(order) >= F.col(start)).select(*rows.columns, RESTART)
 
         replayed = from_start(source.read(spans), self.order, "_replay_from").drop(RESTART)
@@ -184,45 +211,55 @@ class RunningView:
         new = self.resume(new) if self.resume else new
         target.revise(new.drop(RESTART), old.drop(RESTART), batch_id)
 
-    def _starts(self, source: Source, target: ChangeLog, batch_id: int) -> DataFrame:
-        """Per touched key: the result to restart at, and from where to replay and to replace."""
-        position, changed, restart = self.position or self.order, F.col("_changed"), F.col(RESTART)
-        reach = micros(_USUAL_PAUSE if self.memory is None else self.memory)
-        touched = materialize(
-            source.changes(batch_id)
-            .groupBy(_packed(self.keys).alias("_key"))
-            .agg(F.min(_packed(self.order)).alias("_changed"), F.max(reach).alias("_reach"))
+    def _stretches(self, source: Source, calendar: KeyCalendar, batch_id: int) -> DataFrame:
+        """Each stretch of a key that changes: its first ``_changed`` row and its ``_last`` time."""
+        memory = F.lit(None).cast("long") if self.memory is None else micros(self.memory)
+        firsts = F.min("_changed").alias("_changed"), F.max("_memory").alias("_memory")
+        changes = source.changes(batch_id).withColumns(
+            {"_key": _packed(self.keys), "_changed": _packed(self.order), "_memory": memory}
         )
+        if not source.time:
+            return materialize(changes.groupBy("_key").agg(*firsts))
+        day = day_of(source.time).alias("_day")
+        visits = materialize(changes.groupBy("_key", day).agg(*firsts))
+        last = end_of_influence(F.col("_day"), F.col("_memory")).alias("_last")
+        known = visits.join(calendar.note(visits), "_key")
+        return materialize(known.groupBy("_key", "_days", last).agg(*firsts))
+
+    def _starts(self, stretches: DataFrame, target: ChangeLog, dated: bool) -> DataFrame:
+        """Add the result that each stretch restarts at, and from where to replay and to replace."""
+        position, changed, restart = self.position or self.order, F.col("_changed"), F.col(RESTART)
+        changed_at, first_day = F.unix_micros(changed["_0"]), F.col("_days")[0]
 
-        def with_restart(keys: DataFrame, spans: Spans | None) -> DataFrame:
-            stored = target.read(spans)
+        def with_restart(wanted: DataFrame, since: Column) -> DataFrame:
+            stored = target.read(own_spans(wanted, since, changed_at) if dated else None)
+            earlier = stored.withColumn("_key", _packed(self.keys)).join(wanted, "_key")
+            if dated:
+                earlier = earlier.where(F.unix_micros(position[0]) >= since)
             restarts = (
-                stored.withColumn("_key", _packed(self.keys))
-                .join(keys, "_key")
-                .where(_packed(position) < changed)
-                .groupBy("_key")
+                earlier.where(_packed(position) < changed)
+                .groupBy("_key", "_changed")
                 .agg(F.max_by(F.struct(*stored.columns), _packed(position)).alias(RESTART))
             )
-            return materialize(keys.join(restarts, "_key", "left"))
-
-        recent = None
-        if source.time:
-            recent = Spans.of(touched, shifted(changed["_0"], -F.col("_reach"))).onwards()
-        starts = with_restart(touched, recent)
-        # Only a key that is new, or back after a long pause, makes older results worth a look.
-        if recent and self.memory is None:
-            unresolved = starts.where(restart.isNull()).drop(RESTART)
-            if not unresolved.isEmpty():
-                starts = starts.where(restart.isNotNull()).union(with_restart(unresolved, None))
+            return materialize(wanted.join(restarts, ["_key", "_changed"], "left"))
+
+        if dated:
+            own_days = F.filter("_days", lambda day: day < day_of(changed["_0"]))
+            since = F.coalesce(changed_at - F.col("_memory"), F.array_max(own_days), first_day)
+            stretches = stretches.withColumn("_since", since)
+        starts = with_restart(stretches, F.col("_since"))
+        # Only a key whose previous day began no result makes its older days worth a look.
+        if dated and self.memory is None:
+            is_open = restart.isNull() & (first_day < F.col("_since"))
+            if starts.where(is_open).count():
+                older = with_restart(starts.where(is_open).drop(RESTART), first_day)
+                starts = starts.where(~is_open).unionByName(older)
 
         def start(columns: Sequence[str]) -> Column:
             return F.when(restart.isNull(), changed).otherwise(_packed(columns, restart))
 
-        return starts.select(
-            "_key",
-            RESTART,
-            start(position).alias("_replace_from"),
-            start(self.needs_from or position).alias("_replay_from"),
+        return starts.withColumns(
+            {"_replace_from": start(position), "_replay_from": start(self.needs_from or position)}
         )
 
 
