@@ -120,12 +120,14 @@ def read_records(urls: DataFrame, folder: str, match: str = "exact", url: str =
     ranges = urls.select(F.inline_outer(key_ranges(_target(F.col(url)), match)))
     entry = F.from_json(F.split("entry", " ", 2)[1], _CAPTURE)
     stretch = F.shiftright("offset", _STRETCH_BITS).alias("stretch")
+    # The places are small but the records are not, so Spark must not merge these partitions.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = (
         search_index(ranges, f"{folder}/index")
         .select(F.inline_outer(F.array(entry)))
         .select("filename", "offset", "length", stretch)
         .distinct()
-        .hint("rebalance", "filename", "stretch")
+        .repartition(tasks, "filename", "stretch")
         .sortWithinPartitions("filename", "offset")
         .drop("stretch")
     )
