@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.binding import let
-from wardlight.llm.steps import stored
-from wardlight.session import materialize, scratch_folder
+from wardlight.session import materialize, measured
 
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
 
@@ -115,16 +114,13 @@ def _lane_name(source: Column) -> Column:
 
 
 def _lanes(weights: DataFrame, resolution: int) -> DataFrame:
-    """Each weighted source's ``parts`` of the resolution, and the lane that it is scheduled in.
-
-    The table is stored, so that Spark knows its size and broadcasts it if it is small.
-    """
+    """Each weighted source's ``parts`` of the resolution, and the lane that it is scheduled in."""
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     named = usable.groupBy(_lane_name(F.col("source")).alias("name"))
     total = usable.agg(F.sum("weight")).first()[0] or 1.0
     sources = named.agg((F.sum("weight") * resolution / total).alias("parts"))
     lane = F.when(F.col("parts") >= 1, F.col("name")).otherwise("small")
-    return stored(sources.withColumn("lane", lane), scratch_folder(weights.sparkSession, "lanes"))
+    return measured(sources.withColumn("lane", lane))
 
 
 def _cycle(lanes: DataFrame) -> DataFrame:

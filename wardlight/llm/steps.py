@@ -31,12 +31,13 @@ class Steps:
         self._numbers = count()
 
     def __enter__(self) -> Steps:
-        self._setting = self.spark.conf.get(_FREE_SHUFFLES)
+        self._was_off = self.spark.conf.get(_FREE_SHUFFLES) != "true"
         self.spark.conf.set(_FREE_SHUFFLES, "true")
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.spark.conf.set(_FREE_SHUFFLES, self._setting)
+        if self._was_off:
+            self.spark.conf.set(_FREE_SHUFFLES, "false")
         folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
