@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, deliver, frame, rows, tuples
 from wardlight.functions.times import EPOCH, MINUTE, SECOND

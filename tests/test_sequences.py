@@ -3,6 +3,8 @@
 import random
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -108,9 +110,16 @@ def test_interleaved_files_match_separately_within_one_instant(spark):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.dictionaries(st.integers(0, 59), st.integers(0, 5), max_size=40))
 def test_a_slice_predicts_where_every_chain_leaves_it(lengths):
-    spans = [("k", 0, start, 0, start + length, 0, 5) for start, length in sorted(lengths.items())]
-    outcomes = {entry[2]: entry[4] for entry in chains._entry_outcomes(spans)}
+    starts = np.array(sorted(lengths), np.int64)
+    until, zeros = starts + np.array([lengths[at] for at in starts], np.int64), starts * 0
+    columns = {"_at": starts, "_until": until, "_step": starts // 5}
+    spans = pa.table(columns | dict.fromkeys(["_slice", "_tie", "_until_tie"], zeros))
+    summary = chains._summarise(spans, zeros).to_pydict()
+    outcomes = dict(zip(summary["_at"], summary["_until"]))
     for blocked_until in range(-1, 5):
-        chain = list(chains._follow(span for span in spans if span[2] > blocked_until))
+        chain = []
+        for start, end in zip(starts, until):
+            if start > (chain[-1][1] if chain else blocked_until):
+                chain.append((start, end))
         if chain:
-            assert outcomes[chain[0][2]] == chain[-1][4]
+            assert outcomes[chain[0][0]] == chain[-1][1]

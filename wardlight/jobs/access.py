@@ -17,7 +17,7 @@ from wardlight.operators.unions import union_all, union_named
 from wardlight.policies import definitions, delivery, evaluation, tagging
 from wardlight.policies.definitions import ACTIVE, HBASE, HDFS, HIVE, SECURITY, Application
 from wardlight.policies.monitor import PolicyMonitor
-from wardlight.session import meanwhile, side_by_side
+from wardlight.session import materialize, meanwhile, spread
 from wardlight.sources.folders import Folder
 from wardlight.sources.inputs import read_table
 from wardlight.sources.quarantine import quarantining
@@ -41,18 +41,25 @@ def monitor_hdfs_audit(
     known = [*commands.STANDARD_PATTERNS, *declared]
     sequences = [Reassembly(run, pattern) for pattern in commands.of_several_steps(known)]
 
+    def tagged(events: DataFrame) -> DataFrame:
+        sensitivity = read_table(run.spark, rules, "sensitivity_rules")
+        return materialize(
+            tagging.tag_audit_events(events, sensitivity, read_table(run.spark, zones, "ip_zones"))
+        )
+
     def process(lines: DataFrame, batch_id: int) -> None:
-        events, rejects = hdfs_audit.parse_audit_lines(lines)
-        with monitor.quarantining(rejects, batch_id):
-            side_by_side(run.spark, (partial(each.advance, lines, batch_id) for each in sequences))
-            completed = (each.added(batch_id) for each in sequences)
-            tagged = tagging.tag_audit_events(
-                commands.with_user_commands(events, *completed, patterns=known),
-                read_table(run.spark, rules, "sensitivity_rules"),
-                read_table(run.spark, zones, "ip_zones"),
-            )
+        parts = []
+
+        def reassemble(sequence: Reassembly) -> None:
+            sequence.advance(lines, batch_id)
+            parts.append(tagged(sequence.added(batch_id).drop("last_id")))
+
+        with monitor.quarantining(hdfs_audit.parse_audit_lines(lines).rejects, batch_id):
+            with meanwhile(run.spark, *(partial(reassemble, each) for each in sequences)):
+                events = hdfs_audit.parse_audit_lines(spread(lines)).rows
+                logged = tagged(commands.with_user_commands(events, patterns=known))
             undone = union_all(each.withdrawn(batch_id) for each in sequences)
-            monitor.raise_alerts(tagged, batch_id, undone)
+            monitor.raise_alerts(union_all([logged, *parts]), batch_id, undone)
 
     run.each_batch(run.read("hdfs_audit_log"), process)
     return monitor.alerts.read()
@@ -72,7 +79,7 @@ def _security_step(monitor: PolicyMonitor) -> Sink:
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = parse_security_lines(security_lines(lines))
         with monitor.quarantining(rejects, batch_id):
-            monitor.raise_alerts(events, batch_id)
+            monitor.raise_alerts(materialize(events), batch_id)
 
     return process
 
@@ -103,7 +110,7 @@ def monitor_json_stream(
         if "user_name" not in events.columns:
             events = events.withColumn("user_name", F.lit(NOT_AVAILABLE))
         with monitor.quarantining(rejects, batch_id):
-            monitor.raise_alerts(events, batch_id)
+            monitor.raise_alerts(materialize(events), batch_id)
 
     run.each_batch(schema.lines(run.read("service_log")), process)
     return monitor.alerts.read()
@@ -131,7 +138,7 @@ def follow_policy_edits(run: StreamRun, policies: str) -> DataFrame:
     def process(lines: DataFrame, batch_id: int) -> None:
         events, rejects = parse_security_lines(lines)
         with monitor.quarantining(rejects, batch_id):
-            monitor.count_hits_as_received(events, batch_id)
+            monitor.count_hits_as_received(materialize(events), batch_id)
 
     run.each_batch(security_lines(run.read("service_log")), process)
     return monitor.hits.read()

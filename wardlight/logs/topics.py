@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 from wardlight.logs.hbase_audit import parse_hbase_lines
 from wardlight.logs.hdfs_audit import parse_audit_lines
 from wardlight.logs.json_events import QUERY_LOG, parse_json_lines

@@ -65,7 +65,7 @@ def density_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density model's verdict on every later minute of a trained user."""
     training, later = _training_and_later(spark, data_dir)
-    models = density.train_density(training, activity.habits(training))
+    models = density.train_density(training, materialize(activity.habits(training)))
     verdicts = density.density_verdict(later.join(models, USER))
     return verdicts.select(*USER, "period_start", "log_density", "breach", "anomaly", "blamed_cmd")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.binding import let
 from wardlight.functions.patterns import anchored, case_blind
 from wardlight.functions.text import ascii_lower, or_not_available
-from wardlight.session import materialize, measured
+from wardlight.session import measured
 
 # The tests that compare a form of the text with the operand.
 _FORMS: dict[str, Callable[[Column], Column]] = {"eq": lambda text: text, "ieq": ascii_lower}
@@ -91,9 +91,9 @@ def match_conditions(events: DataFrame, rules: DataFrame, key: str) -> DataFrame
     """Join each event with the rules of its ``site`` whose valid ``conditions`` it meets.
 
     Conditions are alternatives within a field and must all hold across fields. ``key`` tells the
-    rules apart.
+    rules apart. The events are read twice, so they should be materialised.
     """
-    rules, events = measured(rules), materialize(events)
+    rules = measured(rules)
     tests = _tests(rules, key)
     fields = sorted(row.field for row in tests.select("field").distinct().collect()) or ["site"]
     values = [

@@ -70,7 +70,7 @@ def count_hits(matches: DataFrame, application: Application) -> DataFrame:
 
 def policy_hits(events: DataFrame, policies: DataFrame, application: Application) -> DataFrame:
     """All hits in a table of events. Repeated deliveries are removed once they have matched."""
-    matches = match_policies(events, policies, application).distinct()
+    matches = match_policies(materialize(events), policies, application).distinct()
     return count_hits(materialize(matches), application)
 
 

@@ -20,7 +20,7 @@ class PolicyMonitor:
     """Turns micro-batches of one application's events into ``hits`` and throttled ``alerts``.
 
     The policy table is read again for every batch, and its invalid policies are reported. Events
-    are neither stored nor shuffled; only their matches are, and repeats are removed there.
+    should come materialised. They are not kept; only their matches are, and repeats go there.
     """
 
     def __init__(self, run: StreamRun, application: Application, policies: str):

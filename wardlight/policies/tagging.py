@@ -49,7 +49,7 @@ def tag_by_path(events: DataFrame, rules: DataFrame, path: str = "src") -> DataF
 def first_matching_type(
     rows: DataFrame, resource: str, rules: DataFrame, pattern: Column
 ) -> DataFrame:
-    """Add the type of the site's lowest rule whose ``pattern`` is found in ``resource``, or null."""
+    """Add the type of the site's lowest rule whose ``pattern`` is in ``resource``, or null."""
     rows = materialize(rows)
     outcome = F.struct("rule_id", SENSITIVITY).alias("outcome")
     tests = rules.select("site", F.lit("regex").alias("op"), pattern.alias("operand"), outcome)

@@ -79,6 +79,12 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """Deal a micro-batch out over all cores, if it came in fewer parts than there are cores."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+
+
 @contextmanager
 def temporaries(spark: SparkSession) -> Iterator[None]:
     """Remove what :func:`materialize` and :func:`measured` write in the block, when it ends."""
