@@ -15,6 +15,9 @@ BLOCKS = TEXT_BLOCKS | frozenset(
     """address article aside body center details dialog div dl fieldset figure footer form header
     hgroup hr html main menu nav ol section summary table tbody tfoot thead tr ul""".split()
 )
+PHRASING = frozenset(
+    "abbr b cite code del em font i ins kbd mark q s small span strong sub sup time u var".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_NAMES = frozenset(
     """aside audio button canvas dialog footer form iframe menu nav object select svg template

@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.blocks import add_columns, map_blocks
-from wardlight.llm.html_tokens import BLOCKS, TEXT_BLOCKS, Page
+from wardlight.llm.html_tokens import BLOCKS, PHRASING, TEXT_BLOCKS, Page
 
 # A weight belongs to a kind of token in a place: inside or outside the element that a page marks as
 # its article, or anywhere on a page that marks none.
 Weights = Mapping[tuple[str, str], float]
 INSIDE, OUTSIDE, ANYWHERE = "inside", "outside", "anywhere"
-WORD, LINK_WORD, INLINE = "word", "link word", "inline"
+WORD, LINK_WORD, INLINE, OTHER = "word", "link word", "inline", "other"
 
-_NAMED_TAGS = BLOCKS | {"a", "br"}
+_TAG_KINDS = {tag: tag for tag in (*BLOCKS, "a", "br")} | dict.fromkeys(PHRASING, INLINE)
 _WEAKEST, _STRONGEST = 0.001, 3.0
 _MIN_OCCURRENCES = 20
 
@@ -32,7 +32,7 @@ _MIN_OCCURRENCES = 20
 def default_weights() -> Weights:
     """The weights of kinds of token that the labelled pages show too rarely."""
     tags = dict.fromkeys(BLOCKS, -_STRONGEST) | dict.fromkeys([*TEXT_BLOCKS, INLINE, "br"], -0.1)
-    tags["a"] = -1.0
+    tags |= {"a": -1.0, OTHER: -1.0}
     places = {
         ANYWHERE: tags | {WORD: 1.0, LINK_WORD: _WEAKEST},
         OUTSIDE: tags | {WORD: _WEAKEST, LINK_WORD: _WEAKEST},
@@ -122,7 +122,7 @@ def _features(page: Page) -> Iterator[tuple[str, str, int]]:
     for tag, _, words, element in page.tokens:
         place = INSIDE if element.marked and not element.furniture else elsewhere
         if tag:
-            yield place, tag if tag in _NAMED_TAGS else INLINE, 1
+            yield place, _TAG_KINDS.get(tag, OTHER), 1
         else:
             yield place, LINK_WORD if element.link else WORD, words
 
@@ -164,4 +164,4 @@ def _labels(page: Page, truth: str | None) -> list[bool]:
 
 
 def _shapes_text(tag: str) -> bool:
-    return tag in TEXT_BLOCKS or (tag != "" and tag not in BLOCKS)
+    return tag in TEXT_BLOCKS or tag in PHRASING or tag in ("a", "br")
