@@ -1,9 +1,19 @@
-"""Results worked out by hand for readings exactly at, and one step beyond, each rule's limit."""
+"""Results worked out by hand for input exactly at, and one step beyond, each rule's limit."""
 
+import json
+import math
+import statistics
+
+import pytest
+
+from tests.samples import probe
 from tests.support import at, data_dir, deliver, frame, tuples
-from wardlight.functions.times import DAY
+from wardlight.functions.times import DAY, SECOND
 from wardlight.jobs import entities
-from wardlight.metrics import rules
+from wardlight.logs import behaviour
+from wardlight.metrics import jmx, rules, series
+from wardlight.policies.catalog import sensitive_access_report
+from wardlight.profiles import activity, density
 from wardlight.sources.database import DatabaseTable, database_url
 from wardlight.sources.inputs import load
 from wardlight.sources.tables import AppendTable
@@ -57,6 +67,74 @@ def test_call_queue_peaks_must_average_over_100(spark):
     assert tuples(rules.sustained_peaks(peaks), "period_start", "avg_peak") == [(at(600), 100.5)]
 
 
+def test_a_rollup_weighs_readings_and_not_minutes(spark):
+    values = [(0, 1), (59, 2), (899, 9), (900, 5)]
+    minutes = series.minute_totals(readings(spark, *(("load", *value) for value in values)))
+    found = tuples(series.roll_up(minutes, [15]), "period_start", "readings", "avg_value")
+    assert found == [(at(), 3, 4.0), (at(900), 1, 5.0)]
+
+
+def test_every_finite_packed_point_is_a_sample(spark):
+    packed = [([1.0, None, math.nan, -math.inf, 1.0],), ([],), (None,)]
+    samples = series.packed_samples(frame(spark, "points array<double>", packed))
+    assert tuples(samples) == [(1.0,), (1.0,)]
+
+
+def test_of_ten_periods_the_second_and_the_sixth_are_the_quantiles(spark):
+    counts = [float(2**n) for n in range(10)]
+    schema = "site string, user_name string, features array<double>"
+    vectors = frame(spark, schema, [("north", "ana", [count]) for count in counts])
+    normal = statistics.NormalDist.from_samples(counts)
+    ranked = sorted(math.log10(normal.pdf(count)) for count in counts)
+    model = density.train_density(vectors, activity.habits(vectors, ["open"]))
+    (found,) = tuples(model, *density.THRESHOLDS)
+    assert found == pytest.approx([ranked[place] for place in (0, 1, 5, 9)])
+
+
+def test_a_break_in_needs_the_deletion_after_the_login_and_within_the_limit(spark):
+    limit = behaviour.SEQUENCE_TIME_LIMIT / SECOND
+    deleted_at = {"with the login": 1, "just after": 2, "last moment": limit, "late": limit + 1}
+    steps = [
+        (stream, 10 * number + step, "north", user, at(seconds), step > 0, "/a")
+        for number, (user, deleted) in enumerate(deleted_at.items())
+        for step, (stream, seconds) in enumerate([("login", 0), ("login", 1), ("audit", deleted)])
+    ]
+    schema = """
+        stream string, line_id long, site string, user_name string, ts timestamp, allowed boolean,
+        src string"""
+    found = tuples(behaviour.break_ins(frame(spark, schema, steps)), "user_name")
+    assert found == [("just after",), ("last moment",)]
+
+
+def test_probes_become_metric_events_of_their_cluster_or_rejects(spark):
+    state = {"name": f"{jmx.NAME_NODE_BEAN}FSNamesystem", "tag.HAState": "standby"}
+    polls = [probe(1, "namenode_jmx", json.dumps({"beans": [state]}))]
+    polls.append(probe(2, "namenode_jmx", "{", host="nn2"))
+    events, rejects = jmx.as_metric_events(frame(spark, "host_probes", polls))
+    counts = {"active": 0.0, "failed": 1.0, "standby": 1.0, "total": 2.0}
+    assert tuples(events, "cluster", "host", "metric", "value") == [
+        *(("c1", "c1", f"hadoop.namenode.hastate.{name}.count", n) for name, n in counts.items()),
+        ("c1", "nn1", rules.FAILOVER_STATE, 1.0),
+    ]
+    assert tuples(rejects, "probe_id", "reason") == [(2, "unreadable_beans")]
+
+
+def test_sensitive_accesses_count_once_on_their_utc_day(spark):
+    schema = """
+        line_id long, ts timestamp, src string, allowed boolean, site string, user_name string,
+        job_id string, resource string, scope string, status string"""
+    reads = [(1, at(-1), "/pay", True), (2, at(), "/PAY", False), (3, at(5), "/pay", True)]
+    reads += [reads[1], (4, at(), "/payroll", True)]
+    files = frame(spark, schema, [(*read, "north") for read in reads])
+    none = frame(spark, schema, [])
+    listed = frame(spark, "sensitivity_rules", [(1, "north", "hdfs", "/pay", "WAGE")])
+    report = sensitive_access_report(files, none, none, listed)
+    assert tuples(report, "access_day", "user_name", "accesses", "refused", "resources") == [
+        (at(-1).date(), "NA", 1, 0, 1),
+        (at().date(), "NA", 2, 1, 2),
+    ]
+
+
 def test_equal_rows_survive_the_database(spark):
     given = frame(spark, "ts timestamp, name string", [(at(), "same")] * 3)
     table = DatabaseTable(database_url(spark), "equal_rows", given.schema, connections=2)
