@@ -100,3 +100,11 @@ def test_other_kinds_of_vocabulary_are_refused():
         Vocabulary.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     with pytest.raises(ValueError, match="after using"):
         sufficient_lookahead([("ab", "c"), ("a", "b")])
+
+
+def test_every_character_is_a_letter_or_digit_exactly_where_the_library_takes_it_for_one():
+    # "'s" is one token after a letter or digit, but another sign takes the apostrophe to itself.
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 7)]
+    text = "".join(f"{chr(point)}'s" for point in points)
+    expected = LIBRARY.encode(text, add_special_tokens=False).ids
+    assert np.array_equal(ids_of(b"".join(ENCODER.encode(cut(text, 1000)))), expected)

@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 import struct
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -45,6 +47,7 @@ class Vocabulary:
 
     ``tokens`` holds the bytes of each id, and ``byte_ids`` the id of each byte. The merge of the
     ids ``a`` and ``b`` has the rank ``ranks[a][b]`` and gives the id ``products[rank]``.
+    ``unassigned`` matches the letters and digits that count as other signs when text is split.
     """
 
     tokens: list[bytes]
@@ -53,6 +56,7 @@ class Vocabulary:
     products: list[int]
     specials: dict[str, int]
     lookahead: int
+    unassigned: re.Pattern[str]
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -79,7 +83,15 @@ class Vocabulary:
             ranks[ids[left]][ids[right]] = rank
         byte_ids = [ids[chr(point)] for point in sorted(byte_of, key=byte_of.get)]
         products = [ids[left + right] for left, right in merges]
-        return cls(tokens, byte_ids, ranks, products, specials, sufficient_lookahead(merges))
+        lookahead = sufficient_lookahead(merges)
+        return cls(tokens, byte_ids, ranks, products, specials, lookahead, _newer_characters())
+
+    def pieces(self, text: str) -> list[str]:
+        """Cut a text into the pieces across which nothing merges."""
+        masked, replaced = self.unassigned.subn("#", text)
+        if not replaced:
+            return _PIECE.findall(text, concurrent=False)
+        return [text[piece.start() : piece.end()] for piece in _PIECE.finditer(masked)]
 
     def merge(self, data: bytes) -> list[int]:
         """Apply the leftmost merge of the lowest rank until there is none."""
@@ -160,7 +172,7 @@ class Encoder:
 
     def _split(self, text: str, final: bool) -> bytes:
         """Cut ordinary text into pieces. Unless it is ``final``, the last of them may go on."""
-        pieces = _PIECE.findall(self._unsplit + text, concurrent=False)
+        pieces = self._vocabulary.pieces(self._unsplit + text)
         self._unsplit = begun = ""
         if pieces and not final:
             last = pieces.pop()
@@ -262,6 +274,27 @@ def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@cache
+def _newer_characters() -> re.Pattern[str]:
+    """The letters and digits that ``regex`` knows, but that are unassigned in ``tokenizers``.
+
+    A vocabulary file does not name its Unicode version, so that library's tables are the authority.
+    """
+    # Imported here because tasks load this module too, and do not need the library.
+    from tokenizers import Regex, normalizers
+
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = regex.sub(r"[^\p{L}\p{N}]+", "", every)
+    newer = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known)
+    if not newer:
+        return re.compile("(?!)")
+    points = np.fromiter(map(ord, newer), int)
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    # The single range in front lets the search pass over most text without trying the others.
+    return re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{ranges}])")
+
+
 def _check_options(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     changing = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
