@@ -79,3 +79,14 @@ def test_balancing_damps_the_oversized_source_and_keeps_the_others(spark):
     mixed = balance_sources(corpus(spark, sizes))
     drawn = mixed.groupBy("source").agg(F.count("position"))
     assert dict(tuples(drawn)) == sizes | {"hot": 200}
+
+
+def test_rounded_weights_cost_no_ordinary_source_a_document(spark):
+    # The source "rare" weighs just under one and a half parts of the schedule.
+    number = F.col("doc_id")
+    source = F.when(number < 20, "rare").when(number < 10_020, "usual").otherwise("hot")
+    rows = spark.range(75_000).toDF("doc_id").withColumn("source", source)
+    drawn = balance_sources(rows).groupBy("source").agg(F.count("position").alias("n"))
+    counts = dict(tuples(drawn, "source", "n"))
+    assert (counts["rare"], counts["usual"]) == (20, 10_000)
+    assert counts["hot"] == pytest.approx((64_980 * 25_000) ** 0.5, rel=0.001)

@@ -20,6 +20,7 @@ from wardlight.functions.binding import let
 from wardlight.session import materialize, measured
 
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
+RESOLUTION = 3600
 
 Weights = Mapping[str | None, float] | DataFrame
 
@@ -30,18 +31,20 @@ def mix_sources(
     block_size: int = 4,
     slots: int | None = None,
     epochs: int = 1,
-    resolution: int = 3600,
+    resolution: int = RESOLUTION,
     source: str = "source",
     shuffle_by: Sequence[Column | str] = ("doc_id",),
+    round_up: bool = False,
 ) -> DataFrame:
     """Give every document its place in a mix of the sources.
 
     ``weights`` maps sources to weights on any scale, or is a frame of these two columns. They are
-    rounded to ``resolution`` parts, and sources that weigh less than one part are scheduled
-    together as one. Null is a source like any other. A source's documents are taken in the order
-    of a hash of ``shuffle_by``, ``epochs`` times over, in blocks of ``block_size``; repeated rows
-    each get a place. A source that has run out leaves its slots empty, so the others keep their
-    ratios. The mix ends after ``slots`` slots, or else when all have run out.
+    rounded to ``resolution`` parts, to the nearest or with ``round_up`` to the next, and sources
+    that weigh less than one part are scheduled together as one. Null is a source like any other. A
+    source's documents are taken in the order of a hash of ``shuffle_by``, ``epochs`` times over, in
+    blocks of ``block_size``; repeated rows each get a place. A source that has run out leaves its
+    slots empty, so the others keep their ratios. The mix ends after ``slots`` slots, or else when
+    all have run out.
 
     Adds, or replaces, the columns ``weight`` (as rounded), ``epoch``, ``block``, ``release``,
     ``deadline``, ``slot`` and ``position``, which orders the mix. A document that is not drawn,
@@ -51,7 +54,7 @@ def mix_sources(
     if min(block_size, epochs, resolution) < 1:
         raise ValueError("block_size, epochs and resolution must be positive")
     lanes = _lanes(_weight_table(documents.sparkSession, weights), resolution)
-    cycle = materialize(_cycle(lanes))
+    cycle = materialize(_cycle(_shares(lanes, round_up)))
     rows = documents.select(
         F.struct("*").dropFields(*SCHEDULE_COLUMNS).alias("document"),
         _lane_name(F.col(source)).alias("name"),
@@ -89,16 +92,20 @@ def balance_sources(
 ) -> DataFrame:
     """Mix with target weights that damp oversized sources, and repeat nothing.
 
-    A source of up to the average size weighs as much as it holds. One of ``k`` times that size
-    weighs ``k ** exponent`` times the average, and the rest of it is not drawn. The result is that
-    of ``mix_sources``.
+    A source of up to the average size weighs as much as it holds, and is drawn whole. One of ``k``
+    times that size weighs ``k ** exponent`` times the average, and the rest of it is not drawn. The
+    result is that of ``mix_sources``.
     """
     sizes = materialize(documents.select(F.col(source).alias("source")).groupBy("source").count())
     average = sizes.agg(F.avg("count")).first()[0] or 1.0
     wanted = F.least("count", average * F.pow(F.col("count") / average, exponent))
-    weights = sizes.select("source", F.ceil(wanted / block_size).alias("blocks"))
-    slots = weights.agg(F.sum("blocks")).first()[0]
-    return mix_sources(documents, weights, block_size, slots, source=source)
+    weights = sizes.select("source", F.ceil(wanted / block_size).alias("weight"))
+    blocks = weights.agg(F.sum("weight")).first()[0] or 0
+    # With shares rounded up, ``blocks / RESOLUTION`` cycles hold all that any source should give.
+    shares = _shares(_lanes(weights, RESOLUTION), round_up=True)
+    cycle_length = shares.agg(F.sum("share")).first()[0] or 0
+    slots = -(-blocks * cycle_length // RESOLUTION)
+    return mix_sources(documents, weights, block_size, slots, source=source, round_up=True)
 
 
 def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
@@ -123,11 +130,16 @@ def _lanes(weights: DataFrame, resolution: int) -> DataFrame:
     return measured(sources.withColumn("lane", lane))
 
 
-def _cycle(lanes: DataFrame) -> DataFrame:
+def _shares(lanes: DataFrame, round_up: bool) -> DataFrame:
+    """The whole number of slots that each lane has in a cycle."""
+    parts = F.round(F.sum("parts"), 9)
+    share = F.greatest(F.lit(1), F.ceil(parts) if round_up else F.round(parts))
+    return lanes.groupBy("lane").agg(share.cast("bigint").alias("share"))
+
+
+def _cycle(shares: DataFrame) -> DataFrame:
     """One cycle of the schedule: the ``offset`` in it of each lane's ``turn``-th block."""
-    share = F.greatest(F.lit(1), F.round(F.sum("parts"))).cast("bigint").alias("share")
-    by_lane = lanes.groupBy("lane").agg(share)
-    table = by_lane.agg(
+    table = shares.agg(
         F.sort_array(F.collect_list(F.struct("lane", "share"))).alias("lanes"),
         F.sum("share").alias("cycle_length"),
     )
