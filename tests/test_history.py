@@ -1,22 +1,39 @@
 """What a micro-batch reads, and what it leaves behind, does not grow with the stored history."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same_rows, at, deliver, frame, rows, tuples
 from wardlight.functions.times import EPOCH, MINUTE, SECOND
+from wardlight.logs.gc import fill_missing_times
 from wardlight.operators.running import count_so_far
 from wardlight.operators.timeline import Timeline
 from wardlight.session import checkpoint_root, materialize, measured, side_by_side
 from wardlight.sources.batches import BatchFolder
-from wardlight.sources.tables import ChangeLog
+from wardlight.sources.tables import AppendTable, ChangeLog
 from wardlight.streaming import windows
+from wardlight.streaming.pauses import PauseTiming
 
 SCHEMA = "id long, key string, ts timestamp"
+PAUSES = "line_id long, site string, source_host string, ts timestamp"
 TIMELINE = Timeline(["key"], "ts", ["id"])
 
 
+@contextmanager
+def opened_days(monkeypatch):
+    scan, opened = BatchFolder._scan, set()
+
+    def note_days(table, folders, spans=None):
+        opened.update(name.rpartition("=")[2] for name in folders)
+        return scan(table, folders, spans)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchFolder, "_scan", note_days)
+        yield opened
+
+
 @pytest.mark.parametrize("kind", ["totals", "throttle"])
 def test_a_new_key_and_an_ancient_row_open_no_days_in_between(spark, run, monkeypatch, kind):
     if kind == "totals":
@@ -31,19 +48,60 @@ def test_a_new_key_and_an_ancient_row_open_no_days_in_between(spark, run, monkey
     now = at(60, days=19)
     batch = [(60, "new", now), (61, "idle", now), (62, "daily", now)]
     source.append(frame(spark, SCHEMA, [*batch, (63, ancient_key, EPOCH - SECOND)]), 1)
-    scan, opened = BatchFolder._scan, set()
-
-    def note_days(table, folders, spans=None):
-        opened.update(name.rpartition("=")[2] for name in folders)
-        return scan(table, folders, spans)
-
-    with monkeypatch.context() as patched:
-        patched.setattr(BatchFolder, "_scan", note_days)
+    with opened_days(monkeypatch) as opened:
         view.refresh(source, target, 1)
     assert opened <= {"undated", "1969-12-31", "2024-03-07", "2024-03-22", "2024-03-23"}
     assert_same_rows(rows(target.read()), rows(view.compute(source.read())))
 
 
+def test_an_untimed_pause_opens_only_the_day_of_the_line_before_it(spark, run, monkeypatch):
+    pauses = run.result("pauses", ["line_id"])
+    timing = PauseTiming(run, pauses)
+    history = [(10 * day, "s", "daily", at(days=day)) for day in range(20)]
+    timing.advance(frame(spark, PAUSES, [*history, (35, "s", "idle", at(days=3))]), 0)
+
+    batch = [(500, "s", "daily", None), (501, "s", "idle", None), (502, "s", "new", None)]
+    with opened_days(monkeypatch) as opened:
+        timing.advance(frame(spark, PAUSES, batch), 1)
+    assert opened <= {"undated", "2024-03-07", "2024-03-23"}
+    expected = [(500, at(days=19)), (501, at(days=3)), (502, None)]
+    assert tuples(pauses.changes(1), "line_id", "ts") == expected
+
+
+def test_late_lines_retime_stored_pauses_also_after_a_crash(spark, run, monkeypatch):
+    def lines(times):
+        return frame(spark, PAUSES, [(number, "s", None, ts) for number, ts in times.items()])
+
+    def crash(*_):
+        raise ConnectionError("machine lost")
+
+    # The clock jumps, so the ids of the days interleave. Lines 12 and 20 come twice.
+    first = {2: None, 10: at(), 12: None, 20: at(days=5), 23: None, 30: at(9), 33: None}
+    late = {1: at(days=2), 12: None, 20: at(days=5), 21: None, 22: at(days=7)}
+    replayed = {31: None, 32: at(days=8), 34: at(days=9), 40: None}
+    pauses = run.result("pauses", ["line_id"])
+    PauseTiming(run, pauses).advance(lines(first), 0)
+    PauseTiming(run, pauses).advance(lines(late), 1)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(ChangeLog, "revise", crash)
+        PauseTiming(run, pauses).advance(lines(replayed), 2)
+    PauseTiming(run, pauses).advance(lines(replayed), 2)
+
+    borrowed = tuples(pauses.read().where("timed_by != line_id"), "line_id", "timed_by")
+    assert borrowed == [(2, 1), (12, 10), (21, 20), (23, 22), (31, 30), (33, 32), (40, 34)]
+    assert_same_rows(rows(pauses.read()), rows(fill_missing_times(lines(first | late | replayed))))
+
+
+@pytest.mark.parametrize("kind", [AppendTable, ChangeLog])
+def test_a_batch_without_rows_writes_nothing(spark, tmp_path, monkeypatch, kind):
+    table = kind(spark, str(tmp_path), ["id"], "ts")
+    table.append_new(frame(spark, SCHEMA, [(1, "a", at())]), 0)
+    monkeypatch.setattr(BatchFolder, "_stage", lambda *_: pytest.fail("rows were staged"))
+    table.append_new(frame(spark, SCHEMA, []), 1)
+    assert table.has_batch(1) and not table.has_changes(1)
+    assert tuples(table.read(), "id") == [(1,)]
+
+
 def test_many_small_batches_are_merged_without_losing_a_row(spark, tmp_path):
     table = ChangeLog(spark, str(tmp_path), ["id"], "ts")
     for number in range(1, 14):

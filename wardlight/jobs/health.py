@@ -14,26 +14,25 @@ from wardlight.metrics.series import readings
 from wardlight.operators.timeline import Timeline
 from wardlight.session import meanwhile
 from wardlight.sources.quarantine import quarantining
+from wardlight.streaming.pauses import PauseTiming
 from wardlight.streaming.runner import StreamRun
-from wardlight.streaming.views import RunningView, WindowedView, maintain
+from wardlight.streaming.views import WindowedView, maintain
 from wardlight.streaming.windows import throttled
 
 
 def monitor_gc_pauses(run: StreamRun) -> DataFrame:
     """Alert on full collections and on long pauses, and keep the pause and heap metrics."""
-    parsed_pauses = run.journal("parsed_pauses", ["line_id"], time=None)
     pauses = run.result("pauses", ["line_id"])
     metrics = run.result("metrics", [*gc.WRITER, "metric", "ts"])
     alerts = run.result("alerts", ["rule_name", "line_id"])
-    timing = RunningView(gc.fill_missing_times, gc.WRITER, ["line_id"], needs_from=["timed_by"])
+    timing = PauseTiming(run, pauses)
     measuring = WindowedView(gc.pause_metrics, gc.WRITER)
     alerting = WindowedView(gc.pause_alerts, gc.WRITER, before=gc.PAUSE_WINDOW)
 
     def process(lines: DataFrame, batch_id: int) -> None:
         parsed = gc.parse_gc_lines(lines)
         with quarantining(parsed.rejects, f"{run.output}/quarantine", batch_id):
-            parsed_pauses.append_new(parsed.rows, batch_id)
-            timing.refresh(parsed_pauses, pauses, batch_id)
+            timing.advance(parsed.rows, batch_id)
         with meanwhile(run.spark, lambda: measuring.refresh(pauses, metrics, batch_id)):
             alerting.refresh(pauses, alerts, batch_id)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -10,7 +11,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,6 +73,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, with some small aggregates of the rows from the same pass."""
+    summary = F.to_json(F.struct(*(value.alias(name) for name, value in aggregates.items())))
+    watched = rows.observe("summary", summary.alias("json"))
+    stored = materialize(watched)
+    # An ``Observation`` would wait for an event that a busy listener bus may drop.
+    found = watched._jdf.queryExecution().observedMetrics().apply("summary")
+    return stored, json.loads(found.getString(0))
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a lookup: Spark knows its size, and broadcasts it if small."""
     folder = scratch_folder(rows.sparkSession, "lookup")

@@ -16,14 +16,15 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.session import observed
 from wardlight.sources.folders import Folder, escape_glob
-from wardlight.sources.spans import UNDATED, Spans, day_name
+from wardlight.sources.spans import UNDATED, Spans, day_name, distinct_units
 
 BATCH = "batch"
 # The parts of a table that is read by key rather than by time.
@@ -47,6 +48,15 @@ def in_shards(shards: Collection[int] | None, partition: str) -> bool:
     return shards is None or int(partition.split("/")[-2].partition("=")[2]) in shards
 
 
+class Located(NamedTuple):
+    """Materialised rows, their number, and where in a table they belong; None is anywhere."""
+
+    rows: DataFrame
+    size: int
+    spans: Spans | None
+    shards: Collection[int] | None
+
+
 class BatchFolder:
     """Numbered, atomic batches, split by the columns ``split_by`` and the UTC day of ``time``.
 
@@ -90,11 +100,16 @@ class BatchFolder:
         """Finish a batch of an existing table without rows, and without running anything."""
         self._publish(_staging_name(), batch_id, self.metadata())
 
-    def shards_of(self, rows: DataFrame) -> set[int] | None:
-        """The shards that the keys of ``rows`` belong in; None if the table has no shards."""
-        if not self.shards:
-            return None
-        return {shard for (shard,) in rows.select(self._shard()).distinct().collect()}
+    def locate(self, rows: DataFrame) -> Located:
+        """Materialise ``rows``, and find the hours and shards that they belong in on the way."""
+        wanted = {"size": F.count(F.lit(1))}
+        if self.time:
+            wanted["units"] = distinct_units(self.time)
+        if self.shards:
+            wanted["shards"] = F.collect_set(self._shard())
+        rows, found = observed(rows, **wanted)
+        spans = Spans.from_units(found["units"]) if self.time else None
+        return Located(rows, found["size"], spans, found.get("shards"))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no read needs any more, for whoever reclaims storage.

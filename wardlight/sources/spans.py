@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import DAY, EPOCH, HOUR, MICROSECOND, floor_to_multiple, utc_day
+from wardlight.session import observed
 
 UNDATED = "undated"
 
@@ -29,6 +31,22 @@ def _day_name(micros: int) -> str:
     return date.fromordinal(min(max(ordinal, 1), date.max.toordinal())).isoformat()
 
 
+def distinct_units(
+    first: Column | str, last: Column | None = None, unit: timedelta = HOUR
+) -> Column:
+    """An aggregate: the distinct pairs of whole units in which the rows start and end."""
+    times, step = (first, first if last is None else last), unit // MICROSECOND
+    return F.collect_set(F.array(*(floor_to_multiple(F.unix_micros(time), step) for time in times)))
+
+
+def with_spans(
+    rows: DataFrame, first: Column | str, last: Column | None = None
+) -> tuple[DataFrame, Spans]:
+    """Materialise ``rows``, and find :meth:`Spans.of` them in the same pass."""
+    rows, found = observed(rows, units=distinct_units(first, last))
+    return rows, Spans.from_units(found["units"])
+
+
 @dataclass(frozen=True)
 class Spans:
     """Ascending, inclusive ranges of epoch microseconds; ``undated`` adds rows without a time."""
@@ -53,10 +71,12 @@ class Spans:
 
         Only the distinct units are collected, so the calendar bounds the result and not the rows.
         """
+        return cls.from_units(rows.agg(distinct_units(first, last, unit)).first()[0], unit)
+
+    @classmethod
+    def from_units(cls, found: Sequence[Sequence[int | None]], unit: timedelta = HOUR) -> Spans:
+        """The spans that a value of :func:`distinct_units` stands for."""
         step = unit // MICROSECOND
-        times = (first, first if last is None else last)
-        units = rows.select(*(floor_to_multiple(F.unix_micros(time), step) for time in times))
-        found = [tuple(row) for row in units.toDF("first", "last").distinct().collect()]
         merged: list[tuple[int, int]] = []
         for start, end in sorted(pair for pair in found if None not in pair):
             if merged and start <= merged[-1][1] + 1:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import DAY
 from wardlight.session import materialize
-from wardlight.sources.batches import BATCH, BatchFolder, in_shards, touches
+from wardlight.sources.batches import BATCH, BatchFolder, Located, in_shards, touches
 from wardlight.sources.spans import Spans
 
 WITHDRAWN = "withdrawn"
@@ -26,8 +26,9 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how:
     return rows.alias("l").join(others.select(*key).alias("r"), _same_key(key), how)
 
 
-def _times_of(rows: DataFrame, time: str | None) -> Spans | None:
-    return Spans.of(rows, time) if time else None
+def _side(folders: Sequence[str], withdrawn: bool) -> list[str]:
+    """The folders of a change log that hold its withdrawn rows, or its added ones."""
+    return [name for name in folders if f"/{WITHDRAWN}={str(withdrawn).lower()}/" in name]
 
 
 class AppendTable(BatchFolder):
@@ -52,9 +53,11 @@ class AppendTable(BatchFolder):
             return
         rows = rows.distinct()
         if self.exists():
-            rows = materialize(rows)
-            stored = self.read(_times_of(rows, self.time))
-            rows = _filter_by_keys(rows, stored, self.key, "left_anti")
+            new = self.locate(rows)
+            if not new.size:
+                self.skip(batch_id)
+                return
+            rows = _filter_by_keys(new.rows, self.read(new.spans), self.key, "left_anti")
         self._write(rows, batch_id)
 
 
@@ -74,12 +77,8 @@ class ChangeLog(BatchFolder):
         return self._standing(self.folders(spans), spans).drop(WITHDRAWN)
 
     def _standing(self, folders: Sequence[str], spans: Spans | None = None) -> DataFrame:
-        added, withdrawn = (
-            [name for name in folders if f"/{WITHDRAWN}={flag}/" in name]
-            for flag in ("false", "true")
-        )
-        rows = self._scan(added, spans)
-        if withdrawn:
+        rows = self._scan(_side(folders, withdrawn=False), spans)
+        if withdrawn := _side(folders, withdrawn=True):
             later = _same_key(self.key) & (F.col(f"r.{BATCH}") > F.col(f"l.{BATCH}"))
             last = self._scan(withdrawn, spans).groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
             rows = rows.alias("l").join(last.alias("r"), later, "left_anti")
@@ -97,11 +96,13 @@ class ChangeLog(BatchFolder):
 
     def added(self, batch_id: int) -> DataFrame:
         """The rows that one batch added."""
-        return self.changes(batch_id).where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+        folders = _side(self.folders(batch_id=batch_id), withdrawn=False)
+        return self._scan(folders).drop(BATCH, WITHDRAWN)
 
     def withdrawn(self, batch_id: int) -> DataFrame:
         """The rows that one batch withdrew."""
-        return self.changes(batch_id).where(WITHDRAWN).drop(WITHDRAWN)
+        folders = _side(self.folders(batch_id=batch_id), withdrawn=True)
+        return self._scan(folders).drop(BATCH, WITHDRAWN)
 
     def revise(
         self, new: DataFrame, old: DataFrame | None, batch_id: int | None = None, **notes: object
@@ -133,12 +134,15 @@ class ChangeLog(BatchFolder):
             return
         rows, old = rows.distinct(), None
         if self.exists():
-            rows = materialize(rows)
-            standing = self.read(_times_of(rows, self.time))
-            if superseded is not None:
-                old = self._stored_like(superseded, superseded.columns, at_any_time=False)
+            new = self.locate(rows)
+            standing = self.read(new.spans)
+            if superseded is not None and not superseded.isEmpty():
+                old = self._stored_like(superseded, at_any_time=False)
                 standing = _filter_by_keys(standing, superseded, superseded.columns, "left_anti")
-            rows = _filter_by_keys(rows, standing, self.key, "left_anti")
+            elif not new.size:
+                self.skip(batch_id)
+                return
+            rows = _filter_by_keys(new.rows, standing, self.key, "left_anti")
         self.revise(rows, old, batch_id)
 
     def upsert(
@@ -158,10 +162,10 @@ class ChangeLog(BatchFolder):
             return
         old = None
         if self.exists():
-            rows = materialize(rows)
-            old = self._stored_like(rows, self.key, at_any_time)
+            new = self.locate(rows)
+            rows, old = new.rows, self._stored_under_keys(new, at_any_time)
             if superseded is not None:
-                old = old.union(self._stored_like(superseded, superseded.columns, at_any_time))
+                old = old.union(self._stored_like(superseded, at_any_time))
         self.revise(rows, old, batch_id, **notes)
 
     def merge(
@@ -175,16 +179,19 @@ class ChangeLog(BatchFolder):
             return
         new, old = combine(rows), None
         if self.exists():
-            new = materialize(new)
-            old = materialize(self._stored_like(new, self.key, self.time not in self.key))
-            new = combine(new.unionByName(old))
+            located = self.locate(new)
+            old = materialize(self._stored_under_keys(located, self.time not in self.key))
+            new = combine(located.rows.unionByName(old))
         self.revise(new, old, batch_id)
 
-    def _stored_like(self, rows: DataFrame, columns: Sequence[str], at_any_time: bool) -> DataFrame:
-        spans = None if at_any_time else _times_of(rows, self.time)
-        shards = self.shards_of(rows) if set(self.key) <= set(columns) else None
-        stored = self._standing(self.folders(spans, shards=shards), spans).drop(WITHDRAWN)
-        return _filter_by_keys(stored, rows, columns, "left_semi")
+    def _stored_under_keys(self, new: Located, at_any_time: bool) -> DataFrame:
+        spans = None if at_any_time else new.spans
+        stored = self._standing(self.folders(spans, shards=new.shards), spans).drop(WITHDRAWN)
+        return _filter_by_keys(stored, new.rows, self.key, "left_semi")
+
+    def _stored_like(self, rows: DataFrame, at_any_time: bool) -> DataFrame:
+        spans = Spans.of(rows, self.time) if self.time and not at_any_time else None
+        return _filter_by_keys(self.read(spans), rows, rows.columns, "left_semi")
 
 
 class SnapshotTable(BatchFolder):

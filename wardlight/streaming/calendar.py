@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import DAY, floor_to_multiple, micros
-from wardlight.session import materialize
+from wardlight.session import observed
 from wardlight.sources.batches import KEY_SHARDS
 from wardlight.sources.spans import Spans
 from wardlight.sources.tables import SnapshotTable
@@ -23,21 +25,22 @@ class KeyCalendar:
     def __init__(self, spark: SparkSession, path: str):
         self.table = SnapshotTable(spark, path, ["_key"], shards=KEY_SHARDS)
 
-    def note(self, visits: DataFrame) -> DataFrame:
+    def note(self, visits: DataFrame, shards: Collection[int] | None = None) -> DataFrame:
         """Add pairs of ``_key`` and ``_day``, and give at least those keys with all their days.
 
-        Noting a pair again changes nothing, so a replayed batch does no harm.
+        ``shards`` are those of the keys, if known. Noting a pair again changes nothing, so a
+        replayed batch does no harm.
         """
         new = visits.groupBy("_key").agg(F.sort_array(F.collect_set("_day")).alias("_new"))
         if not self.table.exists():
             self.table.replace(new.toDF("_key", "_days"))
             return self.table.read()
-        shards = self.table.shards_of(visits)
         days = F.array_union(*(F.coalesce(name, F.array()) for name in ("_days", "_new")))
         grew = (F.size(days) > F.size(F.coalesce("_days", F.array()))).alias("_grew")
         both = self.table.read(shards=shards).join(new, "_key", "full")
-        both = materialize(both.select("_key", F.sort_array(days).alias("_days"), grew))
-        if both.where("_grew").count():
+        both = both.select("_key", F.sort_array(days).alias("_days"), grew)
+        both, found = observed(both, grown=F.count_if("_grew"))
+        if found["grown"]:
             self.table.replace(both.drop("_grew"), shards=shards)
         return both.drop("_grew")
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import MINUTE, Duration, floor_to_multiple, micros
-from wardlight.session import materialize, meanwhile
-from wardlight.sources.spans import Spans
+from wardlight.session import materialize, meanwhile, observed
+from wardlight.sources.spans import Spans, with_spans
 from wardlight.sources.tables import AppendTable, ChangeLog
 from wardlight.streaming.calendar import KeyCalendar, day_of, end_of_influence, own_spans
 from wardlight.streaming.runner import StreamRun
@@ -127,7 +127,7 @@ class WindowedView:
         # the cells that they can see.
         looks_back, looks_ahead = self.before is not None, self.after is not None
         step = F.col("_step")
-        cells = materialize(
+        cells = (
             source.changes(batch_id)
             .select(*(value.alias(name) for name, value in place(source.time).items()))
             .distinct()
@@ -136,7 +136,7 @@ class WindowedView:
             .agg(F.bool_or(step.between(-int(looks_ahead), int(looks_back))).alias("_stale"))
         )
         ends = (F.col("_cell"), F.col("_cell") + F.col("_width") - 1)
-        spans = Spans.of(cells, *map(F.timestamp_micros, ends))
+        cells, spans = with_spans(cells, *map(F.timestamp_micros, ends))
 
         def within(rows: DataFrame, time: str, wanted: DataFrame) -> DataFrame:
             placed = rows.withColumns(place(time))
@@ -160,7 +160,7 @@ class RunningView:
     A calendar of each key's days says where to look, so a new key opens no earlier day, and a late
     row only the days of its own key that it can influence.
 
-    - ``order``: the source columns that order a key's rows; the first dates both tables, if dated.
+    - ``order``: the source columns that order a key's rows; the first dates both tables.
     - ``position``: the result columns that hold the ``order`` of the row that a result starts at.
     - ``needs_from``: those that hold the first row needed to compute it, if that is earlier.
     - ``memory``: how long a result can influence later ones, if not for ever.
@@ -183,7 +183,7 @@ class RunningView:
         calendar = KeyCalendar(target.spark, f"{target.folder.path}/_calendar")
 
         def start_calendar() -> None:
-            if source.time and not calendar.table.exists():
+            if not calendar.table.exists():
                 key, day = _packed(self.keys).alias("_key"), day_of(source.time).alias("_day")
                 calendar.note(source.read().select(key, day))
 
@@ -195,14 +195,13 @@ class RunningView:
         start_calendar()
         position = self.position or self.order
         stretches = self._stretches(source, calendar, batch_id)
-        starts = self._starts(stretches, target, dated=bool(source.time))
+        starts = self._starts(stretches, target)
         first, last = F.unix_micros("_replay_from._0"), F.col("_last")
-        spans = own_spans(starts, first, last) if source.time else None
+        spans = own_spans(starts, first, last)
 
         def from_start(rows: DataFrame, order: Sequence[str], start: str) -> DataFrame:
             joined = rows.withColumn("_key", _packed(self.keys)).join(starts, "_key")
-            if source.time:
-                joined = joined.where(F.unix_micros(order[0]) <= last)
+            joined = joined.where(F.unix_micros(order[0]) <= last)
             return joined.where(_packed(order) >= F.col(start)).select(*rows.columns, RESTART)
 
         replayed = from_start(source.read(spans), self.order, "_replay_from").drop(RESTART)
@@ -218,42 +217,37 @@ class RunningView:
         changes = source.changes(batch_id).withColumns(
             {"_key": _packed(self.keys), "_changed": _packed(self.order), "_memory": memory}
         )
-        if not source.time:
-            return materialize(changes.groupBy("_key").agg(*firsts))
         day = day_of(source.time).alias("_day")
-        visits = materialize(changes.groupBy("_key", day).agg(*firsts))
+        visits = calendar.table.locate(changes.groupBy("_key", day).agg(*firsts))
         last = end_of_influence(F.col("_day"), F.col("_memory")).alias("_last")
-        known = visits.join(calendar.note(visits), "_key")
+        known = visits.rows.join(calendar.note(visits.rows, visits.shards), "_key")
         return materialize(known.groupBy("_key", "_days", last).agg(*firsts))
 
-    def _starts(self, stretches: DataFrame, target: ChangeLog, dated: bool) -> DataFrame:
+    def _starts(self, stretches: DataFrame, target: ChangeLog) -> DataFrame:
         """Add the result that each stretch restarts at, and from where to replay and to replace."""
         position, changed, restart = self.position or self.order, F.col("_changed"), F.col(RESTART)
         changed_at, first_day = F.unix_micros(changed["_0"]), F.col("_days")[0]
+        is_open = restart.isNull() & (first_day < F.col("_since"))
 
         def with_restart(wanted: DataFrame, since: Column) -> DataFrame:
-            stored = target.read(own_spans(wanted, since, changed_at) if dated else None)
+            stored = target.read(own_spans(wanted, since, changed_at))
             earlier = stored.withColumn("_key", _packed(self.keys)).join(wanted, "_key")
-            if dated:
-                earlier = earlier.where(F.unix_micros(position[0]) >= since)
+            earlier = earlier.where(F.unix_micros(position[0]) >= since)
             restarts = (
                 earlier.where(_packed(position) < changed)
                 .groupBy("_key", "_changed")
                 .agg(F.max_by(F.struct(*stored.columns), _packed(position)).alias(RESTART))
             )
-            return materialize(wanted.join(restarts, ["_key", "_changed"], "left"))
+            return wanted.join(restarts, ["_key", "_changed"], "left")
 
-        if dated:
-            own_days = F.filter("_days", lambda day: day < day_of(changed["_0"]))
-            since = F.coalesce(changed_at - F.col("_memory"), F.array_max(own_days), first_day)
-            stretches = stretches.withColumn("_since", since)
-        starts = with_restart(stretches, F.col("_since"))
+        own_days = F.filter("_days", lambda day: day < day_of(changed["_0"]))
+        since = F.coalesce(changed_at - F.col("_memory"), F.array_max(own_days), first_day)
+        starts = with_restart(stretches.withColumn("_since", since), F.col("_since"))
+        starts, found = observed(starts, open=F.count_if(is_open))
         # Only a key whose previous day began no result makes its older days worth a look.
-        if dated and self.memory is None:
-            is_open = restart.isNull() & (first_day < F.col("_since"))
-            if starts.where(is_open).count():
-                older = with_restart(starts.where(is_open).drop(RESTART), first_day)
-                starts = starts.where(~is_open).unionByName(older)
+        if self.memory is None and found["open"]:
+            older = materialize(with_restart(starts.where(is_open).drop(RESTART), first_day))
+            starts = starts.where(~is_open).unionByName(older)
 
         def start(columns: Sequence[str]) -> Column:
             return F.when(restart.isNull(), changed).otherwise(_packed(columns, restart))
