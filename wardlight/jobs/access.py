@@ -52,14 +52,16 @@ def monitor_hdfs_audit(
 
         def reassemble(sequence: Reassembly) -> None:
             sequence.advance(lines, batch_id)
-            parts.append(tagged(sequence.added(batch_id).drop("last_id")))
+            if sequence.has_changes(batch_id):
+                parts.append(tagged(sequence.added(batch_id).drop("last_id")))
 
-        with monitor.quarantining(hdfs_audit.parse_audit_lines(lines).rejects, batch_id):
-            with meanwhile(run.spark, *(partial(reassemble, each) for each in sequences)):
+        with meanwhile(run.spark, *(partial(reassemble, each) for each in sequences)):
+            with monitor.quarantining(hdfs_audit.parse_audit_lines(lines).rejects, batch_id):
                 events = hdfs_audit.parse_audit_lines(spread(lines)).rows
                 logged = tagged(commands.with_user_commands(events, patterns=known))
-            undone = union_all(each.withdrawn(batch_id) for each in sequences)
-            monitor.raise_alerts(union_all([logged, *parts]), batch_id, undone)
+                matcher = monitor.matcher()
+        undone = union_all(each.withdrawn(batch_id) for each in sequences)
+        monitor.raise_alerts(union_all([logged, *parts]), batch_id, undone, matcher)
 
     run.each_batch(run.read("hdfs_audit_log"), process)
     return monitor.alerts.read()

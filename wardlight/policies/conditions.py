@@ -7,6 +7,7 @@ join, the others in bundles of values that are spread by their hash. Events look
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ OPERATORS = (*_FORMS, *_SEARCHES, "iregex")
 
 _BUNDLES_PER_TASK = 16
 
+# Takes events, and gives a row for each rule that an event meets.
+Matcher = Callable[[DataFrame], DataFrame]
+
 
 def field_text(field: str) -> Column:
     """A field as conditions see it: booleans as "true" or "false", and null as "NA"."""
@@ -87,15 +91,22 @@ def passed_tests(values: DataFrame, tests: DataFrame, scope: Sequence[str]) -> D
     return equal.join(tests, [*scope, "op", "operand"]).select(columns).union(found)
 
 
-def match_conditions(events: DataFrame, rules: DataFrame, key: str) -> DataFrame:
-    """Join each event with the rules of its ``site`` whose valid ``conditions`` it meets.
+def condition_matcher(rules: DataFrame, key: str) -> Matcher:
+    """Prepare to join each event with the rules of its ``site`` whose ``conditions`` it meets.
 
-    Conditions are alternatives within a field and must all hold across fields. ``key`` tells the
-    rules apart. The events are read twice, so they should be materialised.
+    Conditions must be valid. They are alternatives within a field and must all hold across fields.
+    ``key`` tells the rules apart. The rules are read now, which can overlap with making the events.
+    Those are read twice, so they should be materialised.
     """
     rules = measured(rules)
     tests = _tests(rules, key)
     fields = sorted(row.field for row in tests.select("field").distinct().collect()) or ["site"]
+    return partial(_match, rules=rules, tests=tests, fields=fields, key=key)
+
+
+def _match(
+    events: DataFrame, rules: DataFrame, tests: DataFrame, fields: Sequence[str], key: str
+) -> DataFrame:
     values = [
         F.struct("site", F.lit(field).alias("field"), field_text(field).alias("text"))
         for field in fields

@@ -9,7 +9,7 @@ from wardlight.functions.times import MINUTE, SECOND, micros, period_start
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.unions import union_named
 from wardlight.operators.windows import bursts
-from wardlight.policies.conditions import field_text, match_conditions, named_field_text
+from wardlight.policies.conditions import Matcher, condition_matcher, field_text, named_field_text
 from wardlight.policies.definitions import Application
 from wardlight.session import materialize
 
@@ -19,24 +19,31 @@ SETTINGS = ["policy_id", "revision_id", "window_sec", "min_count", "alert_dedup_
 _STAGES = ("evaluated", "hits", "alerts")
 
 
-def match_policies(
-    events: DataFrame,
-    policies: DataFrame,
-    application: Application,
-    where: Column | None = None,
-) -> DataFrame:
-    """One row per event and valid policy of its site whose conditions it meets.
+def policy_matcher(
+    policies: DataFrame, application: Application, where: Column | None = None
+) -> Matcher:
+    """Prepare to give one row per event and valid policy of its site whose conditions it meets.
 
     Conditions are alternatives within a field and must all hold across fields. ``where`` is a
     further condition on the columns of the event and the policy. A match has the event's columns,
     the policy's settings and the ``group_value`` that its window counts by.
     """
     needed = ["site", "conditions", "group_field", "modified_at", "replaced_at", *SETTINGS]
-    matches = match_conditions(events, policies.select(needed), "revision_id")
-    if where is not None:
-        matches = matches.where(where)
-    group_value = named_field_text("group_field", application.fields)
-    return matches.select(*SETTINGS, *events.columns, group_value.alias("group_value"))
+    meeting_conditions = condition_matcher(policies.select(needed), "revision_id")
+    group_value = named_field_text("group_field", application.fields).alias("group_value")
+
+    def match(events: DataFrame) -> DataFrame:
+        matches = meeting_conditions(events)
+        if where is not None:
+            matches = matches.where(where)
+        return matches.select(*SETTINGS, *events.columns, group_value)
+
+    return match
+
+
+def match_policies(events: DataFrame, policies: DataFrame, application: Application) -> DataFrame:
+    """The matches that :func:`policy_matcher` finds in a table of events."""
+    return policy_matcher(policies, application)(events)
 
 
 def window_length() -> Column:

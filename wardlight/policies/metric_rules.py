@@ -17,7 +17,7 @@ from wardlight.functions.times import MINUTE, SECOND, micros, period_start
 from wardlight.operators.running import count_so_far, running
 from wardlight.operators.timeline import Timeline
 from wardlight.operators.windows import MEASURE_FUNCTIONS, sliding_time_window
-from wardlight.policies.conditions import condition_faults, match_conditions, named_field_text
+from wardlight.policies.conditions import condition_faults, condition_matcher, named_field_text
 from wardlight.policies.definitions import ACTIVE, with_reason
 from wardlight.session import measured
 from wardlight.sources.parsed import first_reason
@@ -78,7 +78,7 @@ class MetricRules:
         for formula, test in self._formulas.items():
             holds = holds.when(F.col("formula") == formula, test)
         by_arrival = F.col("window_kind").startswith("arrival")
-        return match_conditions(readings, active, "rule_id").select(
+        return condition_matcher(active, "rule_id")(readings).select(
             "rule_id",
             "version",
             group_key.alias("group_key"),

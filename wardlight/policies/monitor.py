@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.policies import definitions, evaluation
+from wardlight.policies.conditions import Matcher
 from wardlight.policies.definitions import ACTIVE, INVALID, Application
 from wardlight.sources.inputs import read_table
 from wardlight.sources.quarantine import quarantining
@@ -44,11 +45,22 @@ class PolicyMonitor:
         """Record unreadable input while the ``with`` block runs."""
         return quarantining(rejects, f"{self._prefix}_quarantine", batch_id)
 
+    def matcher(self) -> Matcher:
+        """The newest policies, read now and ready to judge one batch."""
+        return evaluation.policy_matcher(self.revisions(ACTIVE), self._application)
+
     def raise_alerts(
-        self, events: DataFrame, batch_id: int, withdrawn: DataFrame | None = None
+        self,
+        events: DataFrame,
+        batch_id: int,
+        withdrawn: DataFrame | None = None,
+        matcher: Matcher | None = None,
     ) -> None:
-        """Judge events by the newest policies, and forget the ``withdrawn`` ones."""
-        matches = evaluation.match_policies(events, self.revisions(ACTIVE), self._application)
+        """Judge events by the newest policies, and forget the ``withdrawn`` ones.
+
+        A job that waits for its events can get the ``matcher`` in the meantime.
+        """
+        matches = (matcher or self.matcher())(events)
         if withdrawn is not None:
             withdrawn = withdrawn.select("ts", *self._application.identity)
         self._count(matches, batch_id, withdrawn)
@@ -60,7 +72,7 @@ class PolicyMonitor:
         received, replaced = F.col("received_at"), F.col("replaced_at")
         in_force = (received >= F.col("modified_at")) & (replaced.isNull() | (received < replaced))
         revisions = self.revisions(ACTIVE, only_newest=False)
-        matches = evaluation.match_policies(events, revisions, self._application, in_force)
+        matches = evaluation.policy_matcher(revisions, self._application, in_force)(events)
         self._count(matches, batch_id)
 
     def _count(self, matches: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:

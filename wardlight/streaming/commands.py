@@ -28,6 +28,10 @@ class Reassembly:
         self._steps.append_new(self._pattern.candidates(lines), batch_id)
         self._view.refresh(self._steps, self._attempts, batch_id)
 
+    def has_changes(self, batch_id: int) -> bool:
+        """Whether a batch may have added or withdrawn any command."""
+        return self._attempts.has_changes(batch_id)
+
     def added(self, batch_id: int) -> DataFrame:
         """The commands that became true in a batch."""
         return completed(self._attempts.added(batch_id))

@@ -21,7 +21,7 @@ from wardlight.streaming.runner import StreamRun
 
 
 class PauseTiming:
-    """Keeps ``pauses`` equal to ``fill_missing_times`` of all lines so far, in any arrival order."""
+    """Keeps ``pauses`` equal to ``fill_missing_times`` of all lines so far, however they come."""
 
     def __init__(self, run: StreamRun, pauses: ChangeLog):
         self._pauses = pauses
