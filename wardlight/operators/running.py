@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import floor_to_multiple, micros
 from wardlight.operators.timeline import Timeline
+from wardlight.session import materialize
+
+_RANGE = "_range"
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,19 @@ def prefix_scan(
     return scanned.where(~F.col("_is_seed")).select(columns)
 
 
+def ranged_scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """A :func:`prefix_scan` whose slices hold about equally many rows, however they are ordered.
+
+    The slices are Spark's range partitions, so a border may fall between the ties of one instant.
+    That takes one more shuffle. The borders are sampled, and the totals and the scan must agree on
+    them, so the rows are stored with their slice.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
+    return prefix_scan(materialize(ranged), keys, order, [F.col(_RANGE)], folds).drop(_RANGE)
+
+
 def _scan_groups(
     rows: DataFrame,
     groups: Sequence[str],
@@ -89,6 +105,8 @@ def _scan_groups(
 
 def running(rows: DataFrame, timeline: Timeline, **folds: Fold) -> DataFrame:
     """Add the cumulative value of each fold along a timeline."""
+    if timeline.is_crowded(rows):
+        return ranged_scan(rows, timeline.keys, timeline.order, folds)
     slices = [floor_to_multiple(timeline.clock, micros(timeline.slice_for(rows)))]
     return prefix_scan(rows, timeline.keys, timeline.order, slices, folds)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.times import SECOND, floor_to_multiple, micros
 
 SLICE_SETTING = "spark.wardlight.sliceSeconds"
+CROWDED_SETTING = "spark.wardlight.crowdedInstants"
 
 BLOCK = "_block"
 IS_OWN = "_is_own"
@@ -26,6 +27,9 @@ class Timeline:
 
     ``millis`` may name a column with the same time as any 64-bit number of epoch milliseconds.
     Sliding windows and throttles then go by it, even beyond what the timestamp can hold.
+
+    ``crowded`` says that any number of a key's rows may share one instant, as those do that get a
+    stand-in for a missing time. Folds and windows then cut their slices by rows instead of by time.
     """
 
     keys: Sequence[str]
@@ -33,6 +37,11 @@ class Timeline:
     ties: Sequence[str] = ()
     slice_width: timedelta | None = None
     millis: str | None = None
+    crowded: bool = False
+
+    def is_crowded(self, rows: DataFrame) -> bool:
+        """Whether an instant of these rows must be split, by this timeline or by the session."""
+        return self.crowded or rows.sparkSession.conf.get(CROWDED_SETTING, "").lower() == "true"
 
     def slice_for(self, rows: DataFrame) -> timedelta:
         """The width of the slices that these rows are cut into."""

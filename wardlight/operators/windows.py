@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import Duration, floor_to_multiple, micros, period_start, shifted
 from wardlight.operators.chains import throttle
-from wardlight.operators.running import Fold, count_so_far, prefix_scan, running
+from wardlight.operators.running import Fold, count_so_far, prefix_scan, ranged_scan, running
 from wardlight.operators.timeline import BLOCK, IS_OWN, Timeline, overlapping_blocks
 
 MEASURE_FUNCTIONS = {"count": F.count, "sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}
@@ -84,15 +84,15 @@ def sliding_time_window(
         at.alias("_at"),
         arrives,
     )
-    slice_width = timeline.slice_for(rows)
-    fits_a_slice = isinstance(length, timedelta) and length <= slice_width
-    scanned = prefix_scan(
-        marks,
-        [BLOCK, *timeline.keys],
-        ["_at", "_arrives", *timeline.ties],
-        [] if fits_a_slice else [floor_to_multiple(F.col("_at"), micros(slice_width))],
-        {name: replace(fold, value=F.col(name)) for name, fold in folds.items()},
-    )
+    keys, order = [BLOCK, *timeline.keys], ["_at", "_arrives", *timeline.ties]
+    of_marks = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    if timeline.is_crowded(rows):
+        scanned = ranged_scan(marks, keys, order, of_marks)
+    else:
+        slice_width = timeline.slice_for(rows)
+        fits_a_slice = isinstance(length, timedelta) and length <= slice_width
+        slices = [] if fits_a_slice else [floor_to_multiple(F.col("_at"), micros(slice_width))]
+        scanned = prefix_scan(marks, keys, order, slices, of_marks)
     merged = {
         name: part.merge(F.col(f"_recent{name}"), F.col(f"_older{name}"))
         for name, part in parts.items()

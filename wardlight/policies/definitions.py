@@ -22,22 +22,24 @@ class Application:
 
     Events also have ``site``, ``user_name`` and the time ``ts``. ``identity`` orders equal times.
     ``millis`` names the column with the exact time, if ``ts`` may be unable to hold it.
+    ``crowded`` marks events that may come without a time, and then all stand at the same instant.
     """
 
     name: str
     fields: Sequence[str]
     identity: Sequence[str] = ("line_id",)
     millis: str | None = None
+    crowded: bool = False
 
     def timeline(self, *keys: str) -> Timeline:
         """The order of these events within each value of some keys."""
-        return Timeline(list(keys), "ts", self.identity, millis=self.millis)
+        return Timeline(list(keys), "ts", self.identity, millis=self.millis, crowded=self.crowded)
 
     @classmethod
     def of_json_events(cls, schema: EventSchema) -> Application:
         """The application whose policies can test every declared field but the time."""
         names = [field.name for field in schema.fields if field.name != schema.time_field]
-        return cls(schema.log_type, names, millis=schema.time_field)
+        return cls(schema.log_type, names, millis=schema.time_field, crowded=True)
 
 
 HDFS = Application(
@@ -49,6 +51,7 @@ HIVE = Application(
     "hive",
     ("user_name", "command", "resource", "sensitivity_type"),
     identity=("job_id", "resource"),
+    crowded=True,
 )
 HBASE = Application(
     "hbase", ("user_name", "host", "request", "action", "scope", "status", "sensitivity_type")
