@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import login
+from tests.samples import login, message
 from tests.support import at, deliver, frame, tuples
 from wardlight.jobs.rules import monitor_custom_rules
 from wardlight.operators.unions import union_named
@@ -63,6 +63,30 @@ def test_an_invalid_rule_is_set_aside_with_a_reason(spark, fault, reason):
     assert reason in found
 
 
+def test_rules_on_json_events_keep_times_of_any_size_apart(spark, run, tmp_path):
+    pair = {"measures": {"n": ["count", "1"]}, "having": "n = 2"}
+    definitions = [
+        {"name": "spaced", "dedup_min": 10},
+        {"name": "twice", "window": "sliding_time", "size": 60, **pair},
+        {"name": "second", "window": "cumulative", **pair},
+        {"name": "pairs", "window": "count_batch", "size": 2, **pair},
+    ]
+    (tmp_path / "rules.json").write_text(json.dumps(definitions))
+    # A sender that counts nanoseconds. Its ids run against its times.
+    times = [1709510400000000000 + offset for offset in (7_259_999, 7_200_000, 3_600_000, 0)]
+    lines = [message(n, json.dumps({"timestamp": t}), "cql") for n, t in enumerate(times)]
+    for delivery in (lines[::2], lines[1::2]):
+        deliver(Path(run.input), "service_log", delivery)
+        alerts = monitor_custom_rules(run, "cql", str(tmp_path / "rules.json"))
+    assert tuples(alerts, "rule_name", "event_id", "ts_ms") == [
+        ("pairs", 0, times[1]),
+        ("pairs", 2, times[3]),
+        ("second", 2, times[2]),
+        *(("spaced", n, times[n]) for n in (1, 2, 3)),
+        ("twice", 0, times[0]),
+    ]
+
+
 def test_every_kind_of_rule_gives_the_same_alerts_on_a_disorderly_stream(spark, run, tmp_path):
     generator = random.Random(6)
 

@@ -53,6 +53,7 @@ def monitor_custom_rules(run: StreamRun, stream: str, rules: str) -> DataFrame:
     ``failed_rules`` and rests until it is edited. Returns the alerts of the current rules.
     """
     events, identity = _event_stream(run, stream)
+    millis = QUERY_LOG.time_field if stream == "cql" else None
     no_events = run.spark.createDataFrame([], events.schema)
     failed = run.facts("failed_rules", ["version"], time=None)
 
@@ -60,13 +61,13 @@ def monitor_custom_rules(run: StreamRun, stream: str, rules: str) -> DataFrame:
         return check_rules(json.loads(Folder(run.spark, rules).read_text()), no_events, identity)
 
     def advance(rule: Rule, batch: DataFrame, batch_id: int) -> None:
-        stage = rule.stage(identity)
+        stage = rule.stage(identity, millis)
         matches = run.journal(f"{rule.version}_events", [identity], rule.time)
         results = run.stage(f"{rule.version}_results", [identity], stage.time)
         matches.append_new(batch.where(rule.where), batch_id)
         stage.view.refresh(matches, results, batch_id)
-        hits = Derived(partial(rule.hits, identity=identity), results)
-        rule.throttle().refresh(hits, run.result(rule.version, ALERT_KEY), batch_id)
+        hits = Derived(partial(rule.hits, identity=identity, millis=millis), results)
+        rule.throttle(millis).refresh(hits, run.result(rule.version, ALERT_KEY), batch_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable, invalid = current_rules()
@@ -91,7 +92,8 @@ def monitor_custom_rules(run: StreamRun, stream: str, rules: str) -> DataFrame:
     run.each_batch(events, process)
     tables = {rule.name: run.result(rule.version, ALERT_KEY) for rule in current_rules()[0]}
     alerts = {name: table.read() for name, table in tables.items() if table.exists()}
-    return union_named(alerts or {"": Rule("none").alerts(no_events, identity)}, "rule_name")
+    alerts = alerts or {"": Rule("none").alerts(no_events, identity, millis)}
+    return union_named(alerts, "rule_name")
 
 
 def _run_metric_rules(run: StreamRun, rules: str, *sinks: Sink) -> ChangeLog:

@@ -29,6 +29,7 @@ class Stage(NamedTuple):
     view: View
     time: str
     is_complete: Column
+    millis: str | None = None
 
 
 @dataclass(frozen=True)
@@ -76,14 +77,20 @@ class Rule:
         definition = json.dumps(asdict(self), sort_keys=True)
         return f"{self.name}-{hashlib.sha256(definition.encode()).hexdigest()[:8]}"
 
-    def stage(self, identity: str) -> Stage:
-        """The window or pattern, for events that the integer column ``identity`` tells apart."""
+    def stage(self, identity: str, millis: str | None = None) -> Stage:
+        """The window or pattern, for events that the integer column ``identity`` tells apart.
+
+        ``millis`` may name the sender's own epoch milliseconds that ``ts`` was made from. Patterns
+        and batches of time go by ``ts``; all else goes by that number, whatever its size.
+        """
+        millis = millis if self.time == "ts" else None
         timeline = Timeline(self.group_by, self.time, [identity])
+        exact = Timeline(self.group_by, self.time, [identity], millis=millis, crowded=bool(millis))
         length, always = self.size * SECOND, F.lit(True)
         measures = {name: (kind, F.expr(value)) for name, (kind, value) in self.measures.items()}
         folds = measure_folds(measures)
         per_row = {name: MEASURE_FUNCTIONS[kind](value) for name, (kind, value) in measures.items()}
-        per_batch = {identity: F.max_by(identity, F.struct(*timeline.order)), **per_row}
+        per_batch = {identity: F.max_by(identity, F.struct(*exact.order)), **per_row}
 
         match self.window:
             case None if self.steps:
@@ -95,31 +102,36 @@ class Rule:
                 view = windows.rises(timeline, value, by, length, self.from_other)
                 return Stage(view, self.time, always)
             case None:
-                return Stage(WindowedView(lambda rows: rows, self.group_by), self.time, always)
+                view = WindowedView(lambda rows: rows, self.group_by)
+                return Stage(view, self.time, always, millis)
             case "sliding_time":
-                return Stage(windows.sliding_time(timeline, length, **measures), self.time, always)
+                view = windows.sliding_time(exact, length, **measures)
+                return Stage(view, self.time, always, millis)
             case "sliding_count":
-                view = windows.sliding_count(timeline, self.size, **per_row)
-                return Stage(view, self.time, always)
+                view = windows.sliding_count(exact, self.size, **per_row)
+                return Stage(view, self.time, always, millis)
             case "cumulative":
-                return Stage(windows.cumulative(timeline, **folds), self.time, always)
+                return Stage(windows.cumulative(exact, **folds), self.time, always, millis)
             case "time_batch":
                 view = windows.tumbling(timeline, length, **per_batch)
                 return Stage(view, "period_start", always)
             case "count_batch":
-                view = windows.count_batches(timeline, self.size, **per_batch)
-                return Stage(view, f"first_{self.time}", F.col("is_closed"))
+                view = windows.count_batches(exact, self.size, **per_batch)
+                first_millis = millis and f"first_{millis}"
+                return Stage(view, f"first_{self.time}", F.col("is_closed"), first_millis)
             case "anchored_batch":
                 view = windows.anchored_batches(timeline, length, **per_batch)
                 return Stage(view, "anchor_ts", F.isnotnull("closed_ts"))
         raise ValueError(f"unknown window {self.window!r}")
 
-    def hits(self, results: DataFrame, identity: str) -> DataFrame:
+    def hits(self, results: DataFrame, identity: str, millis: str | None = None) -> DataFrame:
         """The stage's results that alert, as ``(group_key, ts, event_id, context)``.
 
         A batch is dated by its start and named by its last event; a sequence by its first step.
+        With ``millis``, the hits also have their time as the number ``ts_ms``.
         """
-        stage = self.stage(identity)
+        stage = self.stage(identity, millis)
+        exact_time = F.col(stage.millis) if stage.millis else F.unix_millis(stage.time)
         if self.window == "cumulative":
             results = results.withColumns(measure_results(self.measures))
         shown = [name for name in results.columns if not name.startswith(("_", "before__"))]
@@ -128,17 +140,18 @@ class Rule:
             F.col(stage.time).alias("ts"),
             F.col(identity).alias("event_id"),
             message_value(*shown).alias("context"),
+            *([exact_time.alias("ts_ms")] if millis else []),
         )
 
-    def throttle(self) -> RunningView:
+    def throttle(self, millis: str | None = None) -> RunningView:
         """The view that turns this rule's hits into its alerts."""
-        by_group = Timeline(["group_key"], "ts", ["event_id"])
+        by_group = Timeline(["group_key"], "ts", ["event_id"], millis=millis and "ts_ms")
         return windows.throttled(by_group, self.dedup_min * MINUTE)
 
-    def alerts(self, events: DataFrame, identity: str) -> DataFrame:
+    def alerts(self, events: DataFrame, identity: str, millis: str | None = None) -> DataFrame:
         """All alerts in a table of events that come once each."""
-        results = self.stage(identity).view.compute(events.where(self.where))
-        return self.throttle().compute(self.hits(results, identity))
+        results = self.stage(identity, millis).view.compute(events.where(self.where))
+        return self.throttle(millis).compute(self.hits(results, identity, millis))
 
 
 def check_rules(
