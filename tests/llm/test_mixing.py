@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import table, uses_python
 from tests.support import rows, tuples
+from wardlight.llm import deadlines
 from wardlight.llm.mixing import balance_sources, mix_sources
 
 
@@ -90,3 +91,39 @@ def test_rounded_weights_cost_no_ordinary_source_a_document(spark):
     counts = dict(tuples(drawn, "source", "n"))
     assert (counts["rare"], counts["usual"]) == (20, 10_000)
     assert counts["hot"] == pytest.approx((64_980 * 25_000) ** 0.5, rel=0.001)
+
+
+def test_each_of_thousands_of_unequal_sources_gets_its_own_quota_on_time(spark):
+    # 7,200 sources of 8 documents and 800 of 48: the average is 12, so the quotas are 8 and 24.
+    source = F.expr("IF(doc_id < 57600, doc_id % 7200, 7200 + doc_id % 800)")
+    documents = spark.range(96_000).toDF("doc_id").withColumn("source", source)
+    drawn = rows(balance_sources(documents).where("position IS NOT NULL"))
+    quotas = {n: 8 if n < 7200 else 24 for n in range(8000)}
+    assert Counter(row["source"] for row in drawn) == quotas
+    assert sorted(row["position"] for row in drawn) == list(range(len(drawn)))
+    for row in drawn:
+        weight, block = Fraction(quotas[row["source"]], len(drawn)), row["block"]
+        assert floor(block / weight) == row["release"] <= row["slot"]
+        assert row["slot"] < row["deadline"] == ceil((block + 1) / weight)
+
+
+def test_light_sources_follow_the_sequential_schedule_however_it_is_split(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "_TASK_BITS", 4)
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parts = {"a": 23, "b": 7, "c": 3, "d": 2} | dict.fromkeys("efghij", 1)
+    weights = {name: Fraction(part, 41) for name, part in parts.items()}
+    mixed = mix_sources(corpus(other, dict.fromkeys(parts, 60)), parts, 1, 100, resolution=1)
+    found = tuples(mixed.where("slot IS NOT NULL"), "slot", "source")
+    assert found == list(enumerate(slot_by_slot(weights, 100)))
+    assert not uses_python(mixed)
+
+
+def test_light_sources_keep_their_weights_beside_a_heavy_one(spark):
+    documents = corpus(spark, {"heavy": 200, "a": 8, "b": 50, None: 50})
+    weights = {"heavy": 37, "a": 1.5, "b": 1, None: 0.5}
+    mixed = mix_sources(documents, weights, 1, 400, epochs=2, resolution=10)
+    drawn = rows(mixed.where("slot IS NOT NULL"))
+    assert Counter(row["source"] for row in drawn) == {"heavy": 360, "a": 15, "b": 10, None: 5}
+    assert len({row["slot"] for row in drawn}) == len(drawn)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in drawn)

@@ -6,7 +6,8 @@ After any ``t`` slots the source has then had more than ``w * t - 1`` blocks and
 ``w * t + 1``. See Baruah et al., "Proportionate Progress" (1996).
 
 With whole shares the schedule repeats, so one cycle is worked out and every block finds its slot
-by arithmetic. Only built-in Spark functions are used.
+by arithmetic. Sources too light for a slot in every cycle share a lane, whose turns are dealt out
+by the same rule, to each source by its own weight. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.binding import let
+from wardlight.llm.deadlines import assign_turns
 from wardlight.session import materialize, measured
 
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
 RESOLUTION = 3600
+_SHARED = "small"
 
 Weights = Mapping[str | None, float] | DataFrame
 
@@ -35,21 +38,23 @@ def mix_sources(
     source: str = "source",
     shuffle_by: Sequence[Column | str] = ("doc_id",),
     round_up: bool = False,
+    as_quotas: bool = False,
 ) -> DataFrame:
     """Give every document its place in a mix of the sources.
 
     ``weights`` maps sources to weights on any scale, or is a frame of these two columns. They are
-    rounded to ``resolution`` parts, to the nearest or with ``round_up`` to the next, and sources
-    that weigh less than one part are scheduled together as one. Null is a source like any other. A
+    rounded to ``resolution`` parts, to the nearest or with ``round_up`` to the next. Sources that
+    weigh less than one part are not rounded. They share a lane of enough whole parts, and each
+    stays within one block of its own share of that lane's slots. Null is a source like any other. A
     source's documents are taken in the order of a hash of ``shuffle_by``, ``epochs`` times over, in
-    blocks of ``block_size``; repeated rows each get a place. A source that has run out leaves its
-    slots empty, so the others keep their ratios. The mix ends after ``slots`` slots, or else when
-    all have run out.
+    blocks of ``block_size``; repeated rows each get a place. With ``as_quotas`` a source runs out
+    after as many blocks as it weighs. A source that has run out leaves its slots empty, so the
+    others keep their ratios. The mix ends after ``slots`` slots, or else when all have run out.
 
-    Adds, or replaces, the columns ``weight`` (as rounded), ``epoch``, ``block``, ``release``,
+    Adds, or replaces, the columns ``weight`` (as scheduled), ``epoch``, ``block``, ``release``,
     ``deadline``, ``slot`` and ``position``, which orders the mix. A document that is not drawn,
-    because the mix ends first or its source has no positive weight, gets one row without a slot
-    and position.
+    because the mix or its quota ends first or its source has no positive weight, gets one row
+    without a slot and position.
     """
     if min(block_size, epochs, resolution) < 1:
         raise ValueError("block_size, epochs and resolution must be positive")
@@ -59,29 +64,47 @@ def mix_sources(
         F.struct("*").dropFields(*SCHEDULE_COLUMNS).alias("document"),
         _lane_name(F.col(source)).alias("name"),
         F.xxhash64(*shuffle_by).alias("draw"),
-    ).join(lanes.select("name", "lane"), "name", "left")
-    ranked = _rank(rows.withColumn("lane", F.coalesce("lane", F.lit("unweighted"))))
+    )
+    ranked = _rank(rows).join(lanes, "name", "left")
 
-    index = F.col("epoch") * F.col("lane_size") + F.col("rank")
+    index = F.col("epoch") * F.col("source_size") + F.col("rank")
     block, share, length = F.col("block"), F.col("share"), F.col("cycle_length")
     # A cycle has at most 2 * resolution + 1 rows.
     blocks = (
         ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("block", _floor_div(index, F.lit(block_size)))
         .join(F.broadcast(cycle.where("turn = 0").drop("turn", "offset")), "lane", "left")
-        .withColumn("turn", block % share)
-        .join(F.broadcast(cycle.select("lane", "turn", "offset")), ["lane", "turn"], "left")
     )
-    slot = _floor_div(block, share) * length + F.col("offset")
+
+    # The turns of its lane, from ``first`` to before ``due``, that a block may take.
+    shared, weight = F.col("lane") == _SHARED, F.col("weight")
+    lane_weight = share * F.col("total") / resolution
+    first = F.when(shared, F.floor(block * lane_weight / weight)).otherwise(block)
+    due = F.when(shared, F.ceil((block + 1) * lane_weight / weight)).otherwise(block + 1)
+    release, deadline = _release(first, share, length), _deadline(due - 1, share, length)
+    wanted = block < weight if as_quotas else F.lit(True)
+    if slots is not None:
+        wanted &= release < slots
+
+    turn = block
+    if not lanes.where(shared).isEmpty():
+        waiting = blocks.where(shared & wanted & (index % block_size == 0))
+        windows = waiting.select("name", "block", first.alias("release"), due.alias("deadline"))
+        blocks = blocks.join(assign_turns(windows), ["name", "block"], "left")
+        turn = F.when(shared, F.col("turn")).otherwise(block)
+    blocks = blocks.withColumns({"cycle": _floor_div(turn, share), "turn": turn % share}).join(
+        F.broadcast(cycle.select("lane", "turn", "offset")), ["lane", "turn"], "left"
+    )
+    slot = F.when(wanted, F.col("cycle") * length + F.col("offset"))
     if slots is not None:
         slot = F.when(slot < slots, slot)
     return blocks.select(
         "document.*",
-        (share / length).alias("weight"),
+        (F.when(shared, F.col("parts")).otherwise(share) / length).alias("weight"),
         "epoch",
         "block",
-        _release(block, share, length).alias("release"),
-        _deadline(block, share, length).alias("deadline"),
+        release.alias("release"),
+        deadline.alias("deadline"),
         slot.alias("slot"),
         (slot * block_size + index % block_size).alias("position"),
     ).where("slot IS NOT NULL OR epoch = 0")
@@ -93,19 +116,16 @@ def balance_sources(
     """Mix with target weights that damp oversized sources, and repeat nothing.
 
     A source of up to the average size weighs as much as it holds, and is drawn whole. One of ``k``
-    times that size weighs ``k ** exponent`` times the average, and the rest of it is not drawn. The
-    result is that of ``mix_sources``.
+    times that size weighs ``k ** exponent`` times the average, rounded up to whole blocks, and the
+    rest of it is not drawn. However many sources there are, each stays within one block of its
+    exact weight. The result is that of ``mix_sources``.
     """
     sizes = materialize(documents.select(F.col(source).alias("source")).groupBy("source").count())
     average = sizes.agg(F.avg("count")).first()[0] or 1.0
     wanted = F.least("count", average * F.pow(F.col("count") / average, exponent))
     weights = sizes.select("source", F.ceil(wanted / block_size).alias("weight"))
-    blocks = weights.agg(F.sum("weight")).first()[0] or 0
-    # With shares rounded up, ``blocks / RESOLUTION`` cycles hold all that any source should give.
-    shares = _shares(_lanes(weights, RESOLUTION), round_up=True)
-    cycle_length = shares.agg(F.sum("share")).first()[0] or 0
-    slots = -(-blocks * cycle_length // RESOLUTION)
-    return mix_sources(documents, weights, block_size, slots, source=source, round_up=True)
+    # With a single part all sources share one lane, where no weight is rounded.
+    return mix_sources(documents, weights, block_size, resolution=1, source=source, as_quotas=True)
 
 
 def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
@@ -125,15 +145,18 @@ def _lanes(weights: DataFrame, resolution: int) -> DataFrame:
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     named = usable.groupBy(_lane_name(F.col("source")).alias("name"))
     total = usable.agg(F.sum("weight")).first()[0] or 1.0
-    sources = named.agg((F.sum("weight") * resolution / total).alias("parts"))
-    lane = F.when(F.col("parts") >= 1, F.col("name")).otherwise("small")
+    sources = named.agg(F.sum("weight").cast("double").alias("weight")).withColumns(
+        {"total": F.lit(float(total)), "parts": F.col("weight") * resolution / float(total)}
+    )
+    lane = F.when(F.col("parts") >= 1, F.col("name")).otherwise(_SHARED)
     return measured(sources.withColumn("lane", lane))
 
 
 def _shares(lanes: DataFrame, round_up: bool) -> DataFrame:
     """The whole number of slots that each lane has in a cycle."""
     parts = F.round(F.sum("parts"), 9)
-    share = F.greatest(F.lit(1), F.ceil(parts) if round_up else F.round(parts))
+    upwards = F.lit(round_up) | (F.col("lane") == _SHARED)
+    share = F.greatest(F.lit(1), F.when(upwards, F.ceil(parts)).otherwise(F.round(parts)))
     return lanes.groupBy("lane").agg(share.cast("bigint").alias("share"))
 
 
@@ -179,22 +202,22 @@ def _earliest_deadline_first(lanes: Column, length: Column) -> Column:
 
 
 def _rank(rows: DataFrame) -> DataFrame:
-    """Number each lane's rows by ``draw``, from 0, and add the ``lane_size``.
+    """Number each source's rows by ``draw``, from 0, and add the ``source_size``.
 
-    A lane is split into ranges of the draw, which are numbered apart and shifted by the sizes of
+    A source is split into ranges of the draw, which are numbered apart and shifted by the sizes of
     the ranges before them. How many ranges there are does not change the result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.withColumn("range", F.shiftright("draw", 62 - partitions.bit_length()))
-    lane, sizes = Window.partitionBy("lane"), rows.groupBy("lane", "range").count()
+    source, sizes = Window.partitionBy("name"), rows.groupBy("name", "range").count()
     ranges = sizes.select(
-        "lane",
+        "name",
         "range",
-        (F.sum("count").over(lane.orderBy("range")) - F.col("count")).alias("before"),
-        F.sum("count").over(lane).alias("lane_size"),
+        (F.sum("count").over(source.orderBy("range")) - F.col("count")).alias("before"),
+        F.sum("count").over(source).alias("source_size"),
     )
-    place = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw"))
-    return rows.join(ranges, ["lane", "range"]).withColumn("rank", F.col("before") + place - 1)
+    place = F.row_number().over(Window.partitionBy("name", "range").orderBy("draw"))
+    return rows.join(ranges, ["name", "range"]).withColumn("rank", F.col("before") + place - 1)
 
 
 def _release(block: Column, share: Column, length: Column) -> Column:
