@@ -85,3 +85,17 @@ def test_weights_from_labelled_pages_carry_over_to_new_ones(spark):
     pages = frame(spark, "html string, truth string", new).withColumn("text", F.lit(1))
     found = tuples(extract_main_text(pages, weights), "text", "truth")
     assert len(found) == 21 and all(text == truth for text, truth in found)
+
+
+def test_the_mark_teaches_the_weights_but_does_not_decide_the_region(spark):
+    def marked(seed):
+        html = anonymous_page(seed)[0]
+        return (html.replace("<div><h2>", "<article><h2>").replace("</p></div>", "</p></article>"),)
+
+    weights = learn_weights(frame(spark, "html string", list(map(marked, range(30)))))
+    story, rest, teaser = words(1, 600), words(2, 500), words(3, 8)
+    continued = f"<article><p>{story}</p></article><article><p>{rest}</p></article>"
+    assert main_text(continued, weights) == f"{story}\n\n{rest}"
+    links = "<li><a href='/'>more</a></li>" * 6
+    teased = f"<div><p>{story}</p></div><ul>{links}</ul><article><p>{teaser}</p></article>"
+    assert main_text(teased, weights) == story

@@ -30,7 +30,10 @@ _MIN_OCCURRENCES = 20
 
 
 def default_weights() -> Weights:
-    """The weights of kinds of token that the labelled pages show too rarely."""
+    """Weights for use without training, which trust a page's mark.
+
+    Training takes only those for ``ANYWHERE``, for kinds that the labelled pages show too rarely.
+    """
     tags = dict.fromkeys(BLOCKS, -_STRONGEST) | dict.fromkeys([*TEXT_BLOCKS, INLINE, "br"], -0.1)
     tags |= {"a": -1.0, OTHER: -1.0}
     places = {
@@ -45,39 +48,39 @@ def learn_weights(pages: DataFrame, html: str = "html", label: str | None = None
     """Naive Bayes log-odds of each kind of token, counted over all labelled pages.
 
     The column ``label`` holds a page's true main text. Where there is none, a page that marks its
-    article labels itself, and other pages are left out. Every page also counts as if it had no
-    such mark, which teaches the weights for pages without. Words are kept positive and tags
-    negative.
+    article labels itself, and other pages are left out. The mark is only the label: a kind gets the
+    same weight in every place, so the mark does not decide the region. Words are kept positive and
+    tags negative.
     """
 
     def count(sources: pa.Array, truths: pa.Array) -> list:
-        counts: Counter[tuple[str, str, bool]] = Counter()
+        counts: Counter[tuple[str, bool]] = Counter()
         for source, truth in zip(sources.to_pylist(), truths.to_pylist()):
             page = Page(source)
-            for (place, kind, amount), content in zip(_features(page), _labels(page, truth)):
-                counts[place, kind, content] += amount
-        return [*([key[n] for key in counts] for n in range(3)), list(counts.values())]
+            for (_, kind, amount), content in zip(_features(page), _labels(page, truth)):
+                counts[kind, content] += amount
+        return [*([key[n] for key in counts] for n in range(2)), list(counts.values())]
 
     truth = F.col(label) if label else F.lit(None)
     labelled = pages.select(F.col(html).alias("html"), truth.cast("string").alias("truth"))
-    partial = map_blocks(labelled, count, "place string, kind string, content boolean, n bigint")
-    counts: Counter[tuple[str, str, bool]] = Counter()
+    partial = map_blocks(labelled, count, "kind string, content boolean, n bigint")
+    counts: Counter[tuple[str, bool]] = Counter()
     totals: Counter[bool] = Counter()
     # There are a few hundred combinations at most.
-    for place, kind, content, n in partial.groupBy("place", "kind", "content").sum("n").collect():
+    for kind, content, n in partial.groupBy("kind", "content").sum("n").collect():
         totals[content] += n
-        for counted_as in {place, ANYWHERE}:
-            counts[counted_as, kind, content] += n
+        counts[kind, content] += n
 
-    weights = dict(default_weights())
+    defaults = default_weights()
+    weights = {kind: w for (place, kind), w in defaults.items() if place == ANYWHERE}
     share = (totals[True] + 1) / (totals.total() + 2)
-    for place, kind in weights:
-        content, other = counts[place, kind, True], counts[place, kind, False]
+    for kind in weights:
+        content, other = counts[kind, True], counts[kind, False]
         if content + other >= _MIN_OCCURRENCES:
             log_odds = math.log((content / share + 1) / (other / (1 - share) + 1))
             sign = 1 if kind in (WORD, LINK_WORD) else -1
-            weights[place, kind] = sign * min(max(sign * log_odds, _WEAKEST), _STRONGEST)
-    return weights
+            weights[kind] = sign * min(max(sign * log_odds, _WEAKEST), _STRONGEST)
+    return {(place, kind): weights[kind] for place, kind in defaults}
 
 
 def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") -> DataFrame:
