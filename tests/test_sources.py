@@ -112,6 +112,58 @@ def test_user_exports(spark, tmp_path, header):
     ]
 
 
+def export(root: Path, user: str, day: int = 4) -> None:
+    folder = root / f"user_name={user}" / f"log_day=2024-03-{day:02}"
+    folder.mkdir(parents=True)
+    (folder / "part.csv").write_text(f"day\n{day}\n{day}\n")
+
+
+def test_only_the_exports_of_listed_users_are_listed(spark, tmp_path):
+    export(tmp_path, "ana")
+    # A damaged folder name, made up for the test: listing it would fail the read.
+    damaged = tmp_path / "user_name=bo" / "log_day=never"
+    damaged.mkdir(parents=True)
+    (damaged / "part.csv").write_text("day\n0\n")
+    users = frame(spark, "user_name string", [("ana",), ("absent",)])
+    records = files.read_user_exports(spark, str(tmp_path), users, "day int")
+    assert tuples(records) == [("ana", 4, at().date())] * 2
+    nothing = files.read_user_exports(spark, str(tmp_path), users.limit(0), "day int")
+    assert nothing.isEmpty() and nothing.columns == ["user_name", "day", "log_day"]
+
+
+def test_many_small_exports_share_few_tasks(spark, tmp_path):
+    context, settings = spark.sparkContext, spark.conf.getAll
+    names = [f"user{number}" for number in range(40 * context.defaultParallelism)]
+    for name in names:
+        export(tmp_path, name)
+    users = frame(spark, "user_name string", [(name,) for name in names])
+    context.setLocalProperty("spark.jobGroup.id", "small exports")
+    try:
+        found = rows(files.read_user_exports(spark, str(tmp_path), users, "day int"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 2 * len(names)
+    assert spark.conf.getAll == settings
+
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup("small exports"))
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages if stage) < len(names) / 2
+
+
+@pytest.mark.parametrize("users_per_scan", [1, 3, 4])
+def test_exports_are_whole_in_any_number_of_scans(spark, tmp_path, users_per_scan):
+    root = tmp_path / "exports [a], b+"
+    owners = {"ana": "ana", "007": "007", "svc%2Fetl": "svc/etl", "é +}": "é +}"}
+    for name in (*owners, "unlisted"):
+        export(root, name, 4)
+        export(root, name, 5)
+    users = frame(spark, "user_name string", [(name,) for name in (*owners.values(), "absent")])
+    records = files.read_user_exports(spark, str(root), users, "day int", True, users_per_scan)
+    days = [(4, at().date()), (5, at(days=1).date())] * 2
+    assert tuples(records) == sorted((name, *day) for name in owners.values() for day in days)
+
+
 def test_input_may_be_split_into_folders_by_any_column(spark, run):
     for number, site in enumerate(["north", "south"]):
         deliver(Path(run.input) / f"site={site}" / "hour=1", "service_log", [login(number, at())])

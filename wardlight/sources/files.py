@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timedelta
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlight.functions.times import DAY, EPOCH, HOUR, MINUTE
+from wardlight.session import overridden, scratch_folder, side_by_side
 from wardlight.sources.folders import Folder, escape_glob
 
 # The fields that a path template can use: how each is printed, and how often it can change.
@@ -23,6 +27,12 @@ TEMPLATE_FIELDS = {
 _PLACEHOLDER = re.compile(r"\$\{([^}]*)\}")
 _FIELD = re.compile("|".join(TEMPLATE_FIELDS))
 
+_USER_FOLDER = "user_name="
+# Every file gets a buffer of its own, by default of a million characters.
+_CSV_BUFFER_CHARS = 1 << 15
+# Enough to keep the cores busy while the next scan is planned.
+_SCANS_AT_ONCE = 3
+
 
 def stream_log_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -77,18 +87,56 @@ def read_dated_folders(
     return located.join(F.broadcast(times), "folder").select("folder_time", "line")
 
 
+def _user_folders(parent: Folder, users: DataFrame) -> list[str]:
+    """The paths of those folders in ``parent`` that belong to a listed ``user_name``."""
+    names = (name for name in parent.names() if name.startswith(_USER_FOLDER))
+    owners = [(name, unquote(name.removeprefix(_USER_FOLDER))) for name in names]
+    present = parent.spark.createDataFrame(owners, "folder string, user_name string")
+    listed = present.join(users.select("user_name").distinct(), "user_name", "left_semi")
+    return sorted(escape_glob(f"{parent.path}/{row.folder}") for row in listed.collect())
+
+
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """One listing task per core rather than per folder, and up to 256 files in a reading task.
+
+    More files would cost memory, because a task keeps the parser of each until it ends.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+
+
 def read_user_exports(
-    spark: SparkSession, root: str, users: DataFrame, schema: str, header: bool = True
+    spark: SparkSession,
+    root: str,
+    users: DataFrame,
+    schema: str,
+    header: bool = True,
+    users_per_scan: int = 2000,
 ) -> DataFrame:
     """The CSV records under ``user_name=<user>/log_day=<date>`` for the listed ``user_name``s.
 
-    Spark prunes the folders by the join, and a listed user without a folder gives nothing.
+    A listed user without a folder gives nothing, and no other user's folder is listed or opened.
+    Spark keeps an index of all files of a scan in memory, so the records are imported for
+    ``users_per_scan`` users at a time, into a table in the shared scratch space.
     """
-    records = spark.read.csv(
-        root,
-        schema=f"{schema}, user_name string, log_day date",
-        header=header,
-        multiLine=True,
-        escape='"',
-    )
-    return records.join(users.select("user_name").distinct(), "user_name", "left_semi")
+    parent = Folder(spark, root)
+    folders = _user_folders(parent, users)
+    layout = StructType.fromDDL(f"user_name string, {schema}, log_day date")
+    if not folders:
+        return spark.createDataFrame([], layout)
+    table = scratch_folder(spark, "imported")
+
+    def store(lane: int) -> None:
+        for first in range(0, len(folders), users_per_scan)[lane::_SCANS_AT_ONCE]:
+            reader = spark.read.options(basePath=parent.path, inputBufferSize=_CSV_BUFFER_CHARS)
+            share = folders[first : first + users_per_scan]
+            records = reader.csv(share, schema=layout, header=header, multiLine=True, escape='"')
+            records.write.parquet(f"{table}/{first}")
+
+    with overridden(spark, _small_file_settings(spark)):
+        side_by_side(spark, (partial(store, lane) for lane in range(_SCANS_AT_ONCE)))
+        return spark.read.schema(layout).parquet(table, recursiveFileLookup=True)

@@ -32,6 +32,13 @@ class Folder:
         """Whether the path is a single file after all."""
         return self._files.isFile(self._resolve(""))
 
+    def names(self) -> list[str]:
+        """The names of the folder's own entries, fetched at once however many there are."""
+        jvm, found = self.spark._jvm, self._files.listStatus(self._resolve(""))
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.rpartition("/")[2] for path in listed.mkString("\0").split("\0") if path]
+
     def matching(self, pattern: str) -> list[str]:
         """The relative names of the entries that match a wildcard pattern."""
         found = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
