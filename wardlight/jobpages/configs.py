site_alert_outbox: read and parse each monitor's input once

Symptom: The monitors read the audit log three times, the service log six times and the job pages twice, and went over several of their own results more than once.
Evidence: At sf0.01 a run read 258,529 rows in 377 stages, 137 of them scans. At sf0.1 it had read 2,350,271 rows when it was stopped at 1,508 MB in Spark's driver, so there is no earlier figure for larger input.
Fix: One stored parse feeds events, rejects and upload steps. Metric matches are kept by window kind, so each kind reads only its own. Count windows number their rows once, and throttles count while they store.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3373 -> 3172 s, shuffle 8.96 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.71 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 1367 -> 738 MB; at 6 GB of input CPU 17589 -> 12268 s, shuffle 96.04 -> 61.85 GB, spill 6.32 -> 2.06 GB, read 30.07 -> 17.16 GB, longest task 58 -> 60 s, peak JVM execution memory of a task 1107 -> 1309 MB; with hot keys, at 1 GB of input CPU 3520 -> 2716 s, shuffle 8.94 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.70 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 1367 -> 738 MB.

@@ -61,14 +61,18 @@ def _html_properties(body: Column) -> Column:
     )
 
 
-def parse_config_pages(pages: DataFrame) -> Parsed:
-    """The array of ``(key, value)`` ``properties`` on every usable XML or HTML page."""
+def parse_config_pages(pages: DataFrame, once: bool = False) -> Parsed:
+    """The array of ``(key, value)`` ``properties`` on every usable XML or HTML page.
+
+    With ``once``, usable pages and rejects come from one materialised pass.
+    """
     body, is_xml = F.col("body"), F.col("kind") == "conf_xml"
-    usable, rejects = split_unusable(
+    return split_unusable(
         pages_of_jobs(pages, "conf_xml", "conf_html"),
         F.when(is_xml, _xml_properties(body)).otherwise(_html_properties(body)),
+        [*JOB, "fetch_id", F.col("content").alias("properties")],
+        once,
     )
-    return Parsed(usable.select(*JOB, "fetch_id", F.col("content").alias("properties")), rejects)
 
 
 def first_configs(configs: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from wardlight.jobpages import sql_text
 from wardlight.jobpages.sql_text import BLOCK_SIGN, STAR
 from wardlight.jobpages.status import JOB
 from wardlight.session import materialize
-from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
+from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_typed
 
 
 def _is_stored(source: Column) -> Column:
@@ -22,10 +22,11 @@ def _resource(table: Column | str, column: Column | str) -> Column:
     return F.concat_ws("/", F.lit(""), "database", table, column).alias("resource")
 
 
-def outline_statements(statements: DataFrame) -> Parsed:
+def outline_statements(statements: DataFrame, once: bool = False) -> Parsed:
     """Add each statement's ``command``, its ``branches`` and the stored ``tables`` that they name.
 
     A branch is one flat query, ``(block, text, sources)``; the statement's own block comes last.
+    With ``once``, outlines and rejects come from one materialised pass.
     """
 
     def of_block(block: Column, number: Column) -> Column:
@@ -52,10 +53,9 @@ def outline_statements(statements: DataFrame) -> Parsed:
         unbalanced_parentheses=blocks.isNull(),
         no_table=F.size("tables") == 0,
     )
-    usable, rejects = split_rejects(
-        outlined.withColumn("tables", tables), reason, statements.columns
-    )
-    return Parsed(usable.drop("statement", "_words", "_blocks", "_defined"), rejects)
+    outlined = outlined.withColumn("tables", tables)
+    typed = outlined.drop("statement", "_words", "_blocks", "_defined").columns
+    return split_typed(outlined, reason, statements.columns, typed, once)
 
 
 def accesses(outlines: DataFrame) -> DataFrame:

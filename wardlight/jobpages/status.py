@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from wardlight.functions.documents import (
 from wardlight.functions.numbers import parse_integer
 from wardlight.functions.times import MINUTE, from_epoch_millis, shifted
 from wardlight.operators.ranking import earliest_per_key, latest_per_key
-from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
+from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_typed
 
 JOB = ["site", "job_id"]
 
@@ -43,10 +45,15 @@ def pages_of_jobs(pages: DataFrame, *kinds: str) -> DataFrame:
     return pages.where(F.col("kind").isin(*kinds) & F.col("job_id").isNotNull())
 
 
-def split_unusable(pages: DataFrame, content: Column) -> Parsed:
-    """Add each page's ``content``, and set aside the pages where it is null."""
+def split_unusable(
+    pages: DataFrame, content: Column, typed: Sequence[Column | str] = ("*",), once: bool = False
+) -> Parsed:
+    """Add each page's ``content``, and set aside the pages where it is null.
+
+    ``typed`` and ``once`` are those of :func:`~wardlight.sources.parsed.split_typed`.
+    """
     reason = first_reason(empty_page=is_blank(F.col("body")), unreadable_page=F.isnull("content"))
-    return split_rejects(computed_once(pages, content=content), reason, pages.columns)
+    return split_typed(computed_once(pages, content=content), reason, pages.columns, typed, once)
 
 
 def _members(document: Column | str, *names: str) -> Column:

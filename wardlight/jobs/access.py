@@ -39,7 +39,12 @@ def monitor_hdfs_audit(
     monitor = PolicyMonitor(run, HDFS, policies)
     declared = commands.read_patterns(Folder(run.spark, patterns).read_text()) if patterns else []
     known = [*commands.STANDARD_PATTERNS, *declared]
-    sequences = [Reassembly(run, pattern) for pattern in commands.of_several_steps(known)]
+    several = commands.of_several_steps(known)
+    sequences = [Reassembly(run, pattern) for pattern in several]
+    # Sequences pick their events by the text of the line, so those that they may pick keep it.
+    searched = [text for pattern in several for text in pattern.mentions or [""]]
+    line = F.when(hdfs_audit.mentions_any(*searched), F.col("line")).alias("line")
+    keep = ["line_id", "site", "received_at", line]
 
     def tagged(events: DataFrame) -> DataFrame:
         sensitivity = read_table(run.spark, rules, "sensitivity_rules")
@@ -48,17 +53,17 @@ def monitor_hdfs_audit(
         )
 
     def process(lines: DataFrame, batch_id: int) -> None:
+        events, rejects = hdfs_audit.parse_audit_lines(spread(lines), keep, once=True)
         parts = []
 
         def reassemble(sequence: Reassembly) -> None:
-            sequence.advance(lines, batch_id)
+            sequence.advance(events, batch_id)
             if sequence.has_changes(batch_id):
                 parts.append(tagged(sequence.added(batch_id).drop("last_id")))
 
         with meanwhile(run.spark, *(partial(reassemble, each) for each in sequences)):
-            with monitor.quarantining(hdfs_audit.parse_audit_lines(lines).rejects, batch_id):
-                events = hdfs_audit.parse_audit_lines(spread(lines)).rows
-                logged = tagged(commands.with_user_commands(events, patterns=known))
+            with monitor.quarantining(rejects, batch_id):
+                logged = tagged(commands.with_user_commands(events.drop("line"), patterns=known))
                 matcher = monitor.matcher()
         undone = union_all(each.withdrawn(batch_id) for each in sequences)
         monitor.raise_alerts(union_all([logged, *parts]), batch_id, undone, matcher)
@@ -69,7 +74,7 @@ def monitor_hdfs_audit(
 
 def _hbase_step(run: StreamRun, monitor: PolicyMonitor, rules: str) -> Sink:
     def process(lines: DataFrame, batch_id: int) -> None:
-        events, rejects = parse_hbase_lines(hbase_lines(lines))
+        events, rejects = parse_hbase_lines(hbase_lines(lines), once=True)
         with monitor.quarantining(rejects, batch_id):
             patterns = read_table(run.spark, rules, "sensitivity_rules")
             monitor.raise_alerts(tagging.tag_hbase_events(events, patterns), batch_id)
@@ -79,9 +84,9 @@ def _hbase_step(run: StreamRun, monitor: PolicyMonitor, rules: str) -> Sink:
 
 def _security_step(monitor: PolicyMonitor) -> Sink:
     def process(lines: DataFrame, batch_id: int) -> None:
-        events, rejects = parse_security_lines(security_lines(lines))
+        events, rejects = parse_security_lines(security_lines(lines), once=True)
         with monitor.quarantining(rejects, batch_id):
-            monitor.raise_alerts(materialize(events), batch_id)
+            monitor.raise_alerts(events, batch_id)
 
     return process
 
@@ -107,12 +112,12 @@ def monitor_json_stream(
     monitor = PolicyMonitor(run, Application.of_json_events(schema), policies)
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        events, rejects = parse_json_lines(lines, schema)
+        events, rejects = parse_json_lines(lines, schema, once=True)
         events = schema.with_time(events)
         if "user_name" not in events.columns:
             events = events.withColumn("user_name", F.lit(NOT_AVAILABLE))
         with monitor.quarantining(rejects, batch_id):
-            monitor.raise_alerts(materialize(events), batch_id)
+            monitor.raise_alerts(events, batch_id)
 
     run.each_batch(schema.lines(run.read("service_log")), process)
     return monitor.alerts.read()

@@ -62,18 +62,18 @@ def _store_accesses(
 ) -> DataFrame:
     jobs = ChangeLog(pages.sparkSession, f"{output}/hive_jobs", JOB)
     accesses = ChangeLog(pages.sparkSession, f"{output}/{name}", [*JOB, "resource"], "ts")
-    usable, rejects = configs.parse_config_pages(pages)
+    usable, rejects = configs.parse_config_pages(pages, once=True)
     with quarantining(rejects, f"{output}/quarantine"):
         jobs.merge(usable, configs.first_statement_configs)
 
-    def outlined(job_configs: DataFrame) -> Parsed:
-        return hive_access.outline_statements(configs.hive_statements(job_configs))
+    def outlined(job_configs: DataFrame, once: bool = False) -> Parsed:
+        return hive_access.outline_statements(configs.hive_statements(job_configs), once)
 
     view = RowView(lambda job_configs: resolve(outlined(job_configs).rows))
     for batch_id in accesses.batches_behind(jobs):
-        unsupported = outlined(jobs.added(batch_id)).rejects
+        outlines, unsupported = outlined(jobs.added(batch_id), once=True)
         with quarantining(unsupported, f"{output}/unsupported_statements", batch_id):
-            view.refresh(jobs, accesses, batch_id)
+            view.refresh(jobs, accesses, batch_id, new=resolve(outlines))
     return accesses.read()
 
 

@@ -22,7 +22,7 @@ from wardlight.policies.definitions import ACTIVE
 from wardlight.session import materialize, meanwhile, side_by_side
 from wardlight.sources.folders import Folder
 from wardlight.sources.inputs import read_table
-from wardlight.sources.tables import ChangeLog
+from wardlight.sources.tables import AppendTable, ChangeLog
 from wardlight.streaming.routing import Sink
 from wardlight.streaming.runner import StreamRun
 from wardlight.streaming.views import Derived, View
@@ -138,6 +138,17 @@ def evaluate_metric_rules(run: StreamRun, rules: str) -> DataFrame:
     return _run_metric_rules(run, rules).read()
 
 
+def _split_by_kind(journal: AppendTable) -> AppendTable:
+    """The journal with a folder per kind of window, so that each kind reads only its own matches.
+
+    One that has been written to keeps the layout that it has.
+    """
+    spark, path = journal.spark, journal.folder.path
+    if journal.exists():
+        return AppendTable.open(spark, path)
+    return AppendTable(spark, path, journal.key, journal.time, split_by=["window_kind"])
+
+
 def monitor_metric_rules(run: StreamRun, rules: str) -> DataFrame:
     """Raise throttled alerts by a table of metric rules, and keep their status and failures.
 
@@ -145,19 +156,20 @@ def monitor_metric_rules(run: StreamRun, rules: str) -> DataFrame:
     a sliding window, and the last of a batch. The table is read again for every micro-batch.
     """
     key = ["rule_id", "event_id"]
+    time_matches = _split_by_kind(run.journal("time_matches", key))
+    length_matches = run.journal("length_matches", key)
     timed, counted = run.stage("time_hits", key), run.stage("length_windows", key)
     alerts = run.result("metric_alerts", key)
 
     def raise_alerts(matches: DataFrame, batch_id: int) -> None:
-        def advance(name: str, own: DataFrame, view: View, results: ChangeLog) -> None:
-            journal = run.journal(name, key)
+        def advance(journal: AppendTable, own: DataFrame, view: View, results: ChangeLog) -> None:
             journal.append(own, batch_id)
             view.refresh(journal, results, batch_id)
 
         by_length = metric_rules.counts_readings()
         families = [
-            ("time_matches", matches.where(~by_length), metric_rules.time_view(), timed),
-            ("length_matches", matches.where(by_length), metric_rules.length_view(), counted),
+            (time_matches, matches.where(~by_length), metric_rules.time_view(), timed),
+            (length_matches, matches.where(by_length), metric_rules.length_view(), counted),
         ]
         side_by_side(run.spark, (partial(advance, *family) for family in families))
         hits = Derived(metric_rules.all_hits, timed, counted)

@@ -12,7 +12,7 @@ from wardlight.functions.markers import IN_ORDER, cut_at_markers
 from wardlight.functions.patterns import first_group
 from wardlight.functions.text import short_user_name, strip
 from wardlight.functions.times import leading_log_time
-from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
+from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_typed
 
 DEFAULT_NAMESPACE = "default"
 STATUSES = ("allowed", "denied")
@@ -42,8 +42,13 @@ def _qualified_scope(scope: Column, family: Column) -> Column:
     return F.when(family != "", F.concat(namespace, scope, F.lit(":"), family)).otherwise(scope)
 
 
-def parse_hbase_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "site")) -> Parsed:
-    """Read who was allowed or denied which request on which scope."""
+def parse_hbase_lines(
+    lines: DataFrame, keep: Sequence[str] = ("line_id", "site"), once: bool = False
+) -> Parsed:
+    """Read who was allowed or denied which request on which scope.
+
+    With ``once``, events and rejects come from one materialised pass.
+    """
     line = F.col("line")
     cut = cut_at_markers(lines, line, LAYOUT)
     header = F.col("_header")
@@ -58,11 +63,10 @@ def parse_hbase_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "site"
         unreadable_time=F.isnull("ts"),
         unknown_layout=~F.col(IN_ORDER) | F.isnull("status") | F.isnull("_context"),
     )
-    readable, rejects = split_rejects(located, reason, lines.columns)
     values = computed_once(
-        readable, **{name: _context_value(name) for name in ("user", "action", "scope", "family")}
+        located, **{name: _context_value(name) for name in ("user", "action", "scope", "family")}
     )
-    events = values.select(
+    typed = [
         *keep,
         "ts",
         short_user_name(F.col("user")).alias("user_name"),
@@ -71,5 +75,5 @@ def parse_hbase_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "site"
         "action",
         _qualified_scope(F.col("scope"), F.col("family")).alias("scope"),
         "status",
-    )
-    return Parsed(events, rejects)
+    ]
+    return split_typed(values, reason, lines.columns, typed, once)

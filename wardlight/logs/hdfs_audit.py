@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.binding import computed_once
@@ -14,7 +14,7 @@ from wardlight.functions.markers import IN_ORDER, cut_at_markers
 from wardlight.functions.patterns import matches_whole
 from wardlight.functions.text import short_user_name, strip
 from wardlight.functions.times import leading_log_time
-from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
+from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_typed
 
 # The parts of an audit line, in order, each with the marker that ends it.
 LAYOUT = {
@@ -31,11 +31,14 @@ EVENT_COLUMNS = ["line_id", "site", "ts", "user_name", "host", "cmd", "src", "ds
 
 
 def parse_audit_lines(
-    lines: DataFrame, keep: Sequence[str] = ("line_id", "site", "received_at")
+    lines: DataFrame,
+    keep: Sequence[Column | str] = ("line_id", "site", "received_at"),
+    once: bool = False,
 ) -> Parsed:
     """Read lines that start with a real time and hold all markers in order.
 
     A value is whatever lies between its marker and the next, so paths may contain spaces.
+    With ``once``, events and rejects come from one materialised pass.
     """
     line = F.col("line")
     located = cut_at_markers(computed_once(lines, ts=leading_log_time(line)), line, LAYOUT)
@@ -44,8 +47,7 @@ def parse_audit_lines(
         unreadable_time=F.isnull("ts"),
         missing_or_misplaced_field=~F.col(IN_ORDER),
     )
-    readable, rejects = split_rejects(located, reason, lines.columns)
-    events = readable.select(
+    typed = [
         *keep,
         "ts",
         short_user_name(F.col("_principal")).alias("user_name"),
@@ -54,8 +56,8 @@ def parse_audit_lines(
         F.nullif(strip("_src"), F.lit("null")).alias("src"),
         F.nullif(strip("_dst"), F.lit("null")).alias("dst"),
         matches_whole(F.col("_allowed"), r"\s*true\s*", ignore_case=True).alias("allowed"),
-    )
-    return Parsed(events, rejects)
+    ]
+    return split_typed(located, reason, lines.columns, typed, once)
 
 
 def audit_events(lines: DataFrame, *columns: str) -> DataFrame:
@@ -64,13 +66,19 @@ def audit_events(lines: DataFrame, *columns: str) -> DataFrame:
     return (events.select("line_id", *columns) if columns else events).distinct()
 
 
+def mentions_any(*texts: str) -> Column:
+    """Whether the ``line`` holds one of the texts, if any are given."""
+    return reduce(or_, (F.col("line").contains(text) for text in texts or [""]))
+
+
 def events_mentioning(lines: DataFrame, *texts: str) -> DataFrame:
     """The events of the lines that hold one of the texts, if any are given.
 
-    Searching a line is much cheaper than parsing it, so only the lines found are parsed.
+    Searching a line is much cheaper than parsing it, so only the lines found are parsed, and none
+    if they come with their event's columns already.
     """
-    mentions = reduce(or_, (F.col("line").contains(text) for text in texts or [""]))
-    return parse_audit_lines(lines.where(mentions)).rows
+    found = lines.where(mentions_any(*texts))
+    return found if set(EVENT_COLUMNS) <= set(lines.columns) else parse_audit_lines(found).rows
 
 
 def command_events(lines: DataFrame, *commands: str) -> DataFrame:

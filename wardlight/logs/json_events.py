@@ -14,7 +14,7 @@ from wardlight.functions.documents import decode_json
 from wardlight.functions.numbers import parse_decimal, parse_integer
 from wardlight.functions.text import NOT_AVAILABLE
 from wardlight.functions.times import from_epoch_millis
-from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
+from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_typed
 
 # The types that a field can have, and what stands in for a missing value of each.
 TYPE_DEFAULTS = {
@@ -109,17 +109,22 @@ def _scalar_text(value: Column) -> Column:
 
 
 def parse_json_lines(
-    lines: DataFrame, schema: EventSchema, keep: Sequence[str] = ("line_id", "site", "received_at")
+    lines: DataFrame,
+    schema: EventSchema,
+    keep: Sequence[str] = ("line_id", "site", "received_at"),
+    once: bool = False,
 ) -> Parsed:
-    """Read lines that are a JSON object: drop undeclared members and default the unusable ones."""
+    """Read lines that are a JSON object: drop undeclared members and default the unusable ones.
+
+    With ``once``, events and rejects come from one materialised pass.
+    """
     line = F.col("line")
     members = {field.name: field.member or field.name for field in schema.fields}
     declared = ", ".join(f"`{member}` variant" for member in dict.fromkeys(members.values()))
     decoded = computed_once(lines, _object=decode_json(line, f"struct<{declared}>"))
     reason = first_reason(empty_message=is_blank(line), not_a_json_object=F.isnull("_object"))
-    readable, rejects = split_rejects(decoded, reason, lines.columns)
     typed = [
         _conformed(F.col("_object")[members[field.name]], field).alias(field.name)
         for field in schema.fields
     ]
-    return Parsed(readable.select(*keep, *typed), rejects)
+    return split_typed(decoded, reason, lines.columns, [*keep, *typed], once)

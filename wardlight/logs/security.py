@@ -11,7 +11,7 @@ from wardlight.functions.binding import computed_once
 from wardlight.functions.patterns import first_group, matches_whole
 from wardlight.functions.text import short_user_name, words
 from wardlight.functions.times import leading_log_time
-from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_rejects
+from wardlight.sources.parsed import Parsed, first_reason, is_blank, split_typed
 
 FAILED_LOGIN_TOPIC = "failed_auth"
 SECURITY_TOPIC = "security"
@@ -23,9 +23,12 @@ def security_lines(service_log: DataFrame) -> DataFrame:
 
 
 def parse_security_lines(
-    lines: DataFrame, keep: Sequence[str] = ("line_id", "site", "received_at")
+    lines: DataFrame, keep: Sequence[str] = ("line_id", "site", "received_at"), once: bool = False
 ) -> Parsed:
-    """Read ``TIME LEVEL LOGGER: Authorization successful for PRINCIPAL ...`` and its failures."""
+    """Read ``TIME LEVEL LOGGER: Authorization successful for PRINCIPAL ...`` and its failures.
+
+    With ``once``, events and rejects come from one materialised pass.
+    """
     line, message = F.col("line"), F.col("_message")
     after_logger = F.regexp_extract(line, r"(?s)\A.*:\s(.*)", 1)
     located = computed_once(lines, ts=leading_log_time(line), _message=words(after_logger))
@@ -34,14 +37,13 @@ def parse_security_lines(
         unreadable_time=F.col("ts").isNull(),
         short_message=F.size(message) < 4,
     )
-    readable, rejects = split_rejects(located, reason, lines.columns)
-    events = readable.select(
+    typed = [
         *keep,
         "ts",
         short_user_name(F.get(message, 3)).alias("user_name"),
         matches_whole(F.get(message, 1), "successful", ignore_case=True).alias("allowed"),
-    )
-    return Parsed(events, rejects)
+    ]
+    return split_typed(located, reason, lines.columns, typed, once)
 
 
 def route_security_lines(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.times import Duration, micros
 from wardlight.operators.sorted_groups import map_sorted_groups
 from wardlight.operators.timeline import Timeline
-from wardlight.session import materialize
+from wardlight.session import materialize, observed
 
 # How many rows may be left for the top level. It never changes a result.
 TOP_ROWS_SETTING = "spark.wardlight.chainTopRows"
@@ -94,13 +94,14 @@ def greedy_chain(
     position: tuple[Column, Column],
     blocks_until: tuple[Column, Column],
     reach: Column,
+    size: int | None = None,
 ) -> DataFrame:
     """Keep each key's first row, then the first one that it does not block, and so on.
 
     A ``position`` is a time and a tie, both integers; rows at one position are kept or skipped
     together. A kept row blocks the positions up to and including ``blocks_until``, which lies at
     most ``reach`` ahead. ``reach`` must be positive and constant within a key. The rows are read
-    several times, so they should be materialised.
+    several times, so they should be materialised; knowing their ``size`` saves one pass.
     """
     parts = zip([*_START, *_END], (part.cast("long") for part in (*position, *blocks_until)))
     placed = rows.withColumns({"_key": timeline.key_text, **dict(parts)})
@@ -109,7 +110,7 @@ def greedy_chain(
     spans = placed.select("_key", step.alias("_step"), *_START, *_END).distinct()
 
     top_rows = int(rows.sparkSession.conf.get(TOP_ROWS_SETTING, "500000"))
-    size, levels = rows.count(), 0
+    size, levels = rows.count() if size is None else size, 0
     while size >> (levels * _BITS_PER_LEVEL) > top_rows:
         levels += 1
     return placed.join(_chain(spans, levels), ["_key", *_START], "left_semi").select(rows.columns)
@@ -125,9 +126,11 @@ def throttle(rows: DataFrame, timeline: Timeline, gap: Duration) -> DataFrame:
     if timeline.millis:
         at = F.col(timeline.millis).cast("long")
         gap = F.call_function("div", gap + F.pmod(-gap, 1000), F.lit(1000))
-    rows = materialize(rows)
+    rows, found = observed(rows, size=F.count_if(gap > 0))
     until = F.coalesce(F.try_add(at, gap - 1), F.lit(np.iinfo(np.int64).max))
-    instants = greedy_chain(rows.where(gap > 0), timeline, (at, F.lit(0)), (until, F.lit(0)), gap)
+    instants = greedy_chain(
+        rows.where(gap > 0), timeline, (at, F.lit(0)), (until, F.lit(0)), gap, found["size"]
+    )
     first = F.min_by(F.struct(*rows.columns), F.struct(*timeline.order)).alias("_first")
     spaced = instants.groupBy(*timeline.keys, at).agg(first).select("_first.*")
     return spaced.unionByName(rows.where(gap == 0))

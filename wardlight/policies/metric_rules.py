@@ -19,7 +19,7 @@ from wardlight.operators.timeline import Timeline
 from wardlight.operators.windows import MEASURE_FUNCTIONS, sliding_time_window
 from wardlight.policies.conditions import condition_faults, condition_matcher, named_field_text
 from wardlight.policies.definitions import ACTIVE, with_reason
-from wardlight.session import measured
+from wardlight.session import materialize, measured
 from wardlight.sources.parsed import first_reason
 from wardlight.streaming.views import RunningView, WindowedView
 from wardlight.streaming.windows import throttled
@@ -158,7 +158,8 @@ def _length_windows(matches: DataFrame) -> DataFrame:
     size, is_batch = F.col("window_size").cast("long"), F.col("window_kind") == "length_batch"
     number = F.col("_number") - 1
     tick = F.when(is_batch, 2 * number - number % size).otherwise(number)
-    numbered = running(matches, _GROUPS, _number=count_so_far())
+    # The sliding window reads its rows twice, which would number them twice.
+    numbered = materialize(running(matches, _GROUPS, _number=count_so_far()))
     slid = _slide(
         numbered.withColumn("_tick", F.timestamp_micros(tick)),
         replace(_GROUPS, time="_tick", slice_width=SECOND),

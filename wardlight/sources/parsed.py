@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.session import materialize
+
 REASON = "reason"
 
 
@@ -32,3 +34,25 @@ def split_rejects(rows: DataFrame, reason: Column, raw_columns: Sequence[str]) -
     """The rows without a reason, and the raw columns of those with one."""
     rejects = rows.where(reason.isNotNull()).select(*raw_columns, reason.alias(REASON))
     return Parsed(rows.where(reason.isNull()), rejects)
+
+
+def split_typed(
+    rows: DataFrame,
+    reason: Column,
+    raw_columns: Sequence[str],
+    typed: Sequence[Column | str],
+    once: bool = False,
+) -> Parsed:
+    """Like :func:`split_rejects`, with only the ``typed`` columns of the rows without a reason.
+
+    Each side reads and parses the input for itself. A caller that needs both sides of a batch can
+    have that done ``once``, now. Raw columns are then stored only for the rejects, and ``typed``
+    must not fail on a reject.
+    """
+    if not once:
+        readable, rejects = split_rejects(rows, reason, raw_columns)
+        return Parsed(readable.select(*typed), rejects)
+    raw = F.when(F.isnotnull("_reason"), F.struct(*raw_columns)).alias("_raw")
+    both = materialize(rows.withColumn("_reason", reason).select(*typed, "_reason", raw))
+    readable, rejects = split_rejects(both, F.col("_reason"), ["_raw.*"])
+    return Parsed(readable.drop("_reason", "_raw"), rejects)

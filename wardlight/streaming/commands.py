@@ -24,7 +24,7 @@ class Reassembly:
             self._view = WindowedView(pattern.attempts, SESSION, after=limit)
 
     def advance(self, lines: DataFrame, batch_id: int) -> None:
-        """Take in a micro-batch of lines."""
+        """Take in a micro-batch of lines, which may have been parsed already."""
         self._steps.append_new(self._pattern.candidates(lines), batch_id)
         self._view.refresh(self._steps, self._attempts, batch_id)
 

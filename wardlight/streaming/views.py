@@ -82,11 +82,17 @@ class RowView:
 
     compute: Callable[[DataFrame], DataFrame]
 
-    def refresh(self, source: ChangeLog, target: ChangeLog, batch_id: int) -> None:
-        """Map what this batch added and withdrew; no history is read."""
+    def refresh(
+        self, source: ChangeLog, target: ChangeLog, batch_id: int, new: DataFrame | None = None
+    ) -> None:
+        """Map what this batch added and withdrew; no history is read.
+
+        A caller that has the results of the added rows already gives them as ``new``.
+        """
         if not target.has_batch(batch_id):
             old = self.compute(source.withdrawn(batch_id)) if target.exists() else None
-            target.revise(self.compute(source.added(batch_id)), old, batch_id)
+            new = self.compute(source.added(batch_id)) if new is None else new
+            target.revise(new, old, batch_id)
 
 
 @dataclass(frozen=True)
