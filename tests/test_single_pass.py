@@ -1,5 +1,6 @@
 """Jobs read and parse their input once, and set aside the same rows as the plain parsers do."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from tests.samples import audit, log_time, login, message, page, policy
 from tests.support import at, deliver, frame, tuples
 from wardlight.functions.times import MINUTE
-from wardlight.jobs import access, jobpages, rules
+from wardlight.jobs import access, ingest, jobpages, rules
 from wardlight.logs.hbase_audit import parse_hbase_lines
 from wardlight.logs.hdfs_audit import parse_audit_lines
 from wardlight.logs.json_events import QUERY_LOG, parse_json_lines
 from wardlight.logs.security import parse_security_lines
 from wardlight.operators.chains import throttle
 from wardlight.operators.timeline import Timeline
+from wardlight.session import checkpoint_root
 from wardlight.sources.tables import AppendTable
 from wardlight.streaming.runner import StreamRun
 
@@ -85,6 +87,31 @@ def test_a_monitor_reads_each_line_once(spark, run, tmp_path, rows_read, log_typ
     assert rows_read.value == len(lines)
 
 
+def test_topics_are_read_once_and_odd_messages_keep_their_bytes(spark, run, rows_read):
+    good = [(name, 0, line.encode()) for name, line in LINES.items()]
+    bad = [
+        ("", 1, b"nameless", "unknown_topic"),
+        (None, 2, b"\xfe", "unknown_topic"),
+        ("other", 3, None, "unknown_topic"),
+        ("hdfs", 4, None, "empty_line"),
+        ("hdfs", 5, b"", "empty_line"),
+        ("hbase", 6, b"\xff cut", "unreadable_time"),
+        ("cql", 7, "{\N{REPLACEMENT CHARACTER}".encode(), "not_a_json_object"),
+    ]
+    records = [(topic, 0, offset, at(), None, value) for topic, offset, value, *_ in good + bad] * 2
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    for delivery in ([], records):
+        deliver(Path(run.input), "topic_records", delivery)
+        accounts = ingest.ingest_topics(run, [f"{name}={name}" for name in LINES])
+    events = tuples(accounts.where("outcome = 'event'"), "topic", "user_name")
+    assert events == [(name, "ana") for name in sorted(LINES)]
+    quarantine = AppendTable.open(spark, f"{run.output}/quarantine").read()
+    assert Counter(tuples(quarantine, "topic", "msg_offset", "value", "reason")) == Counter(bad)
+    assert set(scratch.iterdir()) == before
+    assert rows_read.value == len(records)
+
+
 def test_configuration_pages_are_read_once(spark, tmp_path, rows_read):
     def conf(statement):
         settings = {"hive.query.string": statement, "hive.current.database": "d"}.items()

raw_topic_ingest: read a batch of messages once and parse each once

Symptom: Every topic scanned the whole micro-batch twice, for its events and for its rejects, and unlisted topics took one more scan, so the cost grew with topics times messages.
Evidence: For 1,769,927 messages in four topics the query read 19,549,943 rows and used 103 CPU s. The quarantine alone read 8,849,635 rows, in 25 CPU s, to find 16,435 rejects.
Fix: One pass stores the batch by topic, without a sort or shuffle. Each topic parses only its own messages, once, for both its table and the quarantine.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1208 -> 1008 s, shuffle 5.39 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 2.83 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6396 -> 4525 s, shuffle 31.64 -> 31.64 GB, spill 8.04 -> 8.04 GB, read 48.97 -> 17.13 GB, longest task 52 -> 30 s, peak JVM execution memory of a task 885 -> 884 MB; with hot keys, at 1 GB of input CPU 1105 -> 1074 s, shuffle 5.39 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 2.83 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -17,7 +17,7 @@ from wardlight.logs.security import parse_security_lines, route_security_lines,
 from wardlight.logs.topics import LOG_FORMATS
 from wardlight.operators.unions import union_all
 from wardlight.policies.tagging import tag_zone_as_polled
-from wardlight.session import side_by_side
+from wardlight.session import side_by_side, stored_apart
 from wardlight.sources.batches import BatchFolder
 from wardlight.sources.files import stream_log_files
 from wardlight.sources.folders import Folder
@@ -85,6 +85,16 @@ def ingest_json_events(run: StreamRun, schema: EventSchema = QUERY_LOG) -> DataF
     return events.read()
 
 
+def _by_topic(lines: DataFrame, topics: Sequence[str]) -> list[DataFrame]:
+    """The messages of unlisted topics, then those of each listed one, from one pass over all."""
+    number = F.array_position(F.lit(list(topics)).cast("array<string>"), F.col("topic"))
+    # Unless a message is invalid UTF-8, its bytes are its line's and need not be stored twice.
+    encoded = F.col("line").cast("binary")
+    lines = lines.withColumn("value", F.nullif("value", encoded))
+    parts = stored_apart(lines, F.zeroifnull(number), len(topics) + 1)
+    return [part.withColumn("value", F.coalesce("value", encoded)) for part in parts]
+
+
 def ingest_topics(
     run: StreamRun, formats: Sequence[str], max_partitions: int = MAX_PARTITIONS
 ) -> DataFrame:
@@ -102,15 +112,19 @@ def ingest_topics(
     message = [*POSITION, "site", "received_at"]
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        unlisted = lines.where(~F.col("topic").isin(list(topics)).eqNullSafe(True))
-        rejects, writes = [unlisted.withColumn("reason", F.lit("unknown_topic"))], []
-        for topic, name in topics.items():
-            own = lines.where(F.col("topic") == topic).withColumn("log_type", F.lit(name))
-            parsed = LOG_FORMATS[name].parse(own, keep=own.drop("value").columns)
+        unlisted, *listed = _by_topic(lines, list(topics))
+        rejects = [unlisted.withColumn("reason", F.lit("unknown_topic"))]
+
+        def decode(topic: str, own: DataFrame) -> None:
+            name = topics[topic]
+            own = own.withColumn("log_type", F.lit(name))
+            parsed = LOG_FORMATS[name].parse(own, keep=own.drop("value").columns, once=True)
             rejects.append(parsed.rejects)
-            writes.append(partial(tables[topic].append_new, parsed.rows, batch_id))
+            tables[topic].append_new(parsed.rows, batch_id)
+
+        side_by_side(run.spark, (partial(decode, *each) for each in zip(topics, listed)))
         kept = union_all(part.select(*message, "value", "reason") for part in rejects)
-        side_by_side(run.spark, [*writes, partial(quarantine.append_new, kept, batch_id)])
+        quarantine.append_new(kept, batch_id)
 
     run.each_batch(as_lines(run.read("topic_records"), max_partitions), process)
     outcome = F.when(F.length("value") > 0, "unparsable").otherwise("empty").alias("outcome")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from wardlight.logs.hbase_audit import parse_hbase_lines
@@ -13,7 +14,7 @@ from wardlight.sources.parsed import Parsed
 
 
 class LogFormat(NamedTuple):
-    """A parser that takes lines and the columns to ``keep``, and SQL for an event's summary."""
+    """A parser that takes lines, ``keep`` and ``once``, and SQL for an event's summary."""
 
     parse: Callable[..., Parsed]
     action: str = "string(NULL)"
@@ -25,7 +26,5 @@ LOG_FORMATS = {
     "hdfs": LogFormat(parse_audit_lines, "cmd", "src"),
     "security": LogFormat(parse_security_lines),
     "hbase": LogFormat(parse_hbase_lines, "request", "scope"),
-    "cql": LogFormat(
-        lambda lines, keep: parse_json_lines(lines, QUERY_LOG, keep), "query_type", "cf", "ts_ms"
-    ),
+    "cql": LogFormat(partial(parse_json_lines, schema=QUERY_LOG), "query_type", "cf", "ts_ms"),
 }

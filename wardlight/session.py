@@ -26,6 +26,7 @@ DEFAULT_SETTINGS = {
 }
 
 _MAX_CONCURRENT_ACTIONS = 8
+_MAX_OPEN_PARTS = 16
 
 # The folders that this module has made within the innermost ``temporaries`` block.
 _made: ContextVar[list[str]] = ContextVar("made")
@@ -107,6 +108,21 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored_apart(rows: DataFrame, part: Column, parts: int) -> list[DataFrame]:
+    """Like :func:`materialize`, for rows that go separate ways: each part reads only its own files.
+
+    ``part`` is the number of a row's part, from 0 to ``parts - 1``.
+    """
+    spark, placed = rows.sparkSession, rows.withColumn("_part", part)
+    folder = scratch_folder(spark, "parts")
+    # A task that may keep a file open for every part does not sort its rows.
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_PARTS)}):
+        placed.write.partitionBy("_part").parquet(folder)
+    _made.get([]).append(folder)
+    stored = spark.read.schema(placed.schema).parquet(folder)
+    return [stored.where(F.col("_part") == number).drop("_part") for number in range(parts)]
+
+
 def spread(batch: DataFrame) -> DataFrame:
     """Deal a micro-batch out over all cores, if it came in fewer parts than there are cores."""
     cores = batch.sparkSession.sparkContext.defaultParallelism
@@ -115,7 +131,7 @@ def spread(batch: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporaries(spark: SparkSession) -> Iterator[None]:
-    """Remove what :func:`materialize` and :func:`measured` write in the block, when it ends."""
+    """Remove what :func:`materialize` and its variants write in the block, when it ends."""
     folders: list[str] = []
     outer = _made.set(folders)
     try:
