@@ -1,6 +1,7 @@
 """Policy validation and matching, sensitivity tags and delivery channels."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from tests.samples import policy
 from tests.support import at, frame, rows, tuples
 from wardlight.functions.patterns import valid_pattern
-from wardlight.policies import catalog, definitions, delivery, evaluation, tagging
-from wardlight.policies.definitions import SECURITY
+from wardlight.policies import catalog, conditions, definitions, delivery, evaluation, tagging
+from wardlight.policies.definitions import HDFS, SECURITY
+from wardlight.session import overridden
 
 LOGINS = "line_id long, site string, ts timestamp, user_name string, allowed boolean"
+ACCESSES = f"""{LOGINS}, host string, cmd string, src string, dst string,
+    sensitivity_type string, security_zone string"""
 
 
 def test_the_first_fault_of_the_newest_revision_is_reported(spark):
@@ -74,6 +78,64 @@ def test_policies_match_alike_however_many_there_are(spark, unrelated):
     assert tuples(matches, "policy_id", "line_id") == sorted(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_ruling_events_out_early_loses_no_match(spark, broadcast_limit):
+    north, south = {"site": "north"}, {"site": "south"}
+    events = [
+        {"line_id": 1, **north, "cmd": "open", "allowed": False, "src": "/a"},
+        {"line_id": 2, **north, "cmd": "open", "allowed": True, "src": "/a"},
+        {"line_id": 3, **north, "cmd": "open", "allowed": False, "src": "/b"},
+        {"line_id": 4, **north},
+        {"line_id": 5, **north, "cmd": "NA", "src": ""},
+        {"line_id": 6, **north, "cmd": ""},
+        {"line_id": 7, **south, "src": "/a"},
+        {"line_id": 7, **south, "cmd": "open", "src": "/b"},
+        {"line_id": 8, "site": "west"},
+        {"line_id": 9, "cmd": "open", "allowed": False, "src": "/a"},
+    ]
+    refused = ("cmd", "eq", "open"), ("cmd", "iregex", "OP.*"), ("allowed", "ne", "true")
+    revisions = [
+        policy(1, "mixed", "hdfs", *refused, ("src", "contains", "a"), ("dst", "eq", "NA")),
+        policy(2, "missing", "hdfs", ("cmd", "eq", "NA"), ("allowed", "eq", "NA")),
+        policy(3, "empty", "hdfs", ("cmd", "eq", "")),
+        policy(4, "path only", "hdfs", ("src", "eq", "/a"), **south),
+        policy(5, "command only", "hdfs", ("cmd", "eq", "open"), **south),
+        policy(6, "everything", "hdfs", site="west"),
+        policy(7, "nowhere", "hdfs", ("src", "eq", "/a"), site=None),
+    ]
+    active = definitions.active_policies(frame(spark, "alert_policies", revisions), HDFS)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        matches = evaluation.match_policies(frame(spark, ACCESSES, events * 2), active, HDFS)
+        found = tuples(matches, "revision_id", "line_id")
+        assert evaluation.match_policies(frame(spark, ACCESSES, []), active, HDFS).isEmpty()
+    assert found == sorted([(1, 1), (2, 4), (2, 5), (3, 6), (4, 7), (5, 7), (6, 8)] * 2)
+
+
+def test_paths_are_not_tested_for_a_command_that_no_policy_wants(spark, monkeypatch):
+    passed_tests, tested = conditions.passed_tests, set()
+
+    def note_values(values, *arguments):
+        tested.update(tuples(values.where("field = 'src'"), "text"))
+        return passed_tests(values, *arguments)
+
+    monkeypatch.setattr(conditions, "passed_tests", note_values)
+    events = [{"site": "north", "cmd": cmd, "src": f"/{cmd}"} for cmd in ("open", "delete")]
+    deletions = policy(1, "deletions", "hdfs", ("cmd", "eq", "delete"), ("src", "regex", "/.*"))
+    active = definitions.active_policies(frame(spark, "alert_policies", [deletions]), HDFS)
+    matches = evaluation.match_policies(frame(spark, ACCESSES, events), active, HDFS)
+    assert tuples(matches, "src") == list(tested) == [("/delete",)]
+
+
+def test_equalities_and_searches_share_one_pass_over_the_values(spark):
+    values = frame(spark, "site string, text string", [("north", "a"), ("north", "b")])
+    listed = [("north", "eq", "a", 1), ("north", "ne", "a", 2)]
+    tests = frame(spark, "site string, op string, operand string, outcome int", listed)
+    passed = conditions.passed_tests(values, tests, ["site"])
+    assert sorted(map(tuple, passed.collect())) == [("north", "a", 1), ("north", "b", 2)]
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[site#\d+, text#\d+\]", plan)
+
+
 def test_no_policies_give_no_hits(spark):
     active = definitions.active_policies(frame(spark, "alert_policies", []), SECURITY)
     logins = frame(spark, LOGINS, [(1, "north", at(), "ana", False)])

@@ -7,7 +7,6 @@ join, the others in bundles of values that are spread by their hash. Events look
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.binding import let
 from wardlight.functions.patterns import anchored, case_blind
 from wardlight.functions.text import ascii_lower, or_not_available
-from wardlight.session import measured
+from wardlight.session import materialize, measured
 
 # The tests that compare a form of the text with the operand.
 _FORMS: dict[str, Callable[[Column], Column]] = {"eq": lambda text: text, "ieq": ascii_lower}
@@ -71,8 +70,10 @@ def passed_tests(values: DataFrame, tests: DataFrame, scope: Sequence[str]) -> D
     equal = values.select("*", F.explode(forms).alias("op", "operand"))
 
     bundle = F.pmod(F.xxhash64(text), F.lit(lanes * _BUNDLES_PER_TASK))
+    # A nullable lane would get a filter that the equalities lack, and Spark would then find the
+    # distinct values once for each.
     bundles = (
-        values.withColumn("_lane", (bundle % lanes).cast("int"))
+        values.withColumn("_lane", F.zeroifnull((bundle % lanes).cast("int")))
         .repartition(lanes, "_lane", *scope)
         .groupBy("_lane", *scope, bundle)
         .agg(F.collect_list(text).alias("_texts"))
@@ -91,49 +92,82 @@ def passed_tests(values: DataFrame, tests: DataFrame, scope: Sequence[str]) -> D
     return equal.join(tests, [*scope, "op", "operand"]).select(columns).union(found)
 
 
-def condition_matcher(rules: DataFrame, key: str) -> Matcher:
+def condition_matcher(rules: DataFrame, key: str, enumerated: Sequence[str] = ()) -> Matcher:
     """Prepare to join each event with the rules of its ``site`` whose ``conditions`` it meets.
 
     Conditions must be valid. They are alternatives within a field and must all hold across fields.
     ``key`` tells the rules apart. The rules are read now, which can overlap with making the events.
-    Those are read twice, so they should be materialised.
+    Those are read several times, so they should be materialised.
+
+    ``enumerated`` names fields with few distinct values, and never changes a result. They are
+    judged first and together, and only events that can still meet a rule look up the other fields.
     """
     rules = measured(rules)
-    tests = _tests(rules, key)
+    tests = _tests(rules, key, enumerated)
     fields = sorted(row.field for row in tests.select("field").distinct().collect()) or ["site"]
-    return partial(_match, rules=rules, tests=tests, fields=fields, key=key)
-
-
-def _match(
-    events: DataFrame, rules: DataFrame, tests: DataFrame, fields: Sequence[str], key: str
-) -> DataFrame:
+    first = [field for field in fields if field in enumerated]
+    others = [field for field in fields if field not in enumerated]
+
+    def match(events: DataFrame) -> DataFrame:
+        found = _candidates(events, tests, first) if first else events
+        found = _with_outcomes(found, tests, others) if others else found
+        names = found.columns[len(events.columns) :]
+        met = found.withColumn(key, F.explode(_passed_all(names, "fields")["rule"])).drop(*names)
+        return met.join(rules.drop("site", "conditions"), key)
+
+    return match
+
+
+def _candidates(events: DataFrame, tests: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The events whose enumerated ``fields`` suit some rule, with those rules' outcomes added."""
+    columns = list(dict.fromkeys(["site", *fields]))
+    kinds = _with_outcomes(materialize(events.select(columns).distinct()), tests, fields)
+    suited = _passed_all(kinds.columns[len(columns) :], "enumerated")
+    # A rule that tests none of these fields may want any event of its site.
+    sites = tests.groupBy("site").agg((F.min("outcome.enumerated") == 0).alias("_wants_any"))
+    wanted = kinds.join(sites, "site").where(F.col("_wants_any") | (F.size(suited) > 0))
+    kind = F.struct(*columns)
+    lookup = measured(wanted.select(kind.alias("_kind"), suited.alias("_suited")))
+    return events.join(lookup, kind == F.col("_kind")).drop("_kind")
+
+
+def _with_outcomes(rows: DataFrame, tests: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add one column per field, with the outcomes of the tests that the row's value passes."""
     values = [
         F.struct("site", F.lit(field).alias("field"), field_text(field).alias("text"))
         for field in fields
     ]
-    passed = passed_tests(events.select(F.inline(F.array(*values))), tests, ["site", "field"])
+    passed = passed_tests(rows.select(F.inline(F.array(*values))), tests, ["site", "field"])
     value = F.struct("site", "field", "text").alias("_value")
     lookup = measured(passed.groupBy(value).agg(F.collect_set("outcome").alias("_passed")))
+    for number, value in enumerate(values):
+        joined = rows.join(lookup, value == F.col("_value"), "left")
+        rows = joined.drop("_value").withColumnRenamed("_passed", f"_passed{number}")
+    return rows
 
-    names = [f"_passed{number}" for number in range(len(values))]
-    for name, value in zip(names, values):
-        joined = events.join(lookup, value == F.col("_value"), "left")
-        events = joined.drop("_value").withColumnRenamed("_passed", name)
 
-    def in_all_their_fields(found: Column) -> Column:
-        return F.filter(found, lambda one, at: F.get(found, at + one["fields"] - 1) == one)["rule"]
+def _passed_all(names: Sequence[str], count: str) -> Column:
+    """The outcomes that stand in as many of these columns as their member ``count`` asks for."""
 
-    outcomes = F.sort_array(F.concat(*(F.coalesce(name, F.array()) for name in names)))
-    met = events.withColumn(key, F.explode(let(outcomes, in_all_their_fields))).drop(*names)
-    return met.join(rules.drop("site", "conditions"), key)
+    def complete(found: Column) -> Column:
+        return F.filter(found, lambda one, at: F.get(found, at + one[count] - 1) == one)
 
+    return let(F.sort_array(F.concat(*(F.coalesce(name, F.array()) for name in names))), complete)
 
-def _tests(rules: DataFrame, key: str) -> DataFrame:
-    """One test per condition. Its outcome names the rule and how many fields that tests."""
+
+def _tests(rules: DataFrame, key: str, enumerated: Sequence[str]) -> DataFrame:
+    """One test per condition. Its outcome names the rule and how many ``fields`` that tests.
+
+    A rule's ``enumerated`` fields count as one there, and have a count of their own.
+    """
     in_site = F.expr("named_struct('field', 'site', 'op', 'eq', 'value', site)")
     conditions = F.when(F.size("conditions") > 0, F.col("conditions")).otherwise(F.array(in_site))
-    n_fields = F.size(F.array_distinct(conditions["field"]))
-    outcome = F.struct(F.col(key).alias("rule"), n_fields.alias("fields"))
+    tested = F.array_distinct(conditions["field"])
+    outcome = F.struct(F.col(key).alias("rule"), F.size(tested).alias("fields"))
+    if enumerated:
+        n_enumerated = F.size(F.array_intersect(tested, F.lit(list(enumerated))))
+        n_fields = F.size(tested) - n_enumerated + F.least(n_enumerated, F.lit(1))
+        outcome = outcome.withField("fields", n_fields).withField("enumerated", n_enumerated)
     op, value = F.col("op"), F.col("value")
     operand = (
         F.when(op == "regex", anchored(value))

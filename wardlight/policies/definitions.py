policy_quarantine: rule events out before looking up paths and users

Symptom: Matching audit events to policies took most of the query's CPU, although only a tenth as many matches as events came out.
Evidence: On 1,407,000 lines it used 3,350 CPU s per GB and shuffled 808 MB. One lookup served all seven tested fields; once it outgrew a broadcast, all 1,753,440 events were shuffled and sorted once per field, and their distinct values were found twice.
Fix: Command, permission, sensitivity and zone are judged once per distinct combination. Only events that can still meet a policy look up the other fields, and distinct values are found once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 958 -> 971 s, shuffle 2.02 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1367 -> 562 MB; at 6 GB of input CPU 6789 -> 4176 s, shuffle 51.12 -> 19.26 GB, spill 3.31 -> 0.20 GB, read 4.02 -> 4.01 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 1007 -> 1410 MB; with hot keys, at 1 GB of input CPU 919 -> 1004 s, shuffle 2.02 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 1367 -> 562 MB.

@@ -23,6 +23,7 @@ class Application:
     Events also have ``site``, ``user_name`` and the time ``ts``. ``identity`` orders equal times.
     ``millis`` names the column with the exact time, if ``ts`` may be unable to hold it.
     ``crowded`` marks events that may come without a time, and then all stand at the same instant.
+    ``enumerated`` names columns with few distinct values, by which events are ruled out first.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Application:
     identity: Sequence[str] = ("line_id",)
     millis: str | None = None
     crowded: bool = False
+    enumerated: Sequence[str] = ()
 
     def timeline(self, *keys: str) -> Timeline:
         """The order of these events within each value of some keys."""
@@ -46,6 +48,7 @@ HDFS = Application(
     "hdfs",
     ("user_name", "host", "cmd", "src", "dst", "allowed", "sensitivity_type", "security_zone"),
     identity=("line_id", "origin"),
+    enumerated=("site", "cmd", "allowed", "sensitivity_type", "security_zone"),
 )
 HIVE = Application(
     "hive",

@@ -29,7 +29,9 @@ def policy_matcher(
     the policy's settings and the ``group_value`` that its window counts by.
     """
     needed = ["site", "conditions", "group_field", "modified_at", "replaced_at", *SETTINGS]
-    meeting_conditions = condition_matcher(policies.select(needed), "revision_id")
+    meeting_conditions = condition_matcher(
+        policies.select(needed), "revision_id", application.enumerated
+    )
     group_value = named_field_text("group_field", application.fields).alias("group_value")
 
     def match(events: DataFrame) -> DataFrame:
